@@ -1,6 +1,6 @@
 """The estimator: date each series, draw a curve through its peaks and clamp it into a floor."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,6 +42,7 @@ def fit_floor(
     multiplier: Column | float = 1.0,
     hard_bound: Column | bool = True,
     shifts: Mapping[str, int] | None = None,
+    then: Sequence[Step] = (),
 ) -> DataFrame:
     """Date and floor a panel of finite doubles, with one shuffle and one pass through Python.
 
@@ -49,9 +50,10 @@ def fit_floor(
     the ``gap`` above it; the last three are null for a series without a peak. Where ``hard_bound``
     holds, the floor is kept between 0 and the value. ``shifts`` maps suffixes to numbers of rows:
     each adds a ``curve<suffix>`` and a ``floor<suffix>`` refitted with the peaks moved that far.
+    Steps in ``then`` run in the same pass.
     """
     shifts = {"": 0, **(shifts or {})}
-    curves = date_cycles(panel, series, multiplier, then=_curve_steps(series, shifts))
+    curves = date_cycles(panel, series, multiplier, then=[*_curve_steps(series, shifts), *then])
     return _clamp_curves(curves, series, hard_bound, shifts)
 
 

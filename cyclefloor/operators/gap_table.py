@@ -24,7 +24,7 @@ def gap_table(
     Countries outside ``parameters`` are dropped before any estimation. ``series`` may add keys, so
     that several versions of a country are estimated side by side.
     """
-    kept = attach_parameters(panel.select(*series.row_key, "urate"), series, parameters)
+    kept = attach_parameters(panel.select(*series.row_key, "urate"), parameters)
     return fit_floor(kept, series, F.col("multiplier")).select(
         *series.row_key,
         F.col("gap").alias("urate_gap"),

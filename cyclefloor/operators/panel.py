@@ -24,6 +24,11 @@ def first_difference(series: Series) -> Column:
     return F.col(series.value) - F.lag(series.value).over(series.ordered)
 
 
+def latest_quarter_index(panel: DataFrame) -> Column:
+    """The index of the last ``quarter`` in the whole of ``panel``, as a scalar subquery."""
+    return panel.select(F.max(quarter_index("quarter"))).scalar()
+
+
 def keep_finite(panel: DataFrame, series: Series) -> DataFrame:
     """The rows that have a finite value, with that value as a double."""
     value = F.col(series.value).cast("double")

@@ -2,12 +2,11 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from cyclefloor.functions.parsing import finite
 from cyclefloor.functions.periods import is_quarter_label, parse_quarter
 from cyclefloor.operators.panel import trim_start
-from cyclefloor.series import Series
+from cyclefloor.series import QUARTERLY_RATES
 
 VALID, BAD_MULTIPLIER, BAD_BOUND = "valid", "bad_multiplier", "bad_bound"
 NO_PARAMETERS = "no_parameters"
@@ -40,9 +39,9 @@ def resolve_parameters(lines: DataFrame) -> DataFrame:
 
 
 def valid_parameters(lines: DataFrame) -> DataFrame:
-    """``country``, ``multiplier`` and ``start_quarter`` of the countries that can be estimated."""
+    """The multiplier and start bound of each country that can be estimated."""
     resolved = resolve_parameters(lines).filter(F.col("status") == VALID)
-    return resolved.select("country", "multiplier", "start_quarter")
+    return resolved.select("country", "multiplier", "start_quarter", "start_date")
 
 
 def parameter_issues(lines: DataFrame) -> DataFrame:
@@ -68,16 +67,15 @@ def countries_without_parameters(panel: DataFrame, lines: DataFrame) -> DataFram
     )
 
 
-def attach_parameters(panel: DataFrame, series: Series, parameters: DataFrame) -> DataFrame:
-    """The rows of countries in ``parameters`` from their start bound on, with their ``multiplier``.
+def attach_parameters(panel: DataFrame, parameters: DataFrame) -> DataFrame:
+    """A quarterly panel's rows from each country's start bound on, with its ``multiplier``.
 
-    The time column may hold quarter labels or dates. Parameters grow with the number of countries,
-    so there is no broadcast hint: Spark broadcasts them only while they are small.
+    Countries outside ``parameters`` are left out. Parameters grow with the number of countries and
+    are not broadcast: the join's shuffle by country is the one that the estimator needs anyway.
     """
-    labelled = isinstance(panel.schema[series.time].dataType, StringType)
-    start = F.col("start_quarter") if labelled else parse_quarter("start_quarter")
-    bounded = parameters.select("country", "multiplier", start.alias("_start"))
-    return trim_start(panel.join(bounded, "country"), series, F.col("_start")).drop("_start")
+    choices = parameters.select("country", "multiplier", "start_quarter").hint("shuffle_hash")
+    kept = trim_start(panel.join(choices, "country"), QUARTERLY_RATES, F.col("start_quarter"))
+    return kept.drop("start_quarter")
 
 
 def _multiplier() -> Column:

@@ -32,10 +32,15 @@ class Series:
         """The columns that identify one row."""
         return [*self.keys, self.time]
 
+    @property
+    def group(self) -> WindowSpec:
+        """All rows of the series, in no particular order."""
+        return Window.partitionBy(*self.keys)
+
     @property
     def ordered(self) -> WindowSpec:
         """Each series in time order."""
-        return Window.partitionBy(*self.keys).orderBy(self.time)
+        return self.group.orderBy(self.time)
 
     @property
     def so_far(self) -> WindowSpec:
@@ -49,7 +54,7 @@ class Series:
         The order is reversed because Spark recomputes a frame that is open at its end for every
         row, whereas a running frame costs one pass.
         """
-        backwards = Window.partitionBy(*self.keys).orderBy(F.desc(self.time))
+        backwards = self.group.orderBy(F.desc(self.time))
         return backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     @property
