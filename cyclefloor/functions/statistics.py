@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # A population variance below this counts as no variation at all.
 MIN_VARIANCE = 1e-12
+# Two regressors whose squared correlation is this close to 1 count as collinear.
+COLLINEARITY = 1e-12
 
 
 class LineFit(NamedTuple):
@@ -18,6 +20,15 @@ class LineFit(NamedTuple):
     correlation: Column
 
 
+class PlaneFit(NamedTuple):
+    """Aggregate expressions that describe the least-squares fit of y on two regressors."""
+
+    n_rows: Column
+    intercept: Column
+    first_slope: Column
+    second_slope: Column
+
+
 def fit_line(x: Column, y: Column, min_pairs: int) -> LineFit:
     """Fit y on x over the rows that have both; all parts combine map-side."""
     x, y = F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
@@ -32,6 +43,19 @@ def fit_line(x: Column, y: Column, min_pairs: int) -> LineFit:
     return LineFit(n_pairs, slope, F.avg(y) - slope * F.avg(x), correlation)
 
 
+def fit_plane(first: Column, second: Column, y: Column) -> PlaneFit:
+    """Fit y on two non-null regressors over the rows that have a y; null unless the fit is unique."""
+    u, v = F.when(y.isNotNull(), first), F.when(y.isNotNull(), second)
+    uu, vv, uv = F.var_pop(u), F.var_pop(v), F.covar_pop(u, v)
+    uy, vy = F.covar_pop(u, y), F.covar_pop(v, y)
+    determinant = uu * vv - uv * uv
+    unique = (F.least(uu, vv) >= MIN_VARIANCE) & (determinant > COLLINEARITY * uu * vv)
+    u_slope = F.when(unique, F.try_divide(uy * vv - vy * uv, determinant))
+    v_slope = F.when(unique, F.try_divide(vy * uu - uy * uv, determinant))
+    intercept = F.avg(y) - u_slope * F.avg(u) - v_slope * F.avg(v)
+    return PlaneFit(F.count(y), intercept, u_slope, v_slope)
+
+
 def weighted_mean(value: str, weight: str) -> Column:
     """Aggregate: the mean of a non-null column under positive weights."""
     weights = F.col(weight).cast("double")

@@ -107,6 +107,26 @@ def fill_quarters(panel: DataFrame, series: Series) -> DataFrame:
     )
 
 
+def pack_paths(panel: DataFrame, series: Series) -> DataFrame:
+    """One row per series with numbered periods: its ``start`` and a ``path`` with nulls in holes."""
+    rows = F.col("_rows")
+
+    def with_hole_before(row: Column, place: Column) -> Column:
+        previous = F.get(rows, F.greatest(place - 1, F.lit(0)))
+        hole = F.array_repeat(F.lit(None).cast("double"), row[series.time] - previous[series.time] - 1)
+        return F.concat(hole, F.array(row[series.value]))
+
+    return (
+        panel.groupBy(*series.keys)
+        .agg(F.sort_array(F.collect_list(F.struct(series.time, series.value))).alias("_rows"))
+        .select(
+            *series.keys,
+            rows[0][series.time].alias("start"),
+            F.flatten(F.transform(rows, with_hole_before)).alias("path"),
+        )
+    )
+
+
 def combine_estimates(first: DataFrame, second: DataFrame, on: Sequence[str]) -> DataFrame:
     """All rows and columns of both tables; in a shared column the first non-null value wins."""
     shared = [name for name in first.columns if name in second.columns and name not in on]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cyclefloor.operators.seasonal import decompose
+from cyclefloor.operators.seasonal_model import seasonal_adjust_by_model
 from cyclefloor.sources.inputs import Inputs
 
 MONTHLY_RATES = ("urate", "youth_urate")
@@ -37,3 +38,18 @@ def seasonal_adjust_multiplicative(
         for name in columns
     ]
     return parts.select("country", F.inline(F.array(*per_measure)))
+
+
+def seasonal_adjust_model_based(
+    spark: SparkSession, data_dir: str, *, columns: Sequence[str] = MONTHLY_RATES
+) -> DataFrame:
+    """Each listed column adjusted by a fitted seasonal ARIMA model, as ``<column>_sa``.
+
+    Unlike the fixed patterns above, this follows seasons that evolve, chooses between additive and
+    proportional ones per series, and is not thrown by holes or sudden jumps. All rows are kept.
+    """
+    monthly = Inputs(spark, data_dir).read("monthly_unadjusted")
+    adjusted = seasonal_adjust_by_model(
+        monthly.select("country", "month_start", *columns), ["country"], "month_start", columns
+    )
+    return adjusted.drop(*columns)

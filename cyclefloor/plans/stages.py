@@ -57,9 +57,12 @@ def chronology(panel: DataFrame, parameters: DataFrame) -> DataFrame:
     return turning_points(kept, QUARTERLY_RATES, F.col("multiplier"))
 
 
-def published_gaps(inputs: Inputs) -> DataFrame:
-    """The gap table of the stored panel, without writing it."""
-    return gap_table(inputs.read("urate_quarterly"), published_countries(inputs))
+def published_gaps(inputs: Inputs, only: DataFrame | None = None) -> DataFrame:
+    """The gap table of the stored panel, unwritten; ``only`` limits the countries to estimate."""
+    countries = published_countries(inputs)
+    if only is not None:
+        countries = countries.join(only, "country", "left_semi")
+    return gap_table(inputs.read("urate_quarterly"), countries)
 
 
 def current_readings(inputs: Inputs) -> DataFrame:

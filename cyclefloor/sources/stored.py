@@ -4,7 +4,7 @@ Overwriting a folder in place deletes it first, so a job that stops halfway leav
 table nor the new one. Here every write goes to a new numbered folder under the table's path, and
 only folders with Spark's ``_SUCCESS`` marker count::
 
-    gap_table/v0000000000-full-3f9c1a2b/       the whole table
+    gap_table/v0000000000-whole-3f9c1a2b/      the whole table
     gap_table/v0000000001-replace-77d0e4c1/    new rows for some keys
 
 Nothing is ever deleted; `StoredTable.superseded` tells a retention job what it may expire. A table
@@ -25,7 +25,8 @@ from pyspark.sql.types import StructType
 from cyclefloor.sources import filesystem
 from cyclefloor.sources.formats import file_writer, read_files
 
-FULL, APPEND, REPLACE = "full", "append", "replace"
+# Kinds of write. A compaction shares the version of the last change in it and sorts after it.
+APPEND, REPLACE, WHOLE = "append", "replace", "whole"
 FINISHED_WRITE = re.compile(r"(?P<folder>.*/v(?P<version>\d+)-(?P<kind>[a-z]+)-\w+)/_SUCCESS")
 
 # In a replacing write, rows with this flag name the keys whose earlier rows no longer count.
@@ -52,8 +53,8 @@ class StoredTable:
     """A table at ``path`` whose rows can be overwritten, appended to or replaced by ``key``.
 
     Every write takes an optional ``version``. A version that exists is not written again, which
-    is what makes a replayed streaming batch harmless. After ``max_changes`` partial writes the next
-    one stores the whole table, so that reads stay short; logs switch this off with ``None``.
+    is what makes a replayed streaming batch harmless. After ``max_changes`` partial writes the table
+    is stored whole again, so that reads stay short; logs switch this off with ``None``.
     """
 
     spark: SparkSession
@@ -90,68 +91,66 @@ class StoredTable:
 
     def overwrite(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Make ``rows`` the whole table and return them as read back."""
-        return self._scan([self._write(rows.select(*self._columns), FULL, version)], self.schema)
+        return self._scan([self._write(rows.select(*self._columns), WHOLE, version)], self.schema)
 
-    def append(self, rows: DataFrame, version: int | None = None) -> None:
-        """Add ``rows`` to the table."""
-        rows = rows.select(*self._columns)
-        if self._needs_compaction():
-            self._write(self.read().unionByName(rows), FULL, version)
-        else:
-            self._write(rows, APPEND, version)
+    def append(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+        """Add ``rows`` to the table and return them as read back."""
+        folder = self._write(rows.select(*self._columns), APPEND, version)
+        self._compact_if_due()
+        return self._scan([folder], self.schema)
 
-    def replace(self, keys: DataFrame, rows: DataFrame, version: int | None = None) -> None:
-        """Put ``rows`` in the place of all rows of the non-null ``keys``.
+    def replace(self, keys: DataFrame, rows: DataFrame, version: int | None = None) -> DataFrame:
+        """Put ``rows`` in the place of all rows of the non-null ``keys``; return them as read back.
 
         A key without new rows is thereby deleted. Only the change is written.
         """
-        keys, rows = keys.select(*self.key), rows.select(*self._columns)
         if not self.exists():
-            self._write(rows, FULL, version)
-        elif self._needs_compaction():
-            untouched = self.read().join(keys, list(self.key), "left_anti")
-            self._write(rows.unionByName(untouched), FULL, version)
-        else:
-            clearing = keys.withColumn(CLEARS_KEY, F.lit(True))
-            self._write(rows.unionByName(clearing, allowMissingColumns=True), REPLACE, version)
+            return self.overwrite(rows, version)
+        clearing = keys.select(*self.key, F.lit(True).alias(CLEARS_KEY))
+        change = rows.select(*self._columns).unionByName(clearing, allowMissingColumns=True)
+        folder = self._write(change, REPLACE, version)
+        self._compact_if_due()
+        return self._scan_change(folder).filter(F.col(CLEARS_KEY).isNull()).drop(CLEARS_KEY)
 
     def superseded(self) -> list[str]:
         """Finished folders that neither the current version nor the one before it needs."""
         commits = list_commits(self.spark, self.path)
-        needed = self._live_commits(commits[-1].version) if commits else []
-        return [commit.folder for commit in commits[:-1] if commit not in needed]
+        needed = self._live_commits(before=commits[-1].version) if commits else []
+        return [commit.folder for commit in commits if needed and commit < needed[0]]
 
     @property
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).fieldNames()
 
     def _live_commits(self, before: int | None = None) -> list[Commit]:
-        """The last full write and the partial ones after it."""
+        """The last whole write and the partial ones after it."""
         commits = list_commits(self.spark, self.path)
         commits = [commit for commit in commits if before is None or commit.version < before]
-        base = max((i for i, commit in enumerate(commits) if commit.kind == FULL), default=0)
+        base = max((i for i, commit in enumerate(commits) if commit.kind == WHOLE), default=0)
         return commits[base:]
 
-    def _needs_compaction(self) -> bool:
-        return self.max_changes is not None and len(self._live_commits()) > self.max_changes
+    def _compact_if_due(self) -> None:
+        if self.max_changes is not None and len(live := self._live_commits()) > self.max_changes:
+            self._save(self.read(), WHOLE, live[-1].version)
 
     def _scan(self, folders: Sequence[str], schema: str) -> DataFrame:
         return read_files(self.spark, folders, schema, self.file_format)
 
+    def _scan_change(self, folder: str) -> DataFrame:
+        return self._scan([folder], f"{self.schema}, {CLEARS_KEY} boolean")
+
     def _scan_versions(self, commits: Sequence[Commit]) -> DataFrame:
-        schema = f"{self.schema}, {CLEARS_KEY} boolean"
-        scans = [
-            self._scan([commit.folder], schema).withColumn("_version", F.lit(commit.version))
-            for commit in commits
-        ]
-        return reduce(DataFrame.union, scans)
+        scans = (self._scan_change(c.folder).withColumn("_version", F.lit(c.version)) for c in commits)
+        return reduce(lambda left, right: left.union(right), scans)
 
     def _write(self, rows: DataFrame, kind: str, version: int | None) -> str:
-        written = {c.version: c.folder for c in list_commits(self.spark, self.path)}
+        """Store a version unless it exists, and return its folder."""
+        written = {c.version: c.folder for c in reversed(list_commits(self.spark, self.path))}
         if version is None:
             version = max(written, default=-1) + 1
-        if version in written:
-            return written[version]
+        return written.get(version) or self._save(rows, kind, version)
+
+    def _save(self, rows: DataFrame, kind: str, version: int) -> str:
         if self.key:
             # Sorted files let Parquet statistics skip most pages when few keys are looked up.
             rows = rows.sortWithinPartitions(self.key[0])
