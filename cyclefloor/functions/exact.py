@@ -24,21 +24,22 @@ def exact_quotient(total: Column, count: Column, decimals: int = RATE_DECIMALS)
     """The double nearest to ``total / count``, for a total with at most ``decimals`` places.
 
     While numerator and denominator are whole numbers that a double holds exactly, one division
-    rounds correctly. Larger totals are divided digit by digit.
+    rounds correctly. Larger ones are divided digit by digit.
     """
     units = (total * F.lit(Decimal(10**decimals))).cast("decimal(38,0)")
-    return F.when(
-        F.abs(units) < LARGEST_EXACT_DOUBLE,
-        F.try_divide(units.try_cast("bigint").cast("double"), count * float(10**decimals)),
-    ).otherwise(F.signum(units) * _long_division(F.abs(units), count, decimals))
+    # The factors of two in the denominator, count * 10 ** decimals, cost no precision.
+    fits = (F.abs(units) < LARGEST_EXACT_DOUBLE) & (count < LARGEST_EXACT_DOUBLE // 5**decimals)
+    direct = F.try_divide(units.try_cast("bigint").cast("double"), count * float(10**decimals))
+    spelled_out = F.signum(units) * _long_division(F.abs(units), count, decimals)
+    return F.when(fits, direct).otherwise(spelled_out)
 
 
 def _long_division(units: Column, count: Column, decimals: int) -> Column:
     """Spell out ``units / count`` to 36 places and let the text-to-double cast do the rounding."""
     digits = [F.call_function("div", units, count).cast("string"), F.lit(".")]
-    remainder = units
+    remainder, next_places = units, F.lit(Decimal(10**DIGITS_PER_BIGINT))
     for _ in range(2):
-        remainder = (remainder % count).cast("decimal(18,0)") * F.lit(Decimal(10**DIGITS_PER_BIGINT))
+        remainder = (remainder % count).cast("decimal(18,0)") * next_places
         places = F.call_function("div", remainder, count).cast("string")
         digits.append(F.lpad(places, DIGITS_PER_BIGINT, "0"))
     return F.concat(*digits, F.lit(f"E-{decimals}")).cast("double")

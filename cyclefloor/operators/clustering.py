@@ -54,7 +54,9 @@ def _standardise(rows: DataFrame, features: Sequence[str]) -> tuple[Column, int]
 
 
 def _fit_centres(distinct: DataFrame, k: int, seed: int) -> list[list[float]]:
-    learner = KMeans(k=k, seed=seed, weightCol="count", maxIter=100, tol=5e-3)
+    if len(few := distinct.take(k + 1)) <= k:
+        return [row["_point"] for row in few]
+    learner = KMeans(k=k, seed=seed, weightCol="count", maxIter=100, tol=5e-3, solver="row")
     model = learner.fit(distinct.withColumn("features", array_to_vector("_point")))
     return [centre.tolist() for centre in model.clusterCenters()]
 

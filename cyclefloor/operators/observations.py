@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cyclefloor.functions.parsing import is_missing, parse_day, parse_rate
+from cyclefloor.operators.projection import with_columns_once
 
 OK, MISSING, BAD_DATE, BAD_VALUE = "ok", "missing", "bad_date", "bad_value"
 
@@ -17,30 +18,15 @@ RELEASE_SCHEMA = (
 )
 
 
-def reading_status() -> Column:
-    """Whether the text in ``obs_date`` and ``urate`` can be read, and if not, why."""
-    return (
-        F.when(parse_day("obs_date").isNull(), BAD_DATE)
-        .when(is_missing("urate"), MISSING)
-        .when(parse_rate("urate").isNull(), BAD_VALUE)
-        .otherwise(OK)
-    )
-
-
 def type_readings(raw: DataFrame) -> DataFrame:
-    """Replace the raw date and value by ``obs_day``, an exact ``urate`` and a ``status``."""
-    typed = {
-        "status": reading_status(),
-        "obs_day": parse_day("obs_date"),
-        "urate": parse_rate("urate"),
-    }
-    return raw.withColumns(typed).drop("obs_date")
+    """Replace the raw ``obs_date`` and ``urate`` by ``obs_day``, an exact ``urate`` and a ``status``."""
+    return _parse(raw).drop("obs_date", "urate").withColumnRenamed("_number", "urate")
 
 
 def unreadable_readings(raw: DataFrame) -> DataFrame:
     """The rows with a bad date or value, with their text unchanged and a ``reason``."""
-    judged = raw.withColumn("reason", reading_status())
-    return judged.filter(F.col("reason").isin(BAD_DATE, BAD_VALUE))
+    unreadable = _parse(raw).filter(F.col("status").isin(BAD_DATE, BAD_VALUE))
+    return unreadable.select(*raw.columns, F.col("status").alias("reason"))
 
 
 def readable_releases(raw: DataFrame) -> DataFrame:
@@ -91,3 +77,14 @@ def mark_versions(releases: DataFrame) -> DataFrame:
         F.when(F.col("_changes"), F.count("_changed_at").over(so_far).cast("int")).alias("version"),
         F.when(F.col("_changes"), next_change).alias("valid_to"),
     )
+
+
+def _parse(raw: DataFrame) -> DataFrame:
+    parsed = {"obs_day": parse_day("obs_date"), "_number": parse_rate("urate")}
+    status = (
+        F.when(F.isnull("obs_day"), BAD_DATE)
+        .when(F.isnotnull("_number"), OK)
+        .when(is_missing("urate"), MISSING)
+        .otherwise(BAD_VALUE)
+    )
+    return with_columns_once(raw, parsed).withColumn("status", status)

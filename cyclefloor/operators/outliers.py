@@ -5,6 +5,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cyclefloor.operators.projection import with_columns_once
 from cyclefloor.series import Series
 
 
@@ -25,17 +26,17 @@ def find_outliers(
         panel.withColumn("_nearby", F.array(*around))
         .filter(could_stand_out > min_distance)
         .withColumn("_nearby", F.array_compact(nearby))
-        .filter(F.size(nearby) > reach)
     )
 
     median = F.col("local_median")
-    distance = F.abs(value - median)
-    return (
-        suspects.withColumn("local_median", _median(nearby))
-        .withColumn("local_spread", _median(F.transform(nearby, lambda rate: F.abs(rate - median))))
-        .filter((distance > min_distance) & (distance > min_spreads * F.col("local_spread")))
-        .drop("_nearby")
+    spread = _median(F.transform(nearby, lambda rate: F.abs(rate - median)))
+    described = with_columns_once(
+        suspects.withColumn("local_median", _median(nearby)),
+        {"_distance": F.abs(value - median), "local_spread": spread, "_size": F.size(nearby)},
     )
+    limit = F.greatest(F.lit(min_distance), min_spreads * F.col("local_spread"))
+    outliers = described.filter((F.col("_size") > reach) & (F.col("_distance") > limit))
+    return outliers.select(*panel.columns, "local_median", "local_spread")
 
 
 def _median(values: Column) -> Column:

@@ -1,10 +1,10 @@
 """Validating the per-country parameters and applying them to a panel."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cyclefloor.functions.parsing import finite
-from cyclefloor.functions.periods import is_quarter_label, parse_quarter
+from cyclefloor.functions.periods import is_quarter_label
 from cyclefloor.operators.panel import trim_start
 from cyclefloor.series import QUARTERLY_RATES
 
@@ -18,30 +18,27 @@ def resolve_parameters(lines: DataFrame) -> DataFrame:
     The last line wins as a whole even if it is invalid: falling back on an earlier one would
     quietly publish figures under parameters that somebody meant to replace.
     """
-    last_lines = (
-        lines.filter(F.col("country").isNotNull())
+    choice = finite(F.col("line.x_multiplier_choice"))
+    unreadable_bound = F.expr("line.tlb != '' AND start_quarter IS NULL")
+    status = F.when(F.isnull("multiplier"), BAD_MULTIPLIER).when(unreadable_bound, BAD_BOUND)
+    return (
+        lines.filter("country IS NOT NULL")
         .groupBy("country")
         .agg(
-            F.max(F.struct("line_no", "x_multiplier_choice", "tlb")).alias("line"),
-            F.count("*").alias("n_lines"),
+            F.expr("max(struct(line_no, x_multiplier_choice, tlb)) AS line"),
+            F.expr("count(*) AS n_lines"),
         )
-        .select("country", "line.*", "n_lines")
-    )
-    return last_lines.select(
-        "country",
-        _multiplier().alias("multiplier"),
-        F.when(is_quarter_label("tlb"), F.col("tlb")).alias("start_quarter"),
-        parse_quarter("tlb").alias("start_date"),
-        _line_status().alias("status"),
-        "line_no",
-        "n_lines",
+        .withColumn("multiplier", F.when(choice >= 0, choice))
+        .withColumn("start_quarter", F.when(is_quarter_label("line.tlb"), F.col("line.tlb")))
+        .withColumn("status", status.otherwise(VALID))
+        .selectExpr("country", "multiplier", "start_quarter", "status", "line.line_no", "n_lines")
     )
 
 
 def valid_parameters(lines: DataFrame) -> DataFrame:
-    """The multiplier and start bound of each country that can be estimated."""
+    """``country``, ``multiplier`` and ``start_quarter`` of the countries that can be estimated."""
     resolved = resolve_parameters(lines).filter(F.col("status") == VALID)
-    return resolved.select("country", "multiplier", "start_quarter", "start_date")
+    return resolved.drop("status", "line_no", "n_lines")
 
 
 def parameter_issues(lines: DataFrame) -> DataFrame:
@@ -73,20 +70,5 @@ def attach_parameters(panel: DataFrame, parameters: DataFrame) -> DataFrame:
     Countries outside ``parameters`` are left out. Parameters grow with the number of countries and
     are not broadcast: the join's shuffle by country is the one that the estimator needs anyway.
     """
-    choices = parameters.select("country", "multiplier", "start_quarter").hint("shuffle_hash")
-    kept = trim_start(panel.join(choices, "country"), QUARTERLY_RATES, F.col("start_quarter"))
-    return kept.drop("start_quarter")
-
-
-def _multiplier() -> Column:
-    choice = finite(F.col("x_multiplier_choice"))
-    return F.when(choice >= 0, choice)
-
-
-def _line_status() -> Column:
-    unreadable_bound = (F.col("tlb") != "") & ~is_quarter_label("tlb")
-    return (
-        F.when(_multiplier().isNull(), BAD_MULTIPLIER)
-        .when(unreadable_bound, BAD_BOUND)
-        .otherwise(VALID)
-    )
+    joined = panel.join(parameters.hint("shuffle_hash"), "country")
+    return trim_start(joined, QUARTERLY_RATES, F.col("start_quarter")).drop("start_quarter")

@@ -1,8 +1,10 @@
 """Judging and unpacking the JSON responses of the series service."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cyclefloor.operators.projection import with_columns_once
+
 HTTP_OK = 200
 HTTP_ERROR, BAD_BODY = "http_error", "bad_body"
 
@@ -11,48 +13,48 @@ BODY_SCHEMA = "struct<observations: array<struct<date: string, value: string>>>"
 STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "corrupt"}
 
 
-def parse_observations(body: Column) -> Column:
-    """The ``observations`` array of a complete JSON object, else null.
+def judge_responses(responses: DataFrame) -> DataFrame:
+    """Add why a response is unusable (``reason``) or, if it is usable, its ``observations``.
 
-    Spark's parser ignores whatever follows the first object and salvages what it can of a broken
-    one. Inside an envelope, a body counts only if the parser reaches the envelope's last field.
+    A usable response has status 200 and a complete JSON object with an observations array. Spark's
+    parser ignores whatever follows the first object and salvages what it can of a broken one, so
+    the body is put in an envelope and counts only if the parser reaches the envelope's last field.
     """
+    succeeded = F.col("http_status").eqNullSafe(HTTP_OK)
     envelope = F.from_json(
-        F.concat(F.lit('{"body":'), body, F.lit(',"intact":true}')),
+        F.when(succeeded, F.concat(F.lit('{"body":'), "body", F.lit(',"intact":true}'))),
         f"body {BODY_SCHEMA}, intact boolean, corrupt string",
         STRICT_JSON,
     )
-    # Filtering a one-element array names the parsed envelope once, so the body is parsed once.
-    whole = F.filter(F.array(envelope), lambda parsed: parsed.intact & parsed.corrupt.isNull())
-    return F.get(whole, 0)["body"]["observations"]
-
-
-def response_problem(observations: Column) -> Column:
-    """Why a response with these parsed observations is unusable, or null if it is usable."""
-    failed = ~F.col("http_status").eqNullSafe(HTTP_OK)
-    return F.when(failed, HTTP_ERROR).when(observations.isNull(), BAD_BODY)
+    observations = F.when(
+        F.col("_parsed.intact") & F.isnull("_parsed.corrupt"), F.col("_parsed.body.observations")
+    )
+    reason = F.when(~succeeded, HTTP_ERROR).when(observations.isNull(), BAD_BODY)
+    return with_columns_once(responses, {"_parsed": envelope}).select(
+        *responses.columns, observations.alias("observations"), reason.alias("reason")
+    )
 
 
 def unusable_responses(payloads: DataFrame) -> DataFrame:
     """One row per unusable response, with a ``reason``; ``fetch_id`` leads back to its body."""
-    reason = response_problem(parse_observations(F.col("body"))).alias("reason")
-    judged = payloads.select("fetch_id", "series_id", "fetched_at", "http_status", reason)
-    return judged.filter(F.col("reason").isNotNull()).distinct()
+    unusable = judge_responses(payloads).dropna(subset="reason")
+    return unusable.select("fetch_id", "series_id", "fetched_at", "http_status", "reason").distinct()
 
 
 def newest_usable_responses(payloads: DataFrame) -> DataFrame:
     """Per ``series_id``, the ``fetched_at``, ``fetch_id`` and ``observations`` that stand.
 
-    Bodies are parsed where they are read, and each task passes on one history per series, so a
+    Bodies are parsed before they are grouped, and each task passes on one history per series, so a
     series that was downloaded very often adds nothing to the shuffle.
     """
-    parsed = payloads.filter(F.col("http_status") == HTTP_OK).select(
-        "series_id", "fetched_at", "fetch_id", parse_observations(F.col("body")).alias("observations")
+    recency = ["fetched_at", "fetch_id"]
+    return (
+        judge_responses(payloads.filter(F.col("http_status") == HTTP_OK))
+        .filter(F.isnull("reason"))
+        .groupBy("series_id")
+        .agg(F.max_by(F.struct(*recency, "observations"), F.struct(*recency)).alias("newest"))
+        .select("series_id", "newest.*")
     )
-    response = F.struct("fetched_at", "fetch_id", "observations")
-    recency = F.when(F.col("observations").isNotNull(), F.struct("fetched_at", "fetch_id"))
-    newest = parsed.groupBy("series_id").agg(F.max_by(response, recency).alias("newest"))
-    return newest.filter(F.col("newest").isNotNull()).select("series_id", "newest.*")
 
 
 def requested_series(manifest: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cyclefloor.functions.exact import exact_quotient
 from cyclefloor.functions.gaps import gap_ratio
-from cyclefloor.functions.periods import to_quarter
+from cyclefloor.functions.periods import parse_quarter, to_quarter
 from cyclefloor.operators import measures as several
 from cyclefloor.operators.floor import ONE_ROW_EARLIER, fit_floor
 from cyclefloor.operators.panel import series_position, trim_start
@@ -67,7 +67,7 @@ def native_frequency_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     readings = current_readings(inputs).join(estimable_countries(inputs), "country")
     kept = (
-        trim_start(readings, FEED_RATES, F.col("start_date"))
+        trim_start(readings, FEED_RATES, parse_quarter("start_quarter"))
         .select(*FEED_RATES.row_key, F.col("urate").cast("double"), "multiplier")
         # Left to itself, Spark would keep the join's layout, with all of a country in one task.
         .repartition(*FEED_RATES.keys)

@@ -10,10 +10,9 @@ from cyclefloor.operators.observations import type_readings, unreadable_readings
 from cyclefloor.operators.panel import exclude_series, quarterly_panel
 from cyclefloor.operators.payloads import (
     flatten_observations,
+    judge_responses,
     newest_usable_responses,
-    parse_observations,
     requested_series,
-    response_problem,
     unusable_responses,
 )
 from cyclefloor.sources.inputs import SCHEMAS, Inputs
@@ -53,7 +52,7 @@ def fetch_series_payloads(
     n_waves = math.ceil(pending.count() / series_per_commit)
     for wave in range(n_waves):
         in_wave = pending.filter(F.pmod(F.xxhash64("series_id"), F.lit(n_waves)) == wave)
-        landing.append(_judge(download_series(in_wave, service)))
+        landing.append(_with_outcomes(download_series(in_wave, service)))
 
     attempt = F.struct("outcome", "n_observations", "body_bytes")
     precedence = F.struct(F.col("outcome") == LANDED, "fetched_at")
@@ -93,17 +92,16 @@ def compile_quarterly_panel(
     """
     inputs = Inputs(spark, data_dir, **locations)
     out_dir = out_dir or new_folder(spark, "panel")
-
-    def store_panel() -> DataFrame:
-        with cached(downloaded_readings(inputs)) as readings:
-            rejected = publish(unreadable_readings(readings), f"{out_dir}/quarantine/observations")
-            if strict:
-                require_none(rejected, "some observations have a bad date or value")
-            panel = quarterly_panel(type_readings(readings)).orderBy("country", "quarter")
-            return publish(panel, f"{out_dir}/urate_quarterly")
-
-    panel, _ = side_by_side(spark, store_panel, lambda: _quarantine_responses(inputs, out_dir))
-    return panel
+    with cached(downloaded_readings(inputs)) as readings:
+        rejected, _ = side_by_side(
+            spark,
+            lambda: publish(unreadable_readings(readings), f"{out_dir}/quarantine/observations"),
+            lambda: _quarantine_responses(inputs, out_dir),
+        )
+        if strict:
+            require_none(rejected, "some observations have a bad date or value")
+        panel = quarterly_panel(type_readings(readings)).orderBy("country", "quarter")
+        return publish(panel, f"{out_dir}/urate_quarterly")
 
 
 def downloaded_readings(inputs: Inputs) -> DataFrame:
@@ -116,19 +114,16 @@ def _quarantine_responses(inputs: Inputs, out_dir: str) -> None:
     publish(unusable_responses(inputs.read("series_payloads")), f"{out_dir}/quarantine/responses")
 
 
-def _judge(responses: DataFrame) -> DataFrame:
-    """Give fresh responses an outcome. Bad bodies are dropped, as they may echo the access key."""
-    observations, good = F.col("observations"), F.col("outcome") == LANDED
-    problem = F.when(~F.col("found"), "not_found").otherwise(response_problem(observations))
-    return (
-        responses.withColumn("observations", parse_observations(F.col("body")))
-        .withColumn("outcome", F.coalesce(problem, F.lit(LANDED)))
-        .withColumns(
-            {
-                "fetch_id": F.xxhash64("series_id", "fetched_at"),
-                "n_observations": F.when(good, F.size(observations).cast("bigint")),
-                "body_bytes": F.when(good, F.octet_length("body").cast("bigint")),
-                "body": F.when(good, F.col("body")),
-            }
-        )
+def _with_outcomes(responses: DataFrame) -> DataFrame:
+    """Describe fresh responses. Bad bodies are dropped, as they may echo the access key."""
+    body = F.when(F.isnull("reason"), F.col("body"))
+    outcome = F.when(F.col("found"), F.coalesce("reason", F.lit(LANDED))).otherwise("not_found")
+    return judge_responses(responses).withColumns(
+        {
+            "fetch_id": F.xxhash64("series_id", "fetched_at"),
+            "body": body,
+            "outcome": outcome,
+            "n_observations": F.array_size("observations").cast("bigint"),
+            "body_bytes": F.octet_length(body).cast("bigint"),
+        }
     )

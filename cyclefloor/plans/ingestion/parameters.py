@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cyclefloor.functions.periods import parse_quarter
 from cyclefloor.operators.parameters import parameter_issues, resolve_parameters
 from cyclefloor.sources.inputs import Inputs
 from cyclefloor.sources.stored import publish
@@ -19,4 +20,7 @@ def load_parameters(
     lines = Inputs(spark, data_dir, **locations).read("country_parameters")
     out_dir = out_dir or new_folder(spark, "parameters")
     publish(parameter_issues(lines), f"{out_dir}/quarantine/parameter_lines")
-    return resolve_parameters(lines)
+    start_date = parse_quarter("start_quarter").alias("start_date")
+    return resolve_parameters(lines).select(
+        "country", "multiplier", "start_quarter", start_date, "status", "line_no", "n_lines"
+    )

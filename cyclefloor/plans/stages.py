@@ -32,12 +32,11 @@ def kept_rates(inputs: Inputs, *extra: str) -> DataFrame:
     ``extra`` may ask for ``urate_diff``, which is taken before trimming so that a trimmed series
     starts with a difference, and for ``pos``, which is counted after it.
     """
-    panel = inputs.read("urate_quarterly").withColumn("urate_diff", first_difference(QUARTERLY_RATES))
-    return (
-        attach_parameters(panel, estimable_countries(inputs))
-        .withColumn("pos", series_position(QUARTERLY_RATES))
-        .select("country", "quarter", "urate", "multiplier", *extra)
-    )
+    panel = inputs.read("urate_quarterly")
+    if "urate_diff" in extra:
+        panel = panel.withColumn("urate_diff", first_difference(QUARTERLY_RATES))
+    kept = attach_parameters(panel, estimable_countries(inputs))
+    return kept.withColumn("pos", series_position(QUARTERLY_RATES)) if "pos" in extra else kept
 
 
 def dated_rates(inputs: Inputs, *extra: str) -> DataFrame:

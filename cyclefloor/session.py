@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 # Results do not depend on these; they keep hot join keys and streaming state manageable.
 SETTINGS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

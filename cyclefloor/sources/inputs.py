@@ -34,6 +34,9 @@ SCHEMAS = {
     "nation": "n_nationkey bigint, n_name string",
 }
 
+# Tables whose rows cost far more to parse than to move, and columns that scatter their rows evenly.
+SCATTER_BY = {"series_payloads": ["fetch_id"], "raw_observations": ["series_id", "obs_date"]}
+
 
 class Inputs:
     """The input tables of a run.
@@ -72,9 +75,17 @@ class Inputs:
             return read_parameter_file(self.spark, commits[-1].folder if commits else path)
         if commits:
             return StoredTable(self.spark, path, SCHEMAS[name]).read()
-        return self.spark.read.schema(SCHEMAS[name]).parquet(path)
+        return use_all_cores(self.spark.read.schema(SCHEMAS[name]).parquet(path), name)
 
     def read_stream(self, name: str, files_per_batch: int) -> DataFrame:
         """The folder of Parquet deliveries of table ``name`` as a stream."""
         reader = self.spark.readStream.schema(SCHEMAS[name])
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(self.location(name))
+
+
+def use_all_cores(scan: DataFrame, name: str) -> DataFrame:
+    """Scatter a scan of a text-heavy table if it has fewer splits than the cluster has cores."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if name in SCATTER_BY and 2 * scan.rdd.getNumPartitions() <= cores:
+        return scan.repartition(cores, *SCATTER_BY[name])
+    return scan

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cyclefloor.functions.periods import week_start
 from cyclefloor.operators.blocs import attach_bloc
-from cyclefloor.operators.observations import BAD_DATE, BAD_VALUE, MISSING, OK, reading_status
+from cyclefloor.operators.observations import BAD_DATE, BAD_VALUE, MISSING, OK, type_readings
 from cyclefloor.sources.inputs import Inputs
 from cyclefloor.sources.stored import StoredTable
 from cyclefloor.streaming.runner import CATCH_UP, Pace, consume
@@ -50,7 +50,7 @@ def stream_release_activity(
 def weekly_activity(raw: DataFrame, directory: DataFrame) -> DataFrame:
     """Count a feed, streamed or not, by bloc and week of release; statuses count distinct rows."""
     arrivals = raw.select("country", "released_at")
-    first_arrivals = raw.dropDuplicates().select(*arrivals.columns, reading_status().alias("status"))
+    first_arrivals = type_readings(raw.dropDuplicates()).select(*arrivals.columns, "status")
     status = F.col("status")
     return (
         attach_bloc(arrivals.unionByName(first_arrivals, allowMissingColumns=True), directory)

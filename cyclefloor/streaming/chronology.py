@@ -13,8 +13,8 @@ from cyclefloor.operators.revisions import (
 from cyclefloor.plans.stages import chronology, estimable_countries
 from cyclefloor.sources.inputs import SCHEMAS, Inputs
 from cyclefloor.sources.stored import StoredTable
-from cyclefloor.streaming.runner import CATCH_UP, Pace, append_to_log, consume
-from cyclefloor.workspace import new_folder, side_by_side
+from cyclefloor.streaming.runner import CATCH_UP, Pace, append_to_log, consume_deliveries
+from cyclefloor.workspace import new_folder
 
 POINT_SCHEMA = "country string, quarter string, pos bigint, kind string, urate double"
 
@@ -51,15 +51,7 @@ def stream_turning_points(
         changes = _changes(earlier, redated).withColumn("version", F.lit(version).cast("bigint"))
         append_to_log(changes, f"{out_dir}/change_log", version)
 
-    def apply_batch(batch: DataFrame, version: int) -> None:
-        rejected = invalid_revisions(batch)
-        side_by_side(
-            spark,
-            lambda: redate(batch, version),
-            lambda: append_to_log(rejected, f"{out_dir}/quarantine/revisions", version),
-        )
-
-    consume(inputs.read_stream("panel_revisions", pace.files_per_batch), apply_batch, out_dir, pace)
+    consume_deliveries(inputs, "panel_revisions", redate, invalid_revisions, out_dir, pace)
     return points.read()
 
 

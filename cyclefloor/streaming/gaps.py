@@ -15,8 +15,8 @@ from cyclefloor.operators.payloads import (
 from cyclefloor.plans.stages import published_countries
 from cyclefloor.sources.inputs import Inputs
 from cyclefloor.sources.stored import StoredTable
-from cyclefloor.streaming.runner import CATCH_UP, Pace, append_to_log, consume
-from cyclefloor.workspace import cached, new_folder, side_by_side
+from cyclefloor.streaming.runner import CATCH_UP, Pace, consume_deliveries
+from cyclefloor.workspace import cached, new_folder
 
 HELD_SCHEMA = "series_id string, fetched_at timestamp, fetch_id bigint"
 
@@ -48,15 +48,7 @@ def stream_gap_refresh(
             gaps.replace(countries, gap_table(panel, parameters), version)
             held.replace(newer, newer, version)
 
-    def apply_batch(payloads: DataFrame, version: int) -> None:
-        rejected = unusable_responses(payloads)
-        side_by_side(
-            spark,
-            lambda: republish(payloads, version),
-            lambda: append_to_log(rejected, f"{out_dir}/quarantine/responses", version),
-        )
-
-    consume(inputs.read_stream("series_payloads", pace.files_per_batch), apply_batch, out_dir, pace)
+    consume_deliveries(inputs, "series_payloads", republish, unusable_responses, out_dir, pace)
     return gaps.read()
 
 

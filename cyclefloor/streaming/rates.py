@@ -1,5 +1,7 @@
 """Mean rates, and alerts on them, under a stream of releases, revisions and withdrawals."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,14 +17,17 @@ from cyclefloor.operators.observations import (
 from cyclefloor.operators.panel import resample_mean, select_series
 from cyclefloor.sources.inputs import Inputs
 from cyclefloor.sources.stored import StoredTable
-from cyclefloor.streaming.runner import CATCH_UP, Pace, append_to_log, consume
-from cyclefloor.workspace import new_folder, side_by_side
+from cyclefloor.streaming.runner import CATCH_UP, Pace, consume_deliveries
+from cyclefloor.workspace import new_folder
 
 PANEL_SCHEMA = "country string, quarter string, n_obs bigint, urate double"
-MONTHLY_SCHEMA = "country string, period_start date, urate double"
-ALERT_SCHEMA = "country string, month_start date, recent_mean double, prior_low double, rise double"
+ALERT_SCHEMA = (
+    "country string, month_start date, recent_mean double, prior_low double, rise double, year int"
+)
 
 RECENT_MONTHS, PRIOR_MONTHS, ALERT_RISE = 3, 12, 0.5
+# How many calendar years back the months behind an alert can lie.
+ALERT_MEMORY_YEARS = math.ceil((RECENT_MONTHS - 1 + PRIOR_MONTHS) / 12)
 
 
 def stream_quarterly_panel(
@@ -40,13 +45,17 @@ def stream_quarterly_panel(
     inputs = Inputs(spark, data_dir, **locations)
     out_dir = out_dir or new_folder(spark, "stream-panel")
     panel = StoredTable(spark, f"{out_dir}/urate_quarterly", PANEL_SCHEMA, ["country", "quarter"])
+    releases = _release_log(spark, out_dir)
+    quarter = to_quarter("obs_day").alias("quarter")
 
-    def apply_batch(raw: DataFrame, version: int) -> None:
-        touched, means = _absorb_releases(spark, raw, version, out_dir, "quarter")
-        label = to_quarter("period_start")
-        panel.replace(touched.withColumn("quarter", label), means.withColumn("quarter", label), version)
+    def update(raw: DataFrame, version: int) -> None:
+        fresh = releases.append(readable_releases(raw), version)
+        touched = fresh.select("country", quarter).distinct()
+        relevant = select_series(releases.read().select("*", quarter), touched)
+        means = resample_mean(current_values(relevant), "quarter")
+        panel.replace(touched, means.withColumn("quarter", to_quarter("period_start")), version)
 
-    consume(inputs.read_stream("raw_observations", pace.files_per_batch), apply_batch, out_dir, pace)
+    consume_deliveries(inputs, "raw_observations", update, unreadable_readings, out_dir, pace)
     return panel.read()
 
 
@@ -60,22 +69,26 @@ def stream_rise_alerts(
 ) -> DataFrame:
     """Keep ``<out_dir>/alerts`` equal to the `rise_alerts` of all current readings.
 
-    A batch updates the months that it touches and then their countries' alerts, so a revision can
-    add, change or cancel one.
+    A batch redoes a country's alerts only for the years that its releases can affect, and may
+    thereby add, change or cancel them.
     """
     inputs = Inputs(spark, data_dir, **locations)
     out_dir = out_dir or new_folder(spark, "stream-alerts")
-    monthly = StoredTable(spark, f"{out_dir}/monthly", MONTHLY_SCHEMA, ["country", "period_start"])
-    alerts = StoredTable(spark, f"{out_dir}/alerts", ALERT_SCHEMA, ["country"])
+    alerts = StoredTable(spark, f"{out_dir}/alerts", ALERT_SCHEMA, ["country", "year"])
+    releases = _release_log(spark, out_dir)
+    year = F.year("obs_day").alias("year")
 
-    def apply_batch(raw: DataFrame, version: int) -> None:
-        touched, means = _absorb_releases(spark, raw, version, out_dir, "month")
-        monthly.replace(touched, means, version)
-        countries = touched.select("country").distinct()
-        alerts.replace(countries, rise_alerts(select_series(monthly.read(), countries)), version)
+    def update(raw: DataFrame, version: int) -> None:
+        touched = releases.append(readable_releases(raw), version).select("country", year).distinct()
+        affected = _widen(touched, 0, ALERT_MEMORY_YEARS)
+        needed = _widen(touched, -ALERT_MEMORY_YEARS, ALERT_MEMORY_YEARS)
+        relevant = select_series(releases.read().select("*", year), needed)
+        raised = rise_alerts(resample_mean(current_values(relevant), "month"))
+        raised = raised.withColumn("year", F.year("month_start"))
+        alerts.replace(affected, raised.join(affected, affected.columns, "left_semi"), version)
 
-    consume(inputs.read_stream("raw_observations", pace.files_per_batch), apply_batch, out_dir, pace)
-    return alerts.read()
+    consume_deliveries(inputs, "raw_observations", update, unreadable_readings, out_dir, pace)
+    return alerts.read().drop("year")
 
 
 def rise_alerts(monthly: DataFrame) -> DataFrame:
@@ -100,21 +113,12 @@ def rise_alerts(monthly: DataFrame) -> DataFrame:
     )
 
 
-def _absorb_releases(
-    spark: SparkSession, raw: DataFrame, version: int, out_dir: str, grain: str
-) -> tuple[DataFrame, DataFrame]:
-    """Store a batch's releases; return the periods that it touches and their new means.
+def _release_log(spark: SparkSession, out_dir: str) -> StoredTable:
+    """All releases so far. Withdrawals stay in it, so that a late older number cannot return."""
+    return StoredTable(spark, f"{out_dir}/releases", RELEASE_SCHEMA, OBSERVATION_KEY)
 
-    Withdrawals are stored like any release, so that an older number cannot come back by arriving
-    late.
-    """
-    log = StoredTable(spark, f"{out_dir}/releases", RELEASE_SCHEMA, OBSERVATION_KEY)
-    fresh, _ = side_by_side(
-        spark,
-        lambda: log.append(readable_releases(raw), version),
-        lambda: append_to_log(unreadable_readings(raw), f"{out_dir}/quarantine/observations", version),
-    )
-    period = F.trunc("obs_day", grain).alias("period_start")
-    touched = fresh.select("country", period).distinct()
-    relevant = select_series(log.read().select("*", period), touched)
-    return touched, resample_mean(current_values(relevant), grain)
+
+def _widen(years: DataFrame, first: int, last: int) -> DataFrame:
+    """Each country's years from ``first`` to ``last`` years after any of the given ones."""
+    around = F.sequence(F.col("year") + first, F.col("year") + last)
+    return years.select("country", F.explode(around).alias("year")).distinct()

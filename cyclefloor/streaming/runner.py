@@ -5,7 +5,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from cyclefloor.sources.inputs import Inputs, use_all_cores
 from cyclefloor.sources.stored import StoredTable
+from cyclefloor.workspace import side_by_side
 
 
 @dataclass(frozen=True)
@@ -51,6 +53,28 @@ def consume(
         query.stop()
 
 
+def consume_deliveries(
+    inputs: Inputs,
+    table: str,
+    apply_batch: Callable[[DataFrame, int], None],
+    rejected_rows: Callable[[DataFrame], DataFrame],
+    out_dir: str,
+    pace: Pace,
+) -> None:
+    """`consume` the deliveries of an input table, logging rejected rows in ``<out_dir>/quarantine``."""
+
+    def apply_and_quarantine(batch: DataFrame, version: int) -> None:
+        batch = use_all_cores(batch, table)
+        side_by_side(
+            inputs.spark,
+            lambda: apply_batch(batch, version),
+            lambda: append_to_log(rejected_rows(batch), f"{out_dir}/quarantine", version),
+        )
+
+    consume(inputs.read_stream(table, pace.files_per_batch), apply_and_quarantine, out_dir, pace)
+
+
 def append_to_log(rows: DataFrame, path: str, version: int) -> None:
-    """Add a batch's rows to a table that only ever grows, such as a quarantine."""
-    StoredTable(rows.sparkSession, path, rows.schema.toDDL(), max_changes=None).append(rows, version)
+    """Add a batch's rows to a table that only ever grows."""
+    log = StoredTable(rows.sparkSession, path, rows.schema.toDDL(), max_changes=None)
+    log.append(rows, version)

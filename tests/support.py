@@ -1,8 +1,10 @@
 """Building small input tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -13,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from cyclefloor.definitions import definition_sql
 from cyclefloor.sources.inputs import SCHEMAS
-from cyclefloor.sources.stored import WHOLE, list_commits
+from cyclefloor.sources.stored import WHOLE, StoredTable, list_commits
 
 # Peaks at rows 1, 5 and 9 and troughs at rows 3 and 7, under a multiplier of 1.
 THREE_PEAKS = [5.0, 3.0, 6.0, 7.0, 4.0, 2.0, 6.0, 8.0, 5.0, 4.0, 7.0, 9.0]
@@ -59,6 +61,24 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(*(commit.folder for commit in current))
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stop_before_writing(table: str, version: int | None = None) -> Iterator[None]:
+    """Make jobs stop just before they write the stored table of this name, or one version of it."""
+    save = StoredTable._save
+
+    def save_or_stop(self: StoredTable, rows: DataFrame, kind: str, number: int) -> str:
+        if self.path.endswith(f"/{table}") and version in (None, number):
+            raise Stopped(f"stopped before {table}")
+        return save(self, rows, kind, number)
+
+    with mock.patch.object(StoredTable, "_save", save_or_stop):
+        yield
+
+
 def column(rows: DataFrame, name: str, order: str = "quarter") -> list:
     return [row[name] for row in rows.orderBy(order).collect()]
 
@@ -71,10 +91,12 @@ def defined_result(name: str, data_dir: str) -> pa.Table:
         return pa.table(database.sql(definition_sql(name)))
 
 
-def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> None:
+def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> int:
+    """Compare a result with its SQL definition and return the number of rows compared."""
     actual, expected = result.toArrow(), defined_result(name, data_dir)
     assert actual.column_names == expected.column_names
-    assert_same_rows(_tuples(actual), _tuples(expected))
+    assert_same_rows(actual, expected)
+    return actual.num_rows
 
 
 def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) -> None:
