@@ -59,7 +59,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--save", metavar="PATH", help="store the result as a table instead of showing its top")
     add("--input", metavar="TABLE=PATH", type=_location, action="append", help="relocate an input")
     add("--strict", action="store_true", help="stop on bad input instead of setting it aside")
-    add("--service-url", help=f"address with {{series_id}} and {{access_key}} (${ACCESS_KEY_VARIABLE})")
+    add("--service-url", help=f"URL with {{series_id}} and {{access_key}} (${ACCESS_KEY_VARIABLE})")
     add("--every", metavar="INTERVAL", help='keep a streaming job running, such as "10 minutes"')
     add("--master", help="Spark master, when not run by spark-submit")
     return parser

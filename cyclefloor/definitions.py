@@ -1,8 +1,8 @@
 """What the queries must return, stated a second time in plain DuckDB SQL.
 
 The ``.sql`` files beside the code are written for clarity, not for scale, and no job runs them: the
-tests compare each query with its definition. ``${name}`` in a file stands for the definition of that
-name. A definition is applied to other rows by giving them the name of the table that it reads.
+tests compare each query with its definition. ``${name}`` in a file stands for the definition of
+that name. A definition is applied to other rows by giving them the name of the table that it reads.
 """
 
 from collections.abc import Set
@@ -19,7 +19,9 @@ def defined_names() -> Set[str]:
 def definition_sql(name: str) -> str:
     """One self-contained statement over the input tables."""
     template = Template(_files()[name].read_text(encoding="utf-8"))
-    return template.safe_substitute({part: definition_sql(part) for part in template.get_identifiers()})
+    return template.safe_substitute(
+        {part: definition_sql(part) for part in template.get_identifiers()}
+    )
 
 
 @cache

@@ -44,7 +44,7 @@ def fit_line(x: Column, y: Column, min_pairs: int) -> LineFit:
 
 
 def fit_plane(first: Column, second: Column, y: Column) -> PlaneFit:
-    """Fit y on two non-null regressors over the rows that have a y; null unless the fit is unique."""
+    """Fit y on two non-null regressors over the rows with a y; null unless the fit is unique."""
     u, v = F.when(y.isNotNull(), first), F.when(y.isNotNull(), second)
     uu, vv, uv = F.var_pop(u), F.var_pop(v), F.covar_pop(u, v)
     uy, vy = F.covar_pop(u, y), F.covar_pop(v, y)

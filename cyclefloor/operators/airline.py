@@ -93,7 +93,8 @@ def _seasonal_filter(model: Airline) -> np.ndarray:
     """The symmetric Wiener-Kolmogorov weights that extract the canonical seasonal component."""
 
     def denominators(frequencies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        yearly_sum = YEAR * np.sinc(YEAR * frequencies / (2 * np.pi)) / np.sinc(frequencies / (2 * np.pi))
+        cycles = frequencies / (2 * np.pi)
+        yearly_sum = YEAR * np.sinc(YEAR * cycles) / np.sinc(cycles)
         return yearly_sum**2, _gain(1.0, frequencies) ** 2
 
     # Partial fractions: spectrum = seasonal part * trend gain + other part * yearly-sum gain.

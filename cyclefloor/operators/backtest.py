@@ -1,11 +1,13 @@
 """What the estimator would have said at each point of a series, knowing nothing later."""
 
+from collections.abc import Iterator
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cyclefloor.functions.gaps import clamp_floor
-from cyclefloor.operators.dating import scan_turns
+from cyclefloor.operators.dating import date_cycles, scan_turns, turn_kind
 from cyclefloor.operators.floor import fit_floor
 from cyclefloor.operators.sequential import Step
 from cyclefloor.series import Series
@@ -22,25 +24,67 @@ def backtest_floor(panel: DataFrame, series: Series, multiplier: Column | float
         inputs=(series.value, "_threshold_then"),
         outputs={"n_peaks_known": "bigint", "_curve_then": "double"},
     )
-    threshold_then = F.stddev_samp(series.value).over(series.so_far) * multiplier
-    fitted = fit_floor(
-        panel.withColumn("_threshold_then", threshold_then), series, multiplier, then=[replay]
-    )
+    panel = _with_threshold_then(panel, series, multiplier)
+    fitted = fit_floor(panel, series, multiplier, then=[replay])
     value = F.col(series.value)
     gap_then = value - clamp_floor(F.col("_curve_then"), value)
     return fitted.withColumn("realtime_gap", gap_then).drop("_threshold_then", "_curve_then")
 
 
+def backtest_dating(
+    panel: DataFrame, series: Series, multiplier: Column | float = 1.0
+) -> DataFrame:
+    """The turning points of a panel with whole-numbered times, and when each became known.
+
+    ``first_reported`` is the first time at which the history so far had that point, and ``settled``
+    is the time from which every longer history had it.
+    """
+    replay = Step(
+        _track_reports,
+        inputs=(series.time, series.value, "_threshold_then"),
+        outputs={"first_reported": "bigint", "settled": "bigint"},
+    )
+    panel = _with_threshold_then(panel, series, multiplier)
+    dated = date_cycles(panel, series, multiplier, then=[replay]).withColumn("kind", turn_kind())
+    return dated.dropna(subset="kind").select(*series.row_key, "kind", *replay.outputs)
+
+
+def _with_threshold_then(panel: DataFrame, series: Series, multiplier: Column | float) -> DataFrame:
+    deviation = F.stddev_samp(series.value).over(series.so_far)
+    return panel.withColumn("_threshold_then", deviation * multiplier)
+
+
+def _histories(values: np.ndarray, thresholds: np.ndarray) -> Iterator[list[int]]:
+    """For each row, the turning points of the series that ends there."""
+    levels, negated = values.tolist(), (-values).tolist()
+    for length, threshold in enumerate(thresholds.tolist(), start=1):
+        yield scan_turns(levels[:length], negated[:length], threshold)
+
+
 def _replay(values: np.ndarray, thresholds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The newest row of a history lies beyond its last peak, where the curve is the last chord."""
-    levels, negated = values.tolist(), (-values).tolist()
+    levels = values.tolist()
     n_peaks, curve = np.zeros(len(levels), np.int64), np.full(len(levels), np.nan)
-    for now, threshold in enumerate(thresholds.tolist()):
-        peaks = scan_turns(levels[: now + 1], negated, threshold)[0::2]
-        if not peaks:
+    for now, turns in enumerate(_histories(values, thresholds)):
+        if not (peaks := turns[0::2]):
             continue
         last, slope = peaks[-1], 0.0
         if len(peaks) > 1:
             slope = (levels[last] - levels[peaks[-2]]) / (last - peaks[-2])
         n_peaks[now], curve[now] = len(peaks), levels[last] + slope * (now - last)
     return n_peaks, curve
+
+
+def _track_reports(
+    times: np.ndarray, values: np.ndarray, thresholds: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """A point is its row and its kind, which is the parity of its place among the turns."""
+    first_seen, seen_since = {}, {}
+    for time, turns in zip(times.tolist(), _histories(values, thresholds), strict=True):
+        points = [(row, place % 2) for place, row in enumerate(turns)]
+        seen_since = {point: seen_since.get(point, time) for point in points}
+        first_seen = seen_since | first_seen
+    first_reported, settled = np.zeros((2, len(values)), np.int64)
+    for (row, kind), time in seen_since.items():
+        first_reported[row], settled[row] = first_seen[row, kind], time
+    return first_reported, settled

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 UNKNOWN_BLOC, ALL_BLOCS = "(unknown)", "(all)"
 

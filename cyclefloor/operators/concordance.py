@@ -25,7 +25,7 @@ CANCELLATION = 1e-4
 
 
 def phase_profiles(rows: DataFrame) -> DataFrame:
-    """Pack each ``country``'s rows of ``period``, ``downturn`` and any ``gap`` into a ``profile``."""
+    """Pack each country's rows of ``period``, ``downturn`` and any ``gap`` into a ``profile``."""
     fields = rows.drop("country").columns
     return rows.groupBy("country").agg(F.collect_list(F.struct(*fields)).alias("profile"))
 

@@ -11,7 +11,6 @@ from cyclefloor.operators.sequential import Step, run_steps
 from cyclefloor.series import Series
 
 PEAK, TROUGH = "peak", "trough"
-THRESHOLD = "_threshold"
 
 
 def scan_turns(values: Sequence[float], negated: Sequence[float], threshold: float) -> list[int]:
@@ -45,21 +44,23 @@ def series_threshold(series: Series, multiplier: Column | float) -> Column:
     return F.stddev_samp(series.value).over(series.whole) * multiplier
 
 
+def dating_step(series: Series, threshold: str, suffix: str = "") -> Step:
+    """A step that flags the turns under a column of thresholds, and counts the earlier ones."""
+    outputs = {f"is_peak{suffix}": "int", f"is_trough{suffix}": "int", f"episode{suffix}": "bigint"}
+    return Step(_flag_turns, (series.value, threshold), outputs)
+
+
 def date_cycles(
     panel: DataFrame, series: Series, multiplier: Column | float = 1.0, then: Sequence[Step] = ()
 ) -> DataFrame:
     """Add ``is_peak``, ``is_trough``, ``episode`` and ``cycle`` to a panel of finite values.
 
     Steps in ``then`` share the pass over the sorted series and can read the flags. Detected kinds
-    alternate, so episodes and cycles follow from the count of earlier turns without another shuffle.
+    alternate, so episodes and cycles follow from the count of earlier turns without another
+    shuffle.
     """
-    scan = Step(
-        _flag_turns,
-        inputs=(series.value, THRESHOLD),
-        outputs={"is_peak": "int", "is_trough": "int", "episode": "bigint"},
-    )
-    panel = panel.withColumn(THRESHOLD, series_threshold(series, multiplier))
-    dated = run_steps(panel, series, scan, *then).drop(THRESHOLD)
+    panel = panel.withColumn("_threshold", series_threshold(series, multiplier))
+    dated = run_steps(panel, series, dating_step(series, "_threshold"), *then).drop("_threshold")
     return dated.withColumn("cycle", F.ceil(F.col("episode") / 2))
 
 

@@ -1,7 +1,8 @@
 """Two-way fixed effects on an unbalanced panel, solved directly rather than by iteration.
 
 With the unit effects eliminated, a group's period effects satisfy a linear system of one equation
-per period, however many units there are. Spark sums that system up, and the calendar bounds its size.
+per period, however many units there are. Spark sums that system up, and the calendar bounds its
+size.
 """
 
 import numpy as np
@@ -50,7 +51,9 @@ def _overlap_steps(rows: DataFrame) -> DataFrame:
     following = F.transform(periods, lambda period: period + 1)
 
     def edges(at, sign: int):
-        return F.transform(at, lambda period: F.struct(period.alias("at"), F.lit(sign).alias("sign")))
+        return F.transform(
+            at, lambda period: F.struct(period.alias("at"), F.lit(sign).alias("sign"))
+        )
 
     entries = edges(F.array_except(periods, following), 1)
     exits = edges(F.array_except(following, periods), -1)

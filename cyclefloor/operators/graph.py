@@ -28,12 +28,16 @@ def ancestors(links: DataFrame) -> DataFrame:
             .select("node", "ancestor", (F.col("depth") + reach).alias("depth"))
             .filter(is_other)
         )
-        shortest = known.union(further).groupBy("node", "ancestor").agg(F.min("depth").alias("depth"))
+        shortest = known.union(further).groupBy("node", "ancestor").agg(
+            F.min("depth").alias("depth")
+        )
         known, reach = materialize(shortest, "ancestors"), 2 * reach
     return known
 
 
-def connected_components(edges: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK) -> DataFrame:
+def connected_components(
+    edges: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK
+) -> DataFrame:
     """A ``component`` for each ``node`` of the undirected edges ``(a, b)``, named after a member.
 
     Each pass merges every node into the neighbour that a fresh hash ranks first, which shrinks

@@ -1,0 +1,18 @@
+"""A join for keys that very many rows share."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def salted_join(many: DataFrame, one: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Give each narrow row of ``many`` the wide row that ``one`` has for its ``key``.
+
+    Adaptive execution splits a join by the size of its input, and so misses a hot key whose rows
+    are small going in and large coming out. Here a key's rows are salted by ``spread_by``, and its
+    wide row is copied only for the salts that occur: once for most keys, at most once per core for
+    any.
+    """
+    n_salts = many.sparkSession.sparkContext.defaultParallelism
+    salted = many.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(n_salts)))
+    copies = one.join(salted.select(key, "_salt").distinct().hint("shuffle_hash"), key)
+    return copies.join(salted.hint("shuffle_hash"), [key, "_salt"]).drop("_salt")

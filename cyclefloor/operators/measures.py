@@ -46,7 +46,8 @@ def multi_measure_floor(
     """Plain and shifted floors for the output of `stack_measures`, each with its own threshold.
 
     A measure without a turning point, such as one that only trends, borrows the peaks of
-    ``reference_measure``. ``hard_bound`` is a switch for all measures or the names of those to clamp.
+    ``reference_measure``. ``hard_bound`` is a switch for all measures or the names of those to
+    clamp.
     """
     series = _measure_series(keys, time)
     if not isinstance(hard_bound, bool):

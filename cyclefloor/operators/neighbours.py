@@ -85,7 +85,9 @@ def nearest_neighbours(points: DataFrame, k: int, tile_side: int = TILE_SIDE) ->
             lambda seekers, candidates: _search_tile(seekers, candidates, k),
             "name string, peer string, distance double",
         )
-        .withColumn("rank", F.row_number().over(Window.partitionBy("name").orderBy("distance", "peer")))
+        .withColumn(
+            "rank", F.row_number().over(Window.partitionBy("name").orderBy("distance", "peer"))
+        )
         .filter(F.col("rank") <= k)
         .select("name", "rank", "peer", "distance")
     )

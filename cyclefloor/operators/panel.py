@@ -24,6 +24,11 @@ def first_difference(series: Series) -> Column:
     return F.col(series.value) - F.lag(series.value).over(series.ordered)
 
 
+def number_quarters(panel: DataFrame) -> DataFrame:
+    """Add ``period``, which rises by one with each calendar ``quarter``."""
+    return panel.withColumn("period", quarter_index("quarter"))
+
+
 def latest_quarter_index(panel: DataFrame) -> Column:
     """The index of the last ``quarter`` in the whole of ``panel``, as a scalar subquery."""
     return panel.select(F.max(quarter_index("quarter"))).scalar()
@@ -108,12 +113,14 @@ def fill_quarters(panel: DataFrame, series: Series) -> DataFrame:
 
 
 def pack_paths(panel: DataFrame, series: Series) -> DataFrame:
-    """One row per series with numbered periods: its ``start`` and a ``path`` with nulls in holes."""
+    """One row per series with numbered periods: its ``start`` and its ``path``, null in holes."""
     rows = F.col("_rows")
 
     def with_hole_before(row: Column, place: Column) -> Column:
         previous = F.get(rows, F.greatest(place - 1, F.lit(0)))
-        hole = F.array_repeat(F.lit(None).cast("double"), row[series.time] - previous[series.time] - 1)
+        hole = F.array_repeat(
+            F.lit(None).cast("double"), row[series.time] - previous[series.time] - 1
+        )
         return F.concat(hole, F.array(row[series.value]))
 
     return (

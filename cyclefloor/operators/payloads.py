@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cyclefloor.operators.joins import salted_join
 from cyclefloor.operators.projection import with_columns_once
 
 HTTP_OK = 200
@@ -38,7 +39,9 @@ def judge_responses(responses: DataFrame) -> DataFrame:
 def unusable_responses(payloads: DataFrame) -> DataFrame:
     """One row per unusable response, with a ``reason``; ``fetch_id`` leads back to its body."""
     unusable = judge_responses(payloads).dropna(subset="reason")
-    return unusable.select("fetch_id", "series_id", "fetched_at", "http_status", "reason").distinct()
+    return unusable.select(
+        "fetch_id", "series_id", "fetched_at", "http_status", "reason"
+    ).distinct()
 
 
 def newest_usable_responses(payloads: DataFrame) -> DataFrame:
@@ -65,10 +68,7 @@ def requested_series(manifest: DataFrame) -> DataFrame:
 def flatten_observations(manifest: DataFrame, responses: DataFrame) -> DataFrame:
     """One row of raw text per manifest country and element of its series' response."""
     return (
-        requested_series(manifest)
-        # The compressed size of the responses says little about their size in memory.
-        .hint("shuffle_hash")
-        .join(responses, "series_id")
+        salted_join(requested_series(manifest), responses, "series_id", spread_by="country")
         .select("country", "series_id", "fetch_id", F.posexplode("observations"))
         .select(
             "country",

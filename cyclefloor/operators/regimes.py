@@ -38,7 +38,7 @@ class Model(NamedTuple):
 
 
 def regime_step(change: str) -> Step:
-    """A step that adds `OUTPUTS` from a column of changes, all null if they are too few or constant.
+    """A step that adds `OUTPUTS` from a column of changes; null if they are too few or constant.
 
     The downturn is the regime with the higher mean change. ``downturn_probability`` is given the
     whole series, and ``filtered_probability`` given the changes so far under the same parameters.
@@ -64,7 +64,9 @@ def _fit(lengths: np.ndarray, changes: np.ndarray) -> tuple[np.ndarray, ...]:
         moved = np.abs(improved - parameters[:, moving]).max(axis=0) > TOLERANCE
         parameters[:, moving], moving = improved, moving[moved]
 
-    model = Model(*np.where(parameters[0] >= parameters[1], parameters, parameters[[1, 0, 2, 4, 3]]))
+    model = Model(
+        *np.where(parameters[0] >= parameters[1], parameters, parameters[[1, 0, 2, 4, 3]])
+    )
     _, filtered, smoothed = _probabilities(scores, model)
     results = (
         smoothed,

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from cyclefloor.functions.parsing import finite
 from cyclefloor.functions.periods import month_index
+from cyclefloor.functions.statistics import MIN_VARIANCE
+from cyclefloor.series import Series
 
 MONTHLY, QUARTERLY = 12, 4
 
@@ -68,6 +70,41 @@ def seasonal_adjust(
     return parts.withColumns({name: F.col(f"{name}_sa") for name in columns}).select(*panel.columns)
 
 
+def seasonality_statistic(panel: DataFrame, series: Series) -> DataFrame:
+    """Per monthly series, the ``qs`` statistic of its ``n_changes`` and the ``p_value`` of that.
+
+    It grows with positive autocorrelation of the monthly changes at one and two years, and without
+    seasonality roughly follows a chi-squared law with two degrees of freedom. Changes are measured
+    against the drift of the year around them, or a long business cycle would pass for a season.
+    The statistic is null for two years of changes or fewer, and for changes that do not vary.
+    """
+    calendar = series.group.orderBy("_month")
+
+    def earlier(name: str, months: int) -> Column:
+        return F.first(name).over(calendar.rangeBetween(-months, -months))
+
+    change, n = F.col("_change"), F.count("_change")
+    deviations = (
+        panel.withColumns(
+            {"_month": month_index(series.time), "_value": finite(F.col(series.value))}
+        )
+        .withColumn("_change", F.col("_value") - earlier("_value", 1))
+        .withColumn("_change", change - F.avg(change).over(calendar.rangeBetween(-6, 6)))
+        .withColumns({f"_lag_{lag}": earlier("_change", lag) for lag in (12, 24)})
+    )
+    yearly, two_yearly = (
+        F.try_divide(F.greatest(F.sum(change * F.col(name)), F.lit(0.0)), F.sum(change * change))
+        for name in ("_lag_12", "_lag_24")
+    )
+    qs = n * (n + 2) * (F.try_divide(yearly**2, n - 12) + F.try_divide(two_yearly**2, n - 24))
+    testable = (n > 24) & (F.var_pop(change) >= MIN_VARIANCE)
+    return (
+        deviations.groupBy(*series.keys)
+        .agg(n.alias("n_changes"), F.when(testable, qs * F.signum(yearly)).alias("qs"))
+        .withColumn("p_value", F.exp(-F.col("qs") / 2))
+    )
+
+
 def _usable(value: Column, multiplicative: bool) -> Column:
     return F.when(value > 0, finite(value)) if multiplicative else finite(value)
 

@@ -1,8 +1,8 @@
 """Model-based seasonal adjustment of monthly series, in the manner of statistical offices.
 
 Holes and sudden changes of level, which would otherwise leak into the seasonal pattern, are set
-aside first. The airline model is then fitted to the series and to its logarithm, and the likelier of
-the two gives an additive or a proportional pattern that may evolve over the years.
+aside first. The airline model is then fitted to the series and to its logarithm, and the likelier
+of the two gives an additive or a proportional pattern that may evolve over the years.
 """
 
 from collections.abc import Sequence
@@ -27,17 +27,17 @@ DEVIATION_PER_MEDIAN_DISTANCE = 1.4826
 def seasonal_adjust_by_model(
     panel: DataFrame, keys: Sequence[str], time: str, columns: Sequence[str]
 ) -> DataFrame:
-    """Add ``<column>_sa`` for each listed column of a monthly panel; ``time`` is a date.
+    """Replace each listed column of a monthly panel with its adjusted series; ``time`` is a date.
 
-    It is null where the value is missing, and throughout a series with under three years of values
-    or with a calendar month that is seen less than twice.
+    The result is null where the value is missing, and throughout a series with under three years of
+    values or with a calendar month that is seen less than twice.
     """
-    series = Series(tuple(keys), "_month", columns[0])
-    prepared = panel.withColumns(
-        {"_month": month_index(time), **{f"_{c}": finite(F.col(c).cast("double")) for c in columns}}
-    )
-    steps = [Step(_adjust, ("_month", f"_{c}"), {f"{c}_sa": "double"}) for c in columns]
-    return run_steps(prepared, series, *steps).drop("_month", *(f"_{c}" for c in columns))
+    usable = {name: finite(F.col(name).cast("double")) for name in columns}
+    prepared = panel.withColumns({"_month": month_index(time), **usable})
+    steps = [Step(_adjust, ("_month", name), {f"_{name}_sa": "double"}) for name in columns]
+    adjusted = run_steps(prepared, Series(tuple(keys), "_month", columns[0]), *steps)
+    replaced = adjusted.withColumns({name: F.col(f"_{name}_sa") for name in columns})
+    return replaced.select(*panel.columns)
 
 
 def _adjust(months: np.ndarray, values: np.ndarray) -> tuple[np.ndarray]:
@@ -67,7 +67,7 @@ def _adjust(months: np.ndarray, values: np.ndarray) -> tuple[np.ndarray]:
 
 
 def _first_guess(places: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The series on a full calendar, with usual changes across holes and in place of level shifts."""
+    """The series on a full calendar, with the usual changes in place of holes and shifts."""
     changes = np.diff(np.interp(np.arange(places[-1] + 1), places, values))
     by_year = np.pad(changes, (0, -len(changes) % YEAR), constant_values=np.nan).reshape(-1, YEAR)
     usual = np.resize(np.nanmedian(by_year, axis=0), len(changes))

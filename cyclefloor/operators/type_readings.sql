@@ -8,7 +8,9 @@ SELECT
         NULL
     ) AS obs_day,
     if(
-        regexp_full_match(trim(urate, ' '), '[+-]?[0-9]{1,9}(\.[0-9]{1,9})?'), trim(urate, ' '), NULL
+        regexp_full_match(trim(urate, ' '), '[+-]?[0-9]{1,9}(\.[0-9]{1,9})?'),
+        trim(urate, ' '),
+        NULL
     ) AS number,
     (number::DECIMAL(28, 9) * 1000000000)::HUGEINT AS nanos,
     CASE

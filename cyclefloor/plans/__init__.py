@@ -1,8 +1,8 @@
 """The batch queries and jobs.
 
 Each takes a session and the folder of input tables, and returns a DataFrame. Those that also write
-tables take an ``out_dir``, which defaults to a new folder under ``spark.checkpoint.dir``, and accept
-``<table name>=<path>`` for inputs that lie elsewhere.
+tables take an ``out_dir``, which defaults to a new folder under ``spark.checkpoint.dir``, and
+accept ``<table name>=<path>`` for inputs that lie elsewhere.
 """
 
 from cyclefloor.plans.analysis.bounce_back import bounce_back_bootstrap, bounce_back_regression
@@ -51,12 +51,14 @@ from cyclefloor.plans.estimation.other_panels import (
     order_value_gaps,
 )
 from cyclefloor.plans.estimation.seasonal import (
+    residual_seasonality,
     seasonal_adjust_additive,
     seasonal_adjust_model_based,
     seasonal_adjust_multiplicative,
 )
 from cyclefloor.plans.estimation.sensitivity import (
     calibrate_multipliers,
+    dating_delays,
     floor_timing_band,
     multiplier_sweep,
     realtime_gaps,
@@ -77,6 +79,7 @@ from cyclefloor.plans.ingestion.feed import (
 )
 from cyclefloor.plans.ingestion.history import observation_history
 from cyclefloor.plans.ingestion.parameters import load_parameters
+from cyclefloor.plans.ingestion.reconciliation import source_reconciliation
 from cyclefloor.plans.models.classifier import downturn_classifier
 from cyclefloor.plans.models.clusters import cycle_shape_clusters
 from cyclefloor.plans.models.forecasts import gap_persistence, rate_forecast
@@ -121,6 +124,7 @@ __all__ = [
     "cycle_shape_clusters",
     "cycle_summary",
     "dating_accuracy",
+    "dating_delays",
     "downturn_classifier",
     "downturn_diffusion",
     "episode_summary",
@@ -169,6 +173,7 @@ __all__ = [
     "regime_switching_phases",
     "release_revision_stats",
     "resample_observations",
+    "residual_seasonality",
     "seasonal_adjust_additive",
     "seasonal_adjust_model_based",
     "seasonal_adjust_multiplicative",
@@ -177,6 +182,7 @@ __all__ = [
     "sibling_concordance",
     "similar_gap_paths",
     "smooth_trend_gap",
+    "source_reconciliation",
     "synchronous_groups",
     "turning_point_calendar",
     "turning_point_changes",

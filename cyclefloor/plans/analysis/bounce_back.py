@@ -62,7 +62,9 @@ def _cycle_pairs(inputs: Inputs) -> DataFrame:
     both = F.array(pair("fall_on_rise", "rise", "fall"), pair("rise_on_fall", "fall", "next_rise"))
     return (
         complete_cycles(inputs)
-        .withColumn("next_rise", F.lead("rise").over(Window.partitionBy("country").orderBy("cycle")))
+        .withColumn(
+            "next_rise", F.lead("rise").over(Window.partitionBy("country").orderBy("cycle"))
+        )
         .select("country", F.inline(both))
         .dropna(subset="y")
     )

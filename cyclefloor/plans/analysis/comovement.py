@@ -17,6 +17,7 @@ from cyclefloor.operators.concordance import (
 from cyclefloor.operators.effects import two_way_effects
 from cyclefloor.operators.episodes import is_downturn
 from cyclefloor.operators.graph import connected_components
+from cyclefloor.operators.joins import salted_join
 from cyclefloor.operators.neighbours import nearest_neighbours
 from cyclefloor.operators.panel import latest_quarter_index, pack_paths
 from cyclefloor.plans.stages import dated_rates, floored_rates, kept_rates
@@ -30,7 +31,7 @@ PATH_QUARTERS = 40
 
 
 def sibling_concordance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For economies with the same parent, how often they share a phase and how their gaps correlate."""
+    """How often economies with the same parent share a phase, and how their gaps correlate."""
     inputs = Inputs(spark, data_dir)
     profiles = phase_profiles(_phases(floored_rates(inputs), "gap"))
     return compare_siblings(profiles, inputs.read("country_directory"))
@@ -75,7 +76,8 @@ def parent_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = materialize(pack_paths(_gaps(inputs), GAPS), "gap-paths")
     families = inputs.read("country_directory").select("country", "parent_country")
     parents = paths.toDF("parent_country", "parent_start", "parent_path")
-    couples = families.join(parents, "parent_country").join(paths.hint("merge"), "country")
+    with_parents = salted_join(families, parents, "parent_country", spread_by="country")
+    couples = with_parents.join(paths.hint("merge"), "country")
 
     lead = F.col("lead")
     place_in_parent = F.col("start") + F.col("step") + lead - F.col("parent_start")

@@ -8,22 +8,20 @@ from cyclefloor.functions.statistics import MIN_VARIANCE
 from cyclefloor.operators.dating import TROUGH, turn_kind
 from cyclefloor.operators.episodes import DOWNTURN, RECOVERY, summarize_cycles, summarize_episodes
 from cyclefloor.operators.medians import exact_median
+from cyclefloor.operators.panel import number_quarters
 from cyclefloor.plans.estimation.dating import turning_points
 from cyclefloor.plans.stages import dated_rates, floored_rates
-from cyclefloor.series import QUARTERLY_RATES, Series
+from cyclefloor.series import NUMBERED_RATES, QUARTERLY_RATES
 from cyclefloor.sources.inputs import Inputs
 from cyclefloor.workspace import materialize
 
-# The same panel with numbered quarters, which Spark can subtract and aggregate without sorting.
-NUMBERED_RATES = Series(keys=("country",), time="period", value="urate")
-
 QUARTERS_BEFORE_TURN, QUARTERS_AFTER_TURN = 8, 20
 MIN_SKEWNESS_VALUES = 3
 
 
 def episode_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every downturn and recovery with its span, average pace and total change."""
-    dated = _numbered(dated_rates(Inputs(spark, data_dir), "urate_diff"))
+    dated = number_quarters(dated_rates(Inputs(spark, data_dir), "urate_diff"))
     return summarize_episodes(dated, NUMBERED_RATES, F.avg("urate_diff").alias("pace")).select(
         "country",
         "episode",
@@ -40,7 +38,7 @@ def episode_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def cycle_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every complete peak-to-peak cycle with its length, rise, fall and accumulated gap."""
     cycles = summarize_cycles(
-        _numbered(floored_rates(Inputs(spark, data_dir))),
+        number_quarters(floored_rates(Inputs(spark, data_dir))),
         NUMBERED_RATES,
         F.max("gap").alias("max_gap"),
         F.sum("gap").alias("total_gap"),
@@ -48,7 +46,9 @@ def cycle_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return cycles.select(
         "country",
         "cycle",
-        *(quarter_at(F.col(f"{at}_time")).alias(f"{at}_quarter") for at in ("start", "trough", "end")),
+        quarter_at(F.col("start_time")).alias("start_quarter"),
+        quarter_at(F.col("trough_time")).alias("trough_quarter"),
+        quarter_at(F.col("end_time")).alias("end_quarter"),
         "downturn_rows",
         "recovery_rows",
         "rise",
@@ -60,7 +60,7 @@ def cycle_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def complete_cycles(inputs: Inputs) -> DataFrame:
     """The lengths, rises and falls of `cycle_summary`, for callers that need no floor fitted."""
-    return summarize_cycles(_numbered(dated_rates(inputs)), NUMBERED_RATES)
+    return summarize_cycles(number_quarters(dated_rates(inputs)), NUMBERED_RATES)
 
 
 def pace_asymmetry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def pace_asymmetry(spark: SparkSession, data_dir: str) -> DataFrame:
     measurable = (F.count(change).over(country) >= MIN_SKEWNESS_VALUES) & (
         F.var_pop(change).over(country) >= MIN_VARIANCE
     )
-    dated = _numbered(dated_rates(Inputs(spark, data_dir), "urate_diff")).withColumn(
+    dated = number_quarters(dated_rates(Inputs(spark, data_dir), "urate_diff")).withColumn(
         "skewness", F.when(measurable, F.skewness(change).over(country))
     )
 
@@ -111,7 +111,7 @@ def recovery_times(spark: SparkSession, data_dir: str) -> DataFrame:
     # A trough always has later rows, and they lie past any start bound. The calendar bounds how
     # many it meets, and they are reduced in the task that joins them.
     later_rows = (
-        _numbered(Inputs(spark, data_dir).read("urate_quarterly"))
+        number_quarters(Inputs(spark, data_dir).read("urate_quarterly"))
         .join(troughs.hint("shuffle_hash"), "country")
         .filter(F.col("quarter") > F.col("trough_quarter"))
     )
@@ -125,11 +125,11 @@ def recovery_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def path_around_turns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typical path of rate and gap from two years before a turn to five after, all countries."""
+    """The typical path of rate and gap from two years before a turn to five years after it."""
     turn = F.when(turn_kind().isNotNull(), F.struct(turn_kind().alias("kind"), "period", "urate"))
     within_reach = NUMBERED_RATES.ordered.rangeBetween(-QUARTERS_AFTER_TURN, QUARTERS_BEFORE_TURN)
     pairs = (
-        _numbered(floored_rates(Inputs(spark, data_dir)))
+        number_quarters(floored_rates(Inputs(spark, data_dir)))
         .withColumn("turns", F.collect_list(turn).over(within_reach))
         .withColumn("turn", F.explode("turns"))
         .select(
@@ -156,7 +156,7 @@ def phase_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     The windows run over one row per phase and duration, which the calendar bounds.
     """
     durations = (
-        summarize_episodes(_numbered(dated_rates(Inputs(spark, data_dir))), NUMBERED_RATES)
+        summarize_episodes(number_quarters(dated_rates(Inputs(spark, data_dir))), NUMBERED_RATES)
         .filter(F.col("phase").isin(DOWNTURN, RECOVERY))
         .groupBy("phase", F.col("n_rows").alias("duration"))
         .agg(
@@ -171,7 +171,3 @@ def phase_survival(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("hazard", F.col("n_ended") / F.col("n_at_risk"))
         .withColumn("survival", F.product(1 - F.col("hazard")).over(phase.orderBy("duration")))
     )
-
-
-def _numbered(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("period", quarter_index("quarter"))

@@ -1,8 +1,7 @@
 WITH rates AS (${floored_rates})
 SELECT
     r.country, r.episode,
-    CASE WHEN r.episode = 0 THEN 'initial' WHEN r.episode % 2 = 1 THEN 'downturn' ELSE 'recovery' END
-        AS phase,
+    if(r.episode = 0, 'initial', if(r.episode % 2 = 1, 'downturn', 'recovery')) AS phase,
     min(r.quarter) AS first_quarter,
     max(r.quarter) AS last_quarter,
     count(*) AS n_rows,

@@ -19,13 +19,17 @@ def bloc_gap_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     weight = F.col("labour_force")
-    states = inputs.read("country_directory").filter(F.col("parent_country").isNull() & (weight > 0))
+    states = inputs.read("country_directory").filter(
+        F.col("parent_country").isNull() & (weight > 0)
+    )
     return aggregate_by_bloc(
         published_gaps(inputs, only=states).dropna(subset="urate_gap").join(states, "country"),
         ["quarter"],
         F.count("*").alias("n_countries"),
         F.sum(weight).alias("labour_force"),
-        *(weighted_mean(c, "labour_force").alias(c) for c in ("urate", "urate_ceiling", "urate_gap")),
+        weighted_mean("urate", "labour_force").alias("urate"),
+        weighted_mean("urate_ceiling", "labour_force").alias("urate_ceiling"),
+        weighted_mean("urate_gap", "labour_force").alias("urate_gap"),
         (F.sum(weight * F.col("urate_gap")) / 100).alias("excess_unemployed"),
     )
 

@@ -16,7 +16,7 @@ MAX_MATCH_QUARTERS = 8
 
 
 def flag_announced_turns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole panel, flagged with the announced turns and cut into episodes and cycles by them."""
+    """The whole panel, flagged with announced turns and cut into episodes and cycles by them."""
     return announced_phases(Inputs(spark, data_dir)).select(
         "country",
         "quarter",

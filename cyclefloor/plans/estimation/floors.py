@@ -5,14 +5,19 @@ from pyspark.sql import functions as F
 
 from cyclefloor.functions.gaps import NOISE
 from cyclefloor.operators import floor
-from cyclefloor.operators.lines import anchor_values, edge_slopes, incoming_slope, interpolate_linear
+from cyclefloor.operators.lines import (
+    anchor_values,
+    edge_slopes,
+    incoming_slope,
+    interpolate_linear,
+)
 from cyclefloor.plans.stages import dated_rates, floored_rates, kept_rates
 from cyclefloor.series import QUARTERLY_RATES
 from cyclefloor.sources.inputs import Inputs
 
 
 def estimate_floor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full estimate for every country: turning points, episodes, cycles, pace, floor and gap."""
+    """Each country's full estimate: turning points, episodes, cycles, pace, floor and gap."""
     kept = kept_rates(Inputs(spark, data_dir), "urate_diff")
     estimate = floor.estimate_floor(
         kept, QUARTERLY_RATES, F.col("multiplier"), difference="urate_diff"

@@ -63,7 +63,7 @@ def multi_measure_floor_wide(
 
 
 def native_frequency_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turning points and floors of every single series at its monthly, weekly or daily frequency."""
+    """Turning points and floors of every series at its monthly, weekly or daily frequency."""
     inputs = Inputs(spark, data_dir)
     readings = current_readings(inputs).join(estimable_countries(inputs), "country")
     kept = (

@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cyclefloor.operators.seasonal import decompose
+from cyclefloor.operators.seasonal import decompose, seasonal_adjust, seasonality_statistic
 from cyclefloor.operators.seasonal_model import seasonal_adjust_by_model
+from cyclefloor.series import Series
 from cyclefloor.sources.inputs import Inputs
 
 MONTHLY_RATES = ("urate", "youth_urate")
+SIGNIFICANCE = 0.01
 
 
 def seasonal_adjust_additive(
@@ -52,4 +54,21 @@ def seasonal_adjust_model_based(
     adjusted = seasonal_adjust_by_model(
         monthly.select("country", "month_start", *columns), ["country"], "month_start", columns
     )
-    return adjusted.drop(*columns)
+    return adjusted.withColumnsRenamed({name: f"{name}_sa" for name in columns})
+
+
+def residual_seasonality(spark: SparkSession, data_dir: str, *, column: str = "urate") -> DataFrame:
+    """Whether each country's monthly series is seasonal, before and after each kind of adjustment.
+
+    A season that is left in a series can be dated as a cycle, so this shows which method to use.
+    """
+    keys, time = ["country"], "month_start"
+    methods = ["unadjusted", "additive", "multiplicative", "model_based"]
+    monthly = Inputs(spark, data_dir).read("monthly_unadjusted")
+    rates = monthly.select(*keys, time, *(F.col(column).alias(method) for method in methods))
+    rates = seasonal_adjust(rates, keys, time, ["additive"])
+    rates = seasonal_adjust(rates, keys, time, ["multiplicative"], multiplicative=True)
+    rates = seasonal_adjust_by_model(rates, keys, time, ["model_based"])
+    stacked = rates.unpivot([*keys, time], methods, "method", "rate")
+    tested = seasonality_statistic(stacked, Series((*keys, "method"), time, "rate"))
+    return tested.withColumn("seasonal", F.col("p_value") < SIGNIFICANCE)

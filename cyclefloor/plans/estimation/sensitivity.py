@@ -3,32 +3,31 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cyclefloor.functions.periods import quarter_index
-from cyclefloor.operators.backtest import backtest_floor
-from cyclefloor.operators.dating import date_cycles
+from cyclefloor.functions.gaps import clamp_floor
+from cyclefloor.functions.periods import quarter_at, quarter_index
+from cyclefloor.operators.backtest import backtest_dating, backtest_floor
 from cyclefloor.operators.episodes import is_downturn
-from cyclefloor.operators.floor import fit_floor
+from cyclefloor.operators.panel import number_quarters
 from cyclefloor.operators.parameters import attach_parameters
+from cyclefloor.operators.trials import try_multipliers
 from cyclefloor.plans.estimation.announced import announced_phases
 from cyclefloor.plans.stages import estimable_countries, floored_rates, kept_rates
-from cyclefloor.series import QUARTERLY_RATES
+from cyclefloor.series import NUMBERED_RATES, QUARTERLY_RATES
 from cyclefloor.sources.inputs import Inputs
 from cyclefloor.sources.parameter_file import PARAMETER_COLUMNS
 from cyclefloor.sources.stored import publish
 from cyclefloor.workspace import new_folder
 
 TRIAL_MULTIPLIERS = [0.25, 0.5, 0.75, 1.0, 1.25, 1.5, 2.0]
-TRIALS = QUARTERLY_RATES.split_by("trial")
 BAND_SHIFTS = {"_earlier_2": -2, "_earlier_1": -1, "_later_1": 1, "_later_2": 2}
 
 
 def multiplier_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's turning points and gaps under a range of multipliers, to guide its choice."""
-    trials = kept_rates(Inputs(spark, data_dir)).select(
-        "country", "quarter", "urate", F.explode(F.lit(TRIAL_MULTIPLIERS)).alias("trial")
-    )
+    kept, rate = kept_rates(Inputs(spark, data_dir)).drop("multiplier"), F.col("urate")
     return (
-        fit_floor(trials, TRIALS, F.col("trial"))
+        try_multipliers(kept, QUARTERLY_RATES, TRIAL_MULTIPLIERS, curves=True)
+        .withColumn("gap", rate - clamp_floor(F.col("curve"), rate))
         .groupBy("country", F.col("trial").alias("multiplier"))
         .agg(
             F.sum("is_peak").alias("n_peaks"),
@@ -69,6 +68,23 @@ def realtime_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def dating_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after each turning point the dating rule first reported it, and for good.
+
+    This is the wait that a reader of the dashboard should expect before trusting a recent date.
+    """
+    kept = number_quarters(kept_rates(Inputs(spark, data_dir))).drop("quarter")
+    period, first_reported, settled = F.col("period"), F.col("first_reported"), F.col("settled")
+    return backtest_dating(kept, NUMBERED_RATES, F.col("multiplier")).select(
+        "country",
+        quarter_at(period).alias("quarter"),
+        "kind",
+        quarter_at(first_reported).alias("first_reported"),
+        (first_reported - period).alias("quarters_to_report"),
+        (settled - period).alias("quarters_to_settle"),
+    )
+
+
 def calibrate_multipliers(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, **locations: str
 ) -> DataFrame:
@@ -105,15 +121,13 @@ def calibrate_multipliers(
 
 def _score_trials(phases: DataFrame, parameters: DataFrame) -> DataFrame:
     """Count the labelled rows that each trial multiplier, and the country's own, gets right."""
-    kept = attach_parameters(phases.select("country", "quarter", "urate", "in_downturn"), parameters)
-    multipliers = F.array_union(F.lit(TRIAL_MULTIPLIERS), F.array("multiplier"))
-    trials = (
-        kept.withColumn("n_labelled", F.count("in_downturn").over(QUARTERLY_RATES.whole))
-        .filter(F.col("n_labelled") > 0)
-        .withColumn("trial", F.explode(multipliers))
+    kept = attach_parameters(
+        phases.select("country", "quarter", "urate", "in_downturn"), parameters
     )
+    n_labelled = F.count("in_downturn").over(QUARTERLY_RATES.whole)
+    labelled = kept.withColumn("n_labelled", n_labelled).filter(F.col("n_labelled") > 0)
     return (
-        date_cycles(trials, TRIALS, F.col("trial"))
-        .groupBy("country", "n_labelled", "multiplier", "trial")
+        try_multipliers(labelled, QUARTERLY_RATES, [*TRIAL_MULTIPLIERS, F.col("multiplier")])
+        .groupBy("country", "n_labelled", "multiplier", "trial_no", "trial")
         .agg(F.count_if(is_downturn() == F.col("in_downturn")).alias("n_agreeing"))
     )

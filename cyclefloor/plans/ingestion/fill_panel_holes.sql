@@ -10,7 +10,8 @@ calendar AS (
 SELECT
     c.country,
     printf('%04dQ%d', c.period // 4, c.period % 4 + 1) AS quarter,
-    a.urate + (b.urate - a.urate) * (c.period - a.period) / greatest(b.period - a.period, 1) AS urate,
+    a.urate + (b.urate - a.urate) * (c.period - a.period) / greatest(b.period - a.period, 1)
+        AS urate,
     a.period <> c.period AS filled
 FROM calendar c
 ASOF JOIN known a ON a.country = c.country AND c.period >= a.period

@@ -22,7 +22,9 @@ def observation_history(
 ) -> DataFrame:
     """Merge the release feed into ``<out_dir>/observation_history`` and return all versions."""
     delivery = Inputs(spark, data_dir, **locations).read("raw_observations")
-    return merge_delivery(delivery, f"{out_dir or new_folder(spark, 'history')}/observation_history")
+    return merge_delivery(
+        delivery, f"{out_dir or new_folder(spark, 'history')}/observation_history"
+    )
 
 
 def merge_delivery(delivery: DataFrame, path: str) -> DataFrame:

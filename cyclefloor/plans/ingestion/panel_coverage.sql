@@ -1,5 +1,7 @@
 WITH steps AS (
-    SELECT *, period - lag(period, 1, period - 1) OVER (PARTITION BY country ORDER BY period) AS step
+    SELECT
+        *,
+        period - lag(period, 1, period - 1) OVER (PARTITION BY country ORDER BY period) AS step
     FROM (SELECT *, 4 * quarter[:4]::BIGINT + quarter[6]::BIGINT AS period FROM urate_quarterly)
 )
 SELECT

@@ -10,6 +10,9 @@ described AS (
     FROM neighbourhoods
     WHERE len(nearby) >= 7
 )
-SELECT country, series_id, obs_day, urate, middle / 1e9 AS local_median, spread / 1e9 AS local_spread
+SELECT
+    country, series_id, obs_day, urate,
+    middle / 1e9 AS local_median,
+    spread / 1e9 AS local_spread
 FROM described
 WHERE abs(nanos - middle) > greatest(2e9, 6 * spread)

@@ -61,11 +61,13 @@ def train_downturn_model(panel: DataFrame, model_path: str) -> None:
         else:
             terms = [(INTERCEPT, math.log((counts.get(1.0, 0) + 1) / (counts.get(0.0, 0) + 1)))]
     spark = panel.sparkSession
-    StoredTable(spark, model_path, MODEL_SCHEMA).overwrite(spark.createDataFrame(terms, MODEL_SCHEMA))
+    StoredTable(spark, model_path, MODEL_SCHEMA).overwrite(
+        spark.createDataFrame(terms, MODEL_SCHEMA)
+    )
 
 
 def score_downturns(panel: DataFrame, model_path: str) -> DataFrame:
-    """Add the stored model's ``probability`` to each row, using no later rate than the row's own."""
+    """Add the stored model's ``probability`` to each row, using no later rates."""
     terms = dict(StoredTable(panel.sparkSession, model_path, MODEL_SCHEMA).read().collect())
     if not terms:
         raise InputError(f"no model has been stored in {model_path}")

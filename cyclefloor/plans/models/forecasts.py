@@ -57,7 +57,9 @@ def rate_forecast(
         F.lead("quarter").over(QUARTERLY_RATES.ordered).isNull().alias("is_origin"),
         *((_quarters_later("urate", h) - rate).alias(f"target_{h}") for h in HORIZONS),
     )
-    targets = [F.struct(F.lit(h).alias("horizon"), F.col(f"target_{h}").alias("target")) for h in HORIZONS]
+    targets = [
+        F.struct(F.lit(h).alias("horizon"), F.col(f"target_{h}").alias("target")) for h in HORIZONS
+    ]
     usable = materialize(outcomes.dropna(subset=["gap", "urate_diff"]), "forecast-rows")
     usable = usable.select("*", F.inline(F.array(*targets)))
 

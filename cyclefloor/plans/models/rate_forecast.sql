@@ -7,7 +7,8 @@ usable AS (
 ),
 training AS (
     SELECT horizon, u.gap, u.urate_diff, later.urate - u.urate AS target
-    FROM usable u JOIN rates later ON later.country = u.country AND later.period = u.period + horizon
+    FROM usable u
+    JOIN rates later ON later.country = u.country AND later.period = u.period + horizon
 ),
 on_gap AS (
     SELECT

@@ -53,7 +53,7 @@ def widest_gaps_by_quarter(spark: SparkSession, data_dir: str, *, places: int =
 
 
 def high_gap_spells(spark: SparkSession, data_dir: str, *, min_gap: float = 1.0) -> DataFrame:
-    """The runs of consecutive quarters in which a rate stayed ``min_gap`` or more above its floor."""
+    """The runs of consecutive quarters in which a gap stayed at ``min_gap`` or more."""
     index, in_order = quarter_index("quarter"), QUARTERLY_RATES.ordered
     return (
         _floored_gaps(spark, data_dir)

@@ -136,6 +136,8 @@ def turning_point_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def _both_sides(inputs: Inputs) -> DataFrame:
     """The revised countries' panels before and after, stacked so that one pass estimates both."""
     revisions = inputs.read("panel_revisions")
-    before = inputs.read("urate_quarterly").join(revised_countries(revisions), "country", "left_semi")
+    before = inputs.read("urate_quarterly").join(
+        revised_countries(revisions), "country", "left_semi"
+    )
     after = apply_revisions(before, revisions).select(*before.columns)
     return stack_series({BEFORE: before, AFTER: after}, tag="side")

@@ -116,7 +116,9 @@ def combine_gap_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
         *key, "urate", "urate_ceiling", "urate_gap", F.lit(True).alias("in_download")
     )
     stored = attach_parameters(inputs.read("urate_quarterly"), parameters)
-    floors = fit_floor(stored, QUARTERLY_RATES, F.col("multiplier"), shifts={"_lb": ONE_ROW_EARLIER})
+    floors = fit_floor(
+        stored, QUARTERLY_RATES, F.col("multiplier"), shifts={"_lb": ONE_ROW_EARLIER}
+    )
     second = floors.select(
         *key,
         "urate",

@@ -44,7 +44,9 @@ def dated_rates(inputs: Inputs, *extra: str) -> DataFrame:
     return date_cycles(kept_rates(inputs, *extra), QUARTERLY_RATES, F.col("multiplier"))
 
 
-def floored_rates(inputs: Inputs, *extra: str, shifts: Mapping[str, int] | None = None) -> DataFrame:
+def floored_rates(
+    inputs: Inputs, *extra: str, shifts: Mapping[str, int] | None = None
+) -> DataFrame:
     """`dated_rates` with the curve, the clamped floor and the gap."""
     kept = kept_rates(inputs, *extra)
     return fit_floor(kept, QUARTERLY_RATES, F.col("multiplier"), shifts=shifts)

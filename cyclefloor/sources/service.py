@@ -27,7 +27,7 @@ RESPONSE_SCHEMA = pa.schema(
 
 
 class Response(NamedTuple):
-    """What a request brought back. The status is ``None`` after a timeout or a broken connection."""
+    """What a request brought back. The status is ``None`` after a timeout or a lost connection."""
 
     status: int | None
     body: str | None

@@ -52,8 +52,8 @@ def list_commits(spark: SparkSession, path: str) -> list[Commit]:
 class StoredTable:
     """A table at ``path`` whose rows can be overwritten, appended to or replaced by ``key``.
 
-    Every write takes an optional ``version``. A version that exists is not written again, which
-    is what makes a replayed streaming batch harmless. After ``max_changes`` partial writes the table
+    Every write takes an optional ``version``. A version that exists is not written again, which is
+    what makes a replayed streaming batch harmless. After ``max_changes`` partial writes the table
     is stored whole again, so that reads stay short; logs switch this off with ``None``.
     """
 
@@ -140,7 +140,9 @@ class StoredTable:
         return self._scan([folder], f"{self.schema}, {CLEARS_KEY} boolean")
 
     def _scan_versions(self, commits: Sequence[Commit]) -> DataFrame:
-        scans = (self._scan_change(c.folder).withColumn("_version", F.lit(c.version)) for c in commits)
+        scans = (
+            self._scan_change(c.folder).withColumn("_version", F.lit(c.version)) for c in commits
+        )
         return reduce(lambda left, right: left.union(right), scans)
 
     def _write(self, rows: DataFrame, kind: str, version: int | None) -> str:

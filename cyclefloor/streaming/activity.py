@@ -11,10 +11,9 @@ from cyclefloor.sources.stored import StoredTable
 from cyclefloor.streaming.runner import CATCH_UP, Pace, consume
 from cyclefloor.workspace import cached, new_folder
 
-ACTIVITY_SCHEMA = (
-    "bloc string, week_start date, n_received bigint, n_distinct bigint, n_ok bigint, "
-    "n_missing bigint, n_bad bigint"
-)
+WEEK_KEY = ["bloc", "week_start"]
+COUNTS = ("n_received", "n_distinct", "n_ok", "n_missing", "n_bad")
+ACTIVITY_SCHEMA = "bloc string, week_start date, " + ", ".join(f"{name} bigint" for name in COUNTS)
 
 
 def stream_release_activity(
@@ -27,39 +26,43 @@ def stream_release_activity(
 ) -> DataFrame:
     """Keep each bloc's weekly volume, repeats, missing values and junk in ``<out_dir>/activity``.
 
-    Spark's state store remembers the distinct rows and the running counts, so a batch costs only
-    its own size. A repeat can come at any time, which means that this state grows with the feed:
-    keep it on disk with the RocksDB provider, as `build_session` does.
+    Spark's state store tells first arrivals from repeats, so a batch costs only its own size. A
+    repeat can come at any time, which means that this state grows with the feed: keep it on disk
+    with the RocksDB provider, as `build_session` does.
     """
     inputs = Inputs(spark, data_dir, **locations)
     out_dir = out_dir or new_folder(spark, "stream-activity")
-    activity = StoredTable(spark, f"{out_dir}/activity", ACTIVITY_SCHEMA, ["bloc", "week_start"])
+    directory = inputs.read("country_directory")
+    activity = StoredTable(spark, f"{out_dir}/activity", ACTIVITY_SCHEMA)
 
-    def apply_batch(changed_weeks: DataFrame, version: int) -> None:
-        with cached(changed_weeks):
-            # State is committed only by running the batch, even if its write is being replayed.
-            changed_weeks.count()
-            activity.replace(changed_weeks, changed_weeks, version)
+    def add_counts(arrivals: DataFrame, version: int) -> None:
+        with cached(_count_by_country(arrivals)) as counts:
+            # Only running the batch commits its state, so it must run even if its write is skipped.
+            counts.count()
+            additions = attach_bloc(counts, directory).drop("country")
+            totals = activity.read(before=version).unionByName(additions).groupBy(*WEEK_KEY)
+            # With one row per bloc and week, the table is small enough to be rewritten whole.
+            activity.overwrite(totals.agg(*(F.sum(name).alias(name) for name in COUNTS)), version)
 
     feed = inputs.read_stream("raw_observations", pace.files_per_batch)
-    counts = weekly_activity(feed, inputs.read("country_directory"))
-    consume(counts, apply_batch, out_dir, pace, output_mode="update")
+    consume(_arrivals(feed), add_counts, out_dir, pace)
     return activity.read()
 
 
-def weekly_activity(raw: DataFrame, directory: DataFrame) -> DataFrame:
-    """Count a feed, streamed or not, by bloc and week of release; statuses count distinct rows."""
-    arrivals = raw.select("country", "released_at")
-    first_arrivals = type_readings(raw.dropDuplicates()).select(*arrivals.columns, "status")
+def _arrivals(feed: DataFrame) -> DataFrame:
+    """Every row without a ``status``, and every row that is no repeat once more with its status."""
+    received = feed.select("country", "released_at")
+    distinct = type_readings(feed.dropDuplicates()).select(*received.columns, "status")
+    return received.unionByName(distinct, allowMissingColumns=True)
+
+
+def _count_by_country(arrivals: DataFrame) -> DataFrame:
+    """Counting before blocs are looked up keeps a very active country from skewing that join."""
     status = F.col("status")
-    return (
-        attach_bloc(arrivals.unionByName(first_arrivals, allowMissingColumns=True), directory)
-        .groupBy("bloc", week_start("released_at").alias("week_start"))
-        .agg(
-            F.count_if(status.isNull()).alias("n_received"),
-            F.count(status).alias("n_distinct"),
-            F.count_if(status == OK).alias("n_ok"),
-            F.count_if(status == MISSING).alias("n_missing"),
-            F.count_if(status.isin(BAD_DATE, BAD_VALUE)).alias("n_bad"),
-        )
+    return arrivals.groupBy("country", week_start("released_at").alias("week_start")).agg(
+        F.count_if(status.isNull()).alias("n_received"),
+        F.count(status).alias("n_distinct"),
+        F.count_if(status == OK).alias("n_ok"),
+        F.count_if(status == MISSING).alias("n_missing"),
+        F.count_if(status.isin(BAD_DATE, BAD_VALUE)).alias("n_bad"),
     )

@@ -49,7 +49,7 @@ def stream_quarterly_panel(
     quarter = to_quarter("obs_day").alias("quarter")
 
     def update(raw: DataFrame, version: int) -> None:
-        fresh = releases.append(readable_releases(raw), version)
+        fresh = releases.append(current_values(readable_releases(raw)), version)
         touched = fresh.select("country", quarter).distinct()
         relevant = select_series(releases.read().select("*", quarter), touched)
         means = resample_mean(current_values(relevant), "quarter")
@@ -79,7 +79,8 @@ def stream_rise_alerts(
     year = F.year("obs_day").alias("year")
 
     def update(raw: DataFrame, version: int) -> None:
-        touched = releases.append(readable_releases(raw), version).select("country", year).distinct()
+        fresh = releases.append(current_values(readable_releases(raw)), version)
+        touched = fresh.select("country", year).distinct()
         affected = _widen(touched, 0, ALERT_MEMORY_YEARS)
         needed = _widen(touched, -ALERT_MEMORY_YEARS, ALERT_MEMORY_YEARS)
         relevant = select_series(releases.read().select("*", year), needed)
@@ -98,7 +99,9 @@ def rise_alerts(monthly: DataFrame) -> DataFrame:
     """
     calendar = Window.partitionBy("country").orderBy("month")
     recent = calendar.rangeBetween(1 - RECENT_MONTHS, 0)
-    recent_mean = F.when(F.count("urate").over(recent) == RECENT_MONTHS, F.avg("urate").over(recent))
+    recent_mean = F.when(
+        F.count("urate").over(recent) == RECENT_MONTHS, F.avg("urate").over(recent)
+    )
     return (
         monthly.withColumn("month", month_index("period_start"))
         .withColumn("recent_mean", recent_mean)
@@ -114,7 +117,7 @@ def rise_alerts(monthly: DataFrame) -> DataFrame:
 
 
 def _release_log(spark: SparkSession, out_dir: str) -> StoredTable:
-    """All releases so far. Withdrawals stay in it, so that a late older number cannot return."""
+    """Each batch's winning releases. Withdrawals stay, so a late older number cannot return."""
     return StoredTable(spark, f"{out_dir}/releases", RELEASE_SCHEMA, OBSERVATION_KEY)
 
 

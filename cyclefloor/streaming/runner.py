@@ -61,7 +61,7 @@ def consume_deliveries(
     out_dir: str,
     pace: Pace,
 ) -> None:
-    """`consume` the deliveries of an input table, logging rejected rows in ``<out_dir>/quarantine``."""
+    """`consume` an input table's deliveries, logging rejected rows in ``<out_dir>/quarantine``."""
 
     def apply_and_quarantine(batch: DataFrame, version: int) -> None:
         batch = use_all_cores(batch, table)

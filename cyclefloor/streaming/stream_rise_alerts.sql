@@ -8,7 +8,8 @@ recent AS (
 lows AS (
     SELECT country, later AS month_start, min(recent_mean) AS prior_low
     FROM (
-        SELECT *, (month_start + to_months(unnest(range(1, 13))::INTEGER))::DATE AS later FROM recent
+        SELECT *, (month_start + to_months(unnest(range(1, 13))::INTEGER))::DATE AS later
+        FROM recent
     )
     GROUP BY ALL
 )

@@ -29,7 +29,9 @@ ODD_NAMES = [
 ]
 FAMILY = [f"district_{number}" for number in range(12)]
 CHAIN = [f"level_{depth}" for depth in range(11)]
-LOOPS = ["own_parent", "own_parents_child", "pair_a", "pair_b", "ring_a", "ring_b", "ring_c", "tail"]
+LOOPS = [
+    "own_parent", "own_parents_child", "pair_a", "pair_b", "ring_a", "ring_b", "ring_c", "tail"
+]
 CYCLICAL = ODD_NAMES + FAMILY + CHAIN + LOOPS
 
 SHAPES = {
@@ -59,7 +61,9 @@ BAD_PARAMETERS = {
 
 JUNK_VALUES = ["", "n/a", "NaN", "5,4", "1e3", ".5", "5.", "５.１", "4.5\n", "\t4.5", "1234567890"]
 FINE_VALUES = [None, ".", " . ", " 4.50 ", "+4.5", "-0.5", "000000004.123456789", "45"]
-JUNK_DATES = [None, "", "2019-02-30", "2008-07", "2008-7-01", "20080701", "0000-01-01", "2008-07-01T00"]
+JUNK_DATES = [
+    None, "", "2019-02-30", "2008-07", "2008-7-01", "20080701", "0000-01-01", "2008-07-01T00"
+]
 
 
 def awkward_tables() -> dict[str, list[tuple]]:
@@ -113,18 +117,14 @@ def _directory(chance: random.Random) -> list[tuple]:
     parents |= dict(zip(CHAIN, [None, *CHAIN], strict=False))
     loops = ["own_parent", "own_parent", "pair_b", "pair_a", "ring_b", "ring_c", "ring_a", "ring_a"]
     parents |= dict(zip(LOOPS, loops, strict=True))
-    return [
-        (name, parent, chance.choice(["east", "west", None]), chance.choice([None, 0, 5, 70, 10**9]))
-        for name, parent in parents.items()
-    ]
+    blocs, sizes = ["east", "west", None], [None, 0, 5, 70, 10**9]
+    return [(*link, chance.choice(blocs), chance.choice(sizes)) for link in parents.items()]
 
 
 def _announcements(chance: random.Random) -> list[tuple]:
     kinds = ["peak", "peak", "trough", "trough", "Peak", None]
-    rows = [
-        (chance.choice([*FAMILY, "bounded", "holes", None]), quarter(chance.randrange(62)), kind, None)
-        for kind in kinds * 25
-    ]
+    names = [*FAMILY, "bounded", "holes", None]
+    rows = [(chance.choice(names), quarter(chance.randrange(62)), k, None) for k in kinds * 25]
     both_ends = [("rising", label, "peak", date(2020, 1, 1)) for label in ("2000Q1", "2014Q4")]
     both_kinds = [("falling", "2003Q1", kind, None) for kind in ("peak", "trough")]
     malformed = [("rising", label, "peak", None) for label in (None, "2003-Q1")]
@@ -172,7 +172,9 @@ def _monthly(chance: random.Random) -> list[tuple]:
 
 def _readings(chance: random.Random, length: int) -> list[tuple]:
     readings = [(str(_month(i)), f"{6 + 2 * math.sin(i / 7):.1f}") for i in range(length)]
-    readings += [(str(_month(chance.randrange(length))), text) for text in JUNK_VALUES + FINE_VALUES]
+    readings += [
+        (str(_month(chance.randrange(length))), text) for text in JUNK_VALUES + FINE_VALUES
+    ]
     return readings + [(day, "4.0") for day in [*JUNK_DATES, " 2001-02-28 "]]
 
 
@@ -191,14 +193,20 @@ def _releases(chance: random.Random) -> list[tuple]:
 
 def _downloads(chance: random.Random) -> dict[str, list[tuple]]:
     def body(length: int) -> str:
-        elements = [{"value": v, "note": {"a": [1]}, "date": d} for d, v in _readings(chance, length)]
-        return json.dumps({"unit": "é", "observations": [*elements, {}]}, indent=1, ensure_ascii=False)
+        elements = [
+            {"value": v, "note": {"a": [1]}, "date": d} for d, v in _readings(chance, length)
+        ]
+        return json.dumps(
+            {"unit": "é", "observations": [*elements, {}]}, indent=1, ensure_ascii=False
+        )
 
     whole = body(90)
     broken = [None, "", "null", "[]", "{}", "<html>", whole[:-1], whole[:-40], whole + "}"]
     broken += [whole + " junk", f"[{whole}]", whole.replace('"', "'")]
     broken += ['{"observations": null}', '{"observations": {}}', '{"observations": "[]"}']
-    responses = [("good", 1, 200, body(150)), ("good", 1, 200, body(140)), ("good", 0, 200, body(99))]
+    responses = [
+        ("good", 1, 200, body(150)), ("good", 1, 200, body(140)), ("good", 0, 200, body(99))
+    ]
     responses += [("good", 2, 500, whole), ("a/b c?", 0, 200, whole), ("", 0, 200, whole)]
     responses += [("emptied", 0, 200, whole), ("emptied", 1, 200, '{"observations": []}')]
     responses += [("timeout", 0, None, whole), ("unwanted", 0, 200, whole)]
@@ -220,7 +228,9 @@ def _orders(chance: random.Random) -> dict[str, list[tuple]]:
         (
             chance.choice([1, 2, 3, 4, 5, 6, None]),
             chance.choice([*prices, *(round(chance.uniform(1, 9), 3) for _ in range(20))]),
-            chance.choice([None, *(datetime(1995 + i // 4, 3 * (i % 4) + 3, 30, 23) for i in range(24))]),
+            chance.choice(
+                [None, *(datetime(1995 + i // 4, 3 * (i % 4) + 3, 30, 23) for i in range(24))]
+            ),
         )
         for _ in range(600)
     ]

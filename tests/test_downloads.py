@@ -32,7 +32,10 @@ def test_the_report_matches_its_definition(spark, awkward_dir, out_dir):
         for _, series_id, _, status, text in payloads
     }
     service = SeriesService(
-        "{series_id}?{access_key}", ACCESS_KEY, attempts=1, transport=lambda url, _: answers.get(url)
+        "{series_id}?{access_key}",
+        ACCESS_KEY,
+        attempts=1,
+        transport=lambda url, _: answers.get(url),
     )
     report = plans.fetch_series_payloads(
         spark, awkward_dir, out_dir, service=service, series_per_commit=10
@@ -51,7 +54,9 @@ def test_a_restart_asks_only_for_what_has_not_landed(spark, tables, tmp_path, ou
 
     (tmp_path / "first.json").write_bytes(body("1.0").encode())
     (tmp_path / "second.json").write_bytes(b"\xff not text")
-    assert_same_rows(outcomes(), [("a", "ok", 1), ("b", "bad_body", None), ("c", "not_found", None)])
+    assert_same_rows(
+        outcomes(), [("a", "ok", 1), ("b", "bad_body", None), ("c", "not_found", None)]
+    )
 
     for name in ("first", "second"):
         (tmp_path / f"{name}.json").write_bytes(body("2.0", "4.0").encode())
@@ -75,7 +80,9 @@ def test_the_access_key_reaches_no_output(spark, tables, out_dir):
     data_dir = tables(series_manifest=[("a", "first")])
     report = plans.fetch_series_payloads(spark, data_dir, out_dir, service=service)
     assert_same_rows(report, [("a", "first", "http_error", None, None)])
-    assert ACCESS_KEY not in repr([service, read_stored(spark, f"{out_dir}/series_payloads").collect()])
+    assert ACCESS_KEY not in repr(
+        [service, read_stored(spark, f"{out_dir}/series_payloads").collect()]
+    )
     files = [path for path in Path(out_dir).rglob("*") if path.is_file()]
     assert not any(ACCESS_KEY.encode() in path.read_bytes() for path in files)
 
@@ -97,7 +104,7 @@ def test_only_passing_failures_are_retried(statuses, n_requests):
 
 @pytest.mark.parametrize(
     ("failure", "status"),
-    [(HTTPError("x", 502, "", {}, None), 502), (URLError("no route"), None), (TimeoutError(), None)],
+    [(HTTPError("x", 502, "", {}, None), 502), (URLError("down"), None), (TimeoutError(), None)],
 )
 def test_network_failures_become_responses(monkeypatch, failure, status):
     def fail(url, timeout):

@@ -92,7 +92,9 @@ def test_a_row_with_both_flags_is_an_episode_by_itself(spark):
         [("a", quarter(i), flag, flag) for i, flag in enumerate([0, 1, 0])],
         "country string, quarter string, is_peak int, is_trough int",
     )
-    numbered = flags.select([ids(QUARTERLY_RATES) for ids in (episode_ids, cycle_ids, follows_peak)])
+    numbered = flags.select(
+        [ids(QUARTERLY_RATES) for ids in (episode_ids, cycle_ids, follows_peak)]
+    )
     assert_same_rows(numbered, [(0, 0, None), (1, 0, None), (2, 1, False)])
 
 
@@ -109,7 +111,9 @@ def test_rows_are_numbered_after_the_start_bound_but_differenced_before_it(spark
 
 def test_any_keyed_panel_can_be_estimated(spark):
     rows = [(shop, None, 2 * day, int(v)) for shop in (1, 2) for day, v in enumerate(THREE_PEAKS)]
-    sales = spark.createDataFrame([*rows, (1, None, 5, None)], "shop int, aisle string, day int, n int")
+    sales = spark.createDataFrame(
+        [*rows, (1, None, 5, None)], "shop int, aisle string, day int, n int"
+    )
     estimate = estimate_floor(
         sales,
         Series(("shop", "aisle"), "day", "n"),
@@ -166,7 +170,9 @@ def test_the_curve_equals_a_dense_spline_solve(values, data):
         [np.vander(position, 3), np.maximum(position[:, None] - joints, 0) ** 2]
     )
     expected = basis @ np.linalg.solve(basis[anchors], values[anchors])
-    for outside, pair in ((position < anchors[0], anchors[:2]), (position > anchors[-1], anchors[-2:])):
+    for outside, pair in (
+        (position < anchors[0], anchors[:2]), (position > anchors[-1], anchors[-2:])
+    ):
         expected[outside] = np.polyval(np.polyfit(pair, values[pair], 1), position[outside])
 
     curve = curve_through(values, anchors)

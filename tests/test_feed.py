@@ -17,7 +17,9 @@ def day(number):
 @pytest.mark.parametrize("job", [plans.clean_observations, plans.feed_gap_table])
 def test_unreadable_rows_are_quarantined_with_their_text(spark, tables, out_dir, job):
     # Corrupted on purpose.
-    bad_date, bad_value = ("a", "s", "2020-13-01", " 4", day(1)), ("a", "s", "2020-01-01", "4,5", day(1))
+    bad_date, bad_value = ("a", "s", "2020-13-01", " 4", day(1)), (
+        "a", "s", "2020-01-01", "4,5", day(1)
+    )
     fine = [("a", "s", "2020-01-01", value, day(1)) for value in ("4.5", ".", None)]
     job(spark, tables(raw_observations=[bad_date, bad_value, bad_value, *fine]), out_dir)
     assert_same_rows(
@@ -35,7 +37,11 @@ def test_a_late_release_can_turn_a_repeat_into_a_version(spark, out_dir):
     assert_same_rows(deliver((1, "5.1"), (3, "5.10")), [(*key, 1, 5.1, day(1), None)])
     assert_same_rows(
         deliver((2, ".")),
-        [(*key, 1, 5.1, day(1), day(2)), (*key, 2, None, day(2), day(3)), (*key, 3, 5.1, day(3), None)],
+        [
+            (*key, 1, 5.1, day(1), day(2)),
+            (*key, 2, None, day(2), day(3)),
+            (*key, 3, 5.1, day(3), None),
+        ],
     )
 
 
@@ -63,4 +69,5 @@ def test_the_feed_profile_is_within_its_error_bounds(spark, request, folder):
             if good.empty:
                 assert rate is None
             else:
-                assert np.mean(good.urate < rate) - 0.002 <= share <= np.mean(good.urate <= rate) + 0.002
+                assert np.mean(good.urate < rate) <= share + 0.002
+                assert np.mean(good.urate <= rate) >= share - 0.002

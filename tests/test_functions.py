@@ -29,7 +29,9 @@ def test_only_well_formed_labels_are_quarters(spark):
 
 def test_quarter_arithmetic_crosses_years(spark):
     following = periods.quarter_at(periods.quarter_index(periods.to_quarter("day")) + 1)
-    check(spark, "day date", following, [(date(1999, 12, 31), "2000Q1"), (date(999, 4, 1), "0999Q3")])
+    check(
+        spark, "day date", following, [(date(1999, 12, 31), "2000Q1"), (date(999, 4, 1), "0999Q3")]
+    )
 
 
 def test_weeks_start_on_monday_in_utc(spark):
@@ -105,7 +107,9 @@ def test_ratio_over_a_zero_floor(spark):
 
 def test_lines_need_enough_pairs_and_variation(spark):
     rows = [("line", float(x), 1.0 + 2 * x) for x in range(4)] + [("line", 9.0, None)]
-    rows += [("flat", float(x), 3.0) for x in range(3)] + [("upright", 1.0, 1.0 * y) for y in range(3)]
+    rows += [("flat", float(x), 3.0) for x in range(3)] + [
+        ("upright", 1.0, 1.0 * y) for y in range(3)
+    ]
     rows += [("short", 0.0, 0.0), ("short", 1.0, 1.0)]
     table = spark.createDataFrame(rows, "name string, x double, y double")
     assert_same_rows(

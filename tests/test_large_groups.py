@@ -33,12 +33,16 @@ def test_medians_are_exact_however_coarse_the_sketch(spark, accuracy):
     groups = {size: [chance.gauss(0, 1) for _ in range(size)] for size in [*range(1, 40), 5_000]}
     groups |= {-1: [0.0] * 900 + [1.0] * 900, -2: [3.0] * 700 + [9.0]}
     rows = [(name, value) for name, values in groups.items() for value in [*values, None]]
-    medians = exact_median(spark.createDataFrame(rows, "name int, x double"), ["name"], "x", accuracy)
+    medians = exact_median(
+        spark.createDataFrame(rows, "name int, x double"), ["name"], "x", accuracy
+    )
     assert dict(medians.collect()) == {name: np.median(values) for name, values in groups.items()}
 
 
 def test_ancestors_are_found_along_long_chains_into_loops(spark):
-    parents = {f"n{i}": f"n{i + 1}" for i in range(40)} | {"n40": "n33", "alone": None, "own": "own"}
+    parents = {f"n{i}": f"n{i + 1}" for i in range(40)} | {
+        "n40": "n33", "alone": None, "own": "own"
+    }
     expected = []
     for node in parents:
         path = [node]
@@ -53,7 +57,9 @@ def test_ancestors_are_found_along_long_chains_into_loops(spark):
 def test_components_of_chains_stars_and_loops(spark, max_edges_per_task):
     edges = [(f"chain{i:03d}", f"chain{i + 1:03d}") for i in range(120)]
     edges += [("hub", f"spoke{i}") for i in range(80)] + [("own", "own"), ("x", "y"), ("y", "x")]
-    found = connected_components(spark.createDataFrame(edges, "a string, b string"), max_edges_per_task)
+    found = connected_components(
+        spark.createDataFrame(edges, "a string, b string"), max_edges_per_task
+    )
     labels = found.collect()
     assert groups_of(labels) == groups_of(edges)
     assert len(labels) == len(set().union(*edges)) and len({row.component for row in labels}) == 4
@@ -70,7 +76,9 @@ def test_a_family_in_many_blocks_gives_every_pair_once(spark):
     chance = random.Random(2)
     members = {
         f"m{i:02d}": {
-            period: ((period + 3 * (i % 3)) % 9 < 4, 50 + chance.random() * [1, 1e-4, 0][i % 7 // 3])
+            period: (
+                (period + 3 * (i % 3)) % 9 < 4, 50 + chance.random() * [1, 1e-4, 0][i % 7 // 3]
+            )
             for period in range(chance.randrange(25), 48)
             if chance.random() < 0.95
         }
@@ -88,7 +96,9 @@ def test_a_family_in_many_blocks_gives_every_pair_once(spark):
     rows = [(name, period, *row) for name, path in members.items() for period, row in path.items()]
     schema = "country string, period int, downturn boolean, gap double"
     profiles = phase_profiles(spark.createDataFrame(rows, schema))
-    families = spark.createDataFrame([(name, "p") for name in members], ["country", "parent_country"])
+    families = spark.createDataFrame(
+        [(name, "p") for name in members], ["country", "parent_country"]
+    )
     assert_same_rows(compare_siblings(profiles, families, block_size=4), expected)
 
     links = [(a, b) for a, b, _, n_common, n_same, *_ in expected if 5 * n_same >= 4 * n_common]
@@ -132,7 +142,9 @@ def test_a_bootstrap_in_buckets_is_distributed_like_a_plain_one(spark):
     bucketed = slopes(pairs)
     assert np.std(bucketed) == approx(np.std(plain), rel=0.06)
     shares = [0.025, 0.5, 0.975]
-    assert np.quantile(bucketed, shares) == approx(np.quantile(plain, shares), abs=np.std(plain) / 4)
+    assert np.quantile(bucketed, shares) == approx(
+        np.quantile(plain, shares), abs=np.std(plain) / 4
+    )
     assert slopes(pairs.repartition(5)) == approx(bucketed, rel=1e-12)
 
 

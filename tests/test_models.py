@@ -131,7 +131,8 @@ def test_the_bootstrap_agrees_with_plain_resampling(spark, larger_sample_dir):
 
 def test_the_classifier_is_accurate_on_held_out_years(spark, larger_sample_dir, out_dir):
     scored = plans.downturn_classifier(spark, larger_sample_dir, out_dir)
-    labels = defined("flag_announced_turns", larger_sample_dir)[["country", "quarter", "in_downturn"]]
+    labels = defined("flag_announced_turns", larger_sample_dir)
+    labels = labels[["country", "quarter", "in_downturn"]]
     later = labels.quarter >= "2010Q1"
     assert_same_rows(scored.drop("probability"), labels[later].itertuples(index=False))
 
@@ -155,7 +156,8 @@ def test_later_announcements_do_not_reach_the_classifier(spark, awkward_dir, tab
     earlier = [row for row in rows["announced_turns"] if (row[1] or "") < "2010Q1"]
     censored = tables(urate_quarterly=rows["urate_quarterly"], announced_turns=earlier)
     assert_same_rows(
-        *(plans.downturn_classifier(spark, folder).drop("label") for folder in (awkward_dir, censored))
+        plans.downturn_classifier(spark, awkward_dir).drop("label"),
+        plans.downturn_classifier(spark, censored).drop("label"),
     )
 
 
@@ -222,7 +224,9 @@ def test_regimes_agree_with_announcements_that_they_never_saw(spark, larger_samp
 
 
 def test_regime_probabilities_stay_in_range_on_awkward_series(spark, awkward_dir):
-    phases, estimate = beside_estimate(plans.regime_switching_phases(spark, awkward_dir), awkward_dir)
+    phases, estimate = beside_estimate(
+        plans.regime_switching_phases(spark, awkward_dir), awkward_dir
+    )
     assert len(phases) == len(estimate)
     for name in ("downturn_probability", "filtered_probability"):
         assert phases[name].dropna().between(0, 1).all()

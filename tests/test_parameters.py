@@ -69,5 +69,5 @@ def test_the_proposed_file_can_replace_the_parameters(spark, awkward_dir, out_di
     )
     assert_same_rows(
         proposed.select("country", "multiplier", "start_quarter"),
-        [(row.country, best.get(row.country, row.multiplier), row.start_quarter) for row in current],
+        [(name, best.get(name, multiplier), start) for name, multiplier, start, *_ in current],
     )

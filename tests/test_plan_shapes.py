@@ -26,7 +26,9 @@ def test_the_gap_table_shuffles_sorts_and_enters_python_once(spark, sample_dir,
     assert operators == ["MapInArrow", "Window", "Sort", "ShuffledHashJoin", "Exchange"]
 
 
-@pytest.mark.parametrize("query", [plans.floor_timing_band, plans.realtime_gaps, plans.smooth_trend_gap])
+@pytest.mark.parametrize(
+    "query", [plans.floor_timing_band, plans.realtime_gaps, plans.smooth_trend_gap]
+)
 def test_variants_of_the_floor_share_one_pass(spark, sample_dir, plan_of, query):
     plan = plan_of(query(spark, sample_dir))
     assert plan.count("MapInArrow") == 1

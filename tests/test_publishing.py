@@ -86,8 +86,12 @@ def test_a_refresh_that_keeps_stopping_ends_like_a_clean_one(spark, awkward_dir,
             plans.refresh_all_outputs(spark, awkward_dir, restarted)
     plans.refresh_all_outputs(spark, awkward_dir, restarted)
 
-    for table in ("urate_quarterly", "gap_table", "quarantine/observations", "quarantine/countries"):
-        assert_same_rows(*(read_stored(spark, f"{folder}/{table}") for folder in (clean, restarted)))
+    for table in (
+        "urate_quarterly", "gap_table", "quarantine/observations", "quarantine/countries"
+    ):
+        assert_same_rows(
+            *(read_stored(spark, f"{folder}/{table}") for folder in (clean, restarted))
+        )
     files = [
         {path.name: path.read_bytes() for path in Path(folder).glob("countries/*/*")}
         for folder in (clean, restarted)

@@ -14,14 +14,16 @@ def test_the_command_line_refreshes_from_service_to_files(spark, tables, tmp_pat
     # A made-up key, which here is the name of the folder that plays the service.
     monkeypatch.setenv(cli.ACCESS_KEY_VARIABLE, "open-sesame")
     observations = [
-        {"date": f"{2000 + year}-01-01", "value": str(rate)} for year, rate in enumerate(THREE_PEAKS)
+        {"date": f"{2000 + i}-01-01", "value": str(rate)} for i, rate in enumerate(THREE_PEAKS)
     ]
     (tmp_path / "open-sesame").mkdir()
     (tmp_path / "open-sesame" / "s1").write_text(json.dumps({"observations": observations}))
     data_dir = tables(series_manifest=[("north", "s1")], country_parameters=parameters("north"))
 
     service_url = tmp_path.as_uri() + "/{access_key}/{series_id}"
-    cli.main(["refresh_all_outputs", data_dir, "--out", str(tmp_path), "--service-url", service_url])
+    cli.main(
+        ["refresh_all_outputs", data_dir, "--out", str(tmp_path), "--service-url", service_url]
+    )
     published = (tmp_path / "countries" / "csv" / "gaps_north.csv").read_text()
     assert len(published.splitlines()) == 1 + len(THREE_PEAKS)
 

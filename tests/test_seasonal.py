@@ -99,3 +99,21 @@ def test_holes_and_shifts_have_no_say_in_the_seasonal_component(model):
     assert seasonal_component(disturbed, holes, shifts, model) == approx(
         seasonal_component(observed, holes, shifts, model), abs=1e-6
     )
+
+
+def test_leftover_seasons_are_found_where_the_method_is_too_rigid(spark, tables):
+    cases = {name: KNOWN_SEASONS[name][0] for name in ("evolving", "holes")}
+    cases |= {"unseasonal": WANDERING, "line": LINE, "short": WANDERING[:25]}
+    rows = [row for name, values in cases.items() for row in monthly(name, values)]
+    result = plans.residual_seasonality(spark, tables(monthly_unadjusted=rows)).collect()
+    found = {(row.country, row.method): row for row in result}
+    assert len(found) == 4 * len(cases)
+    assert [found[name, "unadjusted"].seasonal for name in cases] == [True, True, False, None, None]
+    assert found["evolving", "additive"].seasonal and not found["evolving", "model_based"].seasonal
+
+    changes = np.diff(cases["holes"])
+    changes -= [np.nanmean(changes[max(i - 6, 0) : i + 7]) for i in range(len(changes))]
+    n = np.isfinite(changes).sum()
+    terms = [np.nansum(changes[lag:] * changes[:-lag]) ** 2 / (n - lag) for lag in (12, 24)]
+    qs = n * (n + 2) * sum(terms) / np.nansum(changes**2) ** 2
+    assert found["holes", "unadjusted"][2:4] == approx((n, qs))

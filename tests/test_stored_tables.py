@@ -36,7 +36,9 @@ def test_a_write_that_fails_leaves_the_old_table(table, rows):
 
 def test_files_without_the_success_marker_do_not_count(table, rows, spark, out_dir):
     table.overwrite(rows(("a", 1)))
-    unmarked = rows(("a", 2)).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    unmarked = rows(("a", 2)).write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", False
+    )
     unmarked.parquet(f"{out_dir}/v0000000001-whole-0000")
     assert_same_rows(table.read(), [("a", 1)])
     table.overwrite(rows(("a", 3)))
@@ -74,7 +76,9 @@ def test_compaction_keeps_the_rows_and_frees_older_folders(table, rows, spark):
 def test_csv_keeps_names_nulls_infinities_and_every_bit(spark, out_dir):
     doubles = [None, float("inf"), float("-inf"), 0.1 + 0.2, 5e-324, -1.7976931348623157e308]
     original = [(name, doubles[i % 6]) for i, name in enumerate([*ODD_NAMES, None])]
-    read_back = publish(spark.createDataFrame(original, "name string, ratio double"), out_dir, "csv")
+    read_back = publish(
+        spark.createDataFrame(original, "name string, ratio double"), out_dir, "csv"
+    )
     assert sorted(map(tuple, read_back.collect()), key=repr) == sorted(original, key=repr)
     text = "".join(path.read_text() for path in Path(out_dir).glob("*/*.csv"))
     assert text.startswith("name,ratio\n") and ",inf\n" in text and ",-inf\n" in text

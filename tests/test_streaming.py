@@ -54,7 +54,9 @@ def release(month, value, released_in):
 
 
 def test_the_panel_and_its_quarantine_survive_a_stop(spark, awkward_dir, run_with_a_stop):
-    out_dir = run_with_a_stop(streaming.stream_quarterly_panel, "raw_observations", "urate_quarterly")
+    out_dir = run_with_a_stop(
+        streaming.stream_quarterly_panel, "raw_observations", "urate_quarterly"
+    )
     statuses = defined_result("clean_observations", awkward_dir)["status"].to_pylist()
     assert_same_rows(
         read_stored(spark, f"{out_dir}/quarantine").select("reason"),
