@@ -1,14 +1,5 @@
 """Errors that the jobs raise about their inputs."""
 
-from pyspark.sql import DataFrame
-
 
 class InputError(ValueError):
     """An input cannot be used, or a job in strict mode met a row that it would set aside."""
-
-
-def require_none(offenders: DataFrame, problem: str) -> None:
-    """Raise an `InputError` that shows one of ``offenders``, unless there are none."""
-    example = offenders.first()
-    if example is not None:
-        raise InputError(f"{problem}, for example {example.asDict()}")

@@ -4,8 +4,6 @@ The dating rule compares rates bit for bit, so a floating-point sum, which varie
 which partitions arrive, could move a turning point from one run to the next.
 """
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,31 +13,36 @@ LARGEST_EXACT_DOUBLE = 2**53
 DIGITS_PER_BIGINT = 18
 
 
-def exact_mean(value: Column | str, decimals: int = RATE_DECIMALS) -> Column:
-    """Aggregate: the mean of a decimal column, rounded once to the nearest double."""
-    return exact_quotient(F.sum(value), F.count(value), decimals)
+def exact_mean(value: str, decimals: int = RATE_DECIMALS) -> Column:
+    """Aggregate: the mean of a decimal SQL expression, rounded once to the nearest double."""
+    return exact_quotient(f"sum({value})", f"count({value})", decimals)
 
 
-def exact_quotient(total: Column, count: Column, decimals: int = RATE_DECIMALS) -> Column:
-    """The double nearest to ``total / count``, for a total with at most ``decimals`` places.
+def exact_quotient(total: str, count: str, decimals: int = RATE_DECIMALS) -> Column:
+    """The double nearest to the quotient of two SQL expressions: a decimal total and a count.
 
     While numerator and denominator are whole numbers that a double holds exactly, one division
-    rounds correctly. Larger ones are divided digit by digit.
+    gives the nearest double. Larger ones are divided digit by digit.
     """
-    units = (total * F.lit(Decimal(10**decimals))).cast("decimal(38,0)")
+    units, count = f"CAST(({total}) * {10**decimals}BD AS decimal(38, 0))", f"({count})"
     # The factors of two in the denominator, count * 10 ** decimals, cost no precision.
-    fits = (F.abs(units) < LARGEST_EXACT_DOUBLE) & (count < LARGEST_EXACT_DOUBLE // 5**decimals)
-    direct = F.try_divide(units.try_cast("bigint").cast("double"), count * float(10**decimals))
-    spelled_out = F.signum(units) * _long_division(F.abs(units), count, decimals)
-    return F.when(fits, direct).otherwise(spelled_out)
-
-
-def _long_division(units: Column, count: Column, decimals: int) -> Column:
-    """Spell out ``units / count`` to 36 places and let the text-to-double cast do the rounding."""
-    digits = [F.call_function("div", units, count).cast("string"), F.lit(".")]
-    remainder, next_places = units, F.lit(Decimal(10**DIGITS_PER_BIGINT))
+    largest_count = LARGEST_EXACT_DOUBLE // 5**decimals
+    digits = _long_division(f"abs({units})", count)
+    return F.expr(
+        f"""
+        CASE WHEN abs({units}) < {LARGEST_EXACT_DOUBLE} AND {count} < {largest_count}
+            THEN try_divide(double(try_cast({units} AS bigint)), {count} * 1E{decimals}D)
+            ELSE signum({units}) * double({digits} || 'E-{decimals}')
+        END
+        """
+    )
+
+
+def _long_division(numerator: str, denominator: str) -> str:
+    """SQL that spells out a quotient of whole numbers to 36 places."""
+    digits, remainder = f"string({numerator} DIV {denominator}) || '.'", numerator
     for _ in range(2):
-        remainder = (remainder % count).cast("decimal(18,0)") * next_places
-        places = F.call_function("div", remainder, count).cast("string")
-        digits.append(F.lpad(places, DIGITS_PER_BIGINT, "0"))
-    return F.concat(*digits, F.lit(f"E-{decimals}")).cast("double")
+        remainder = f"CAST({remainder} % {denominator} AS decimal(18, 0))"
+        remainder = f"({remainder} * {10**DIGITS_PER_BIGINT}BD)"
+        digits += f" || lpad(string({remainder} DIV {denominator}), {DIGITS_PER_BIGINT}, '0')"
+    return digits

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cyclefloor.functions.statistics import MIN_VARIANCE
+from cyclefloor.operators.spreading import costly_groups
 from cyclefloor.workspace import materialize
 
 SUMS = ("n", "x", "y", "xx", "xy")
@@ -47,7 +48,7 @@ def bootstrap_slopes(
         )
     )
     totals = (
-        bucketed.groupBy("relation", "bucket")
+        costly_groups(bucketed, "relation", "bucket")
         .cogroup(draws.groupBy("relation", "bucket"))
         .applyInArrow(
             lambda clusters, dealt: _draw_in_bucket(clusters, dealt, seed),

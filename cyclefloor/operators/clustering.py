@@ -1,6 +1,6 @@
 """Repeatable k-means on standardised features."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -35,10 +35,10 @@ def cluster_rows(rows: DataFrame, features: Sequence[str], k: int, seed: int = 0
             centres = [*means.values(), outcast]
             means = _member_means(distinct, centres)
 
-    own_mean = [_distance(means.get(i, centre)) for i, centre in enumerate(centres)]
+    final_means = [means.get(cluster, centre) for cluster, centre in enumerate(centres)]
     return (
         points.withColumn("cluster", _nearest(centres))
-        .withColumn("distance", F.get(F.array(*own_mean), "cluster"))
+        .withColumn("distance", F.get(_distances(final_means), "cluster"))
         .drop("_point")
     )
 
@@ -71,14 +71,19 @@ def _farthest_point(distinct: DataFrame, means: dict[int, list[float]]) -> list[
     """The point farthest from all means, unless every point already is a cluster of its own."""
     if distinct.count() <= len(means):
         return None
-    remoteness = F.array_min(F.array(*map(_distance, means.values())))
+    remoteness = F.array_min(_distances(means.values()))
     return distinct.orderBy(remoteness.desc(), "_point").first()["_point"]
 
 
 def _nearest(centres: list[list[float]]) -> Column:
-    distances = F.array(*map(_distance, centres))
+    distances = _distances(centres)
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def _distance(centre: list[float]) -> Column:
-    return F.sqrt(sum((F.col("_point")[i] - value) ** 2 for i, value in enumerate(centre)))
+def _distances(centres: Iterable[list[float]]) -> Column:
+    """An array with the point's distance to each centre."""
+    squares = (
+        " + ".join(f"pow(_point[{i}] - ({value!r}D), 2)" for i, value in enumerate(centre))
+        for centre in centres
+    )
+    return F.array(*(F.expr(f"sqrt({total})") for total in squares))

@@ -5,8 +5,6 @@ Instead each economy is one row, a family is cut into blocks of bounded size, an
 two blocks by matrix products. Only results leave the task.
 """
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cyclefloor.functions.statistics import MIN_VARIANCE
 from cyclefloor.operators.graph import label_components
+from cyclefloor.operators.spreading import costly_groups
 
 BLOCK_SIZE = 512
 MIN_COMMON_QUARTERS = 20
@@ -57,13 +56,17 @@ def link_siblings(
 
 
 def profiles_linked(left: Column, right: Column) -> Column:
-    """Whether two profiles of just ``period`` and ``downturn`` are linked."""
+    """Whether two profiles are linked, for pairs that are too few to need tiles."""
     n_common = F.size(F.array_intersect(left["period"], right["period"]))
-    states = partial(F.transform, f=lambda row: 2 * row.period + row.downturn.cast("int"))
-    return _linked(n_common, F.size(F.array_intersect(states(left), states(right))))
+    return _linked(n_common, F.size(F.array_intersect(_phase_codes(left), _phase_codes(right))))
+
+
+def _phase_codes(profile: Column) -> Column:
+    """One number per quarter and phase, since Spark intersects numbers faster than structs."""
+    return F.transform(profile, lambda row: 2 * row.period + row.downturn.cast("int"))
 
 
-def _linked(n_common, n_same):
+def _linked(n_common: Column | np.ndarray, n_same: Column | np.ndarray) -> Column | np.ndarray:
     """The rule for a link, on columns or on arrays."""
     return (n_common >= MIN_COMMON_QUARTERS) & (LINK_COMMON * n_same >= LINK_SAME * n_common)
 
@@ -74,13 +77,13 @@ def _tiles(profiles: DataFrame, families: DataFrame, block_size: int) -> Grouped
     n_blocks = children.groupBy("parent_country").agg(
         F.ceil(F.count("*") / block_size).alias("n_blocks")
     )
-    return (
+    copies = (
         profiles.join(children.join(n_blocks, "parent_country"), "country")
         .withColumn("block", F.pmod(F.xxhash64("country"), "n_blocks"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .groupBy("parent_country", "low", "high")
     )
+    return costly_groups(copies, "parent_country", "low", "high")
 
 
 class _Tile:

@@ -28,10 +28,9 @@ def ancestors(links: DataFrame) -> DataFrame:
             .select("node", "ancestor", (F.col("depth") + reach).alias("depth"))
             .filter(is_other)
         )
-        shortest = known.union(further).groupBy("node", "ancestor").agg(
-            F.min("depth").alias("depth")
-        )
-        known, reach = materialize(shortest, "ancestors"), 2 * reach
+        paths = known.union(further).groupBy("node", "ancestor")
+        known = materialize(paths.agg(F.min("depth").alias("depth")), "ancestors")
+        reach *= 2
     return known
 
 
@@ -48,7 +47,7 @@ def connected_components(
     for seed in count():
         merge = materialize(_pick_representatives(edges, seed), "merged-nodes")
         merges.append(merge)
-        edges = materialize(_contract(edges, merge), "contracted-edges")
+        edges = materialize(_merge_ends(edges, merge), "remaining-edges")
         if edges.count() <= max_edges_per_task:
             break
 
@@ -85,7 +84,7 @@ def _pick_representatives(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
+def _merge_ends(edges: DataFrame, merge: DataFrame) -> DataFrame:
     return (
         edges.join(merge.toDF("a", "new_a"), "a")
         .join(merge.toDF("b", "new_b"), "b")

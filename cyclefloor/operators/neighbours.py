@@ -15,6 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cyclefloor.operators.spreading import costly_groups
+
 # These bound what is collected (65,536 points) and what is sent to tasks (8,192 centres).
 MAX_CELLS = 8_192
 SAMPLE_PER_CELL = 8
@@ -62,9 +64,7 @@ def nearest_neighbours(points: DataFrame, k: int, tile_side: int = TILE_SIDE) ->
         return rows.withColumn("home", home_of("vector")).select("name", "vector", "home.*")
 
     visitors = (
-        located(points)
-        .withColumn("lane", part_of("n_lanes"))
-        .groupBy("cell", "lane")
+        costly_groups(located(points).withColumn("lane", part_of("n_lanes")), "cell", "lane")
         .applyInArrow(
             lambda group: _plan_visits(group, cells, k),
             f"name string, vector array<double>, visits array<{CELL_TYPE}>",
@@ -79,7 +79,7 @@ def nearest_neighbours(points: DataFrame, k: int, tile_side: int = TILE_SIDE) ->
 
     tile = ["cell", "lane", "shard"]
     return (
-        visitors.groupBy(*tile)
+        costly_groups(visitors, *tile)
         .cogroup(residents.groupBy(*tile))
         .applyInArrow(
             lambda seekers, candidates: _search_tile(seekers, candidates, k),

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cyclefloor.operators.joins import salted_join
 from cyclefloor.operators.projection import with_columns_once
+from cyclefloor.operators.spreading import salted_join
 
 HTTP_OK = 200
 HTTP_ERROR, BAD_BODY = "http_error", "bad_body"
@@ -36,30 +36,32 @@ def judge_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def unusable_responses(payloads: DataFrame) -> DataFrame:
-    """One row per unusable response, with a ``reason``; ``fetch_id`` leads back to its body."""
-    unusable = judge_responses(payloads).dropna(subset="reason")
-    return unusable.select(
-        "fetch_id", "series_id", "fetched_at", "http_status", "reason"
-    ).distinct()
-
-
-def newest_usable_responses(payloads: DataFrame) -> DataFrame:
-    """Per ``series_id``, the ``fetched_at``, ``fetch_id`` and ``observations`` that stand.
+def sift_responses(payloads: DataFrame) -> DataFrame:
+    """The newest usable response of each series and every unusable one, from a single parse.
 
     Bodies are parsed before they are grouped, and each task passes on one history per series, so a
     series that was downloaded very often adds nothing to the shuffle.
     """
-    recency = ["fetched_at", "fetch_id"]
+    response = F.struct("fetch_id", "fetched_at", "http_status", "observations")
+    unusable_fetch = F.when(F.isnotnull("reason"), F.col("fetch_id"))
     return (
-        judge_responses(payloads.filter(F.col("http_status") == HTTP_OK))
-        .filter(F.isnull("reason"))
-        .groupBy("series_id")
-        .agg(F.max_by(F.struct(*recency, "observations"), F.struct(*recency)).alias("newest"))
-        .select("series_id", "newest.*")
+        judge_responses(payloads)
+        .groupBy("series_id", "reason", unusable_fetch)
+        .agg(F.max_by(response, F.struct("fetched_at", "fetch_id")).alias("newest"))
+        .select("series_id", "newest.*", "reason")
     )
 
 
+def usable_responses(sifted: DataFrame) -> DataFrame:
+    """The sifted responses that stand, one per series."""
+    return sifted.filter(F.isnull("reason"))
+
+
+def unusable_responses(sifted: DataFrame) -> DataFrame:
+    """The sifted responses that have a ``reason``; ``fetch_id`` leads back to their bodies."""
+    return sifted.filter(F.isnotnull("reason")).drop("observations")
+
+
 def requested_series(manifest: DataFrame) -> DataFrame:
     """The manifest rows that name a series."""
     return manifest.filter(F.col("series_id") != "")

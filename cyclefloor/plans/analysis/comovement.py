@@ -17,9 +17,9 @@ from cyclefloor.operators.concordance import (
 from cyclefloor.operators.effects import two_way_effects
 from cyclefloor.operators.episodes import is_downturn
 from cyclefloor.operators.graph import connected_components
-from cyclefloor.operators.joins import salted_join
 from cyclefloor.operators.neighbours import nearest_neighbours
 from cyclefloor.operators.panel import latest_quarter_index, pack_paths
+from cyclefloor.operators.spreading import salted_join
 from cyclefloor.plans.stages import dated_rates, floored_rates, kept_rates
 from cyclefloor.series import Series
 from cyclefloor.sources.inputs import Inputs

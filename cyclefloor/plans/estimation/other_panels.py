@@ -111,7 +111,7 @@ def _order_values(inputs: Inputs) -> DataFrame:
         .groupBy("c_custkey", "quarter")
         .agg(F.sum("price").alias("total"), F.count("*").alias("n_orders"))
     )
-    mean_price = exact_quotient(F.sum("total"), F.sum("n_orders"), PRICE_DECIMALS)
+    mean_price = exact_quotient("sum(total)", "sum(n_orders)", PRICE_DECIMALS)
     return (
         spending.join(inputs.read("customer"), "c_custkey")
         .join(inputs.read("nation"), F.col("c_nationkey") == F.col("n_nationkey"))

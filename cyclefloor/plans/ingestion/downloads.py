@@ -5,20 +5,20 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cyclefloor.errors import require_none
 from cyclefloor.operators.observations import type_readings, unreadable_readings
 from cyclefloor.operators.panel import exclude_series, quarterly_panel
 from cyclefloor.operators.payloads import (
     flatten_observations,
     judge_responses,
-    newest_usable_responses,
     requested_series,
+    sift_responses,
     unusable_responses,
+    usable_responses,
 )
 from cyclefloor.sources.inputs import SCHEMAS, Inputs
 from cyclefloor.sources.service import SeriesService, download_series
-from cyclefloor.sources.stored import StoredTable, publish
-from cyclefloor.workspace import cached, materialize, new_folder, side_by_side
+from cyclefloor.sources.stored import StoredTable, publish, publish_with_rejects
+from cyclefloor.workspace import materialize, new_folder
 
 LANDED = "ok"
 LANDING_SCHEMA = (
@@ -72,8 +72,7 @@ def flatten_payloads(
     Unusable responses are listed with a reason in ``<out_dir>/quarantine/responses``.
     """
     inputs = Inputs(spark, data_dir, **locations)
-    _quarantine_responses(inputs, out_dir or new_folder(spark, "flatten"))
-    return downloaded_readings(inputs)
+    return _flatten_and_quarantine(inputs, out_dir or new_folder(spark, "flatten"))
 
 
 def compile_quarterly_panel(
@@ -92,26 +91,27 @@ def compile_quarterly_panel(
     """
     inputs = Inputs(spark, data_dir, **locations)
     out_dir = out_dir or new_folder(spark, "panel")
-    with cached(downloaded_readings(inputs)) as readings:
-        rejected, _ = side_by_side(
-            spark,
-            lambda: publish(unreadable_readings(readings), f"{out_dir}/quarantine/observations"),
-            lambda: _quarantine_responses(inputs, out_dir),
-        )
-        if strict:
-            require_none(rejected, "some observations have a bad date or value")
-        panel = quarterly_panel(type_readings(readings)).orderBy("country", "quarter")
-        return publish(panel, f"{out_dir}/urate_quarterly")
-
-
-def downloaded_readings(inputs: Inputs) -> DataFrame:
-    """The raw readings in the newest usable response of each manifest country."""
-    responses = newest_usable_responses(inputs.read("series_payloads"))
-    return flatten_observations(inputs.read("series_manifest"), responses)
-
-
-def _quarantine_responses(inputs: Inputs, out_dir: str) -> None:
-    publish(unusable_responses(inputs.read("series_payloads")), f"{out_dir}/quarantine/responses")
+    readings = _flatten_and_quarantine(inputs, out_dir)
+    return publish_with_rejects(
+        quarterly_panel(type_readings(readings)).orderBy("country", "quarter"),
+        f"{out_dir}/urate_quarterly",
+        unreadable_readings(readings),
+        f"{out_dir}/quarantine/observations",
+        strict,
+    )
+
+
+def downloaded_panel(inputs: Inputs) -> DataFrame:
+    """The rows of `compile_quarterly_panel`, without writing anything."""
+    responses = usable_responses(sift_responses(inputs.read("series_payloads")))
+    readings = flatten_observations(inputs.read("series_manifest"), responses)
+    return quarterly_panel(type_readings(readings))
+
+
+def _flatten_and_quarantine(inputs: Inputs, out_dir: str) -> DataFrame:
+    sifted = materialize(sift_responses(inputs.read("series_payloads")), "responses")
+    publish(unusable_responses(sifted), f"{out_dir}/quarantine/responses")
+    return flatten_observations(inputs.read("series_manifest"), usable_responses(sifted))
 
 
 def _with_outcomes(responses: DataFrame) -> DataFrame:

@@ -84,7 +84,7 @@ def resample_observations(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             F.sum("n").alias("n_obs"),
             F.count("*").alias("n_series"),
-            exact_quotient(F.sum("total"), F.sum("n")).alias("urate"),
+            exact_quotient("sum(total)", "sum(n)").alias("urate"),
         )
     )
 
@@ -98,18 +98,17 @@ def release_revision_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     observations = releases.groupBy(*OBSERVATION_KEY).agg(
         first_number.alias("first"), winning_release()["urate"].alias("current")
     )
-
-    revision = F.col("current") - F.col("first")
     return (
         observations.dropna(subset="first")
+        .withColumn("revision", F.col("current") - F.col("first"))
         .groupBy("country")
         .agg(
             F.count("*").alias("n_obs"),
             F.count_if(F.col("current").isNull()).alias("n_withdrawn"),
-            F.count_if(revision != 0).alias("n_revised"),
-            exact_mean(revision).alias("mean_revision"),
-            exact_mean(F.abs(revision)).alias("mean_abs_revision"),
-            F.max(F.abs(revision)).cast("double").alias("max_abs_revision"),
+            F.count_if(F.col("revision") != 0).alias("n_revised"),
+            exact_mean("revision").alias("mean_revision"),
+            exact_mean("abs(revision)").alias("mean_abs_revision"),
+            F.max(F.abs("revision")).cast("double").alias("max_abs_revision"),
         )
     )
 

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cyclefloor.functions.statistics import fit_line
-from cyclefloor.operators.observations import type_readings
 from cyclefloor.operators.panel import quarterly_panel, stack_series
-from cyclefloor.plans.ingestion.downloads import downloaded_readings
+from cyclefloor.plans.ingestion.downloads import downloaded_panel
 from cyclefloor.plans.stages import current_readings
 from cyclefloor.sources.inputs import Inputs
 
@@ -21,7 +20,7 @@ def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     sources = {
-        "download": quarterly_panel(type_readings(downloaded_readings(inputs))),
+        "download": downloaded_panel(inputs),
         "feed": quarterly_panel(current_readings(inputs)),
     }
     stored = inputs.read("urate_quarterly").withColumnRenamed("urate", "stored")

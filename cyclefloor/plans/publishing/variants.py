@@ -14,19 +14,18 @@ from cyclefloor.operators.gap_table import gap_table
 from cyclefloor.operators.observations import (
     OBSERVATION_KEY,
     readable_releases,
-    type_readings,
     unreadable_readings,
     winning_release,
 )
 from cyclefloor.operators.panel import combine_estimates, quarterly_panel
 from cyclefloor.operators.parameters import attach_parameters
 from cyclefloor.operators.seasonal import seasonal_adjust
-from cyclefloor.plans.ingestion.downloads import downloaded_readings
+from cyclefloor.plans.ingestion.downloads import downloaded_panel
 from cyclefloor.plans.stages import current_readings, published_countries
 from cyclefloor.series import QUARTERLY_RATES
 from cyclefloor.sources.inputs import Inputs
-from cyclefloor.sources.stored import publish
-from cyclefloor.workspace import new_folder, side_by_side
+from cyclefloor.sources.stored import publish_with_rejects
+from cyclefloor.workspace import new_folder
 
 VINTAGES = (2005, 2010, 2015, 2020, 2025)
 
@@ -41,14 +40,12 @@ def feed_gap_table(
     """
     inputs = Inputs(spark, data_dir, **locations)
     out_dir = out_dir or new_folder(spark, "feed-gaps")
-    gaps = gap_table(quarterly_panel(current_readings(inputs)), published_countries(inputs))
-    rejected = unreadable_readings(inputs.read("raw_observations"))
-    stored, _ = side_by_side(
-        spark,
-        lambda: publish(gaps, f"{out_dir}/gap_table"),
-        lambda: publish(rejected, f"{out_dir}/quarantine/observations"),
+    return publish_with_rejects(
+        gap_table(quarterly_panel(current_readings(inputs)), published_countries(inputs)),
+        f"{out_dir}/gap_table",
+        unreadable_readings(inputs.read("raw_observations")),
+        f"{out_dir}/quarantine/observations",
     )
-    return stored
 
 
 def vintage_gap_tables(
@@ -79,7 +76,7 @@ def vintage_gap_tables(
         .agg(F.array(*map(totals_of, vintages)).alias("totals"))
         .select("country", "quarter", F.inline("totals"))
         .filter(F.col("n") > 0)
-        .withColumn("urate", exact_quotient(F.col("total"), F.col("n")))
+        .withColumn("urate", exact_quotient("total", "n"))
     )
     gaps = gap_table(panels, published_countries(inputs), QUARTERLY_RATES.split_by("vintage"))
     return gaps.select("vintage", *gaps.drop("vintage").columns)
@@ -111,7 +108,7 @@ def combine_gap_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     parameters = published_countries(inputs)
     key = QUARTERLY_RATES.row_key
 
-    downloaded = gap_table(quarterly_panel(type_readings(downloaded_readings(inputs))), parameters)
+    downloaded = gap_table(downloaded_panel(inputs), parameters)
     first = downloaded.select(
         *key, "urate", "urate_ceiling", "urate_gap", F.lit(True).alias("in_download")
     )

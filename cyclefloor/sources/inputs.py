@@ -34,6 +34,9 @@ SCHEMAS = {
     "nation": "n_nationkey bigint, n_name string",
 }
 
+# The key by which jobs replace rows when they maintain an input table.
+STORED_KEYS = {"urate_quarterly": ("country", "quarter")}
+
 # Tables whose rows cost far more to parse than to move, and columns that scatter their rows evenly.
 SCATTER_BY = {"series_payloads": ["fetch_id"], "raw_observations": ["series_id", "obs_date"]}
 
@@ -53,10 +56,7 @@ class Inputs:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self.locations = locations
-
-    def relocate(self, **locations: str) -> "Inputs":
-        """The same inputs with some tables taken from elsewhere."""
-        return Inputs(self.spark, self.folder, **{**self.locations, **locations})
+        self._opened: dict[str, DataFrame] = {}
 
     def location(self, name: str) -> str:
         """Where the table ``name`` lies."""
@@ -68,20 +68,25 @@ class Inputs:
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        """The table ``name``, read with its declared schema."""
-        path = self.location(name)
-        commits = [] if path.endswith(".parquet") else list_commits(self.spark, path)
-        if name == "country_parameters" and path.endswith(".csv"):
-            return read_parameter_file(self.spark, commits[-1].folder if commits else path)
-        if commits:
-            return StoredTable(self.spark, path, SCHEMAS[name]).read()
-        return use_all_cores(self.spark.read.schema(SCHEMAS[name]).parquet(path), name)
+        """The table ``name`` with its declared schema. All steps of a run see the same files."""
+        if name not in self._opened:
+            self._opened[name] = use_all_cores(self._open(name), name)
+        return self._opened[name]
 
     def read_stream(self, name: str, files_per_batch: int) -> DataFrame:
         """The folder of Parquet deliveries of table ``name`` as a stream."""
         reader = self.spark.readStream.schema(SCHEMAS[name])
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(self.location(name))
 
+    def _open(self, name: str) -> DataFrame:
+        path = self.location(name).rstrip("/")
+        commits = list_commits(self.spark, path)
+        if name == "country_parameters" and path.endswith(".csv"):
+            return read_parameter_file(self.spark, commits[-1].folder if commits else path)
+        if commits:
+            return StoredTable(self.spark, path, SCHEMAS[name], STORED_KEYS.get(name, ())).read()
+        return self.spark.read.schema(SCHEMAS[name]).parquet(path)
+
 
 def use_all_cores(scan: DataFrame, name: str) -> DataFrame:
     """Scatter a scan of a text-heavy table if it has fewer splits than the cluster has cores."""

@@ -15,15 +15,17 @@ import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cyclefloor.errors import InputError
 from cyclefloor.sources import filesystem
 from cyclefloor.sources.formats import file_writer, read_files
+from cyclefloor.workspace import side_by_side
 
 # Kinds of write. A compaction shares the version of the last change in it and sorts after it.
 APPEND, REPLACE, WHOLE = "append", "replace", "whole"
@@ -166,3 +168,18 @@ def publish(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFra
     """Overwrite the table at ``path`` with ``rows`` and return it as read back."""
     table = StoredTable(rows.sparkSession, path, rows.schema.toDDL(), file_format=file_format)
     return table.overwrite(rows)
+
+
+def publish_with_rejects(
+    rows: DataFrame, path: str, rejects: DataFrame, rejects_path: str, strict: bool = False
+) -> DataFrame:
+    """`publish` a table and, beside it, the input that had to be set aside for it.
+
+    With ``strict``, any reject raises an `InputError` before the table is touched.
+    """
+    if not strict:
+        writes = (partial(publish, rows, path), partial(publish, rejects, rejects_path))
+        return side_by_side(rows.sparkSession, *writes)[0]
+    if (example := publish(rejects, rejects_path).first()) is not None:
+        raise InputError(f"input was rejected, such as {example.asDict()}; see {rejects_path}")
+    return publish(rows, path)

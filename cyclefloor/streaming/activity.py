@@ -45,14 +45,24 @@ def stream_release_activity(
             activity.overwrite(totals.agg(*(F.sum(name).alias(name) for name in COUNTS)), version)
 
     feed = inputs.read_stream("raw_observations", pace.files_per_batch)
-    consume(_arrivals(feed), add_counts, out_dir, pace)
+    consume(_arrivals(feed), add_counts, out_dir, pace, output_mode="update")
     return activity.read()
 
 
 def _arrivals(feed: DataFrame) -> DataFrame:
-    """Every row without a ``status``, and every row that is no repeat once more with its status."""
+    """Every row without a ``status``, and every row that is no repeat once more with its status.
+
+    A row is new if the first batch that held it is also the latest. Unlike ``dropDuplicates``, this
+    aggregate collapses a flood of copies before the shuffle.
+    """
+    first_arrivals = (
+        feed.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*feed.columns)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .filter("is_new")
+    )
     received = feed.select("country", "released_at")
-    distinct = type_readings(feed.dropDuplicates()).select(*received.columns, "status")
+    distinct = type_readings(first_arrivals).select(*received.columns, "status")
     return received.unionByName(distinct, allowMissingColumns=True)
 
 

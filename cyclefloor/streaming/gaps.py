@@ -8,15 +8,16 @@ from cyclefloor.operators.observations import type_readings
 from cyclefloor.operators.panel import quarterly_panel
 from cyclefloor.operators.payloads import (
     flatten_observations,
-    newest_usable_responses,
     requested_series,
+    sift_responses,
     unusable_responses,
+    usable_responses,
 )
 from cyclefloor.plans.stages import published_countries
-from cyclefloor.sources.inputs import Inputs
+from cyclefloor.sources.inputs import Inputs, use_all_cores
 from cyclefloor.sources.stored import StoredTable
-from cyclefloor.streaming.runner import CATCH_UP, Pace, consume_deliveries
-from cyclefloor.workspace import cached, new_folder
+from cyclefloor.streaming.runner import CATCH_UP, Pace, append_to_log, consume
+from cyclefloor.workspace import cached, new_folder, side_by_side
 
 HELD_SCHEMA = "series_id string, fetched_at timestamp, fetch_id bigint"
 
@@ -41,14 +42,18 @@ def stream_gap_refresh(
     gaps = StoredTable(spark, f"{out_dir}/gap_table", GAP_TABLE_SCHEMA, ["country"])
 
     def republish(payloads: DataFrame, version: int) -> None:
-        newer = _newer_than(newest_usable_responses(payloads), held.read(before=version))
-        with cached(newer):
+        with cached(sift_responses(use_all_cores(payloads, "series_payloads"))) as sifted:
+            append_to_log(unusable_responses(sifted), f"{out_dir}/quarantine", version)
+            newer = _newer_than(usable_responses(sifted), held.read(before=version))
             countries = requested_series(manifest).join(newer, "series_id", "left_semi")
             panel = quarterly_panel(type_readings(flatten_observations(manifest, newer)))
-            gaps.replace(countries, gap_table(panel, parameters), version)
-            held.replace(newer, newer, version)
+            side_by_side(
+                spark,
+                lambda: gaps.replace(countries, gap_table(panel, parameters), version),
+                lambda: held.replace(newer, newer, version),
+            )
 
-    consume_deliveries(inputs, "series_payloads", republish, unusable_responses, out_dir, pace)
+    consume(inputs.read_stream("series_payloads", pace.files_per_batch), republish, out_dir, pace)
     return gaps.read()
 
 

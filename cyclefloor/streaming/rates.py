@@ -25,6 +25,9 @@ ALERT_SCHEMA = (
     "country string, month_start date, recent_mean double, prior_low double, rise double, year int"
 )
 
+# Appends cost a reader nothing but a longer listing, so the release log is seldom rewritten.
+MAX_LOG_FOLDERS = 256
+
 RECENT_MONTHS, PRIOR_MONTHS, ALERT_RISE = 3, 12, 0.5
 # How many calendar years back the months behind an alert can lie.
 ALERT_MEMORY_YEARS = math.ceil((RECENT_MONTHS - 1 + PRIOR_MONTHS) / 12)
@@ -99,12 +102,10 @@ def rise_alerts(monthly: DataFrame) -> DataFrame:
     """
     calendar = Window.partitionBy("country").orderBy("month")
     recent = calendar.rangeBetween(1 - RECENT_MONTHS, 0)
-    recent_mean = F.when(
-        F.count("urate").over(recent) == RECENT_MONTHS, F.avg("urate").over(recent)
-    )
+    is_complete = F.count("urate").over(recent) == RECENT_MONTHS
     return (
         monthly.withColumn("month", month_index("period_start"))
-        .withColumn("recent_mean", recent_mean)
+        .withColumn("recent_mean", F.when(is_complete, F.avg("urate").over(recent)))
         .select(
             "country",
             F.col("period_start").alias("month_start"),
@@ -118,7 +119,8 @@ def rise_alerts(monthly: DataFrame) -> DataFrame:
 
 def _release_log(spark: SparkSession, out_dir: str) -> StoredTable:
     """Each batch's winning releases. Withdrawals stay, so a late older number cannot return."""
-    return StoredTable(spark, f"{out_dir}/releases", RELEASE_SCHEMA, OBSERVATION_KEY)
+    path = f"{out_dir}/releases"
+    return StoredTable(spark, path, RELEASE_SCHEMA, OBSERVATION_KEY, max_changes=MAX_LOG_FOLDERS)
 
 
 def _widen(years: DataFrame, first: int, last: int) -> DataFrame:

@@ -70,7 +70,7 @@ def test_quotients_are_rounded_once_at_every_size(spark):
                 units = chance.randrange(-(10**digits) * count, 10**digits * count)
                 exact = Fraction(units, count * 10**9)
                 cases.append((Decimal(f"{units}E-9"), count, float(exact)))
-    check(spark, "total decimal(38,9), n bigint", exact_quotient(F.col("total"), F.col("n")), cases)
+    check(spark, "total decimal(38,9), n bigint", exact_quotient("total", "n"), cases)
 
 
 def test_equal_means_are_equal_doubles(spark):

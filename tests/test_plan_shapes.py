@@ -6,6 +6,7 @@ import pytest
 
 from cyclefloor import Inputs, plans
 from cyclefloor.operators.panel import select_series
+from cyclefloor.plans.ingestion.downloads import downloaded_panel
 from cyclefloor.plans.stages import published_gaps
 
 
@@ -46,7 +47,7 @@ def test_feed_and_seasonal_work_stays_in_the_jvm(spark, sample_dir, plan_of, que
 def test_text_is_read_and_parsed_once(spark, sample_dir, plan_of):
     vintages = plan_of(plans.vintage_gap_tables(spark, sample_dir))
     assert len(re.findall(r"RLIKE\(trim\(obs_date", vintages)) == 1
-    assert plan_of(plans.flatten_payloads(spark, sample_dir)).count("from_json") == 1
+    assert plan_of(downloaded_panel(Inputs(spark, sample_dir))).count("from_json") == 1
 
 
 def test_a_country_with_many_series_is_spread_by_series(spark, sample_dir, plan_of):

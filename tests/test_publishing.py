@@ -39,7 +39,7 @@ def test_countries_without_parameters_are_reported_or_stop_the_job(spark, tables
         urate_quarterly=[row for name in "abc" for row in quarterly(name, THREE_PEAKS)],
         country_parameters=[(1, "a", 1.0, None), (2, "b", -1.0, None)],
     )
-    with pytest.raises(InputError, match="no valid parameters"):
+    with pytest.raises(InputError, match="bad_multiplier|no_parameters"):
         plans.publish_gap_table(spark, data_dir, out_dir, strict=True)
     assert list_commits(spark, f"{out_dir}/gap_table") == []
 
@@ -123,3 +123,12 @@ def test_an_incremental_refresh_writes_only_revised_countries(spark, awkward_dir
     change = spark.read.parquet(list_commits(spark, f"{out_dir}/gap_table")[-1].folder)
     revised = defined_result("winning_revisions", awkward_dir)["country"].to_pylist()
     assert {row.country for row in change.collect()} == set(revised)
+
+
+def test_a_merged_panel_is_a_valid_input(spark, awkward_dir, out_dir):
+    plans.merge_panel_revisions(spark, awkward_dir, out_dir)
+    merged = f"{out_dir}/revised_panel"
+    assert_same_rows(
+        plans.publish_gap_table(spark, awkward_dir, urate_quarterly=merged),
+        defined_result("incremental_gap_refresh", awkward_dir).drop_columns("recomputed"),
+    )

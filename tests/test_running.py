@@ -38,7 +38,7 @@ def test_the_command_line_saves_a_query(spark, sample_dir, out_dir):
     [
         (["panel_coverage", "--strict"], "takes no strict"),
         (["fetch_series_payloads"], "needs --service-url"),
-        (["publish_gap_table", "--strict"], "no valid parameters"),
+        (["publish_gap_table", "--strict"], "quarantine/countries"),
     ],
 )
 def test_the_command_line_explains_what_is_wrong(spark, awkward_dir, capsys, arguments, complaint):
