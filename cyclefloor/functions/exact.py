@@ -40,7 +40,8 @@ def exact_quotient(total: str, count: str, decimals: int = RATE_DECIMALS) -> Col
 
 def _long_division(numerator: str, denominator: str) -> str:
     """SQL that spells out a quotient of whole numbers to 36 places."""
-    digits, remainder = f"string({numerator} DIV {denominator}) || '.'", numerator
+    whole = f"CAST(({numerator} - {numerator} % {denominator}) / {denominator} AS decimal(38, 0))"
+    digits, remainder = f"string({whole}) || '.'", numerator
     for _ in range(2):
         remainder = f"CAST({remainder} % {denominator} AS decimal(18, 0))"
         remainder = f"({remainder} * {10**DIGITS_PER_BIGINT}BD)"

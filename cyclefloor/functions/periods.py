@@ -49,7 +49,8 @@ def week_start(instant: Column | str) -> Column:
 
 
 def _label(year: Column, quarter: Column) -> Column:
-    return F.concat(F.lpad(year.cast("string"), 4, "0"), F.lit("Q"), quarter.cast("string"))
+    label = F.concat(year, F.lit("Q"), quarter)
+    return F.when(year < 1000, F.lpad(label, 6, "0")).otherwise(label)
 
 
 def _parts(label: Column | str) -> tuple[Column, Column]:

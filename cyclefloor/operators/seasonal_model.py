@@ -45,7 +45,7 @@ def _adjust(months: np.ndarray, values: np.ndarray) -> tuple[np.ndarray]:
     per_calendar_month = np.bincount(months[known] % YEAR, minlength=YEAR)
     if known.sum() < MIN_MONTHS or per_calendar_month.min() < MIN_PER_CALENDAR_MONTH:
         return (adjusted,)
-    places, values = months[known] - months[known][0], values[known]
+    places, values = _places(months[known]), values[known]
     holes = np.setdiff1d(np.arange(places[-1]), places)
 
     smooth, shifts = _first_guess(places, values)
@@ -66,6 +66,12 @@ def _adjust(months: np.ndarray, values: np.ndarray) -> tuple[np.ndarray]:
     return (adjusted,)
 
 
+def _places(months: np.ndarray) -> np.ndarray:
+    """Positions on the model's calendar. A long break loses whole years, which tell it nothing."""
+    steps = np.diff(months, prepend=months[0])
+    return np.minimum(steps, steps % YEAR + YEAR).cumsum()
+
+
 def _first_guess(places: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The series on a full calendar, with the usual changes in place of holes and shifts."""
     changes = np.diff(np.interp(np.arange(places[-1] + 1), places, values))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cyclefloor.functions.exact import exact_quotient
 from cyclefloor.functions.gaps import gap_ratio
+from cyclefloor.functions.parsing import finite
 from cyclefloor.functions.periods import parse_quarter, to_quarter
 from cyclefloor.operators import measures as several
 from cyclefloor.operators.floor import ONE_ROW_EARLIER, fit_floor
@@ -105,7 +106,7 @@ def _order_values(inputs: Inputs) -> DataFrame:
         .select(
             F.col("o_custkey").alias("c_custkey"),
             to_quarter("o_orderdate").alias("quarter"),
-            F.col("o_totalprice").try_cast(f"decimal(18,{PRICE_DECIMALS})").alias("price"),
+            finite(F.col("o_totalprice")).cast(f"decimal(28,{PRICE_DECIMALS})").alias("price"),
         )
         .dropna()
         .groupBy("c_custkey", "quarter")

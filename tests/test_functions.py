@@ -65,7 +65,7 @@ def test_quotients_are_rounded_once_at_every_size(spark):
     chance = random.Random(3)
     cases = []
     for count in (1, 3, 7, 91, 10**6 + 3, 10**10 + 1):
-        for digits in range(1, 19):
+        for digits in range(1, 23):
             for _ in range(10):
                 units = chance.randrange(-(10**digits) * count, 10**digits * count)
                 exact = Fraction(units, count * 10**9)
