@@ -12,6 +12,8 @@ ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 PLAIN_NUMBER = r"^[+-]?[0-9]{1,9}(?:\.[0-9]{1,9})?\z"
 MISSING_MARK = "."
 
+# Every readable rate lies strictly between plus and minus this limit.
+RATE_LIMIT = 10**9
 RATE_DECIMALS = 9
 EXACT_RATE = f"decimal(18,{RATE_DECIMALS})"
 

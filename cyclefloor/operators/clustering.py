@@ -7,37 +7,39 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cyclefloor.workspace import cached
-
-POINTS_PER_PARTITION = 500_000
+MIN_PARTITIONS, POINTS_PER_PARTITION = 4, 500_000
 
 
 def cluster_rows(rows: DataFrame, features: Sequence[str], k: int, seed: int = 0) -> DataFrame:
     """Add a ``cluster`` from 0 to ``k - 1`` and the ``distance`` to the mean of its members.
 
     All clusters occur if ``k`` feature vectors differ. ``rows`` is read several times and should be
-    a stored table; only ``k`` means ever leave the executors.
+    a stored table.
     """
     standardised, n_rows = _standardise(rows, features)
-    points = rows.withColumn("_point", standardised)
     # Seeding depends on the order of the points, so they get a layout that the data alone decides.
     distinct = (
-        points.groupBy("_point")
+        rows.groupBy(*features)
         .count()
-        .repartition(n_rows // POINTS_PER_PARTITION + 1, "_point")
-        .sortWithinPartitions("_point")
+        .repartition(MIN_PARTITIONS + n_rows // POINTS_PER_PARTITION, *features)
+        .sortWithinPartitions(*features)
+        .select(standardised.alias("_point"), "count")
+        .persist()
     )
-    with cached(distinct):
+    try:
         centres = _fit_centres(distinct, k, seed) if n_rows else [[0.0] * len(features)]
         means = _member_means(distinct, centres)
         # K-means can end with an empty cluster; the worst-served point then founds a new one.
         while len(means) < k and (outcast := _farthest_point(distinct, means)):
             centres = [*means.values(), outcast]
             means = _member_means(distinct, centres)
+    finally:
+        distinct.unpersist()
 
     final_means = [means.get(cluster, centre) for cluster, centre in enumerate(centres)]
     return (
-        points.withColumn("cluster", _nearest(centres))
+        rows.withColumn("_point", standardised)
+        .withColumn("cluster", _nearest(centres))
         .withColumn("distance", F.get(_distances(final_means), "cluster"))
         .drop("_point")
     )

@@ -24,9 +24,12 @@ CANCELLATION = 1e-4
 
 
 def phase_profiles(rows: DataFrame) -> DataFrame:
-    """Pack each country's rows of ``period``, ``downturn`` and any ``gap`` into a ``profile``."""
-    fields = rows.drop("country").columns
-    return rows.groupBy("country").agg(F.collect_list(F.struct(*fields)).alias("profile"))
+    """Pack each country's ``period``, ``downturn`` and any ``gap`` into a ``profile``.
+
+    Rows whose phase is unknown are left out, so a profile may be empty.
+    """
+    entry = F.when(F.isnotnull("downturn"), F.struct(*rows.drop("country").columns))
+    return rows.groupBy("country").agg(F.collect_list(entry).alias("profile"))
 
 
 def compare_siblings(

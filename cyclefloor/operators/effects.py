@@ -7,7 +7,7 @@ size.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cyclefloor.operators.graph import label_components
@@ -50,7 +50,7 @@ def _overlap_steps(rows: DataFrame) -> DataFrame:
     periods = F.col("periods")
     following = F.transform(periods, lambda period: period + 1)
 
-    def edges(at, sign: int):
+    def edges(at: Column, sign: int) -> Column:
         return F.transform(
             at, lambda period: F.struct(period.alias("at"), F.lit(sign).alias("sign"))
         )
@@ -64,11 +64,7 @@ def _overlap_steps(rows: DataFrame) -> DataFrame:
         .select("group", F.size(periods).alias("n"), F.concat(entries, exits).alias("edges"))
         .withColumn("row", F.explode("edges"))
         .withColumn("column", F.explode("edges"))
-        .groupBy(
-            F.col("group").alias("group"),
-            F.col("row.at").alias("row"),
-            F.col("column.at").alias("column"),
-        )
+        .groupBy("group", F.col("row.at").alias("row"), F.col("column.at").alias("column"))
         .agg(F.sum(sign).alias("n_units"), F.sum(sign / F.col("n")).alias("weight"))
     )
 

@@ -4,10 +4,12 @@ An *observation* is one series' reading for one day. Each time it is published i
 release may revise or withdraw the value. Rates stay exact decimals until they are averaged.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cyclefloor.functions.parsing import is_missing, parse_day, parse_rate
+from cyclefloor.functions.parsing import RATE_LIMIT, is_missing, parse_day, parse_rate
 from cyclefloor.operators.projection import with_columns_once
 
 OK, MISSING, BAD_DATE, BAD_VALUE = "ok", "missing", "bad_date", "bad_value"
@@ -35,20 +37,27 @@ def readable_releases(raw: DataFrame) -> DataFrame:
     return readable.select(*OBSERVATION_KEY, "released_at", "urate")
 
 
-def winning_release(among: Column | None = None) -> Column:
-    """Aggregate: the ``released_at`` and ``urate`` of the release that stands.
+def current_rate(among: Column | None = None) -> Column:
+    """Aggregate: the ``urate`` of the release that stands, null if that is a withdrawal.
 
     The latest instant wins. Within it the greatest number wins, and any number beats a withdrawal.
     ``among`` limits the contest to some of the releases.
     """
-    release = F.struct("released_at", "urate")
-    return F.max(release if among is None else F.when(among, release))
+    precedence = _precedence(F.unix_micros("released_at"))
+    return F.max_by("urate", precedence if among is None else F.when(among, precedence))
+
+
+def first_rate() -> Column:
+    """Aggregate: the greatest number at the earliest instant that has one."""
+    earliness = _precedence(-F.unix_micros("released_at"))
+    return F.max_by("urate", F.when(F.isnotnull("urate"), earliness))
 
 
 def current_values(releases: DataFrame) -> DataFrame:
     """The winning release of each observation. Applying this to its own output changes nothing."""
-    winners = releases.groupBy(*OBSERVATION_KEY).agg(winning_release().alias("winner"))
-    return winners.select(*OBSERVATION_KEY, "winner.*")
+    return releases.groupBy(*OBSERVATION_KEY).agg(
+        F.max("released_at").alias("released_at"), current_rate().alias("urate")
+    )
 
 
 def one_release_per_instant(releases: DataFrame) -> DataFrame:
@@ -79,6 +88,15 @@ def mark_versions(releases: DataFrame) -> DataFrame:
     )
 
 
+def _precedence(instant: Column) -> Column:
+    """One exact number that orders releases by ``instant``, then by rate, with withdrawals lowest.
+
+    A struct would order them too, but Spark can only aggregate structs by sorting all rows first.
+    """
+    by_instant = instant.cast("decimal(18,0)") * F.lit(Decimal(2 * RATE_LIMIT))
+    return by_instant.cast("decimal(28,0)") + F.coalesce("urate", F.lit(-RATE_LIMIT))
+
+
 def _parse(raw: DataFrame) -> DataFrame:
     parsed = {"obs_day": parse_day("obs_date"), "_number": parse_rate("urate")}
     status = (

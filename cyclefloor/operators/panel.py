@@ -50,7 +50,7 @@ def select_series(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 
     If the first column of ``wanted`` has only a few values, they also become a filter that Spark
     pushes into the scan, so that a small change reads little of a large table. Finding that out
-    runs a job, so ``wanted`` should be cheap to compute or cached.
+    runs a job, so ``wanted`` should be cheap to compute.
     """
     leading = wanted.columns[0]
     names = wanted.select(leading).distinct().take(MAX_PUSHED_KEYS + 1)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cyclefloor.functions.gaps import NOISE
-from cyclefloor.functions.periods import quarter_at, quarter_index
+from cyclefloor.functions.periods import quarter_at
 from cyclefloor.functions.statistics import fit_line
 from cyclefloor.operators.blocs import attach_bloc
 from cyclefloor.operators.concordance import (
@@ -18,9 +18,9 @@ from cyclefloor.operators.effects import two_way_effects
 from cyclefloor.operators.episodes import is_downturn
 from cyclefloor.operators.graph import connected_components
 from cyclefloor.operators.neighbours import nearest_neighbours
-from cyclefloor.operators.panel import latest_quarter_index, pack_paths
+from cyclefloor.operators.panel import latest_quarter_index, number_quarters, pack_paths
 from cyclefloor.operators.spreading import salted_join
-from cyclefloor.plans.stages import dated_rates, floored_rates, kept_rates
+from cyclefloor.plans.stages import dated_rates, floored_rates
 from cyclefloor.series import Series
 from cyclefloor.sources.inputs import Inputs
 from cyclefloor.workspace import materialize
@@ -55,9 +55,7 @@ def synchronous_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("country").alias("group_name"), F.count("*").alias("group_size")
     )
     return (
-        kept_rates(inputs)
-        .select("country")
-        .distinct()
+        profiles.select("country")
         .join(members.join(groups, "component"), "country", "left")
         .join(links.groupBy("country").agg(F.sum("n_links").alias("n_links")), "country", "left")
         .withColumn("group_name", F.coalesce("group_name", "country"))
@@ -135,14 +133,13 @@ def similar_gap_paths(spark: SparkSession, data_dir: str, *, peers: int = 5) ->
 
 def _gaps(inputs: Inputs) -> DataFrame:
     gaps = floored_rates(inputs).dropna(subset="gap")
-    return gaps.select("country", quarter_index("quarter").alias("period"), "gap")
+    return number_quarters(gaps).select("country", "period", "gap")
 
 
 def _phases(dated: DataFrame, *extra: str) -> DataFrame:
-    """The rows after a country's first peak, before which its phase is unknown."""
-    return dated.filter(F.col("episode") > 0).select(
-        "country", quarter_index("quarter").alias("period"), is_downturn().alias("downturn"), *extra
-    )
+    """Whether each row is in a ``downturn``, which is unknown up to its country's first peak."""
+    downturn = F.when(F.col("episode") > 0, is_downturn()).alias("downturn")
+    return number_quarters(dated).select("country", "period", downturn, *extra)
 
 
 def _link_generations(profiles: DataFrame, families: DataFrame) -> DataFrame:

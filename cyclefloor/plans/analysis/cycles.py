@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from cyclefloor.functions.periods import quarter_at, quarter_index
 from cyclefloor.functions.statistics import MIN_VARIANCE
-from cyclefloor.operators.dating import TROUGH, turn_kind
+from cyclefloor.operators.dating import TROUGH, date_cycles, turn_kind
 from cyclefloor.operators.episodes import DOWNTURN, RECOVERY, summarize_cycles, summarize_episodes
 from cyclefloor.operators.medians import exact_median
 from cyclefloor.operators.panel import number_quarters
 from cyclefloor.plans.estimation.dating import turning_points
-from cyclefloor.plans.stages import dated_rates, floored_rates
+from cyclefloor.plans.stages import dated_rates, floored_rates, kept_rates
 from cyclefloor.series import NUMBERED_RATES, QUARTERLY_RATES
 from cyclefloor.sources.inputs import Inputs
 from cyclefloor.workspace import materialize
@@ -65,13 +65,12 @@ def complete_cycles(inputs: Inputs) -> DataFrame:
 
 def pace_asymmetry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each country's rate rises faster than it falls, by phase and by skewness."""
-    change, country = F.col("urate_diff"), QUARTERLY_RATES.group
-    measurable = (F.count(change).over(country) >= MIN_SKEWNESS_VALUES) & (
-        F.var_pop(change).over(country) >= MIN_VARIANCE
-    )
-    dated = number_quarters(dated_rates(Inputs(spark, data_dir), "urate_diff")).withColumn(
-        "skewness", F.when(measurable, F.skewness(change).over(country))
-    )
+    change, whole = F.col("urate_diff"), NUMBERED_RATES.whole
+    enough = F.count(change).over(whole) >= MIN_SKEWNESS_VALUES
+    varied = F.var_pop(change).over(whole) >= MIN_VARIANCE
+    kept = number_quarters(kept_rates(Inputs(spark, data_dir), "urate_diff")).drop("quarter")
+    kept = kept.withColumn("skewness", F.when(enough & varied, F.skewness(change).over(whole)))
+    dated = date_cycles(kept, NUMBERED_RATES, F.col("multiplier"))
 
     def is_complete(phase: str) -> Column:
         return F.col("complete") & (F.col("phase") == phase)

@@ -7,8 +7,9 @@ from cyclefloor.operators.dating import PEAK, TROUGH, flag_turning_points
 from cyclefloor.operators.episodes import cycle_ids, episode_ids, follows_peak
 from cyclefloor.operators.floor import floor_through_peaks
 from cyclefloor.operators.nearest import nearest_quarter
+from cyclefloor.operators.parameters import attach_parameters
 from cyclefloor.plans.estimation.dating import turning_points
-from cyclefloor.plans.stages import kept_rates
+from cyclefloor.plans.stages import estimable_countries
 from cyclefloor.series import QUARTERLY_RATES
 from cyclefloor.sources.inputs import Inputs
 
@@ -55,9 +56,10 @@ def dating_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
         .filter(F.col("kind").isin(PEAK, TROUGH))
         .select("country", "quarter", "kind")
         .distinct()
-        .join(kept_rates(inputs).select("country", "quarter"), ["country", "quarter"])
+        .join(inputs.read("urate_quarterly"), QUARTERLY_RATES.row_key)
     )
-    matched = nearest_quarter(announced, turning_points(spark, data_dir), on=["country", "kind"])
+    kept = attach_parameters(announced, estimable_countries(inputs))
+    matched = nearest_quarter(kept, turning_points(spark, data_dir), on=["country", "kind"])
     found = F.coalesce(F.abs("offset_quarters") <= MAX_MATCH_QUARTERS, F.lit(False))
     return matched.select(
         "country",

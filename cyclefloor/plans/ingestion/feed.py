@@ -1,19 +1,20 @@
 """The release feed: cleaning it, reducing it to current values and describing its quality."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cyclefloor.functions.exact import exact_mean, exact_quotient
+from cyclefloor.functions.exact import exact_mean
 from cyclefloor.functions.periods import to_quarter
 from cyclefloor.operators.observations import (
     MISSING,
     OBSERVATION_KEY,
     OK,
+    current_rate,
+    first_rate,
     one_release_per_instant,
     readable_releases,
     type_readings,
     unreadable_readings,
-    winning_release,
 )
 from cyclefloor.operators.outliers import find_outliers
 from cyclefloor.plans.stages import current_readings
@@ -68,23 +69,24 @@ def latest_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 def resample_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's exact mean rate by month, quarter and year, pooling all of its series.
 
-    Totals per series come first: they count the distinct series without holding a set of them, and
-    they spread a country with very many series over the cluster.
+    A series is counted on its first reading of a period, which a window over one year of it finds.
+    That needs no set of series ids, so a country with very many series still combines map-side.
     """
+    in_year = Window.partitionBy("country", "series_id", F.year("obs_day")).orderBy("obs_day")
+    opens_period = F.isnull("previous_day") | (F.col("previous_day") < F.col("period_start"))
     periods = [
         F.struct(F.lit(grain).alias("grain"), F.trunc("obs_day", grain).alias("period_start"))
         for grain in GRAINS
     ]
     return (
         current_readings(Inputs(spark, data_dir))
-        .select("country", "series_id", "urate", F.inline(F.array(*periods)))
-        .groupBy("country", "series_id", "grain", "period_start")
-        .agg(F.sum("urate").alias("total"), F.count("*").alias("n"))
+        .withColumn("previous_day", F.lag("obs_day").over(in_year))
+        .select("country", "urate", "previous_day", F.inline(F.array(*periods)))
         .groupBy("country", "grain", "period_start")
         .agg(
-            F.sum("n").alias("n_obs"),
-            F.count("*").alias("n_series"),
-            exact_quotient("sum(total)", "sum(n)").alias("urate"),
+            F.count("*").alias("n_obs"),
+            F.count_if(opens_period).alias("n_series"),
+            exact_mean("urate").alias("urate"),
         )
     )
 
@@ -92,11 +94,8 @@ def resample_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 def release_revision_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much, and in which direction, each country's first-published rates were later revised."""
     releases = readable_releases(Inputs(spark, data_dir).read("raw_observations"))
-    # At the earliest instant with a number, as at any other, the greatest number is the value.
-    earliness = F.struct(-F.unix_micros("released_at"), "urate")
-    first_number = F.max(F.when(F.col("urate").isNotNull(), earliness))["urate"]
     observations = releases.groupBy(*OBSERVATION_KEY).agg(
-        first_number.alias("first"), winning_release()["urate"].alias("current")
+        first_rate().alias("first"), current_rate().alias("current")
     )
     return (
         observations.dropna(subset="first")

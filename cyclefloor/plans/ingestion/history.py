@@ -7,12 +7,13 @@ from cyclefloor.operators.observations import (
     OBSERVATION_KEY,
     RELEASE_SCHEMA,
     mark_versions,
+    one_release_per_instant,
     readable_releases,
 )
 from cyclefloor.operators.panel import select_series
 from cyclefloor.sources.inputs import Inputs
 from cyclefloor.sources.stored import StoredTable
-from cyclefloor.workspace import cached, new_folder
+from cyclefloor.workspace import new_folder, scratch_table
 
 HISTORY_SCHEMA = f"{RELEASE_SCHEMA}, version int, valid_to timestamp"
 
@@ -37,9 +38,10 @@ def merge_delivery(delivery: DataFrame, path: str) -> DataFrame:
     history = StoredTable(delivery.sparkSession, path, HISTORY_SCHEMA, key=OBSERVATION_KEY)
     releases = readable_releases(delivery)
     if history.exists():
-        with cached(releases.select(*OBSERVATION_KEY).distinct()) as touched:
-            earlier = select_series(history.read(), touched).select(*releases.columns)
-            history.replace(touched, mark_versions(releases.union(earlier)))
+        with scratch_table(one_release_per_instant(releases), "delivery") as delivered:
+            touched = delivered.select(*OBSERVATION_KEY).distinct()
+            earlier = select_series(history.read(), touched).select(*delivered.columns)
+            history.replace(touched, mark_versions(delivered.union(earlier)))
     else:
         history.overwrite(mark_versions(releases))
 

@@ -15,7 +15,7 @@ from cyclefloor.plans.estimation.announced import announced_phases
 from cyclefloor.series import QUARTERLY_RATES
 from cyclefloor.sources.inputs import Inputs
 from cyclefloor.sources.stored import StoredTable
-from cyclefloor.workspace import cached, new_folder
+from cyclefloor.workspace import materialize, new_folder
 
 FIRST_SCORED_QUARTER = "2010Q1"
 # Each feature is the change of the rate over so many rows.
@@ -51,15 +51,15 @@ def train_downturn_model(panel: DataFrame, model_path: str) -> None:
     Without examples of both classes, the model just gives the smoothed share of downturns.
     """
     examples = _with_features(panel).select(F.col("label").cast("double"), *FEATURE_LAGS).dropna()
-    with cached(examples):
-        counts = dict(examples.groupBy("label").count().collect())
-        if len(counts) == 2:
-            vectors = VectorAssembler(inputCols=list(FEATURE_LAGS), outputCol="features")
-            model = LogisticRegression(regParam=1e-4, tol=1e-4).fit(vectors.transform(examples))
-            weights = zip(FEATURE_LAGS, model.coefficients.toArray().tolist(), strict=True)
-            terms = [(INTERCEPT, model.intercept), *weights]
-        else:
-            terms = [(INTERCEPT, math.log((counts.get(1.0, 0) + 1) / (counts.get(0.0, 0) + 1)))]
+    examples = materialize(examples, "training-rows")
+    counts = dict(examples.groupBy("label").count().collect())
+    if len(counts) == 2:
+        vectors = VectorAssembler(inputCols=list(FEATURE_LAGS), outputCol="features")
+        model = LogisticRegression(regParam=1e-4, tol=1e-4).fit(vectors.transform(examples))
+        weights = zip(FEATURE_LAGS, model.coefficients.toArray().tolist(), strict=True)
+        terms = [(INTERCEPT, model.intercept), *weights]
+    else:
+        terms = [(INTERCEPT, math.log((counts.get(1.0, 0) + 1) / (counts.get(0.0, 0) + 1)))]
     spark = panel.sparkSession
     StoredTable(spark, model_path, MODEL_SCHEMA).overwrite(
         spark.createDataFrame(terms, MODEL_SCHEMA)

@@ -13,9 +13,9 @@ from cyclefloor.operators.floor import ONE_ROW_EARLIER, fit_floor
 from cyclefloor.operators.gap_table import gap_table
 from cyclefloor.operators.observations import (
     OBSERVATION_KEY,
+    current_rate,
     readable_releases,
     unreadable_readings,
-    winning_release,
 )
 from cyclefloor.operators.panel import combine_estimates, quarterly_panel
 from cyclefloor.operators.parameters import attach_parameters
@@ -60,7 +60,7 @@ def vintage_gap_tables(
 
     def rate_known_in(year: int) -> Column:
         in_time = F.col("released_at") < datetime(year, 1, 1, tzinfo=UTC)
-        return winning_release(among=in_time)["urate"].alias(f"urate_{year}")
+        return current_rate(among=in_time).alias(f"urate_{year}")
 
     def totals_of(year: int) -> Column:
         rate = f"urate_{year}"

@@ -7,6 +7,7 @@ hand and reach the same storage through Arrow.
 import uuid
 from urllib.parse import unquote, urlsplit
 
+from py4j.java_gateway import JavaObject
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
@@ -16,21 +17,21 @@ ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
-    storage, path = _hadoop_path(spark, pattern)
+    storage, path = hadoop_path(spark, pattern)
     return [status.getPath().toString() for status in storage.globStatus(path) or []]
 
 
 def make_folder(spark: SparkSession, folder: str) -> str:
     """Create ``folder`` if needed and return a URI for it that means the same on every machine."""
-    storage, path = _hadoop_path(spark, folder)
+    storage, path = hadoop_path(spark, folder)
     storage.mkdirs(path)
     return storage.makeQualified(path).toUri().toASCIIString()
 
 
-def discard_at_exit(spark: SparkSession, scratch_folder: str) -> None:
-    """Have a scratch folder that this application has just written removed when it ends."""
-    storage, path = _hadoop_path(spark, scratch_folder)
-    storage.deleteOnExit(path)
+def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds ``location``, and the path on it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
 
 
 class FolderWriter:
@@ -51,8 +52,3 @@ class FolderWriter:
         with self._storage.open_output_stream(draft, compression=None) as stream:
             stream.write(content)
         self._storage.move(draft, f"{self._folder}/{name}")
-
-
-def _hadoop_path(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

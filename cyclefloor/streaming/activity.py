@@ -9,7 +9,7 @@ from cyclefloor.operators.observations import BAD_DATE, BAD_VALUE, MISSING, OK,
 from cyclefloor.sources.inputs import Inputs
 from cyclefloor.sources.stored import StoredTable
 from cyclefloor.streaming.runner import CATCH_UP, Pace, consume
-from cyclefloor.workspace import cached, new_folder
+from cyclefloor.workspace import new_folder, scratch_table
 
 WEEK_KEY = ["bloc", "week_start"]
 COUNTS = ("n_received", "n_distinct", "n_ok", "n_missing", "n_bad")
@@ -36,9 +36,8 @@ def stream_release_activity(
     activity = StoredTable(spark, f"{out_dir}/activity", ACTIVITY_SCHEMA)
 
     def add_counts(arrivals: DataFrame, version: int) -> None:
-        with cached(_count_by_country(arrivals)) as counts:
-            # Only running the batch commits its state, so it must run even if its write is skipped.
-            counts.count()
+        # Only running the batch commits its state, so it runs even if its write will be skipped.
+        with scratch_table(_count_by_country(arrivals), "weekly-counts") as counts:
             additions = attach_bloc(counts, directory).drop("country")
             totals = activity.read(before=version).unionByName(additions).groupBy(*WEEK_KEY)
             # With one row per bloc and week, the table is small enough to be rewritten whole.

@@ -17,7 +17,7 @@ from cyclefloor.plans.stages import published_countries
 from cyclefloor.sources.inputs import Inputs, use_all_cores
 from cyclefloor.sources.stored import StoredTable
 from cyclefloor.streaming.runner import CATCH_UP, Pace, append_to_log, consume
-from cyclefloor.workspace import cached, new_folder, side_by_side
+from cyclefloor.workspace import new_folder, scratch_table, side_by_side
 
 HELD_SCHEMA = "series_id string, fetched_at timestamp, fetch_id bigint"
 
@@ -42,8 +42,8 @@ def stream_gap_refresh(
     gaps = StoredTable(spark, f"{out_dir}/gap_table", GAP_TABLE_SCHEMA, ["country"])
 
     def republish(payloads: DataFrame, version: int) -> None:
-        with cached(sift_responses(use_all_cores(payloads, "series_payloads"))) as sifted:
-            append_to_log(unusable_responses(sifted), f"{out_dir}/quarantine", version)
+        payloads = use_all_cores(payloads, "series_payloads")
+        with scratch_table(sift_responses(payloads), "responses") as sifted:
             newer = _newer_than(usable_responses(sifted), held.read(before=version))
             countries = requested_series(manifest).join(newer, "series_id", "left_semi")
             panel = quarterly_panel(type_readings(flatten_observations(manifest, newer)))
@@ -51,6 +51,7 @@ def stream_gap_refresh(
                 spark,
                 lambda: gaps.replace(countries, gap_table(panel, parameters), version),
                 lambda: held.replace(newer, newer, version),
+                lambda: append_to_log(unusable_responses(sifted), f"{out_dir}/quarantine", version),
             )
 
     consume(inputs.read_stream("series_payloads", pace.files_per_batch), republish, out_dir, pace)

@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from cyclefloor.sources import filesystem
+from cyclefloor.sources.filesystem import hadoop_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -41,21 +41,21 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage of iterative jobs, survives the loss of executors and gives later joins
     a true size. The scratch table is removed when the application ends.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, label)
-    rows.write.parquet(folder)
-    filesystem.discard_at_exit(spark, folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    table, folder = _write_scratch(rows, label)
+    storage, own_folder = hadoop_path(rows.sparkSession, folder)
+    storage.deleteOnExit(own_folder)
+    return table
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors while several writes use them; lost blocks are recomputed."""
-    rows.persist()
+def scratch_table(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """`materialize` for the length of a block, so that a long-running job piles nothing up."""
+    table, folder = _write_scratch(rows, label)
     try:
-        yield rows
+        yield table
     finally:
-        rows.unpersist()
+        storage, own_folder = hadoop_path(rows.sparkSession, folder)
+        storage.delete(own_folder, True)
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
@@ -66,3 +66,10 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
+
+
+def _write_scratch(rows: DataFrame, label: str) -> tuple[DataFrame, str]:
+    """The write fails if the folder exists, so only a folder made here is ever removed."""
+    folder = new_folder(rows.sparkSession, label)
+    rows.write.mode("errorifexists").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder), folder

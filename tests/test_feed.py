@@ -1,4 +1,4 @@
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 import numpy as np
 import pytest
@@ -28,6 +28,19 @@ def test_unreadable_rows_are_quarantined_with_their_text(spark, tables, out_dir,
     )
 
 
+def test_a_microsecond_outweighs_any_difference_in_rate(spark, tables):
+    last = datetime(9999, 12, 30, tzinfo=UTC)
+    releases = [
+        ("999999999.999999999", last - timedelta(microseconds=1)),
+        ("-999999999.999999999", last),
+        ("-999999999.999999998", last),
+        (".", last),
+    ]
+    data_dir = tables(raw_observations=[("a", "s", "2020-01-01", *row) for row in releases])
+    assert plans.resample_observations(spark, data_dir).first().urate == -1e9
+    assert plans.release_revision_stats(spark, data_dir).first().mean_revision == -2e9
+
+
 def test_a_late_release_can_turn_a_repeat_into_a_version(spark, out_dir):
     def deliver(*releases):
         rows = [("a", "s", "2020-01-01", value, day(number)) for number, value in releases]

@@ -41,7 +41,7 @@ def test_variants_of_the_floor_share_one_pass(spark, sample_dir, plan_of, query)
 )
 def test_feed_and_seasonal_work_stays_in_the_jvm(spark, sample_dir, plan_of, query):
     plan = plan_of(query(spark, sample_dir))
-    assert not re.search("Python|Arrow|Pandas|SinglePartition", plan)
+    assert not re.search("Python|Arrow|Pandas|SinglePartition|SortAggregate", plan)
 
 
 def test_text_is_read_and_parsed_once(spark, sample_dir, plan_of):

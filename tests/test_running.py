@@ -6,7 +6,8 @@ from unittest import mock
 import pytest
 
 from cyclefloor import cli
-from cyclefloor.workspace import materialize, shared_folder, side_by_side
+from cyclefloor.sources.filesystem import matching_paths
+from cyclefloor.workspace import materialize, scratch_table, shared_folder, side_by_side
 from tests.support import THREE_PEAKS, assert_matches_definition, parameters, read_stored
 
 
@@ -73,6 +74,14 @@ def test_materialized_rows_come_from_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in stored.inputFiles())
 
 
+def test_a_scratch_table_is_gone_after_its_block(spark):
+    with scratch_table(spark.range(5), "numbers") as stored:
+        assert stored.count() == 5
+        file = stored.inputFiles()[0]
+        assert matching_paths(spark, file)
+    assert not matching_paths(spark, file) and matching_paths(spark, shared_folder(spark))
+
+
 def test_actions_side_by_side_all_end_before_a_failure_is_raised(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):
