@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from cyclefloor import plans, streaming
 from cyclefloor.errors import InputError
 from cyclefloor.session import build_session
+from cyclefloor.sources.inputs import Inputs
 from cyclefloor.sources.service import SeriesService
 from cyclefloor.sources.stored import publish
 
@@ -33,9 +34,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     if job is plans.fetch_series_payloads and "service" not in options:
         parser.error(f"{args.job} needs --service-url")
 
-    locations = options.pop("locations", {})
+    spark = build_session(args.master)
     try:
-        result = job(build_session(args.master), args.data_dir, **options, **locations)
+        result = job(spark, Inputs(spark, args.data_dir, **dict(args.input or [])), **options)
     except InputError as error:
         parser.exit(1, f"{args.job}: {error}\n")
     if args.save:
@@ -78,6 +79,5 @@ def _options(args: argparse.Namespace) -> dict:
         "strict": args.strict,
         "service": args.service_url and SeriesService(args.service_url, access_key),
         "pace": args.every and streaming.Pace(interval=args.every),
-        "locations": dict(args.input or []),
     }
     return {name: value for name, value in options.items() if value}

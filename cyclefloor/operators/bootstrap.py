@@ -60,9 +60,8 @@ def bootstrap_slopes(
 
     n = F.col("n")
     variance, covariance = F.col("xx") / n - (x / n) * (x / n), F.col("xy") / n - (x / n) * (y / n)
-    slope = F.when(
-        (n >= min_pairs) & (variance >= MIN_VARIANCE), F.try_divide(covariance, variance)
-    )
+    determined = (n >= min_pairs) & (variance >= MIN_VARIANCE)
+    slope = F.when(determined, F.try_divide(covariance, variance))
     return totals.select("relation", "replicate", slope.alias("slope"))
 
 

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cyclefloor.workspace import materialize
+
 
 def exact_median(
     rows: DataFrame, keys: Sequence[str], value: str, accuracy: int = 10_000
@@ -27,7 +29,7 @@ def exact_median(
     )
     group = Window.partitionBy(*keys)
     ranked = (
-        rows.join(brackets, keys)
+        rows.join(materialize(brackets, "median-brackets"), keys)
         .groupBy(*keys, collapsed.alias("_value"))
         .count()
         .withColumn("_last_rank", F.sum("count").over(group.orderBy("_value")))

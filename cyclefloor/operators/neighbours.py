@@ -2,7 +2,8 @@
 
 Space is cut into cells around centres learned from a bounded sample. Each point first finds, among
 a few points of its own cell, a radius that certainly holds its neighbours. It then visits only the
-cells that this radius reaches. A crowded cell is searched as a grid of tiles of bounded size.
+cells that this radius reaches. A crowded cell is searched as a grid of tiles of bounded size: its
+*visitors* are split into *lanes*, its *residents* into *shards*, and each lane meets each shard.
 """
 
 import math
@@ -77,6 +78,7 @@ def nearest_neighbours(points: DataFrame, k: int, tile_side: int = TILE_SIDE) ->
     residents = located(points.withColumn("copy", copy_number).filter(F.col("copy") <= k + 1))
     residents = residents.withColumns({"shard": part_of("n_shards"), "lane": every_part("n_lanes")})
 
+    nearest_first = Window.partitionBy("name").orderBy("distance", "peer")
     tile = ["cell", "lane", "shard"]
     return (
         costly_groups(visitors, *tile)
@@ -85,9 +87,7 @@ def nearest_neighbours(points: DataFrame, k: int, tile_side: int = TILE_SIDE) ->
             lambda seekers, candidates: _search_tile(seekers, candidates, k),
             "name string, peer string, distance double",
         )
-        .withColumn(
-            "rank", F.row_number().over(Window.partitionBy("name").orderBy("distance", "peer"))
-        )
+        .withColumn("rank", F.row_number().over(nearest_first))
         .filter(F.col("rank") <= k)
         .select("name", "rank", "peer", "distance")
     )

@@ -118,9 +118,8 @@ def pack_paths(panel: DataFrame, series: Series) -> DataFrame:
 
     def with_hole_before(row: Column, place: Column) -> Column:
         previous = F.get(rows, F.greatest(place - 1, F.lit(0)))
-        hole = F.array_repeat(
-            F.lit(None).cast("double"), row[series.time] - previous[series.time] - 1
-        )
+        n_missing = row[series.time] - previous[series.time] - 1
+        hole = F.array_repeat(F.lit(None).cast("double"), n_missing)
         return F.concat(hole, F.array(row[series.value]))
 
     return (

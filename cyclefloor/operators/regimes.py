@@ -36,6 +36,17 @@ class Model(NamedTuple):
     stay_rising: np.ndarray
     stay_falling: np.ndarray
 
+    def with_rising_on_top(self) -> "Model":
+        """Swap the regimes' names in the series where fitting has made their means cross."""
+        swapped = Model(
+            self.falling_mean, self.rising_mean, self.variance, self.stay_falling, self.stay_rising
+        )
+        return Model(*np.where(self.rising_mean >= self.falling_mean, self, swapped))
+
+
+# Fitting starts from short, steep downturns and long, gentle recoveries.
+FIRST_GUESS = Model(1.0, -0.3, variance=0.5, stay_rising=0.85, stay_falling=0.95)
+
 
 def regime_step(change: str) -> Step:
     """A step that adds `OUTPUTS` from a column of changes; null if they are too few or constant.
@@ -55,7 +66,7 @@ def _fit(lengths: np.ndarray, changes: np.ndarray) -> tuple[np.ndarray, ...]:
     scores = (changes[:, fittable] - centre) / spread
 
     # Each series stops on its own, so that its result does not depend on the others in the stack.
-    parameters = np.tile([[1.0], [-0.3], [0.5], [0.85], [0.95]], len(fittable))
+    parameters = np.outer(FIRST_GUESS, np.ones(len(fittable)))
     moving = np.arange(len(fittable))
     for _ in range(MAX_ITERATIONS):
         if not len(moving):
@@ -64,9 +75,7 @@ def _fit(lengths: np.ndarray, changes: np.ndarray) -> tuple[np.ndarray, ...]:
         moved = np.abs(improved - parameters[:, moving]).max(axis=0) > TOLERANCE
         parameters[:, moving], moving = improved, moving[moved]
 
-    model = Model(
-        *np.where(parameters[0] >= parameters[1], parameters, parameters[[1, 0, 2, 4, 3]])
-    )
+    model = Model(*parameters).with_rising_on_top()
     _, filtered, smoothed = _probabilities(scores, model)
     results = (
         smoothed,

@@ -85,9 +85,8 @@ def seasonality_statistic(panel: DataFrame, series: Series) -> DataFrame:
 
     change, n = F.col("_change"), F.count("_change")
     deviations = (
-        panel.withColumns(
-            {"_month": month_index(series.time), "_value": finite(F.col(series.value))}
-        )
+        panel.withColumn("_month", month_index(series.time))
+        .withColumn("_value", finite(F.col(series.value)))
         .withColumn("_change", F.col("_value") - earlier("_value", 1))
         .withColumn("_change", change - F.avg(change).over(calendar.rangeBetween(-6, 6)))
         .withColumns({f"_lag_{lag}": earlier("_change", lag) for lag in (12, 24)})

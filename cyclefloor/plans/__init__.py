@@ -1,8 +1,8 @@
 """The batch queries and jobs.
 
-Each takes a session and the folder of input tables, and returns a DataFrame. Those that also write
-tables take an ``out_dir``, which defaults to a new folder under ``spark.checkpoint.dir``, and
-accept ``<table name>=<path>`` for inputs that lie elsewhere.
+Each takes a session and a folder of input tables, or `Inputs` if some of them lie elsewhere, and
+returns a DataFrame. Those that also write tables take an ``out_dir``, which defaults to a new
+folder under ``spark.checkpoint.dir``.
 """
 
 from cyclefloor.plans.analysis.bounce_back import bounce_back_bootstrap, bounce_back_regression

@@ -11,15 +11,15 @@ from cyclefloor.functions.statistics import fit_line
 from cyclefloor.operators.blocs import aggregate_by_bloc, attach_bloc
 from cyclefloor.operators.bootstrap import bootstrap_slopes
 from cyclefloor.plans.analysis.cycles import complete_cycles
-from cyclefloor.sources.inputs import Inputs
+from cyclefloor.sources.inputs import Inputs, Source
 from cyclefloor.workspace import materialize
 
 MIN_PAIRS = 3
 
 
-def bounce_back_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both least-squares lines and their correlations, per bloc and overall."""
-    inputs = Inputs(spark, data_dir)
+def bounce_back_regression(spark: SparkSession, source: Source) -> DataFrame:
+    """How recoveries depend on the downturn before them and the reverse, per bloc and overall."""
+    inputs = Inputs(spark, source)
     line = fit_line(F.col("x"), F.col("y"), MIN_PAIRS)
     return aggregate_by_bloc(
         attach_bloc(_cycle_pairs(inputs), inputs.read("country_directory")),
@@ -29,13 +29,13 @@ def bounce_back_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bounce_back_bootstrap(
-    spark: SparkSession, data_dir: str, *, replicates: int = 2_000, seed: int = 0
+    spark: SparkSession, source: Source, *, replicates: int = 2_000, seed: int = 0
 ) -> DataFrame:
-    """Standard errors and 95% intervals for the overall slopes.
+    """Standard errors and 95% intervals for the overall slopes of `bounce_back_regression`.
 
     Whole countries are resampled, because the cycles of one country are not independent.
     """
-    pairs = _cycle_pairs(Inputs(spark, data_dir)).withColumnRenamed("country", "cluster")
+    pairs = _cycle_pairs(Inputs(spark, source)).withColumnRenamed("country", "cluster")
     pairs = materialize(pairs, "cycle-pairs")
     estimates = pairs.groupBy("relation").agg(
         F.count_distinct("cluster").alias("n_countries"),
@@ -59,12 +59,11 @@ def _cycle_pairs(inputs: Inputs) -> DataFrame:
     def pair(relation: str, x: str, y: str) -> Column:
         return F.struct(F.lit(relation).alias("relation"), F.col(x).alias("x"), F.col(y).alias("y"))
 
+    in_order = Window.partitionBy("country").orderBy("cycle")
     both = F.array(pair("fall_on_rise", "rise", "fall"), pair("rise_on_fall", "fall", "next_rise"))
     return (
         complete_cycles(inputs)
-        .withColumn(
-            "next_rise", F.lead("rise").over(Window.partitionBy("country").orderBy("cycle"))
-        )
+        .withColumn("next_rise", F.lead("rise").over(in_order))
         .select("country", F.inline(both))
         .dropna(subset="y")
     )

@@ -22,7 +22,7 @@ from cyclefloor.operators.panel import latest_quarter_index, number_quarters, pa
 from cyclefloor.operators.spreading import salted_join
 from cyclefloor.plans.stages import dated_rates, floored_rates
 from cyclefloor.series import Series
-from cyclefloor.sources.inputs import Inputs
+from cyclefloor.sources.inputs import Inputs, Source
 from cyclefloor.workspace import materialize
 
 GAPS = Series(keys=("country",), time="period", value="gap")
@@ -30,20 +30,20 @@ MAX_LEAD = 8
 PATH_QUARTERS = 40
 
 
-def sibling_concordance(spark: SparkSession, data_dir: str) -> DataFrame:
+def sibling_concordance(spark: SparkSession, source: Source) -> DataFrame:
     """How often economies with the same parent share a phase, and how their gaps correlate."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, source)
     profiles = phase_profiles(_phases(floored_rates(inputs), "gap"))
     return compare_siblings(profiles, inputs.read("country_directory"))
 
 
-def synchronous_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def synchronous_groups(spark: SparkSession, source: Source) -> DataFrame:
     """Groups of economies joined by chains of near-identical phases between close relatives.
 
     Siblings can be linked, and so can a parent and its child. A group is named after its first
     member in code point order; a country without links is a group by itself.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, source)
     families = inputs.read("country_directory").select("country", "parent_country")
     profiles = materialize(phase_profiles(_phases(dated_rates(inputs))), "phase-profiles")
     links = link_siblings(profiles, families).unionByName(_link_generations(profiles, families))
@@ -64,13 +64,13 @@ def synchronous_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def parent_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def parent_lead_lag(spark: SparkSession, source: Source) -> DataFrame:
     """By how many quarters each district's gap leads (positive) or lags its parent's.
 
     The best lead has the highest correlation; near-ties go to the shortest, then to the negative.
     Each path travels as one row, and the comparisons are spread by district, not by parent.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, source)
     paths = materialize(pack_paths(_gaps(inputs), GAPS), "gap-paths")
     families = inputs.read("country_directory").select("country", "parent_country")
     parents = paths.toDF("parent_country", "parent_start", "parent_path")
@@ -98,9 +98,9 @@ def parent_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def common_gap_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+def common_gap_effects(spark: SparkSession, source: Source) -> DataFrame:
     """Each gap as a lasting level of its country, a cycle common to its bloc and a residual."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, source)
     gaps = attach_bloc(_gaps(inputs), inputs.read("country_directory"))
     roles = {"country": "unit", "bloc": "group", "gap": "value"}
     return two_way_effects(gaps.withColumnsRenamed(roles)).select(
@@ -113,12 +113,12 @@ def common_gap_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def similar_gap_paths(spark: SparkSession, data_dir: str, *, peers: int = 5) -> DataFrame:
+def similar_gap_paths(spark: SparkSession, source: Source, *, peers: int = 5) -> DataFrame:
     """Each country's closest peers by the Euclidean distance of their last ten years of gaps.
 
     Only countries with a gap in all of those quarters take part. The search is exact.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, source)
     age = latest_quarter_index(inputs.read("urate_quarterly")) - F.col("period")
     paths = (
         _gaps(inputs)

@@ -12,16 +12,16 @@ from cyclefloor.operators.panel import number_quarters
 from cyclefloor.plans.estimation.dating import turning_points
 from cyclefloor.plans.stages import dated_rates, floored_rates, kept_rates
 from cyclefloor.series import NUMBERED_RATES, QUARTERLY_RATES
-from cyclefloor.sources.inputs import Inputs
+from cyclefloor.sources.inputs import Inputs, Source
 from cyclefloor.workspace import materialize
 
 QUARTERS_BEFORE_TURN, QUARTERS_AFTER_TURN = 8, 20
 MIN_SKEWNESS_VALUES = 3
 
 
-def episode_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def episode_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Every downturn and recovery with its span, average pace and total change."""
-    dated = number_quarters(dated_rates(Inputs(spark, data_dir), "urate_diff"))
+    dated = number_quarters(dated_rates(Inputs(spark, source), "urate_diff"))
     return summarize_episodes(dated, NUMBERED_RATES, F.avg("urate_diff").alias("pace")).select(
         "country",
         "episode",
@@ -35,10 +35,10 @@ def episode_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def cycle_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def cycle_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Every complete peak-to-peak cycle with its length, rise, fall and accumulated gap."""
     cycles = summarize_cycles(
-        number_quarters(floored_rates(Inputs(spark, data_dir))),
+        number_quarters(floored_rates(Inputs(spark, source))),
         NUMBERED_RATES,
         F.max("gap").alias("max_gap"),
         F.sum("gap").alias("total_gap"),
@@ -63,12 +63,12 @@ def complete_cycles(inputs: Inputs) -> DataFrame:
     return summarize_cycles(number_quarters(dated_rates(inputs)), NUMBERED_RATES)
 
 
-def pace_asymmetry(spark: SparkSession, data_dir: str) -> DataFrame:
+def pace_asymmetry(spark: SparkSession, source: Source) -> DataFrame:
     """Whether each country's rate rises faster than it falls, by phase and by skewness."""
     change, whole = F.col("urate_diff"), NUMBERED_RATES.whole
     enough = F.count(change).over(whole) >= MIN_SKEWNESS_VALUES
     varied = F.var_pop(change).over(whole) >= MIN_VARIANCE
-    kept = number_quarters(kept_rates(Inputs(spark, data_dir), "urate_diff")).drop("quarter")
+    kept = number_quarters(kept_rates(Inputs(spark, source), "urate_diff")).drop("quarter")
     kept = kept.withColumn("skewness", F.when(enough & varied, F.skewness(change).over(whole)))
     dated = date_cycles(kept, NUMBERED_RATES, F.col("multiplier"))
 
@@ -89,14 +89,14 @@ def pace_asymmetry(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def recovery_times(spark: SparkSession, data_dir: str) -> DataFrame:
+def recovery_times(spark: SparkSession, source: Source) -> DataFrame:
     """How long after each trough the rate is first back at the level of the peak before it.
 
     Where it never is, ``n_quarters`` runs to the country's last row.
     """
     in_order = QUARTERLY_RATES.ordered
     troughs = (
-        turning_points(spark, data_dir)
+        turning_points(spark, source)
         .select(
             "country",
             F.col("quarter").alias("trough_quarter"),
@@ -110,7 +110,7 @@ def recovery_times(spark: SparkSession, data_dir: str) -> DataFrame:
     # A trough always has later rows, and they lie past any start bound. The calendar bounds how
     # many it meets, and they are reduced in the task that joins them.
     later_rows = (
-        number_quarters(Inputs(spark, data_dir).read("urate_quarterly"))
+        number_quarters(Inputs(spark, source).read("urate_quarterly"))
         .join(troughs.hint("shuffle_hash"), "country")
         .filter(F.col("quarter") > F.col("trough_quarter"))
     )
@@ -123,12 +123,12 @@ def recovery_times(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def path_around_turns(spark: SparkSession, data_dir: str) -> DataFrame:
+def path_around_turns(spark: SparkSession, source: Source) -> DataFrame:
     """The typical path of rate and gap from two years before a turn to five years after it."""
     turn = F.when(turn_kind().isNotNull(), F.struct(turn_kind().alias("kind"), "period", "urate"))
     within_reach = NUMBERED_RATES.ordered.rangeBetween(-QUARTERS_AFTER_TURN, QUARTERS_BEFORE_TURN)
     pairs = (
-        number_quarters(floored_rates(Inputs(spark, data_dir)))
+        number_quarters(floored_rates(Inputs(spark, source)))
         .withColumn("turns", F.collect_list(turn).over(within_reach))
         .withColumn("turn", F.explode("turns"))
         .select(
@@ -149,13 +149,13 @@ def path_around_turns(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def phase_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+def phase_survival(spark: SparkSession, source: Source) -> DataFrame:
     """Kaplan-Meier hazards and survival of downturns and recoveries; unfinished ones are censored.
 
     The windows run over one row per phase and duration, which the calendar bounds.
     """
     durations = (
-        summarize_episodes(number_quarters(dated_rates(Inputs(spark, data_dir))), NUMBERED_RATES)
+        summarize_episodes(number_quarters(dated_rates(Inputs(spark, source))), NUMBERED_RATES)
         .filter(F.col("phase").isin(DOWNTURN, RECOVERY))
         .groupBy("phase", F.col("n_rows").alias("duration"))
         .agg(

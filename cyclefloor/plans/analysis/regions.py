@@ -5,23 +5,24 @@ from pyspark.sql import functions as F
 
 from cyclefloor.functions.statistics import weighted_mean
 from cyclefloor.operators.blocs import aggregate_by_bloc, attach_bloc
+from cyclefloor.operators.dating import date_cycles
 from cyclefloor.operators.episodes import is_downturn
 from cyclefloor.operators.graph import ancestors
-from cyclefloor.plans.stages import dated_rates, floored_rates, published_gaps
-from cyclefloor.sources.inputs import Inputs
+from cyclefloor.operators.parameters import attach_parameters
+from cyclefloor.plans.stages import estimable_countries, floored_rates, published_gaps
+from cyclefloor.series import QUARTERLY_RATES
+from cyclefloor.sources.inputs import Inputs, Source
 from cyclefloor.workspace import materialize, side_by_side
 
 
-def bloc_gap_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def bloc_gap_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """States' rates, floors and gaps per bloc and for the world, weighted by labour force.
 
     Districts are left out so that nobody counts twice.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, source)
     weight = F.col("labour_force")
-    states = inputs.read("country_directory").filter(
-        F.col("parent_country").isNull() & (weight > 0)
-    )
+    states = inputs.read("country_directory").filter(F.isnull("parent_country") & (weight > 0))
     return aggregate_by_bloc(
         published_gaps(inputs, only=states).dropna(subset="urate_gap").join(states, "country"),
         ["quarter"],
@@ -34,11 +35,14 @@ def bloc_gap_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def downturn_diffusion(spark: SparkSession, data_dir: str) -> DataFrame:
+def downturn_diffusion(spark: SparkSession, source: Source) -> DataFrame:
     """How many countries are in a downturn or turning in each quarter, per bloc and overall."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, source)
+    # Blocs travel with the parameters, which saves shuffling the panel a second time.
+    countries = attach_bloc(estimable_countries(inputs), inputs.read("country_directory"))
+    kept = attach_parameters(inputs.read("urate_quarterly"), countries)
     counts = aggregate_by_bloc(
-        attach_bloc(dated_rates(inputs), inputs.read("country_directory")),
+        date_cycles(kept, QUARTERLY_RATES, F.col("multiplier")),
         ["quarter"],
         F.count("*").alias("n_countries"),
         F.count_if(is_downturn()).alias("n_downturn"),
@@ -48,13 +52,13 @@ def downturn_diffusion(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("downturn_share", F.col("n_downturn") / F.col("n_countries"))
 
 
-def hierarchy_gap_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def hierarchy_gap_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Each economy's gap beside the weighted gap of all the districts below it, at any depth.
 
     Rows meet their ancestors where they lie and are summed before the shuffle, so an economy with
     very many districts receives one partial sum per task and quarter.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, source)
     directory = inputs.read("country_directory").withColumnsRenamed(
         {"country": "node", "parent_country": "parent"}
     )

@@ -11,14 +11,14 @@ from cyclefloor.operators.parameters import attach_parameters
 from cyclefloor.plans.estimation.dating import turning_points
 from cyclefloor.plans.stages import estimable_countries
 from cyclefloor.series import QUARTERLY_RATES
-from cyclefloor.sources.inputs import Inputs
+from cyclefloor.sources.inputs import Inputs, Source
 
 MAX_MATCH_QUARTERS = 8
 
 
-def flag_announced_turns(spark: SparkSession, data_dir: str) -> DataFrame:
+def flag_announced_turns(spark: SparkSession, source: Source) -> DataFrame:
     """The whole panel, flagged with announced turns and cut into episodes and cycles by them."""
-    return announced_phases(Inputs(spark, data_dir)).select(
+    return announced_phases(Inputs(spark, source)).select(
         "country",
         "quarter",
         "is_peak",
@@ -29,9 +29,9 @@ def flag_announced_turns(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def announced_peak_floor(spark: SparkSession, data_dir: str) -> DataFrame:
+def announced_peak_floor(spark: SparkSession, source: Source) -> DataFrame:
     """Floors and gaps fitted through the announced peaks; no parameters apply."""
-    anchored = announced_phases(Inputs(spark, data_dir)).select(
+    anchored = announced_phases(Inputs(spark, source)).select(
         "country",
         "quarter",
         "urate",
@@ -48,9 +48,9 @@ def announced_peak_floor(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def dating_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+def dating_accuracy(spark: SparkSession, source: Source) -> DataFrame:
     """For each announced turn, the detected one of its kind within two years, and how far off."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, source)
     announced = (
         inputs.read("announced_turns")
         .filter(F.col("kind").isin(PEAK, TROUGH))
@@ -59,7 +59,7 @@ def dating_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(inputs.read("urate_quarterly"), QUARTERLY_RATES.row_key)
     )
     kept = attach_parameters(announced, estimable_countries(inputs))
-    matched = nearest_quarter(kept, turning_points(spark, data_dir), on=["country", "kind"])
+    matched = nearest_quarter(kept, turning_points(spark, source), on=["country", "kind"])
     found = F.coalesce(F.abs("offset_quarters") <= MAX_MATCH_QUARTERS, F.lit(False))
     return matched.select(
         "country",

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from cyclefloor.functions.periods import parse_quarter
 from cyclefloor.plans.stages import chronology, dated_rates, estimable_countries, kept_rates
-from cyclefloor.sources.inputs import Inputs
+from cyclefloor.sources.inputs import Inputs, Source
 
 
-def prepare_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepare_series(spark: SparkSession, source: Source) -> DataFrame:
     """The rows that the estimator sees: trimmed, numbered, differenced and given a multiplier."""
-    return kept_rates(Inputs(spark, data_dir), "pos", "urate_diff").select(
+    return kept_rates(Inputs(spark, source), "pos", "urate_diff").select(
         "country",
         "quarter",
         parse_quarter("quarter").alias("quarter_start"),
@@ -21,10 +21,10 @@ def prepare_series(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def series_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_thresholds(spark: SparkSession, source: Source) -> DataFrame:
     """How large a move in each country's rate must be to confirm a turning point."""
     return (
-        kept_rates(Inputs(spark, data_dir))
+        kept_rates(Inputs(spark, source))
         .groupBy("country")
         .agg(
             F.count("*").alias("n_rows"),
@@ -35,13 +35,13 @@ def series_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def turning_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def turning_points(spark: SparkSession, source: Source) -> DataFrame:
     """Every country's business-cycle peaks (lows of the rate) and troughs (highs)."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, source)
     return chronology(inputs.read("urate_quarterly"), estimable_countries(inputs))
 
 
-def turning_point_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+def turning_point_calendar(spark: SparkSession, source: Source) -> DataFrame:
     """Each country's peak and trough quarters as readable lists, empty if it has none."""
 
     def quarters_flagged(flag: str) -> Column:
@@ -49,7 +49,7 @@ def turning_point_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.sort_array(quarters), ", ")
 
     return (
-        dated_rates(Inputs(spark, data_dir), "pos")
+        dated_rates(Inputs(spark, source), "pos")
         # A country's first row keeps it in the result even without a turning point.
         .filter((F.col("is_peak") + F.col("is_trough") > 0) | (F.col("pos") == 0))
         .groupBy("country")

@@ -13,12 +13,12 @@ from cyclefloor.operators.lines import (
 )
 from cyclefloor.plans.stages import dated_rates, floored_rates, kept_rates
 from cyclefloor.series import QUARTERLY_RATES
-from cyclefloor.sources.inputs import Inputs
+from cyclefloor.sources.inputs import Inputs, Source
 
 
-def estimate_floor(spark: SparkSession, data_dir: str) -> DataFrame:
+def estimate_floor(spark: SparkSession, source: Source) -> DataFrame:
     """Each country's full estimate: turning points, episodes, cycles, pace, floor and gap."""
-    kept = kept_rates(Inputs(spark, data_dir), "urate_diff")
+    kept = kept_rates(Inputs(spark, source), "urate_diff")
     estimate = floor.estimate_floor(
         kept, QUARTERLY_RATES, F.col("multiplier"), difference="urate_diff"
     )
@@ -38,10 +38,10 @@ def estimate_floor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shifted_floor(
-    spark: SparkSession, data_dir: str, *, shift: int = floor.ONE_ROW_EARLIER
+    spark: SparkSession, source: Source, *, shift: int = floor.ONE_ROW_EARLIER
 ) -> DataFrame:
     """Every floor refitted with its peaks moved in time, to bound the error from mistimed peaks."""
-    kept = kept_rates(Inputs(spark, data_dir), "urate_diff")
+    kept = kept_rates(Inputs(spark, source), "urate_diff")
     estimate = floor.shifted_floor(
         kept, QUARTERLY_RATES, F.col("multiplier"), difference="urate_diff", shift=shift
     )
@@ -59,16 +59,16 @@ def shifted_floor(
     )
 
 
-def floor_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def floor_curve(spark: SparkSession, source: Source) -> DataFrame:
     """The smooth curve through each country's peaks, extended to both ends but not clamped."""
     n_anchors = F.sum("is_peak").over(QUARTERLY_RATES.group).alias("n_anchors")
-    floors = floored_rates(Inputs(spark, data_dir))
+    floors = floored_rates(Inputs(spark, source))
     return floors.select("country", "quarter", "urate", n_anchors, "curve")
 
 
-def linear_floor_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def linear_floor_curve(spark: SparkSession, source: Source) -> DataFrame:
     """The straight-line variants of the floor curve, which cannot overshoot between peaks."""
-    lines = interpolate_linear(dated_rates(Inputs(spark, data_dir), "pos"), QUARTERLY_RATES)
+    lines = interpolate_linear(dated_rates(Inputs(spark, source), "pos"), QUARTERLY_RATES)
     return lines.select(
         "country",
         "quarter",
@@ -79,7 +79,7 @@ def linear_floor_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def floor_fit_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def floor_fit_report(spark: SparkSession, source: Source) -> DataFrame:
     """How each floor was fitted: method, end slopes, and the rows extrapolated or clamped."""
     n_anchors, curve = F.sum("is_peak"), F.col("curve")
     method = (
@@ -92,7 +92,7 @@ def floor_fit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     n_between_anchors = F.max(anchor_pos) - F.min(anchor_pos) + 1
     head_slope, tail_slope = edge_slopes("slope")
     return (
-        floored_rates(Inputs(spark, data_dir), "pos")
+        floored_rates(Inputs(spark, source), "pos")
         .withColumn("slope", incoming_slope(QUARTERLY_RATES))
         .groupBy("country")
         .agg(

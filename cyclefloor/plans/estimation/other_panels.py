@@ -15,7 +15,7 @@ from cyclefloor.operators.panel import series_position, trim_start
 from cyclefloor.operators.parameters import attach_parameters
 from cyclefloor.plans.stages import current_readings, estimable_countries
 from cyclefloor.series import FEED_RATES, Series
-from cyclefloor.sources.inputs import Inputs
+from cyclefloor.sources.inputs import Inputs, Source
 
 MEASURES = ("urate", "youth_urate", "ln_lforce", "ln_nks")
 # The logarithms of the labour force and the capital stock are clamped even without the hard bound.
@@ -27,7 +27,7 @@ PRICE_DECIMALS = 2
 
 def multi_measure_floor(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     measures: Sequence[str] = MEASURES,
     reference_measure: str = "urate",
@@ -40,7 +40,7 @@ def multi_measure_floor(
     """
     if reference_measure not in measures:
         raise ValueError(f"the reference measure {reference_measure!r} must be one of the measures")
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, source)
     stacked = several.stack_measures(
         inputs.read("quarterly_measures"), ["country"], "quarter", measures
     )
@@ -56,16 +56,16 @@ def multi_measure_floor(
 
 
 def multi_measure_floor_wide(
-    spark: SparkSession, data_dir: str, *, measures: Sequence[str] = MEASURES, **options
+    spark: SparkSession, source: Source, *, measures: Sequence[str] = MEASURES, **options
 ) -> DataFrame:
     """`multi_measure_floor` with one row per country and quarter, and columns per measure."""
-    floors = multi_measure_floor(spark, data_dir, measures=measures, **options)
+    floors = multi_measure_floor(spark, source, measures=measures, **options)
     return several.widen_measures(floors, ["country"], "quarter", measures)
 
 
-def native_frequency_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def native_frequency_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """Turning points and floors of every series at its monthly, weekly or daily frequency."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, source)
     readings = current_readings(inputs).join(estimable_countries(inputs), "country")
     kept = (
         trim_start(readings, FEED_RATES, parse_quarter("start_quarter"))
@@ -85,9 +85,9 @@ def native_frequency_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def order_value_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_value_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """How far each nation's quarterly mean order value lies above its cyclical floor."""
-    return fit_floor(_order_values(Inputs(spark, data_dir)), ORDER_VALUES).select(
+    return fit_floor(_order_values(Inputs(spark, source)), ORDER_VALUES).select(
         "nation",
         "quarter",
         "order_value",
@@ -100,7 +100,7 @@ def order_value_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _order_values(inputs: Inputs) -> DataFrame:
-    """Exact mean prices; totalling per customer first keeps a huge customer out of the join."""
+    """Exact mean prices; totalling before each join keeps a huge customer or nation out of it."""
     spending = (
         inputs.read("orders")
         .select(
@@ -115,6 +115,8 @@ def _order_values(inputs: Inputs) -> DataFrame:
     mean_price = exact_quotient("sum(total)", "sum(n_orders)", PRICE_DECIMALS)
     return (
         spending.join(inputs.read("customer"), "c_custkey")
+        .groupBy("c_nationkey", "quarter")
+        .agg(F.sum("total").alias("total"), F.sum("n_orders").alias("n_orders"))
         .join(inputs.read("nation"), F.col("c_nationkey") == F.col("n_nationkey"))
         .groupBy(F.col("n_name").alias("nation"), "quarter")
         .agg(mean_price.alias("order_value"))

@@ -8,26 +8,26 @@ from pyspark.sql import functions as F
 from cyclefloor.operators.seasonal import decompose, seasonal_adjust, seasonality_statistic
 from cyclefloor.operators.seasonal_model import seasonal_adjust_by_model
 from cyclefloor.series import Series
-from cyclefloor.sources.inputs import Inputs
+from cyclefloor.sources.inputs import Inputs, Source
 
 MONTHLY_RATES = ("urate", "youth_urate")
 SIGNIFICANCE = 0.01
 
 
 def seasonal_adjust_additive(
-    spark: SparkSession, data_dir: str, *, columns: Sequence[str] = MONTHLY_RATES
+    spark: SparkSession, source: Source, *, columns: Sequence[str] = MONTHLY_RATES
 ) -> DataFrame:
     """Each listed column less a fixed monthly pattern, as ``<column>_sa``; all rows are kept."""
-    monthly = Inputs(spark, data_dir).read("monthly_unadjusted")
+    monthly = Inputs(spark, source).read("monthly_unadjusted")
     parts = decompose(monthly, ["country"], "month_start", columns)
     return parts.select("country", "month_start", *(f"{name}_sa" for name in columns))
 
 
 def seasonal_adjust_multiplicative(
-    spark: SparkSession, data_dir: str, *, columns: Sequence[str] = MONTHLY_RATES
+    spark: SparkSession, source: Source, *, columns: Sequence[str] = MONTHLY_RATES
 ) -> DataFrame:
     """Trend, proportional factor and adjusted value, for seasons that scale with the rate."""
-    monthly = Inputs(spark, data_dir).read("monthly_unadjusted")
+    monthly = Inputs(spark, source).read("monthly_unadjusted")
     parts = decompose(monthly, ["country"], "month_start", columns, multiplicative=True)
     per_measure = [
         F.struct(
@@ -43,28 +43,30 @@ def seasonal_adjust_multiplicative(
 
 
 def seasonal_adjust_model_based(
-    spark: SparkSession, data_dir: str, *, columns: Sequence[str] = MONTHLY_RATES
+    spark: SparkSession, source: Source, *, columns: Sequence[str] = MONTHLY_RATES
 ) -> DataFrame:
     """Each listed column adjusted by a fitted seasonal ARIMA model, as ``<column>_sa``.
 
     Unlike the fixed patterns above, this follows seasons that evolve, chooses between additive and
     proportional ones per series, and is not thrown by holes or sudden jumps. All rows are kept.
     """
-    monthly = Inputs(spark, data_dir).read("monthly_unadjusted")
+    monthly = Inputs(spark, source).read("monthly_unadjusted")
     adjusted = seasonal_adjust_by_model(
         monthly.select("country", "month_start", *columns), ["country"], "month_start", columns
     )
     return adjusted.withColumnsRenamed({name: f"{name}_sa" for name in columns})
 
 
-def residual_seasonality(spark: SparkSession, data_dir: str, *, column: str = "urate") -> DataFrame:
+def residual_seasonality(
+    spark: SparkSession, source: Source, *, column: str = "urate"
+) -> DataFrame:
     """Whether each country's monthly series is seasonal, before and after each kind of adjustment.
 
     A season that is left in a series can be dated as a cycle, so this shows which method to use.
     """
     keys, time = ["country"], "month_start"
     methods = ["unadjusted", "additive", "multiplicative", "model_based"]
-    monthly = Inputs(spark, data_dir).read("monthly_unadjusted")
+    monthly = Inputs(spark, source).read("monthly_unadjusted")
     rates = monthly.select(*keys, time, *(F.col(column).alias(method) for method in methods))
     rates = seasonal_adjust(rates, keys, time, ["additive"])
     rates = seasonal_adjust(rates, keys, time, ["multiplicative"], multiplicative=True)

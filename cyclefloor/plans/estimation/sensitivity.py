@@ -13,7 +13,7 @@ from cyclefloor.operators.trials import try_multipliers
 from cyclefloor.plans.estimation.announced import announced_phases
 from cyclefloor.plans.stages import estimable_countries, floored_rates, kept_rates
 from cyclefloor.series import NUMBERED_RATES, QUARTERLY_RATES
-from cyclefloor.sources.inputs import Inputs
+from cyclefloor.sources.inputs import Inputs, Source
 from cyclefloor.sources.parameter_file import PARAMETER_COLUMNS
 from cyclefloor.sources.stored import publish
 from cyclefloor.workspace import new_folder
@@ -22,9 +22,9 @@ TRIAL_MULTIPLIERS = [0.25, 0.5, 0.75, 1.0, 1.25, 1.5, 2.0]
 BAND_SHIFTS = {"_earlier_2": -2, "_earlier_1": -1, "_later_1": 1, "_later_2": 2}
 
 
-def multiplier_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def multiplier_sweep(spark: SparkSession, source: Source) -> DataFrame:
     """Each country's turning points and gaps under a range of multipliers, to guide its choice."""
-    kept, rate = kept_rates(Inputs(spark, data_dir)).drop("multiplier"), F.col("urate")
+    kept, rate = kept_rates(Inputs(spark, source)).drop("multiplier"), F.col("urate")
     return (
         try_multipliers(kept, QUARTERLY_RATES, TRIAL_MULTIPLIERS, curves=True)
         .withColumn("gap", rate - clamp_floor(F.col("curve"), rate))
@@ -39,11 +39,11 @@ def multiplier_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def floor_timing_band(spark: SparkSession, data_dir: str) -> DataFrame:
+def floor_timing_band(spark: SparkSession, source: Source) -> DataFrame:
     """A band around every floor and gap, from moving the peaks up to two rows either way."""
     floors = [F.col(f"floor{suffix}") for suffix in ("", *BAND_SHIFTS)]
     lowest, highest = F.least(*floors), F.greatest(*floors)
-    return floored_rates(Inputs(spark, data_dir), shifts=BAND_SHIFTS).select(
+    return floored_rates(Inputs(spark, source), shifts=BAND_SHIFTS).select(
         "country",
         "quarter",
         "urate",
@@ -55,9 +55,9 @@ def floor_timing_band(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def realtime_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def realtime_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """Each quarter's gap as it would first have been estimated, beside its value in hindsight."""
-    kept = kept_rates(Inputs(spark, data_dir))
+    kept = kept_rates(Inputs(spark, source))
     return backtest_floor(kept, QUARTERLY_RATES, F.col("multiplier")).select(
         "country",
         "quarter",
@@ -68,12 +68,12 @@ def realtime_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def dating_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+def dating_delays(spark: SparkSession, source: Source) -> DataFrame:
     """How long after each turning point the dating rule first reported it, and for good.
 
     This is the wait that a reader of the dashboard should expect before trusting a recent date.
     """
-    kept = number_quarters(kept_rates(Inputs(spark, data_dir))).drop("quarter")
+    kept = number_quarters(kept_rates(Inputs(spark, source))).drop("quarter")
     period, first_reported, settled = F.col("period"), F.col("first_reported"), F.col("settled")
     return backtest_dating(kept, NUMBERED_RATES, F.col("multiplier")).select(
         "country",
@@ -86,7 +86,7 @@ def dating_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calibrate_multipliers(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, **locations: str
+    spark: SparkSession, source: Source, out_dir: str | None = None
 ) -> DataFrame:
     """For each country with announced dates, the multiplier whose phases agree with them most.
 
@@ -94,7 +94,7 @@ def calibrate_multipliers(
     ``<out_dir>/calibration``. ``<out_dir>/proposed_parameters.csv`` is a complete parameter file in
     which countries without announcements keep their multiplier.
     """
-    inputs = Inputs(spark, data_dir, **locations)
+    inputs = Inputs(spark, source)
     out_dir = out_dir or new_folder(spark, "calibration")
     parameters = estimable_countries(inputs)
 
@@ -121,9 +121,7 @@ def calibrate_multipliers(
 
 def _score_trials(phases: DataFrame, parameters: DataFrame) -> DataFrame:
     """Count the labelled rows that each trial multiplier, and the country's own, gets right."""
-    kept = attach_parameters(
-        phases.select("country", "quarter", "urate", "in_downturn"), parameters
-    )
+    kept = attach_parameters(phases.drop("is_peak", "is_trough"), parameters)
     n_labelled = F.count("in_downturn").over(QUARTERLY_RATES.whole)
     labelled = kept.withColumn("n_labelled", n_labelled).filter(F.col("n_labelled") > 0)
     return (

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from cyclefloor.functions.periods import quarter_at, quarter_index
 from cyclefloor.operators.panel import fill_quarters, latest_quarter_index
 from cyclefloor.series import QUARTERLY_RATES
-from cyclefloor.sources.inputs import Inputs
+from cyclefloor.sources.inputs import Inputs, Source
 
 
-def panel_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def panel_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """Each country's span, missing quarters and distance from the panel's latest quarter."""
-    panel = Inputs(spark, data_dir).read("urate_quarterly")
+    panel = Inputs(spark, source).read("urate_quarterly")
     index = quarter_index("quarter")
     hole = F.coalesce(index - F.lag(index).over(QUARTERLY_RATES.ordered) - 1, F.lit(0))
     spans = (
@@ -34,6 +34,6 @@ def panel_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def fill_panel_holes(spark: SparkSession, data_dir: str) -> DataFrame:
+def fill_panel_holes(spark: SparkSession, source: Source) -> DataFrame:
     """The panel with missing quarters interpolated, so that row position and time agree."""
-    return fill_quarters(Inputs(spark, data_dir).read("urate_quarterly"), QUARTERLY_RATES)
+    return fill_quarters(Inputs(spark, source).read("urate_quarterly"), QUARTERLY_RATES)

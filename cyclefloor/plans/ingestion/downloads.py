@@ -1,6 +1,7 @@
 """From the series service to the stored quarterly panel."""
 
 import math
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from cyclefloor.operators.payloads import (
     unusable_responses,
     usable_responses,
 )
-from cyclefloor.sources.inputs import SCHEMAS, Inputs
+from cyclefloor.sources.inputs import SCHEMAS, Inputs, Source
 from cyclefloor.sources.service import SeriesService, download_series
 from cyclefloor.sources.stored import StoredTable, publish, publish_with_rejects
 from cyclefloor.workspace import materialize, new_folder
@@ -28,35 +29,35 @@ LANDING_SCHEMA = (
 
 def fetch_series_payloads(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     out_dir: str | None = None,
     *,
     service: SeriesService,
+    max_age: timedelta = timedelta(hours=12),
     series_per_commit: int = 10_000,
-    **locations: str,
 ) -> DataFrame:
     """Download every series in the manifest and report what arrived for each country.
 
     Good bodies land unchanged in ``<out_dir>/series_payloads``, which `compile_quarterly_panel`
     can read; a failure is recorded there without its body and stops nothing. Progress is committed
     about every ``series_per_commit`` series, and a run into the same ``out_dir`` asks only for
-    series that have not landed. Use a new ``out_dir`` to download everything afresh.
+    series that have not landed within ``max_age``: a restart resumes, the next day starts afresh.
     """
     out_dir = out_dir or new_folder(spark, "downloads")
-    manifest = Inputs(spark, data_dir, **locations).read("series_manifest")
+    manifest = Inputs(spark, source).read("series_manifest")
     landing = StoredTable(spark, f"{out_dir}/series_payloads", LANDING_SCHEMA, max_changes=None)
 
     wanted = requested_series(manifest).select("series_id").distinct()
-    landed = landing.read().filter(F.col("outcome") == LANDED).select("series_id")
+    is_recent = F.col("fetched_at") > datetime.now(UTC) - max_age
+    landed = landing.read().filter((F.col("outcome") == LANDED) & is_recent).select("series_id")
     pending = materialize(exclude_series(wanted, landed), "pending-series")
-    n_waves = math.ceil(pending.count() / series_per_commit)
+    n_waves = max(math.ceil(pending.count() / series_per_commit), 1)
     for wave in range(n_waves):
         in_wave = pending.filter(F.pmod(F.xxhash64("series_id"), F.lit(n_waves)) == wave)
         landing.append(_with_outcomes(download_series(in_wave, service)))
 
     attempt = F.struct("outcome", "n_observations", "body_bytes")
-    precedence = F.struct(F.col("outcome") == LANDED, "fetched_at")
-    results = landing.read().groupBy("series_id").agg(F.max_by(attempt, precedence).alias("last"))
+    results = landing.read().groupBy("series_id").agg(F.max_by(attempt, "fetched_at").alias("last"))
     return (
         manifest.join(results, "series_id", "left")
         .select("country", "series_id", "last.*")
@@ -64,24 +65,17 @@ def fetch_series_payloads(
     )
 
 
-def flatten_payloads(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, **locations: str
-) -> DataFrame:
+def flatten_payloads(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Each country's newest usable response as one long table of raw dates and values.
 
     Unusable responses are listed with a reason in ``<out_dir>/quarantine/responses``.
     """
-    inputs = Inputs(spark, data_dir, **locations)
+    inputs = Inputs(spark, source)
     return _flatten_and_quarantine(inputs, out_dir or new_folder(spark, "flatten"))
 
 
 def compile_quarterly_panel(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    *,
-    strict: bool = False,
-    **locations: str,
+    spark: SparkSession, source: Source, out_dir: str | None = None, *, strict: bool = False
 ) -> DataFrame:
     """Average each country's downloaded history by quarter and store it as the panel.
 
@@ -89,7 +83,7 @@ def compile_quarterly_panel(
     back. Unusable responses and unreadable observations go to ``<out_dir>/quarantine``. With
     ``strict``, an unreadable observation stops the job before the panel is touched.
     """
-    inputs = Inputs(spark, data_dir, **locations)
+    inputs = Inputs(spark, source)
     out_dir = out_dir or new_folder(spark, "panel")
     readings = _flatten_and_quarantine(inputs, out_dir)
     return publish_with_rejects(

@@ -19,7 +19,7 @@ from cyclefloor.operators.observations import (
 from cyclefloor.operators.outliers import find_outliers
 from cyclefloor.plans.stages import current_readings
 from cyclefloor.series import FEED_RATES
-from cyclefloor.sources.inputs import Inputs
+from cyclefloor.sources.inputs import Inputs, Source
 from cyclefloor.sources.stored import publish
 from cyclefloor.workspace import new_folder
 
@@ -31,13 +31,13 @@ PERCENTILE_ACCURACY = 1_000
 
 
 def clean_observations(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, **locations: str
+    spark: SparkSession, source: Source, out_dir: str | None = None
 ) -> DataFrame:
     """Every row of the feed, typed and marked ``ok``, ``missing``, ``bad_date`` or ``bad_value``.
 
     The bad rows also go to ``<out_dir>/quarantine/observations`` with their raw text.
     """
-    raw = Inputs(spark, data_dir, **locations).read("raw_observations")
+    raw = Inputs(spark, source).read("raw_observations")
     out_dir = out_dir or new_folder(spark, "clean")
     publish(unreadable_readings(raw), f"{out_dir}/quarantine/observations")
     return type_readings(raw).select(
@@ -51,9 +51,9 @@ def clean_observations(
     )
 
 
-def latest_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_observations(spark: SparkSession, source: Source) -> DataFrame:
     """The current value of every observation, null if withdrawn, and how often it was released."""
-    releases = readable_releases(Inputs(spark, data_dir).read("raw_observations"))
+    releases = readable_releases(Inputs(spark, source).read("raw_observations"))
     return (
         one_release_per_instant(releases)
         .groupBy(*OBSERVATION_KEY)
@@ -66,7 +66,7 @@ def latest_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def resample_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+def resample_observations(spark: SparkSession, source: Source) -> DataFrame:
     """Each country's exact mean rate by month, quarter and year, pooling all of its series.
 
     A series is counted on its first reading of a period, which a window over one year of it finds.
@@ -79,7 +79,7 @@ def resample_observations(spark: SparkSession, data_dir: str) -> DataFrame:
         for grain in GRAINS
     ]
     return (
-        current_readings(Inputs(spark, data_dir))
+        current_readings(Inputs(spark, source))
         .withColumn("previous_day", F.lag("obs_day").over(in_year))
         .select("country", "urate", "previous_day", F.inline(F.array(*periods)))
         .groupBy("country", "grain", "period_start")
@@ -91,9 +91,9 @@ def resample_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def release_revision_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def release_revision_stats(spark: SparkSession, source: Source) -> DataFrame:
     """How much, and in which direction, each country's first-published rates were later revised."""
-    releases = readable_releases(Inputs(spark, data_dir).read("raw_observations"))
+    releases = readable_releases(Inputs(spark, source).read("raw_observations"))
     observations = releases.groupBy(*OBSERVATION_KEY).agg(
         first_rate().alias("first"), current_rate().alias("current")
     )
@@ -112,19 +112,19 @@ def release_revision_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def rate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def rate_outliers(spark: SparkSession, source: Source) -> DataFrame:
     """Current readings so far from their neighbours that they would distort a series' dating."""
-    outliers = find_outliers(current_readings(Inputs(spark, data_dir)), FEED_RATES)
+    outliers = find_outliers(current_readings(Inputs(spark, source)), FEED_RATES)
     rates = [F.col(name).cast("double") for name in ("urate", "local_median", "local_spread")]
     return outliers.select(*OBSERVATION_KEY, *rates)
 
 
-def feed_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_profile_approx(spark: SparkSession, source: Source) -> DataFrame:
     """Per country, exact counts of good and bad rows and sketched facts about the good ones.
 
     The sketches have a fixed size and merge map-side, so the feed is profiled in a single pass.
     """
-    readings = type_readings(Inputs(spark, data_dir).read("raw_observations"))
+    readings = type_readings(Inputs(spark, source).read("raw_observations"))
     status = F.col("status")
     observation = F.when(status == OK, F.xxhash64("series_id", "obs_day"))
     rate = F.when(status == OK, F.col("urate").cast("double"))

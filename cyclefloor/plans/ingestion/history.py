@@ -11,7 +11,7 @@ from cyclefloor.operators.observations import (
     readable_releases,
 )
 from cyclefloor.operators.panel import select_series
-from cyclefloor.sources.inputs import Inputs
+from cyclefloor.sources.inputs import Inputs, Source
 from cyclefloor.sources.stored import StoredTable
 from cyclefloor.workspace import new_folder, scratch_table
 
@@ -19,10 +19,10 @@ HISTORY_SCHEMA = f"{RELEASE_SCHEMA}, version int, valid_to timestamp"
 
 
 def observation_history(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, **locations: str
+    spark: SparkSession, source: Source, out_dir: str | None = None
 ) -> DataFrame:
     """Merge the release feed into ``<out_dir>/observation_history`` and return all versions."""
-    delivery = Inputs(spark, data_dir, **locations).read("raw_observations")
+    delivery = Inputs(spark, source).read("raw_observations")
     return merge_delivery(
         delivery, f"{out_dir or new_folder(spark, 'history')}/observation_history"
     )

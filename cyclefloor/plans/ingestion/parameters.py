@@ -4,20 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cyclefloor.functions.periods import parse_quarter
 from cyclefloor.operators.parameters import parameter_issues, resolve_parameters
-from cyclefloor.sources.inputs import Inputs
+from cyclefloor.sources.inputs import Inputs, Source
 from cyclefloor.sources.stored import publish
 from cyclefloor.workspace import new_folder
 
 
-def load_parameters(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, **locations: str
-) -> DataFrame:
+def load_parameters(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Each country's multiplier and start bound, and whether they are valid.
 
     Overridden, invalid and nameless lines are reported in ``<out_dir>/quarantine/parameter_lines``
     for whoever keeps the file.
     """
-    lines = Inputs(spark, data_dir, **locations).read("country_parameters")
+    lines = Inputs(spark, source).read("country_parameters")
     out_dir = out_dir or new_folder(spark, "parameters")
     publish(parameter_issues(lines), f"{out_dir}/quarantine/parameter_lines")
     start_date = parse_quarter("start_quarter").alias("start_date")

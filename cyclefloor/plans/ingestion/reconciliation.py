@@ -7,18 +7,18 @@ from cyclefloor.functions.statistics import fit_line
 from cyclefloor.operators.panel import quarterly_panel, stack_series
 from cyclefloor.plans.ingestion.downloads import downloaded_panel
 from cyclefloor.plans.stages import current_readings
-from cyclefloor.sources.inputs import Inputs
+from cyclefloor.sources.inputs import Inputs, Source
 
 MIN_COMMON_QUARTERS = 8
 
 
-def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """How well each country's quarterly rates from downloads and from the feed fit the panel.
 
     Splicing sources that differ in level would look like a downturn, so check this before combining
     them. ``n_new`` counts quarters that the panel lacks; differences are source minus panel.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, source)
     sources = {
         "download": downloaded_panel(inputs),
         "feed": quarterly_panel(current_readings(inputs)),

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from cyclefloor.errors import InputError
 from cyclefloor.plans.estimation.announced import announced_phases
 from cyclefloor.series import QUARTERLY_RATES
-from cyclefloor.sources.inputs import Inputs
-from cyclefloor.sources.stored import StoredTable
+from cyclefloor.sources.inputs import Inputs, Source
+from cyclefloor.sources.stored import StoredTable, publish
 from cyclefloor.workspace import materialize, new_folder
 
 FIRST_SCORED_QUARTER = "2010Q1"
@@ -26,18 +26,17 @@ INTERCEPT = "intercept"
 
 def downturn_classifier(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     out_dir: str | None = None,
     *,
     first_scored: str = FIRST_SCORED_QUARTER,
-    **locations: str,
 ) -> DataFrame:
     """Train on the labelled quarters before ``first_scored`` and score every quarter from it on.
 
     The model is stored in ``<out_dir>/downturn_model`` for `score_downturns`.
     """
     model_path = f"{out_dir or new_folder(spark, 'classifier')}/downturn_model"
-    labelled = announced_phases(Inputs(spark, data_dir, **locations)).select(
+    labelled = announced_phases(Inputs(spark, source)).select(
         "country", "quarter", "urate", F.col("in_downturn").alias("label")
     )
     train_downturn_model(labelled.filter(F.col("quarter") < first_scored), model_path)
@@ -60,10 +59,7 @@ def train_downturn_model(panel: DataFrame, model_path: str) -> None:
         terms = [(INTERCEPT, model.intercept), *weights]
     else:
         terms = [(INTERCEPT, math.log((counts.get(1.0, 0) + 1) / (counts.get(0.0, 0) + 1)))]
-    spark = panel.sparkSession
-    StoredTable(spark, model_path, MODEL_SCHEMA).overwrite(
-        spark.createDataFrame(terms, MODEL_SCHEMA)
-    )
+    publish(panel.sparkSession.createDataFrame(terms, MODEL_SCHEMA), model_path)
 
 
 def score_downturns(panel: DataFrame, model_path: str) -> DataFrame:

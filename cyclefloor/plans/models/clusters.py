@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cyclefloor.operators.clustering import cluster_rows
 from cyclefloor.plans.analysis.cycles import complete_cycles
-from cyclefloor.sources.inputs import Inputs
+from cyclefloor.sources.inputs import Inputs, Source
 from cyclefloor.workspace import materialize
 
 SHAPE_FEATURES = ("rise", "fall", "downturn_rows", "recovery_rows")
 
 
-def cycle_shape_clusters(spark: SparkSession, data_dir: str, *, n_types: int = 5) -> DataFrame:
+def cycle_shape_clusters(spark: SparkSession, source: Source, *, n_types: int = 5) -> DataFrame:
     """All complete cycles sorted into types by depth and length, with the distance to the type."""
-    cycles = complete_cycles(Inputs(spark, data_dir)).select("country", "cycle", *SHAPE_FEATURES)
+    cycles = complete_cycles(Inputs(spark, source)).select("country", "cycle", *SHAPE_FEATURES)
     clustered = cluster_rows(materialize(cycles, "cycle-shapes"), SHAPE_FEATURES, n_types)
     return clustered.drop(*SHAPE_FEATURES)

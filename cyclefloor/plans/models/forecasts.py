@@ -7,7 +7,7 @@ from cyclefloor.functions.periods import quarter_at, quarter_index
 from cyclefloor.functions.statistics import fit_line, fit_plane
 from cyclefloor.plans.stages import floored_rates
 from cyclefloor.series import QUARTERLY_RATES
-from cyclefloor.sources.inputs import Inputs
+from cyclefloor.sources.inputs import Inputs, Source
 from cyclefloor.sources.stored import publish
 from cyclefloor.workspace import materialize, new_folder
 
@@ -17,13 +17,13 @@ MIN_PERSISTENCE_PAIRS = 8
 MIN_PERSISTENCE, MAX_PERSISTENCE = 0.000001, 0.999999
 
 
-def gap_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
+def gap_persistence(spark: SparkSession, source: Source) -> DataFrame:
     """Per country, how much of a gap is left a quarter later, and its half-life in quarters."""
     line = fit_line(F.col("gap"), F.col("next_gap"), MIN_PERSISTENCE_PAIRS)
     persistence = F.col("persistence")
     decays = (persistence > MIN_PERSISTENCE) & (persistence < MAX_PERSISTENCE)
     return (
-        floored_rates(Inputs(spark, data_dir))
+        floored_rates(Inputs(spark, source))
         .dropna(subset="gap")
         .withColumn("next_gap", _quarters_later("gap", 1))
         .groupBy("country")
@@ -36,15 +36,13 @@ def gap_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def rate_forecast(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, **locations: str
-) -> DataFrame:
+def rate_forecast(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Every country's rate one to four quarters ahead, from its latest gap and change.
 
     Each horizon has one least-squares model over all countries, whose coefficients are stored in
     ``<out_dir>/forecast_coefficients``. Forecasts are null where a fit is not unique.
     """
-    inputs = Inputs(spark, data_dir, **locations)
+    inputs = Inputs(spark, source)
     out_dir = out_dir or new_folder(spark, "forecast")
     rate, gap, change = F.col("urate"), F.col("gap"), F.col("urate_diff")
 

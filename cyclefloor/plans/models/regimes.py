@@ -8,16 +8,16 @@ from cyclefloor.operators.regimes import OUTPUTS, regime_step
 from cyclefloor.operators.sequential import run_steps
 from cyclefloor.plans.stages import kept_rates
 from cyclefloor.series import QUARTERLY_RATES
-from cyclefloor.sources.inputs import Inputs
+from cyclefloor.sources.inputs import Inputs, Source
 
 
-def regime_switching_phases(spark: SparkSession, data_dir: str) -> DataFrame:
+def regime_switching_phases(spark: SparkSession, source: Source) -> DataFrame:
     """Per country and quarter, the chance of a downturn under a two-regime model of rate changes.
 
     ``phase`` is the likelier regime. Each row also carries its country's fitted drifts and expected
     durations. All are null for a country with fewer than eight changes or without variation.
     """
-    kept = kept_rates(Inputs(spark, data_dir), "urate_diff").drop("multiplier")
+    kept = kept_rates(Inputs(spark, source), "urate_diff").drop("multiplier")
     probability = F.col("downturn_probability")
     phase = F.when(probability > 0.5, DOWNTURN).when(probability <= 0.5, RECOVERY)
     fitted = run_steps(kept, QUARTERLY_RATES, regime_step("urate_diff"))

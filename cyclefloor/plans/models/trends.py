@@ -9,13 +9,13 @@ from cyclefloor.operators.sequential import run_steps
 from cyclefloor.operators.smoothing import envelope_step, trend_step
 from cyclefloor.plans.stages import kept_rates
 from cyclefloor.series import QUARTERLY_RATES
-from cyclefloor.sources.inputs import Inputs
+from cyclefloor.sources.inputs import Inputs, Source
 
 
-def smooth_trend_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+def smooth_trend_gap(spark: SparkSession, source: Source) -> DataFrame:
     """The conventional two-sided gap around a smooth trend, beside the one-sided floor gap."""
     fitted = fit_floor(
-        kept_rates(Inputs(spark, data_dir)),
+        kept_rates(Inputs(spark, source)),
         QUARTERLY_RATES,
         F.col("multiplier"),
         then=[trend_step(QUARTERLY_RATES, "trend")],
@@ -30,9 +30,9 @@ def smooth_trend_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def lower_envelope_floor(spark: SparkSession, data_dir: str) -> DataFrame:
+def lower_envelope_floor(spark: SparkSession, source: Source) -> DataFrame:
     """A smooth floor along each series' lows: a cross-check, and a floor where no peak is found."""
-    kept = kept_rates(Inputs(spark, data_dir)).drop("multiplier")
+    kept = kept_rates(Inputs(spark, source)).drop("multiplier")
     rate = F.col("urate")
     return (
         run_steps(kept, QUARTERLY_RATES, envelope_step(QUARTERLY_RATES, "envelope"))

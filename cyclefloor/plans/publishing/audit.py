@@ -6,16 +6,16 @@ from pyspark.sql import functions as F
 from cyclefloor.operators.gap_table import gap_table
 from cyclefloor.operators.parameters import NO_PARAMETERS, VALID, resolve_parameters
 from cyclefloor.plans.stages import estimable_countries
-from cyclefloor.sources.inputs import Inputs
+from cyclefloor.sources.inputs import Inputs, Source
 
 
-def publication_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def publication_audit(spark: SparkSession, source: Source) -> DataFrame:
     """For every country named anywhere, its outcome and its row count after each stage.
 
     Names match exactly, so a miscased or padded entry in a hand-kept list shows up as a country
     without data.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, source)
     panel = inputs.read("urate_quarterly")
     stored = panel.groupBy("country").agg(F.count("*").alias("n_stored"))
     statuses = resolve_parameters(inputs.read("country_parameters")).select("country", "status")

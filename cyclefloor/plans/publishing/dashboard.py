@@ -8,17 +8,17 @@ from cyclefloor.functions.periods import quarter_at, quarter_index
 from cyclefloor.operators.episodes import DOWNTURN, RECOVERY
 from cyclefloor.plans.stages import published_gaps
 from cyclefloor.series import QUARTERLY_RATES
-from cyclefloor.sources.inputs import Inputs
+from cyclefloor.sources.inputs import Inputs, Source
 
 RANKING_DECIMALS = 6
 FAN_CHART_SHARES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 FAN_CHART_ACCURACY = 1_000
 
 
-def latest_gap_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_gap_snapshot(spark: SparkSession, source: Source) -> DataFrame:
     """Each country's newest gap, its change over a year, its rank in history and the phase."""
     index, gap = quarter_index("quarter"), F.col("urate_gap")
-    gaps = _floored_gaps(spark, data_dir).withColumns(
+    gaps = _floored_gaps(spark, source).withColumns(
         {
             "age": F.max(index).over(QUARTERLY_RATES.group) - index,
             "newest_gap": F.max_by(gap, index).over(QUARTERLY_RATES.group),
@@ -36,7 +36,7 @@ def latest_gap_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def widest_gaps_by_quarter(spark: SparkSession, data_dir: str, *, places: int = 10) -> DataFrame:
+def widest_gaps_by_quarter(spark: SparkSession, source: Source, *, places: int = 10) -> DataFrame:
     """The countries with the widest gap in every quarter, ranked, with ties broken by name.
 
     Spark keeps only each task's leaders before the shuffle, so no quarter is gathered whole.
@@ -45,18 +45,18 @@ def widest_gaps_by_quarter(spark: SparkSession, data_dir: str, *, places: int =
         F.round("urate_gap", RANKING_DECIMALS).desc(), "country"
     )
     return (
-        _floored_gaps(spark, data_dir)
+        _floored_gaps(spark, source)
         .withColumn("rank", F.row_number().over(widest_first))
         .filter(F.col("rank") <= places)
         .select("quarter", "rank", "country", "urate", "urate_gap")
     )
 
 
-def high_gap_spells(spark: SparkSession, data_dir: str, *, min_gap: float = 1.0) -> DataFrame:
+def high_gap_spells(spark: SparkSession, source: Source, *, min_gap: float = 1.0) -> DataFrame:
     """The runs of consecutive quarters in which a gap stayed at ``min_gap`` or more."""
     index, in_order = quarter_index("quarter"), QUARTERLY_RATES.ordered
     return (
-        _floored_gaps(spark, data_dir)
+        _floored_gaps(spark, source)
         .withColumn("is_newest", F.lead("quarter").over(in_order).isNull())
         .filter(F.col("urate_gap") >= min_gap - NOISE)
         # Along a run, the quarter and the count of high rows advance together.
@@ -74,12 +74,12 @@ def high_gap_spells(spark: SparkSession, data_dir: str, *, min_gap: float = 1.0)
     )
 
 
-def gap_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def gap_percentiles_approx(spark: SparkSession, source: Source) -> DataFrame:
     """Percentiles of the gap across countries in every quarter, within 0.1% in rank."""
     shares = list(FAN_CHART_SHARES.values())
     percentiles = F.percentile_approx("urate_gap", shares, FAN_CHART_ACCURACY)
     return (
-        _floored_gaps(spark, data_dir)
+        _floored_gaps(spark, source)
         .groupBy("quarter")
         .agg(
             F.count("*").alias("n_countries"),
@@ -88,5 +88,5 @@ def gap_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _floored_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return published_gaps(Inputs(spark, data_dir)).dropna(subset="urate_gap")
+def _floored_gaps(spark: SparkSession, source: Source) -> DataFrame:
+    return published_gaps(Inputs(spark, source)).dropna(subset="urate_gap")

@@ -1,7 +1,8 @@
 """Applying a batch of panel revisions, and what it does to published history.
 
 One revised rate moves its country's threshold, and with it possibly every date and floor. So a
-revised country is estimated again in full, and other countries not at all.
+revised country is estimated again in full, and other countries not at all. The revision feed is
+cumulative: it holds every change since the panel was stored.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,7 +22,7 @@ from cyclefloor.operators.revisions import (
 )
 from cyclefloor.plans.stages import estimable_countries, published_countries, published_gaps
 from cyclefloor.series import QUARTERLY_RATES
-from cyclefloor.sources.inputs import SCHEMAS, Inputs
+from cyclefloor.sources.inputs import SCHEMAS, Inputs, Source
 from cyclefloor.sources.stored import StoredTable, publish
 from cyclefloor.workspace import materialize, new_folder
 
@@ -34,7 +35,7 @@ MATERIAL_CHANGE = 1e-6
 
 
 def merge_panel_revisions(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, **locations: str
+    spark: SparkSession, source: Source, out_dir: str | None = None
 ) -> DataFrame:
     """Merge corrections, new quarters and deletions into a stored copy of the panel.
 
@@ -42,7 +43,7 @@ def merge_panel_revisions(
     revision feed as one write that holds only the revised quarters, so a stop leaves the old panel
     or the new one. Invalid revisions go to ``<out_dir>/quarantine/revisions``.
     """
-    inputs = Inputs(spark, data_dir, **locations)
+    inputs = Inputs(spark, source)
     out_dir = out_dir or new_folder(spark, "revised-panel")
     panel, revisions = inputs.read("urate_quarterly"), inputs.read("panel_revisions")
     publish(invalid_revisions(revisions), f"{out_dir}/quarantine/revisions")
@@ -57,14 +58,14 @@ def merge_panel_revisions(
 
 
 def incremental_gap_refresh(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, **locations: str
+    spark: SparkSession, source: Source, out_dir: str | None = None
 ) -> DataFrame:
     """Bring ``<out_dir>/gap_table`` up to date by re-estimating only the revised countries.
 
     The table may come from `publish_gap_table`; if there is none, that of the unrevised panel is
     stored first. ``recomputed`` marks the replaced rows. The result equals a full rebuild.
     """
-    inputs = Inputs(spark, data_dir, **locations)
+    inputs = Inputs(spark, source)
     out_dir = out_dir or new_folder(spark, "incremental")
     gaps = StoredTable(spark, f"{out_dir}/gap_table", REFRESHED_GAPS_SCHEMA, key=["country"])
     if not gaps.exists():
@@ -78,9 +79,9 @@ def incremental_gap_refresh(
     return gaps.read().fillna({"recomputed": False})
 
 
-def gap_revision_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def gap_revision_report(spark: SparkSession, source: Source) -> DataFrame:
     """How far the revisions rewrite each revised country's published rates and gaps."""
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, source)
 
     def on_side(side: str, column: str) -> Column:
         return F.max(F.when(F.col("side") == side, F.col(column)))
@@ -107,13 +108,13 @@ def gap_revision_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def turning_point_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def turning_point_changes(spark: SparkSession, source: Source) -> DataFrame:
     """The peaks and troughs that the revisions add or retract.
 
     ``nearest_quarter`` is the closest point of the same kind on the other side, which shows where
     a moved point came from or went.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, source)
     kept = attach_parameters(_both_sides(inputs), estimable_countries(inputs))
     dated = turning_points(kept, BOTH_SIDES, F.col("multiplier"))
     is_new = (F.col("side") == AFTER).alias("is_new")
@@ -135,9 +136,7 @@ def turning_point_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _both_sides(inputs: Inputs) -> DataFrame:
     """The revised countries' panels before and after, stacked so that one pass estimates both."""
-    revisions = inputs.read("panel_revisions")
-    before = inputs.read("urate_quarterly").join(
-        revised_countries(revisions), "country", "left_semi"
-    )
+    panel, revisions = inputs.read("urate_quarterly"), inputs.read("panel_revisions")
+    before = panel.join(revised_countries(revisions), "country", "left_semi")
     after = apply_revisions(before, revisions).select(*before.columns)
     return stack_series({BEFORE: before, AFTER: after}, tag="side")

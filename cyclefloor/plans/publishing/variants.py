@@ -23,22 +23,20 @@ from cyclefloor.operators.seasonal import seasonal_adjust
 from cyclefloor.plans.ingestion.downloads import downloaded_panel
 from cyclefloor.plans.stages import current_readings, published_countries
 from cyclefloor.series import QUARTERLY_RATES
-from cyclefloor.sources.inputs import Inputs
+from cyclefloor.sources.inputs import Inputs, Source
 from cyclefloor.sources.stored import publish_with_rejects
 from cyclefloor.workspace import new_folder
 
 VINTAGES = (2005, 2010, 2015, 2020, 2025)
 
 
-def feed_gap_table(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, **locations: str
-) -> DataFrame:
+def feed_gap_table(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """The gap table straight from the release feed, with its revisions honoured.
 
     Overwrites ``<out_dir>/gap_table`` and returns it as read back. Rows with a bad date or value go
     to ``<out_dir>/quarantine/observations``.
     """
-    inputs = Inputs(spark, data_dir, **locations)
+    inputs = Inputs(spark, source)
     out_dir = out_dir or new_folder(spark, "feed-gaps")
     return publish_with_rejects(
         gap_table(quarterly_panel(current_readings(inputs)), published_countries(inputs)),
@@ -49,14 +47,14 @@ def feed_gap_table(
 
 
 def vintage_gap_tables(
-    spark: SparkSession, data_dir: str, *, vintages: Sequence[int] = VINTAGES
+    spark: SparkSession, source: Source, *, vintages: Sequence[int] = VINTAGES
 ) -> DataFrame:
     """The gap table as it could have been published on 1 January of each year in ``vintages``.
 
     Today's parameters apply, but only what had been released by then. The vintages travel as
     columns until the feed has been reduced to quarters, so it is read and shuffled only once.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, source)
 
     def rate_known_in(year: int) -> Column:
         in_time = F.col("released_at") < datetime(year, 1, 1, tzinfo=UTC)
@@ -82,12 +80,12 @@ def vintage_gap_tables(
     return gaps.select("vintage", *gaps.drop("vintage").columns)
 
 
-def adjusted_gap_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def adjusted_gap_table(spark: SparkSession, source: Source) -> DataFrame:
     """The gap table of monthly rates, seasonally adjusted and averaged by quarter.
 
     The means are rounded to nine decimals, so that floating-point noise breaks no ties in dating.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, source)
     monthly = inputs.read("monthly_unadjusted")
     panel = (
         seasonal_adjust(monthly, ["country"], "month_start", ["urate"])
@@ -98,13 +96,13 @@ def adjusted_gap_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return gap_table(panel, published_countries(inputs))
 
 
-def combine_gap_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+def combine_gap_estimates(spark: SparkSession, source: Source) -> DataFrame:
     """The estimates from fresh downloads and from the stored panel in one table.
 
     Column by column the download's value wins unless it is missing. ``source`` tells which of the
     two have the row, and the shifted floor comes from the stored panel only.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, source)
     parameters = published_countries(inputs)
     key = QUARTERLY_RATES.row_key
 
@@ -125,10 +123,10 @@ def combine_gap_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(True).alias("in_panel"),
     )
 
-    source = (
+    found_in = (
         F.when(F.col("in_panel").isNull(), "download")
         .when(F.col("in_download").isNull(), "panel")
         .otherwise("both")
     )
     combined = combine_estimates(first, second, key)
-    return combined.withColumn("source", source).drop("in_download", "in_panel")
+    return combined.withColumn("source", found_in).drop("in_download", "in_panel")

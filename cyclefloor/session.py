@@ -4,17 +4,21 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Results do not depend on these; they keep hot join keys and streaming state manageable.
+# Results do not depend on any of these.
 SETTINGS = {
+    # Plans are built faster, and a stream's batches reuse the code generated for earlier ones.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # A hot join key is split even where that costs another shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.session.timeZone": "UTC",
+    # Streaming state is kept on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

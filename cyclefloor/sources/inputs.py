@@ -42,19 +42,21 @@ SCATTER_BY = {"series_payloads": ["fetch_id"], "raw_observations": ["series_id",
 
 
 class Inputs:
-    """The input tables of a run.
+    """The input tables of a run, from a folder or from other `Inputs`.
 
     A table is ``<folder>/<name>.parquet`` unless ``locations`` puts it elsewhere. A location may
     be a Parquet file, a folder of them, or a table that another job of this package stored.
     Parameters may also be a headed CSV, and ``<folder>/country_parameters.csv`` is preferred.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, **locations: str) -> None:
+    def __init__(self, spark: SparkSession, source: "Source", **locations: str) -> None:
         unknown = sorted(set(locations) - set(SCHEMAS))
         if unknown:
             raise InputError(f"unknown input tables: {', '.join(unknown)}")
+        if isinstance(source, Inputs):
+            source, locations = source.folder, source.locations | locations
         self.spark = spark
-        self.folder = str(folder).rstrip("/")
+        self.folder = str(source).rstrip("/")
         self.locations = locations
         self._opened: dict[str, DataFrame] = {}
 
@@ -88,6 +90,10 @@ class Inputs:
         return self.spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
+# What every job takes: a folder of tables, or `Inputs` if some of them lie elsewhere.
+Source = str | Inputs
+
+
 def use_all_cores(scan: DataFrame, name: str) -> DataFrame:
     """Scatter a scan of a text-heavy table if it has fewer splits than the cluster has cores."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

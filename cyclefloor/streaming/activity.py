@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cyclefloor.functions.periods import week_start
 from cyclefloor.operators.blocs import attach_bloc
 from cyclefloor.operators.observations import BAD_DATE, BAD_VALUE, MISSING, OK, type_readings
-from cyclefloor.sources.inputs import Inputs
+from cyclefloor.sources.inputs import Inputs, Source
 from cyclefloor.sources.stored import StoredTable
 from cyclefloor.streaming.runner import CATCH_UP, Pace, consume
 from cyclefloor.workspace import new_folder, scratch_table
@@ -17,12 +17,7 @@ ACTIVITY_SCHEMA = "bloc string, week_start date, " + ", ".join(f"{name} bigint"
 
 
 def stream_release_activity(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    *,
-    pace: Pace = CATCH_UP,
-    **locations: str,
+    spark: SparkSession, source: Source, out_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each bloc's weekly volume, repeats, missing values and junk in ``<out_dir>/activity``.
 
@@ -30,7 +25,7 @@ def stream_release_activity(
     repeat can come at any time, which means that this state grows with the feed: keep it on disk
     with the RocksDB provider, as `build_session` does.
     """
-    inputs = Inputs(spark, data_dir, **locations)
+    inputs = Inputs(spark, source)
     out_dir = out_dir or new_folder(spark, "stream-activity")
     directory = inputs.read("country_directory")
     activity = StoredTable(spark, f"{out_dir}/activity", ACTIVITY_SCHEMA)

@@ -11,7 +11,7 @@ from cyclefloor.operators.revisions import (
     winning_revisions,
 )
 from cyclefloor.plans.stages import chronology, estimable_countries
-from cyclefloor.sources.inputs import SCHEMAS, Inputs
+from cyclefloor.sources.inputs import SCHEMAS, Inputs, Source
 from cyclefloor.sources.stored import StoredTable
 from cyclefloor.streaming.runner import CATCH_UP, Pace, append_to_log, consume_deliveries
 from cyclefloor.workspace import new_folder
@@ -20,12 +20,7 @@ POINT_SCHEMA = "country string, quarter string, pos bigint, kind string, urate d
 
 
 def stream_turning_points(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    *,
-    pace: Pace = CATCH_UP,
-    **locations: str,
+    spark: SparkSession, source: Source, out_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep ``<out_dir>/turning_points`` equal to the dating of the fully revised panel.
 
@@ -33,7 +28,7 @@ def stream_turning_points(
     point that is ``added``, ``changed`` or ``retracted`` is appended to ``<out_dir>/change_log``;
     replaying that log in ``version`` order on the first chronology gives the current one.
     """
-    inputs = Inputs(spark, data_dir, **locations)
+    inputs = Inputs(spark, source)
     out_dir = out_dir or new_folder(spark, "stream-chronology")
     panel, parameters = inputs.read("urate_quarterly"), estimable_countries(inputs)
     revisions = StoredTable(spark, f"{out_dir}/revisions", SCHEMAS["panel_revisions"], PANEL_KEY)

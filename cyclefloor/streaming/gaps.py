@@ -14,7 +14,7 @@ from cyclefloor.operators.payloads import (
     usable_responses,
 )
 from cyclefloor.plans.stages import published_countries
-from cyclefloor.sources.inputs import Inputs, use_all_cores
+from cyclefloor.sources.inputs import Inputs, Source, use_all_cores
 from cyclefloor.sources.stored import StoredTable
 from cyclefloor.streaming.runner import CATCH_UP, Pace, append_to_log, consume
 from cyclefloor.workspace import new_folder, scratch_table, side_by_side
@@ -23,19 +23,14 @@ HELD_SCHEMA = "series_id string, fetched_at timestamp, fetch_id bigint"
 
 
 def stream_gap_refresh(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    *,
-    pace: Pace = CATCH_UP,
-    **locations: str,
+    spark: SparkSession, source: Source, out_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Replace a country's rows in ``<out_dir>/gap_table`` whenever a newer download arrives.
 
     A download holds a series' whole history, so the only state is which response each series was
     last estimated from. Unusable responses are quarantined; older and repeated ones change nothing.
     """
-    inputs = Inputs(spark, data_dir, **locations)
+    inputs = Inputs(spark, source)
     out_dir = out_dir or new_folder(spark, "stream-gaps")
     manifest, parameters = inputs.read("series_manifest"), published_countries(inputs)
     held = StoredTable(spark, f"{out_dir}/held_responses", HELD_SCHEMA, ["series_id"])

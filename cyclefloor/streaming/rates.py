@@ -1,6 +1,7 @@
 """Mean rates, and alerts on them, under a stream of releases, revisions and withdrawals."""
 
 import math
+from datetime import MAXYEAR, MINYEAR, date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from cyclefloor.operators.observations import (
     unreadable_readings,
 )
 from cyclefloor.operators.panel import resample_mean, select_series
-from cyclefloor.sources.inputs import Inputs
+from cyclefloor.sources.inputs import Inputs, Source
 from cyclefloor.sources.stored import StoredTable
 from cyclefloor.streaming.runner import CATCH_UP, Pace, consume_deliveries
 from cyclefloor.workspace import new_folder
@@ -34,18 +35,13 @@ ALERT_MEMORY_YEARS = math.ceil((RECENT_MONTHS - 1 + PRIOR_MONTHS) / 12)
 
 
 def stream_quarterly_panel(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    *,
-    pace: Pace = CATCH_UP,
-    **locations: str,
+    spark: SparkSession, source: Source, out_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep ``<out_dir>/urate_quarterly`` equal to the quarterly means of all current readings.
 
     A batch rewrites only the quarters that it touches, and deletes those that it empties.
     """
-    inputs = Inputs(spark, data_dir, **locations)
+    inputs = Inputs(spark, source)
     out_dir = out_dir or new_folder(spark, "stream-panel")
     panel = StoredTable(spark, f"{out_dir}/urate_quarterly", PANEL_SCHEMA, ["country", "quarter"])
     releases = _release_log(spark, out_dir)
@@ -54,7 +50,7 @@ def stream_quarterly_panel(
     def update(raw: DataFrame, version: int) -> None:
         fresh = releases.append(current_values(readable_releases(raw)), version)
         touched = fresh.select("country", quarter).distinct()
-        relevant = select_series(releases.read().select("*", quarter), touched)
+        relevant = select_series(_recent(releases, fresh).select("*", quarter), touched)
         means = resample_mean(current_values(relevant), "quarter")
         panel.replace(touched, means.withColumn("quarter", to_quarter("period_start")), version)
 
@@ -63,19 +59,14 @@ def stream_quarterly_panel(
 
 
 def stream_rise_alerts(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    *,
-    pace: Pace = CATCH_UP,
-    **locations: str,
+    spark: SparkSession, source: Source, out_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep ``<out_dir>/alerts`` equal to the `rise_alerts` of all current readings.
 
     A batch redoes a country's alerts only for the years that its releases can affect, and may
     thereby add, change or cancel them.
     """
-    inputs = Inputs(spark, data_dir, **locations)
+    inputs = Inputs(spark, source)
     out_dir = out_dir or new_folder(spark, "stream-alerts")
     alerts = StoredTable(spark, f"{out_dir}/alerts", ALERT_SCHEMA, ["country", "year"])
     releases = _release_log(spark, out_dir)
@@ -86,7 +77,8 @@ def stream_rise_alerts(
         touched = fresh.select("country", year).distinct()
         affected = _widen(touched, 0, ALERT_MEMORY_YEARS)
         needed = _widen(touched, -ALERT_MEMORY_YEARS, ALERT_MEMORY_YEARS)
-        relevant = select_series(releases.read().select("*", year), needed)
+        recent = _recent(releases, fresh, ALERT_MEMORY_YEARS)
+        relevant = select_series(recent.select("*", year), needed)
         raised = rise_alerts(resample_mean(current_values(relevant), "month"))
         raised = raised.withColumn("year", F.year("month_start"))
         alerts.replace(affected, raised.join(affected, affected.columns, "left_semi"), version)
@@ -123,6 +115,16 @@ def _release_log(spark: SparkSession, out_dir: str) -> StoredTable:
     return StoredTable(spark, path, RELEASE_SCHEMA, OBSERVATION_KEY, max_changes=MAX_LOG_FOLDERS)
 
 
+def _recent(releases: StoredTable, fresh: DataFrame, years_before: int = 0) -> DataFrame:
+    """The logged releases from the first year that a batch touches, or so many years before it.
+
+    Most batches are about recent periods only, and the scan then skips the files of older ones.
+    """
+    (first_year,) = fresh.agg(F.min(F.year("obs_day"))).first()
+    start = date(max((first_year or MAXYEAR) - years_before, MINYEAR), 1, 1)
+    return releases.read().filter(F.col("obs_day") >= F.lit(start.isoformat()).cast("date"))
+
+
 def _widen(years: DataFrame, first: int, last: int) -> DataFrame:
     """Each country's years from ``first`` to ``last`` years after any of the given ones."""
     around = F.sequence(F.col("year") + first, F.col("year") + last)

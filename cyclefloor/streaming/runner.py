@@ -3,10 +3,12 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from cyclefloor.errors import InputError
+from cyclefloor.sources.filesystem import matching_paths
 from cyclefloor.sources.inputs import Inputs, use_all_cores
-from cyclefloor.sources.stored import StoredTable
+from cyclefloor.sources.stored import StoredTable, list_commits
 from cyclefloor.workspace import side_by_side
 
 
@@ -39,6 +41,7 @@ def consume(
     which leaves 0 for what a table holds before the stream starts. They belong to the checkpoint,
     so every streaming job needs an ``out_dir`` of its own.
     """
+    _require_own_folder(stream.sparkSession, out_dir)
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = (
         stream.writeStream.foreachBatch(lambda rows, batch_id: apply_batch(rows, batch_id + 1))
@@ -78,3 +81,11 @@ def append_to_log(rows: DataFrame, path: str, version: int) -> None:
     """Add a batch's rows to a table that only ever grows."""
     log = StoredTable(rows.sparkSession, path, rows.schema.toDDL(), max_changes=None)
     log.append(rows, version)
+
+
+def _require_own_folder(spark: SparkSession, out_dir: str) -> None:
+    """A new stream would take versions left by another job for its own, and skip those batches."""
+    if matching_paths(spark, f"{out_dir}/checkpoint"):
+        return
+    if any(commit.version > 0 for commit in list_commits(spark, f"{out_dir}/*")):
+        raise InputError(f"{out_dir} holds tables but no checkpoint; start in a new folder")

@@ -1,12 +1,12 @@
 import json
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from urllib.error import HTTPError, URLError
 from urllib.parse import quote
 
 import pytest
 
-from cyclefloor import plans
+from cyclefloor import Inputs, plans
 from cyclefloor.errors import InputError
 from cyclefloor.sources import service as client
 from cyclefloor.sources.service import Response, SeriesService
@@ -66,11 +66,28 @@ def test_a_restart_asks_only_for_what_has_not_landed(spark, tables, tmp_path, ou
     landed = read_stored(spark, landing).select("series_id", "body").dropna()
     assert_same_rows(landed, [("first", body("1.0")), ("second", body("2.0", "4.0"))])
     assert_same_rows(
-        plans.compile_quarterly_panel(spark, data_dir, series_payloads=landing),
+        plans.compile_quarterly_panel(spark, Inputs(spark, data_dir, series_payloads=landing)),
         [("a", "2020Q1", 1.0), ("b", "2020Q1", 3.0)],
     )
 
 
+def test_a_later_run_downloads_afresh_and_survives_an_outage(spark, tables, out_dir):
+    data_dir = tables(series_manifest=[("a", "first"), ("b", "second")])
+
+    def download(**answers):
+        service = SeriesService("{series_id}", attempts=1, transport=lambda url, _: answers[url])
+        return plans.fetch_series_payloads(
+            spark, data_dir, out_dir, service=service, max_age=timedelta(0)
+        )
+
+    download(first=Response(200, body("1")), second=Response(200, body("2")))
+    report = download(first=Response(200, body("3")), second=Response(503, None))
+    assert_same_rows(report.select("country", "outcome"), [("a", "ok"), ("b", "http_error")])
+    landed = Inputs(spark, data_dir, series_payloads=f"{out_dir}/series_payloads")
+    panel = plans.compile_quarterly_panel(spark, landed)
+    assert_same_rows(panel, [("a", "2020Q1", 3.0), ("b", "2020Q1", 2.0)])
+
+
 def test_the_access_key_reaches_no_output(spark, tables, out_dir):
     service = SeriesService(
         "https://service.invalid/{series_id}?key={access_key}",

@@ -65,7 +65,7 @@ def test_the_proposed_file_can_replace_the_parameters(spark, awkward_dir, out_di
     best = dict(calibration.select("country", "best_multiplier").collect())
     current = plans.load_parameters(spark, awkward_dir).filter("status = 'valid'").collect()
     proposed = plans.load_parameters(
-        spark, awkward_dir, country_parameters=f"{out_dir}/proposed_parameters.csv"
+        spark, Inputs(spark, awkward_dir, country_parameters=f"{out_dir}/proposed_parameters.csv")
     )
     assert_same_rows(
         proposed.select("country", "multiplier", "start_quarter"),

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from cyclefloor import plans
+from cyclefloor import Inputs, plans
 from cyclefloor.errors import InputError
 from cyclefloor.operators.gap_table import GAP_TABLE_SCHEMA
 from cyclefloor.sources.country_files import country_file_name, read_country_files
@@ -127,8 +127,8 @@ def test_an_incremental_refresh_writes_only_revised_countries(spark, awkward_dir
 
 def test_a_merged_panel_is_a_valid_input(spark, awkward_dir, out_dir):
     plans.merge_panel_revisions(spark, awkward_dir, out_dir)
-    merged = f"{out_dir}/revised_panel"
+    merged = Inputs(spark, awkward_dir, urate_quarterly=f"{out_dir}/revised_panel")
     assert_same_rows(
-        plans.publish_gap_table(spark, awkward_dir, urate_quarterly=merged),
+        plans.publish_gap_table(spark, merged),
         defined_result("incremental_gap_refresh", awkward_dir).drop_columns("recomputed"),
     )

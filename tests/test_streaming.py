@@ -5,8 +5,9 @@ from datetime import UTC, date, datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from cyclefloor import streaming
-from cyclefloor.sources.stored import list_commits
+from cyclefloor import Inputs, streaming
+from cyclefloor.errors import InputError
+from cyclefloor.sources.stored import list_commits, publish
 from tests.awkward import awkward_tables
 from tests.support import (
     assert_matches_definition,
@@ -24,8 +25,8 @@ class Feed:
     def __init__(self, spark, job, table, data_dir, folder):
         self.table, self.folder, self.out_dir = table, folder / "inbox", str(folder / "out")
         self.n_deliveries = 0
-        options = {"pace": streaming.Pace(files_per_batch=1), table: str(self.folder)}
-        self.run = lambda: job(spark, data_dir, self.out_dir, **options)
+        inputs = Inputs(spark, data_dir, **{table: str(self.folder)})
+        self.run = lambda: job(spark, inputs, self.out_dir, pace=streaming.Pace(files_per_batch=1))
 
     def deliver(self, rows):
         self.n_deliveries += 1
@@ -92,7 +93,7 @@ def test_the_change_log_replays_to_the_final_chronology(spark, awkward_dir, run_
 def test_a_withdrawn_quarter_stays_deleted_when_an_older_number_arrives(spark, empty_dir, tmp_path):
     feed = Feed(spark, streaming.stream_quarterly_panel, "raw_observations", empty_dir, tmp_path)
     feed.deliver([release(0, "4.0", 2010), release(3, "5.0", 2010)]).run()
-    feed.deliver([release(0, ".", 2012)]).run()
+    feed.deliver([release(0, ".", 2012)]).deliver([release(3, "junk", 2013)]).run()
     assert_same_rows(feed.deliver([release(0, "9.0", 2011)]).run(), [("a", "2000Q2", 1, 5.0)])
 
 
@@ -111,3 +112,11 @@ def test_older_and_repeated_downloads_republish_nothing(spark, awkward_dir, tmp_
     assert_matches_definition(feed.deliver(payloads[::2]).run(), "stream_gap_refresh", awkward_dir)
     last_change = list_commits(spark, f"{feed.out_dir}/gap_table")[-1]
     assert last_change.version == 2 and spark.read.parquet(last_change.folder).isEmpty()
+
+
+def test_a_stream_refuses_another_jobs_tables(spark, empty_dir, tmp_path):
+    feed = Feed(spark, streaming.stream_gap_refresh, "series_payloads", empty_dir, tmp_path)
+    for _ in range(2):
+        publish(spark.range(1), f"{feed.out_dir}/gap_table")
+    with pytest.raises(InputError, match="no checkpoint"):
+        feed.deliver([]).run()
