@@ -1,16 +1,11 @@
 """Ancestors in a hierarchy and connected groups, each in a logarithmic number of passes."""
 
-from itertools import count
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cyclefloor.workspace import materialize
 
-MAX_EDGES_PER_TASK = 100_000
-
 
 def ancestors(links: DataFrame) -> DataFrame:
     """Every ``ancestor`` of every ``node``, with the fewest links (``depth``) that reach it.
@@ -34,24 +29,19 @@ def ancestors(links: DataFrame) -> DataFrame:
     return known
 
 
-def connected_components(
-    edges: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK
-) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """A ``component`` for each ``node`` of the undirected edges ``(a, b)``, named after a member.
 
-    Each pass merges every node into the neighbour that a fresh hash ranks first, which shrinks
-    chains and stars alike by a constant factor. Passes go on until what is left of the graph is
-    no larger than ``max_edges_per_task``.
+    Each pass merges the nodes that pick the same neighbour, the one that a fresh hash ranks first,
+    until no edge is left. In every other pass a node may pick itself, which ends pairs and cliques
+    at once; the passes between fold all leaves of a star. Chains shrink by a constant factor.
     """
     merges = []
-    for seed in count():
-        merge = materialize(_pick_representatives(edges, seed), "merged-nodes")
-        merges.append(merge)
-        edges = materialize(_merge_ends(edges, merge), "remaining-edges")
-        if edges.count() <= max_edges_per_task:
-            break
+    while not merges or not edges.isEmpty():
+        merges.append(materialize(_pick_representatives(edges, len(merges)), "merged-nodes"))
+        edges = materialize(_merge_ends(edges, merges[-1]), "remaining-edges")
 
-    labels = edges.groupBy().applyInArrow(_label_remainder, merges[-1].schema)
+    labels = merges.pop()
     for merge in reversed(merges):
         onward = labels.toDF("component", "_final")
         labels = merge.join(onward, "component", "left").select(
@@ -72,15 +62,17 @@ def label_components(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.nd
     return labels
 
 
-def _pick_representatives(edges: DataFrame, seed: int) -> DataFrame:
-    ranked = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("name"))
+def _pick_representatives(edges: DataFrame, pass_number: int) -> DataFrame:
+    a, b = (
+        F.struct(F.xxhash64(F.lit(pass_number), end).alias("rank"), F.col(end).alias("name"))
         for end in ("a", "b")
-    ]
+    )
+    picks = {"a": b, "b": a} if pass_number % 2 else dict.fromkeys("ab", F.least(a, b))
+    offers = [F.struct(F.col(end).alias("node"), pick.alias("pick")) for end, pick in picks.items()]
     return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("first"))
+        edges.select(F.inline(F.array(*offers)))
         .groupBy("node")
-        .agg(F.min("first")["name"].alias("component"))
+        .agg(F.min("pick")["name"].alias("component"))
     )
 
 
@@ -92,9 +84,3 @@ def _merge_ends(edges: DataFrame, merge: DataFrame) -> DataFrame:
         .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
         .distinct()
     )
-
-
-def _label_remainder(edges: pa.Table) -> pa.Table:
-    ends = pa.concat_arrays([*edges["a"].chunks, *edges["b"].chunks]).dictionary_encode()
-    labels = label_components(len(ends.dictionary), *np.split(ends.indices.to_numpy(), 2))
-    return pa.table({"node": ends.dictionary, "component": ends.dictionary.take(labels)})

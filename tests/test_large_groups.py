@@ -53,13 +53,10 @@ def test_ancestors_are_found_along_long_chains_into_loops(spark):
     assert_same_rows(ancestors(links), expected)
 
 
-@pytest.mark.parametrize("max_edges_per_task", [0, 30])
-def test_components_of_chains_stars_and_loops(spark, max_edges_per_task):
+def test_components_of_chains_stars_and_loops(spark):
     edges = [(f"chain{i:03d}", f"chain{i + 1:03d}") for i in range(120)]
     edges += [("hub", f"spoke{i}") for i in range(80)] + [("own", "own"), ("x", "y"), ("y", "x")]
-    found = connected_components(
-        spark.createDataFrame(edges, "a string, b string"), max_edges_per_task
-    )
+    found = connected_components(spark.createDataFrame(edges, "a string, b string"))
     labels = found.collect()
     assert groups_of(labels) == groups_of(edges)
     assert len(labels) == len(set().union(*edges)) and len({row.component for row in labels}) == 4
