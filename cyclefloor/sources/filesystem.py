@@ -1,12 +1,15 @@
 """The few file operations that Spark's readers and writers do not offer.
 
-Listing goes through the session's Hadoop file system. Tasks that write named files have no JVM at
+Listing goes through the session's Hadoop file system. Tasks that use named files have no JVM at
 hand and reach the same storage through Arrow.
 """
 
+import shutil
+import tempfile
 import uuid
 from urllib.parse import unquote, urlsplit
 
+import pyarrow as pa
 from py4j.java_gateway import JavaObject
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
@@ -34,8 +37,8 @@ def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObj
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
 
 
-class FolderWriter:
-    """Writes whole files from inside a task, so that readers and retries never see half of one."""
+class TaskFolder:
+    """A shared folder as a task sees it. Readers and retries never see half of a file."""
 
     def __init__(self, folder_uri: str) -> None:
         address = urlsplit(folder_uri)
@@ -52,3 +55,16 @@ class FolderWriter:
         with self._storage.open_output_stream(draft, compression=None) as stream:
             stream.write(content)
         self._storage.move(draft, f"{self._folder}/{name}")
+
+    def memory_map(self, name: str) -> pa.Buffer:
+        """One file, mapped in place if the folder is mounted and else from a private copy."""
+        path = f"{self._folder}/{name}"
+        if isinstance(self._storage, arrow_fs.LocalFileSystem):
+            return pa.memory_map(path).read_buffer()
+        with (
+            self._storage.open_input_stream(path, compression=None) as remote,
+            tempfile.NamedTemporaryFile() as copy,
+        ):
+            shutil.copyfileobj(remote, copy)
+            copy.flush()
+            return pa.memory_map(copy.name).read_buffer()

@@ -10,9 +10,10 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from cyclefloor.sources.filesystem import hadoop_path
+from cyclefloor.sources.filesystem import hadoop_path, make_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,6 +36,15 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/cyclefloor-{label}-{uuid.uuid4().hex}"
 
 
+def working_folder(spark: SparkSession, label: str) -> str:
+    """Make a folder for files that tasks exchange. It is removed when the application ends."""
+    folder = new_folder(spark, label)
+    uri = make_folder(spark, folder)
+    storage, own_folder = hadoop_path(spark, folder)
+    storage.deleteOnExit(own_folder)
+    return uri
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table.
 
@@ -70,6 +80,19 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
 
 def _write_scratch(rows: DataFrame, label: str) -> tuple[DataFrame, str]:
     """The write fails if the folder exists, so only a folder made here is ever removed."""
-    folder = new_folder(rows.sparkSession, label)
-    rows.write.mode("errorifexists").parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder), folder
+    spark = rows.sparkSession
+    folder = new_folder(spark, label)
+    with _freeing_shuffles(spark):
+        rows.write.mode("errorifexists").parquet(folder, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(folder), folder
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of a finished write, instead of at some later collection."""
+    before = spark.conf.get(FREE_SHUFFLES_SETTING)
+    spark.conf.set(FREE_SHUFFLES_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(FREE_SHUFFLES_SETTING, before)
