@@ -3,14 +3,19 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cyclefloor.llm.decontamination import find_leaks
 from cyclefloor.llm.frames import spread
 from cyclefloor.llm.language_id import fit_language_identifier
+from cyclefloor.llm.near_duplicates import near_duplicate_classes
+from cyclefloor.llm.packing import pack_pieces
 from cyclefloor.llm.quality import fit_quality_classifier
 from cyclefloor.llm.sharding import assign_shards, equal_shards, rendezvous_shard
 from cyclefloor.llm.tables import read_table
+from cyclefloor.llm.tokenizing import tokenize_pieces, tokenizer_path
 
 N_SHARDS = 16
 MIN_QUALITY = 0.3
+PACKING_TOKENIZER, END_ID, SEQUENCE_LENGTH = "word_bpe_49k.json", 1, 4096
 
 
 def in_fold(fold: int, n_folds: int) -> Column:
@@ -44,6 +49,29 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     return assign_shards(records, "doc_id", equal_shards(N_SHARDS)).withColumn("grown_shard", grown)
 
 
+def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The `packing_manifest` of all documents."""
+    return packing_manifest(read_table(spark, sf_dir, "documents"))
+
+
+def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of ``docs`` lies in sequences of 4,096 tokens, with a checksum of its ids."""
+    pieces = tokenize_pieces(
+        spread(docs),
+        tokenizer_path(PACKING_TOKENIZER, tokenizer_dir),
+        end_id=END_ID,
+        max_length=SEQUENCE_LENGTH,
+        by_word=True,
+    )
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
+
+
+def duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's class of exact and near copies, and whether it is the one to ``keep``."""
+    classes = near_duplicate_classes(read_table(spark, sf_dir, "documents"))
+    return classes.withColumn("keep", F.col("doc_id").eqNullSafe(F.col("class_id")))
+
+
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How likely every document is to be of good quality, by the labels that are not held out."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
@@ -58,3 +86,14 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
             (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted"),
         )
     )
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every document, whether it holds benchmark items, how many, and the best similarity."""
+    docs = spread(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    return find_leaks(docs, read_table(spark, sf_dir, "benchmark")).select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.size("leaks").alias("n_items"),
+        F.coalesce(F.array_max("leaks.similarity"), F.lit(0.0)).alias("similarity"),
+    )
