@@ -5,15 +5,21 @@ from pyspark.sql import functions as F
 
 from cyclefloor.llm.decontamination import find_leaks
 from cyclefloor.llm.frames import spread
+from cyclefloor.llm.html_extraction import extract_main_text
 from cyclefloor.llm.language_id import fit_language_identifier
+from cyclefloor.llm.language_model import fit_language_model
 from cyclefloor.llm.near_duplicates import near_duplicate_classes
 from cyclefloor.llm.packing import pack_pieces
+from cyclefloor.llm.permutation_index import build_permutation_index
+from cyclefloor.llm.prefix_trees import build_prefix_trees, unfold_conversations
 from cyclefloor.llm.quality import fit_quality_classifier
 from cyclefloor.llm.sharding import assign_shards, equal_shards, rendezvous_shard
 from cyclefloor.llm.tables import read_table
 from cyclefloor.llm.tokenizing import tokenize_pieces, tokenizer_path
 
 N_SHARDS = 16
+CHAT_TOKENIZER = "byte_bpe_50k.json"
+QUERY_EVERY, N_NEIGHBOURS = 50, 5
 MIN_QUALITY = 0.3
 PACKING_TOKENIZER, END_ID, SEQUENCE_LENGTH = "word_bpe_49k.json", 1, 4096
 
@@ -23,6 +29,29 @@ def in_fold(fold: int, n_folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
 
 
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every page, and its length in code points."""
+    pages = spread(read_table(spark, sf_dir, "pages").select("page_id", "url", "html"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extract_main_text(pages).select("page_id", "url", "text", n_chars)
+
+
+def ngram_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The log10 probability of every document, learned from the six sevenths not held out."""
+    held_out = in_fold(2, 7)
+    docs = spread(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    model = fit_language_model(docs, train=~held_out)
+    return model.score_corpus().select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tries.words.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The language of every document, learned from the four fifths that are not held out."""
     docs = read_table(spark, sf_dir, "documents").select(
@@ -49,6 +78,28 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     return assign_shards(records, "doc_id", equal_shards(N_SHARDS)).withColumn("grown_shard", grown)
 
 
+def conversation_digests(turns: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Digests of each conversation as read back from its prefix tree, to audit the formatting."""
+    tokenizer_file = tokenizer_path(CHAT_TOKENIZER, tokenizer_dir)
+    unfolded = unfold_conversations(build_prefix_trees(turns, tokenizer_file), tokenizer_file)
+    lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return unfolded.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("loss_text").cast("long").alias("loss_chars"),
+        F.sha2("loss_text", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every fiftieth vector, its five nearest among all the others."""
+    vectors = read_table(spark, sf_dir, "embeddings")
+    queries = vectors.filter(F.col("vec_id") % QUERY_EVERY == 0)
+    return build_permutation_index(vectors).search(queries, N_NEIGHBOURS)
+
+
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The `packing_manifest` of all documents."""
     return packing_manifest(read_table(spark, sf_dir, "documents"))
