@@ -49,13 +49,17 @@ class TaskFolder:
             uri = address._replace(scheme=scheme).geturl()
             self._storage, self._folder = arrow_fs.FileSystem.from_uri(uri)
 
-    def write(self, name: str, content: bytes) -> None:
+    def write(self, name: str, content: bytes | pa.Buffer) -> None:
         """Create or replace one file, by way of a hidden draft."""
         draft = f"{self._folder}/.draft-{uuid.uuid4().hex}"
         with self._storage.open_output_stream(draft, compression=None) as stream:
             stream.write(content)
         self._storage.move(draft, f"{self._folder}/{name}")
 
+    def exists(self, name: str) -> bool:
+        """Whether there is a file of this name."""
+        return self._storage.get_file_info(f"{self._folder}/{name}").is_file
+
     def memory_map(self, name: str) -> pa.Buffer:
         """One file, mapped in place if the folder is mounted and else from a private copy."""
         path = f"{self._folder}/{name}"
