@@ -54,18 +54,21 @@ def bounded_sample(examples: DataFrame, stratum: Column, max_rows: int, max_char
 
     Rows are chosen by a hash of their column ``text``, so the sample does not depend on ids, order
     or partitioning. Texts are taken whole; the last one may pass ``max_chars``. A first pass finds
-    the share of each stratum that is needed, so that only that share is shuffled.
+    the share of each stratum that is needed, so that only that share is shuffled. Strata must be
+    few, as the classes of a classifier are.
     """
     marked = examples.withColumns(
         {"_stratum": stratum, "_draw": F.shiftrightunsigned(F.xxhash64("text"), 11) / 2.0**53}
     )
     needed = F.least(max_rows / F.count("*"), max_chars / F.sum(F.length("text") + 1))
-    shares = marked.groupBy("_stratum").agg(needed.alias("_share"))
+    shares = marked.groupBy("_stratum").agg(needed).collect()
+    if not shares:
+        return examples
+    share = F.create_map(*(F.lit(value) for row in shares for value in row))[F.col("_stratum")]
     in_order = Window.partitionBy("_stratum").orderBy("_draw", *examples.columns)
     chars_before = F.sum(F.length("text")).over(in_order) - F.length("text")
     return (
-        marked.join(examples.sparkSession.createDataFrame(shares.toArrow()), "_stratum")
-        .filter(F.col("_draw") < F.col("_share"))
+        marked.filter(F.col("_draw") < share)
         .distinct()
         .withColumns({"_place": F.row_number().over(in_order), "_chars": chars_before})
         .filter((F.col("_place") <= max_rows) & (F.col("_chars") < max_chars))
