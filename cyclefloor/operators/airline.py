@@ -32,10 +32,14 @@ class Airline(NamedTuple):
         return _gain(self.monthly, frequencies) * _gain(self.yearly, YEAR * frequencies)
 
 
-def fit_airline(values: np.ndarray) -> Airline:
-    """Maximise Whittle's likelihood over a grid, on a series without holes."""
+def fit_airline(values: np.ndarray, observed: np.ndarray) -> Airline:
+    """Maximise Whittle's likelihood over a grid. Months that were not ``observed`` are faded out.
+
+    The fading is gradual, because sharp edges would smear the spectrum that is being fitted.
+    """
     changes = np.convolve(values, DIFFERENCING, "valid")
-    taper = np.minimum(1, 4 * np.hanning(len(changes) + 2)[1:-1])
+    evidence = np.convolve(observed, np.full(len(DIFFERENCING), 1 / len(DIFFERENCING)), "valid")
+    taper = np.minimum(1, 4 * np.hanning(len(changes) + 2)[1:-1]) * evidence**2
     n_points = 2 * len(changes) + FILTER_POINTS // 4
     power = np.abs(np.fft.rfft(changes * taper, n_points)) ** 2 / (taper @ taper)
     frequencies = 2 * np.pi * np.fft.rfftfreq(n_points)

@@ -5,6 +5,7 @@ aside first. The airline model is then fitted to the series and to its logarithm
 of the two gives an additive or a proportional pattern that may evolve over the years.
 """
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -45,14 +46,15 @@ def _adjust(months: np.ndarray, values: np.ndarray) -> tuple[np.ndarray]:
     per_calendar_month = np.bincount(months[known] % YEAR, minlength=YEAR)
     if known.sum() < MIN_MONTHS or per_calendar_month.min() < MIN_PER_CALENDAR_MONTH:
         return (adjusted,)
-    places, values = _places(months[known]), values[known]
-    holes = np.setdiff1d(np.arange(places[-1]), places)
+    places, values = months[known] - months[known][0], values[known]
+    observed = np.bincount(places)
+    holes = np.flatnonzero(observed == 0)
 
     smooth, shifts = _first_guess(places, values)
-    model, proportional = fit_airline(smooth), False
+    model, proportional = fit_airline(smooth, observed), False
     if (values > 0).all():
         log_smooth, log_shifts = _first_guess(places, np.log(values))
-        log_model = fit_airline(log_smooth)
+        log_model = fit_airline(log_smooth, observed)
         # The geometric mean puts the two likelihoods on one scale.
         proportional = log_model.variance * np.exp(2 * np.log(values).mean()) < model.variance
 
@@ -66,21 +68,19 @@ def _adjust(months: np.ndarray, values: np.ndarray) -> tuple[np.ndarray]:
     return (adjusted,)
 
 
-def _places(months: np.ndarray) -> np.ndarray:
-    """Positions on the model's calendar. A long break loses whole years, which tell it nothing."""
-    steps = np.diff(months, prepend=months[0])
-    return np.minimum(steps, steps % YEAR + YEAR).cumsum()
-
-
 def _first_guess(places: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The series on a full calendar, with the usual changes in place of holes and shifts."""
-    changes = np.diff(np.interp(np.arange(places[-1] + 1), places, values))
-    by_year = np.pad(changes, (0, -len(changes) % YEAR), constant_values=np.nan).reshape(-1, YEAR)
-    usual = np.resize(np.nanmedian(by_year, axis=0), len(changes))
+    """The series on a full calendar, with the usual changes in place of holes and shifts.
+
+    What is usual is judged only by the changes that lead up to an observed month.
+    """
+    calendar, seen = np.arange(places[-1] + 1), places[1:] - 1
+    changes = np.full(math.ceil(places[-1] / YEAR) * YEAR, np.nan)
+    changes[seen] = np.diff(values) / np.diff(places)
+    usual = np.resize(np.nanmedian(changes.reshape(-1, YEAR), axis=0), places[-1])
 
     usual_path = np.append(0, usual.cumsum())
-    surprises = np.diff(np.interp(np.arange(len(usual_path)), places, values - usual_path[places]))
-    distance = np.abs(surprises)
+    surprises = np.diff(np.interp(calendar, places, values - usual_path[places]))
+    distance = np.abs(surprises[seen])
     deviation = max(DEVIATION_PER_MEDIAN_DISTANCE * np.median(distance), distance.mean())
-    is_shift = distance > SHIFT_DEVIATIONS * deviation
+    is_shift = np.abs(surprises) > SHIFT_DEVIATIONS * deviation
     return usual_path + np.append(0, (surprises * ~is_shift).cumsum()), np.flatnonzero(is_shift) + 1

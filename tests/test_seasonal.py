@@ -24,6 +24,7 @@ KNOWN_SEASONS = {
     "shocked": (SHOCKED + PATTERN, SHOCKED),
     "holes": (np.where(MONTHS % 17 == 5, np.nan, WANDERING + PATTERN), WANDERING),
     "long break": (np.where(abs(MONTHS - 150) < 40, np.nan, WANDERING + PATTERN), WANDERING),
+    "ten-year break": (np.where(MONTHS // 120 == 1, np.nan, WANDERING + PATTERN), WANDERING),
     "negative": (WANDERING - 9 + PATTERN, WANDERING - 9),
 }
 EXACT = {"line": (LINE + PATTERN, LINE), "constant": (0 * LINE + 4, 0 * LINE + 4)}
