@@ -9,12 +9,15 @@ from cyclefloor import plans, streaming
 from cyclefloor.errors import InputError
 from cyclefloor.session import build_session
 from cyclefloor.sources.inputs import Inputs
+from cyclefloor.sources.published import publish
 from cyclefloor.sources.service import SeriesService
-from cyclefloor.sources.stored import publish
 
 # The key is taken from the environment, because arguments show up in process lists and logs.
 ACCESS_KEY_VARIABLE = "CYCLEFLOOR_ACCESS_KEY"
 
+# Options that reach a job as they are.
+PLAIN_OPTIONS = ("run_id", "shift", "hard_bound", "measures", "reference_measure", "columns")
+
 JOBS = {
     name: job
     for package in (plans, streaming)
@@ -61,6 +64,13 @@ def _parser() -> argparse.ArgumentParser:
     add("--input", metavar="TABLE=PATH", type=_location, action="append", help="relocate an input")
     add("--strict", action="store_true", help="stop on bad input instead of setting it aside")
     add("--service-url", help=f"URL with {{series_id}} and {{access_key}} (${ACCESS_KEY_VARIABLE})")
+    add("--connections", type=int, default=SeriesService.connections, help="open requests at most")
+    add("--run-id", help="the download run to start or resume")
+    add("--shift", type=int, metavar="ROWS", help="how far to move peaks; negative is earlier")
+    add("--hard-bound", action=argparse.BooleanOptionalAction, help="keep floors in 0 to the value")
+    add("--measures", type=_names, metavar="A,B", help="the measures to estimate")
+    add("--reference-measure", metavar="NAME", help="the measure whose peaks others may borrow")
+    add("--columns", type=_names, metavar="A,B", help="the columns to adjust for seasons")
     add("--every", metavar="INTERVAL", help='keep a streaming job running, such as "10 minutes"')
     add("--master", help="Spark master, when not run by spark-submit")
     return parser
@@ -71,13 +81,19 @@ def _location(text: str) -> tuple[str, str]:
     return table, path
 
 
+def _names(text: str) -> list[str]:
+    return [name.strip() for name in text.split(",")]
+
+
 def _options(args: argparse.Namespace) -> dict:
     """The job arguments that the command line sets."""
     access_key = os.environ.get(ACCESS_KEY_VARIABLE, "")
+    service = args.service_url and SeriesService(args.service_url, access_key, args.connections)
     options = {
         "out_dir": args.out,
-        "strict": args.strict,
-        "service": args.service_url and SeriesService(args.service_url, access_key),
+        "strict": args.strict or None,
+        "service": service,
         "pace": args.every and streaming.Pace(interval=args.every),
+        **{name: getattr(args, name) for name in PLAIN_OPTIONS},
     }
-    return {name: value for name, value in options.items() if value}
+    return {name: value for name, value in options.items() if value is not None}

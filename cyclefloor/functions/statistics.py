@@ -46,14 +46,19 @@ def fit_line(x: Column, y: Column, min_pairs: int) -> LineFit:
 def fit_plane(first: Column, second: Column, y: Column) -> PlaneFit:
     """Fit y on two non-null regressors over the rows with a y; null unless the fit is unique."""
     u, v = F.when(y.isNotNull(), first), F.when(y.isNotNull(), second)
-    uu, vv, uv = F.var_pop(u), F.var_pop(v), F.covar_pop(u, v)
-    uy, vy = F.covar_pop(u, y), F.covar_pop(v, y)
+    u_slope, v_slope = plane_slopes(
+        F.var_pop(u), F.var_pop(v), F.covar_pop(u, v), F.covar_pop(u, y), F.covar_pop(v, y)
+    )
+    intercept = F.avg(y) - u_slope * F.avg(u) - v_slope * F.avg(v)
+    return PlaneFit(F.count(y), intercept, u_slope, v_slope)
+
+
+def plane_slopes(uu: Column, vv: Column, uv: Column, uy: Column, vy: Column) -> tuple[Column, Column]:
+    """The slopes of y on u and on v, from their covariances; null unless the fit is unique."""
     determinant = uu * vv - uv * uv
     unique = (F.least(uu, vv) >= MIN_VARIANCE) & (determinant > COLLINEARITY * uu * vv)
     u_slope = F.when(unique, F.try_divide(uy * vv - vy * uv, determinant))
-    v_slope = F.when(unique, F.try_divide(vy * uu - uy * uv, determinant))
-    intercept = F.avg(y) - u_slope * F.avg(u) - v_slope * F.avg(v)
-    return PlaneFit(F.count(y), intercept, u_slope, v_slope)
+    return u_slope, F.when(unique, F.try_divide(vy * uu - uy * uv, determinant))
 
 
 def weighted_mean(value: str, weight: str) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cyclefloor.functions.statistics import MIN_VARIANCE
 from cyclefloor.operators.graph import label_components
 from cyclefloor.operators.spreading import costly_groups
+from cyclefloor.workspace import materialize
 
 BLOCK_SIZE = 512
 MIN_COMMON_QUARTERS = 20
@@ -80,8 +81,10 @@ def _tiles(profiles: DataFrame, families: DataFrame, block_size: int) -> Grouped
     n_blocks = children.groupBy("parent_country").agg(
         F.ceil(F.count("*") / block_size).alias("n_blocks")
     )
+    # Spark can split the join of a huge family only if both of its sides are plain tables.
+    sized = children.join(materialize(n_blocks, "family-sizes"), "parent_country")
     copies = (
-        profiles.join(children.join(n_blocks, "parent_country"), "country")
+        profiles.join(sized, "country")
         .withColumn("block", F.pmod(F.xxhash64("country"), "n_blocks"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})

@@ -47,7 +47,7 @@ def series_threshold(series: Series, multiplier: Column | float) -> Column:
 def dating_step(series: Series, threshold: str, suffix: str = "") -> Step:
     """A step that flags the turns under a column of thresholds, and counts the earlier ones."""
     outputs = {f"is_peak{suffix}": "int", f"is_trough{suffix}": "int", f"episode{suffix}": "bigint"}
-    return Step(_flag_turns, (series.value, threshold), outputs)
+    return Step(flag_turns, (series.value, threshold), outputs)
 
 
 def date_cycles(
@@ -89,7 +89,8 @@ def flag_turning_points(panel: DataFrame, series: Series, events: DataFrame) ->
     return panel.join(flags, series.row_key, "left").fillna(0, ["is_peak", "is_trough"])
 
 
-def _flag_turns(values: np.ndarray, threshold: np.ndarray) -> tuple[np.ndarray, ...]:
+def flag_turns(values: np.ndarray, threshold: np.ndarray) -> tuple[np.ndarray, ...]:
+    """One series' peak flags, trough flags and episodes, under the threshold on its first row."""
     turns = scan_turns(values.tolist(), (-values).tolist(), float(threshold[0]))
     is_peak, is_trough = np.zeros((2, len(values)), np.int32)
     is_peak[turns[0::2]] = 1

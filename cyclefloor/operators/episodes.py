@@ -1,12 +1,15 @@
 """Cutting flagged series into episodes (turn to turn) and cycles (peak to peak).
 
-The window expressions accept any 0/1 flags: detected, announced, borrowed or shifted. Kinds need
-not alternate, and a row may carry both.
+The window expressions accept any 0/1 flags, detected or announced. Steps do the like within the
+pass that dates a series, which saves shuffling it again. Kinds need not alternate, and a row may
+carry both.
 """
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cyclefloor.operators.sequential import Step
 from cyclefloor.series import Series
 
 INITIAL, DOWNTURN, RECOVERY = "initial", "downturn", "recovery"
@@ -22,19 +25,36 @@ def cycle_ids(series: Series, peak: str = "is_peak") -> Column:
     return F.sum(peak).over(series.so_far) - F.col(peak)
 
 
-def episode_pace(series: Series, difference: str, episode: str = "episode") -> Column:
-    """The mean first difference of the row's episode."""
-    return F.avg(difference).over(Window.partitionBy(*series.keys, episode))
+def pace_step(difference: str, suffix: str = "") -> Step:
+    """A step that adds the `episode_pace` of ``episode<suffix>`` as ``pace<suffix>``."""
+    inputs = (difference, f"episode{suffix}")
+    return Step(lambda *columns: (episode_pace(*columns),), inputs, {f"pace{suffix}": "double"})
 
 
-def shift_peaks(series: Series, rows: int, peak: str = "is_peak") -> Column:
-    """Peak flags moved by ``rows``, negative being earlier; flags pushed off an end are lost."""
-    return F.lag(peak, rows, 0).over(series.ordered)
+def shifting_step(rows: int, suffix: str) -> Step:
+    """A step that adds ``is_peak``, ``episode`` and ``cycle`` as they are after `shift_peaks`."""
 
+    def renumber(is_peak: np.ndarray, is_trough: np.ndarray) -> tuple[np.ndarray, ...]:
+        moved = shift_peaks(is_peak, rows)
+        return moved, (moved + is_trough).cumsum() - (moved | is_trough), moved.cumsum() - moved
 
-def single_episode(series: Series) -> Column:
-    """Whether the row's series has no turning point at all."""
-    return F.max(F.col("is_peak") + F.col("is_trough")).over(series.whole) == 0
+    outputs = {f"is_peak{suffix}": "int", f"episode{suffix}": "bigint", f"cycle{suffix}": "bigint"}
+    return Step(renumber, ("is_peak", "is_trough"), outputs)
+
+
+def episode_pace(differences: np.ndarray, episodes: np.ndarray) -> np.ndarray:
+    """On each row of one series, the mean of the known first differences of its episode."""
+    known = ~np.isnan(differences)
+    counts = np.bincount(episodes, known)
+    totals = np.bincount(episodes, np.where(known, differences, 0.0))
+    return (totals / np.where(counts > 0, counts, np.nan))[episodes]
+
+
+def shift_peaks(is_peak: np.ndarray, rows: int) -> np.ndarray:
+    """One series' flags moved by ``rows``, negative being earlier; those pushed off an end are lost."""
+    places, moved = np.flatnonzero(is_peak == 1) + rows, np.zeros(len(is_peak), np.int32)
+    moved[places[(places >= 0) & (places < len(moved))]] = 1
+    return moved
 
 
 def follows_peak(series: Series) -> Column:

@@ -1,13 +1,13 @@
 """The estimator: date each series, draw a curve through its peaks and clamp it into a floor."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cyclefloor.functions.gaps import clamp_floor
 from cyclefloor.operators.dating import date_cycles
-from cyclefloor.operators.episodes import cycle_ids, episode_ids, episode_pace, shift_peaks
+from cyclefloor.operators.episodes import pace_step, shifting_step
 from cyclefloor.operators.panel import first_difference, keep_finite, series_position
 from cyclefloor.operators.sequential import Step, run_steps
 from cyclefloor.operators.spline import curve_step
@@ -32,8 +32,8 @@ def estimate_floor(
     panel = keep_finite(panel, series).withColumns(
         {"pos": series_position(series), "_difference": _difference(series, difference)}
     )
-    fitted = fit_floor(panel, series, multiplier, hard_bound)
-    return fitted.withColumn("pace", episode_pace(series, "_difference")).drop("_difference")
+    fitted = fit_floor(panel, series, multiplier, hard_bound, then=[pace_step("_difference")])
+    return fitted.drop("_difference")
 
 
 def fit_floor(
@@ -54,7 +54,7 @@ def fit_floor(
     """
     shifts = {"": 0, **(shifts or {})}
     curves = date_cycles(panel, series, multiplier, then=[*_curve_steps(series, shifts), *then])
-    return _clamp_curves(curves, series, hard_bound, shifts)
+    return clamp_curves(curves, series, hard_bound, shifts)
 
 
 def floor_through_peaks(
@@ -66,7 +66,7 @@ def floor_through_peaks(
     """Add curves, floors and the gap as `fit_floor` does, through peaks given in ``is_peak``."""
     shifts = {"": 0, **(shifts or {})}
     curves = run_steps(flagged, series, *_curve_steps(series, shifts))
-    return _clamp_curves(curves, series, hard_bound, shifts)
+    return clamp_curves(curves, series, hard_bound, shifts)
 
 
 def shifted_floor(
@@ -83,18 +83,9 @@ def shifted_floor(
     floor carries the suffix ``_lb``; that floor may lie on either side of the first.
     """
     panel = keep_finite(panel, series).withColumn("_difference", _difference(series, difference))
-    return (
-        fit_floor(panel, series, multiplier, hard_bound, shifts={"_lb": shift})
-        .withColumns({"is_peak_lb": shift_peaks(series, shift), "is_trough_lb": F.col("is_trough")})
-        .withColumns(
-            {
-                "episode_lb": episode_ids(series, "is_peak_lb", "is_trough_lb"),
-                "cycle_lb": cycle_ids(series, "is_peak_lb"),
-            }
-        )
-        .withColumn("pace_lb", episode_pace(series, "_difference", "episode_lb"))
-        .drop("_difference")
-    )
+    steps = [shifting_step(shift, "_lb"), pace_step("_difference", "_lb")]
+    fitted = fit_floor(panel, series, multiplier, hard_bound, shifts={"_lb": shift}, then=steps)
+    return fitted.withColumn("is_trough_lb", F.col("is_trough")).drop("_difference")
 
 
 def _difference(series: Series, given: str | None) -> Column:
@@ -105,14 +96,15 @@ def _curve_steps(series: Series, shifts: Mapping[str, int]) -> list[Step]:
     return [curve_step(series, f"curve{suffix}", shift=rows) for suffix, rows in shifts.items()]
 
 
-def _clamp_curves(
-    curves: DataFrame, series: Series, hard_bound: Column | bool, shifts: Mapping[str, int]
+def clamp_curves(
+    curves: DataFrame, series: Series, hard_bound: Column | bool, suffixes: Iterable[str]
 ) -> DataFrame:
+    """Add a ``floor<suffix>`` for each ``curve<suffix>``, and the ``gap`` above the plain one."""
     value = F.col(series.value)
     floors = {
         f"floor{suffix}": F.when(
             F.lit(hard_bound), clamp_floor(F.col(f"curve{suffix}"), value)
         ).otherwise(F.col(f"curve{suffix}"))
-        for suffix in shifts
+        for suffix in suffixes
     }
     return curves.withColumns(floors).withColumn("gap", value - F.col("floor"))

@@ -1,16 +1,31 @@
 """Floors for several measures of the same economies at once."""
 
 from collections.abc import Collection, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cyclefloor.operators.dating import date_cycles
-from cyclefloor.operators.episodes import cycle_ids, episode_pace, single_episode
-from cyclefloor.operators.floor import ONE_ROW_EARLIER, floor_through_peaks
+from cyclefloor.operators.dating import flag_turns, series_threshold
+from cyclefloor.operators.episodes import episode_pace, shift_peaks
+from cyclefloor.operators.floor import ONE_ROW_EARLIER, clamp_curves
 from cyclefloor.operators.panel import first_difference, keep_finite
+from cyclefloor.operators.sequential import Step, run_steps
+from cyclefloor.operators.spline import curve_through
 from cyclefloor.series import Series
 
+FITTED = {
+    "is_peak": "int",
+    "is_trough": "int",
+    "episode": "bigint",
+    "cycle": "bigint",
+    "pace": "double",
+    "curve": "double",
+    "curve_lb": "double",
+    "borrowed": "boolean",
+}
+
 # The result columns of a measure, and the suffix that each has in the wide form.
 WIDE_SUFFIXES = {
     "level": "",
@@ -30,7 +45,12 @@ def stack_measures(
 ) -> DataFrame:
     """One series per key and ``measure``: its finite ``level`` and its ``level_diff``."""
     series = _measure_series(keys, time)
-    stacked = panel.repartition(*keys).unpivot([*keys, time], list(measures), "measure", "level")
+    levels = [
+        F.struct(F.lit(name).alias("measure"), F.col(name).cast("double").alias("level"))
+        for name in measures
+    ]
+    # Unlike ``unpivot``, this keeps the layout by key, which then serves every later step.
+    stacked = panel.repartition(*keys).select(*keys, time, F.inline(F.array(*levels)))
     return keep_finite(stacked, series).withColumn("level_diff", first_difference(series))
 
 
@@ -53,34 +73,25 @@ def multi_measure_floor(
     if not isinstance(hard_bound, bool):
         hard_bound = F.col("measure").isin(list(hard_bound))
 
-    # Partitioning by key alone serves the windows both across measures and along them.
-    dated = date_cycles(stacked, series, multiplier).repartition(*keys)
-    paced = dated.withColumn("pace", episode_pace(series, "level_diff"))
-    anchored = borrow_anchors(paced, keys, time, reference_measure)
+    together = Series(tuple(keys), time, "level")
+    prepared = stacked.withColumn("_threshold", series_threshold(series, multiplier)).withColumn(
+        "_moment", F.dense_rank().over(together.ordered)
+    )
+    step = Step(
+        partial(_fit_measures, reference_measure, shift),
+        ("measure", "_moment", "level", "level_diff", "_threshold"),
+        FITTED,
+    )
     return (
-        floor_through_peaks(anchored, series, hard_bound, shifts={"_lb": shift})
+        clamp_curves(run_steps(prepared, together, step), series, hard_bound, ("", "_lb"))
         .withColumnsRenamed({"floor": "level_floor", "floor_lb": "level_floor_lb"})
         .select(*series.row_key, *WIDE_SUFFIXES)
     )
 
 
-def borrow_anchors(
-    dated: DataFrame, keys: Sequence[str], time: str, reference_measure: str
-) -> DataFrame:
-    """Give series without any turning point the peaks and cycles of ``reference_measure``.
-
-    Troughs and episodes are not copied. ``borrowed`` marks every row of a series that got a peak.
-    """
-    series = _measure_series(keys, time)
-    on_offer = F.when(F.col("measure") == reference_measure, F.col("is_peak")).otherwise(0)
-    offered = F.col("_offered")
-    return (
-        dated.withColumn("_offered", F.max(on_offer).over(Window.partitionBy(*keys, time)))
-        .withColumn("borrowed", single_episode(series) & (F.max(offered).over(series.whole) == 1))
-        .withColumn("is_peak", F.when(F.col("borrowed"), offered).otherwise(F.col("is_peak")))
-        .withColumn("cycle", cycle_ids(series))
-        .drop("_offered")
-    )
+def borrow_anchors(is_peak: np.ndarray, moments: np.ndarray, on_offer: np.ndarray) -> np.ndarray:
+    """A series' own peak flags or, if it is a single episode, flags at the moments ``on_offer``."""
+    return is_peak if is_peak.any() else np.isin(moments, on_offer).astype(np.int32)
 
 
 def widen_measures(
@@ -97,3 +108,33 @@ def widen_measures(
 
 def _measure_series(keys: Sequence[str], time: str) -> Series:
     return Series((*keys, "measure"), time, "level")
+
+
+def _fit_measures(
+    reference_measure: str,
+    shift: int,
+    measures: np.ndarray,
+    moments: np.ndarray,
+    levels: np.ndarray,
+    differences: np.ndarray,
+    thresholds: np.ndarray,
+) -> tuple[np.ndarray, ...]:
+    """Date, borrow and fit all measures of one key, the reference first; troughs are not lent."""
+    results, on_offer = np.empty((len(FITTED), len(levels))), moments[:0]
+    for measure in sorted(set(measures), key=lambda name: name != reference_measure):
+        rows = np.flatnonzero(measures == measure)
+        own_peaks, is_trough, episode = flag_turns(levels[rows], thresholds[rows])
+        is_peak = borrow_anchors(own_peaks, moments[rows], on_offer)
+        if measure == reference_measure:
+            on_offer = moments[rows][is_peak == 1]
+        results[:-1, rows] = (
+            is_peak,
+            is_trough,
+            episode,
+            is_peak.cumsum() - is_peak,
+            episode_pace(differences[rows], episode),
+            curve_through(levels[rows], np.flatnonzero(is_peak)),
+            curve_through(levels[rows], np.flatnonzero(shift_peaks(is_peak, shift))),
+        )
+        results[-1, rows] = (is_peak != own_peaks).any()
+    return tuple(results)

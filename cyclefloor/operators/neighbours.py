@@ -1,9 +1,10 @@
-"""Exact nearest neighbours without comparing all pairs.
+"""Nearest neighbours without comparing all pairs.
 
 Space is cut into cells around centres learned from a bounded sample. Each point first finds, among
-a few points of its own cell, a radius that certainly holds its neighbours. It then visits only the
-cells that this radius reaches. A crowded cell is searched as a grid of tiles of bounded size: its
-*visitors* are split into *lanes*, its *residents* into *shards*, and each lane meets each shard.
+a few points of its own cell, a radius that certainly holds its neighbours. Of the cells that this
+radius reaches, it then visits a fixed number, nearest first. A crowded cell is searched as a grid of
+tiles of bounded size: its *visitors* are split into *lanes*, its *residents* into *shards*, and each
+lane meets each shard.
 """
 
 import math
@@ -23,6 +24,7 @@ MAX_CELLS = 8_192
 SAMPLE_PER_CELL = 8
 CENTRE_REFINEMENTS = 5
 TILE_SIDE = 4_096
+N_PROBES = 8
 ROWS_PER_PRODUCT = 1_024
 # Covers the rounding of distances that are computed from inner products.
 SLACK = 1e-6
@@ -44,10 +46,13 @@ class Cells(NamedTuple):
 CELL_TYPE = "struct<cell: bigint, n_lanes: bigint, n_shards: bigint>"
 
 
-def nearest_neighbours(points: DataFrame, k: int, tile_side: int = TILE_SIDE) -> DataFrame:
+def nearest_neighbours(
+    points: DataFrame, k: int, tile_side: int = TILE_SIDE, n_probes: int = N_PROBES
+) -> DataFrame:
     """For each ``name``, the ``k`` others whose ``vector`` is nearest: ``rank, peer, distance``.
 
-    ``points`` is read several times and should be a stored table.
+    ``points`` is read several times and should be a stored table. With ``n_probes`` of
+    `MAX_CELLS` the search is exact.
     """
     cells = _learn_cells(points, tile_side)
 
@@ -67,7 +72,7 @@ def nearest_neighbours(points: DataFrame, k: int, tile_side: int = TILE_SIDE) ->
     visitors = (
         costly_groups(located(points).withColumn("lane", part_of("n_lanes")), "cell", "lane")
         .applyInArrow(
-            lambda group: _plan_visits(group, cells, k),
+            lambda group: _plan_visits(group, cells, k, n_probes),
             f"name string, vector array<double>, visits array<{CELL_TYPE}>",
         )
         .select("name", "vector", F.inline("visits"))
@@ -94,7 +99,7 @@ def nearest_neighbours(points: DataFrame, k: int, tile_side: int = TILE_SIDE) ->
 
 
 def _learn_cells(points: DataFrame, tile_side: int) -> Cells | None:
-    """About the square root of the number of points in cells; they affect speed, never results."""
+    """About the square root of the number of points in cells."""
     n_points = points.count()
     if not n_points:
         return None
@@ -114,8 +119,8 @@ def _learn_cells(points: DataFrame, tile_side: int) -> Cells | None:
     return Cells(centres, parts_needed(sample), parts_needed(np.unique(sample, axis=0)))
 
 
-def _plan_visits(group: pa.Table, cells: Cells, k: int) -> pa.Table:
-    """List the cells whose border with the home cell lies within each point's radius."""
+def _plan_visits(group: pa.Table, cells: Cells, k: int, n_probes: int) -> pa.Table:
+    """List the nearest cells whose border with the home cell is within each point's radius."""
     vectors, home = _matrix(group["vector"]), group["cell"][0].as_py()
     separation = np.linalg.norm(cells.centres - cells.centres[home], axis=1)
     visits = []
@@ -125,6 +130,7 @@ def _plan_visits(group: pa.Table, cells: Cells, k: int) -> pa.Table:
         if len(vectors) > k:
             radius = np.sqrt(np.partition(_squared_distances(vectors[rows], vectors), k)[:, [k]])
             reached = to_centres - to_centres[:, [home]] <= 2 * separation * (radius + SLACK)
+        np.put_along_axis(reached, to_centres.argsort()[:, max(n_probes, k + 1) :], False, axis=1)
         offsets = np.append(0, reached.sum(axis=1).cumsum())
         visits.append(pa.ListArray.from_arrays(offsets, cells.describe(np.nonzero(reached)[1])))
     return group.select(["name", "vector"]).append_column("visits", pa.chunked_array(visits))

@@ -4,17 +4,21 @@ An *observation* is one series' reading for one day. Each time it is published i
 release may revise or withdraw the value. Rates stay exact decimals until they are averaged.
 """
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cyclefloor.functions.exact import exact_mean
 from cyclefloor.functions.parsing import RATE_LIMIT, is_missing, parse_day, parse_rate
+from cyclefloor.functions.periods import to_quarter
 from cyclefloor.operators.projection import with_columns_once
 
 OK, MISSING, BAD_DATE, BAD_VALUE = "ok", "missing", "bad_date", "bad_value"
 
 OBSERVATION_KEY = ("country", "series_id", "obs_day")
+OBSERVATION_YEAR = "year(obs_day)"
 RELEASE_SCHEMA = (
     "country string, series_id string, obs_day date, released_at timestamp, urate decimal(18,9)"
 )
@@ -31,6 +35,24 @@ def unreadable_readings(raw: DataFrame) -> DataFrame:
     return unreadable.select(*raw.columns, F.col("status").alias("reason"))
 
 
+def quarterly_means_and_rejects(raw: DataFrame, keys: Sequence[str], *details: str) -> DataFrame:
+    """Both results of reading ``raw`` from one parse, told apart by their ``status``.
+
+    ``ok`` rows have a key's ``quarter`` and exact ``mean``. Each unreadable row stays by itself,
+    with its raw text and ``details``. Missing values leave a ``missing`` row per key.
+    """
+    status = F.col("status")
+    quarter = F.when(status == OK, F.trunc("obs_day", "quarter")).alias("quarter")
+    kept = [
+        F.when(status.isin(BAD_DATE, BAD_VALUE), F.col(name)).alias(name)
+        for name in (*details, "obs_date", "urate")
+    ]
+    grouped = _parse(raw).groupBy(*keys, status, quarter, *kept)
+    return grouped.agg(exact_mean("_number").alias("mean")).withColumn(
+        "quarter", to_quarter("quarter")
+    )
+
+
 def readable_releases(raw: DataFrame) -> DataFrame:
     """The typed releases of a raw feed; a null ``urate`` withdraws the value."""
     readable = type_readings(raw).filter(F.col("status").isin(OK, MISSING))

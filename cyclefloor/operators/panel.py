@@ -11,8 +11,6 @@ from cyclefloor.functions.parsing import finite
 from cyclefloor.functions.periods import quarter_at, quarter_index, to_quarter
 from cyclefloor.series import Series
 
-MAX_PUSHED_KEYS = 100
-
 
 def series_position(series: Series) -> Column:
     """The row's place in its series, from 0. Calendar holes are stepped over."""
@@ -46,16 +44,7 @@ def trim_start(panel: DataFrame, series: Series, start: Column) -> DataFrame:
 
 
 def select_series(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows that match a row of ``wanted`` on all of its columns.
-
-    If the first column of ``wanted`` has only a few values, they also become a filter that Spark
-    pushes into the scan, so that a small change reads little of a large table. Finding that out
-    runs a job, so ``wanted`` should be cheap to compute.
-    """
-    leading = wanted.columns[0]
-    names = wanted.select(leading).distinct().take(MAX_PUSHED_KEYS + 1)
-    if len(names) <= MAX_PUSHED_KEYS:
-        rows = rows.filter(F.col(leading).isin([name for (name,) in names]))
+    """The rows that match a row of ``wanted`` on all of its columns."""
     return rows.join(wanted, wanted.columns, "left_semi")
 
 

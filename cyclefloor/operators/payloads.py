@@ -1,8 +1,11 @@
 """Judging and unpacking the JSON responses of the series service."""
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cyclefloor.operators.observations import OK, quarterly_means_and_rejects
 from cyclefloor.operators.projection import with_columns_once
 from cyclefloor.operators.spreading import salted_join
 
@@ -10,26 +13,33 @@ HTTP_OK = 200
 HTTP_ERROR, BAD_BODY = "http_error", "bad_body"
 
 # The part of a response that is kept; all other fields are skipped.
-BODY_SCHEMA = "struct<observations: array<struct<date: string, value: string>>>"
-STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "corrupt"}
+BODY_FIELDS = "observations: array<struct<date: string, value: string>>"
+STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+}
+# A field name that no body can know.
+SEAL = f"seal_{uuid.uuid4().hex}"
+RESPONSE_COLUMNS = ("series_id", "fetch_id", "fetched_at", "http_status", "reason")
 
 
 def judge_responses(responses: DataFrame) -> DataFrame:
     """Add why a response is unusable (``reason``) or, if it is usable, its ``observations``.
 
     A usable response has status 200 and a complete JSON object with an observations array. Spark's
-    parser ignores whatever follows the first object and salvages what it can of a broken one, so
-    the body is put in an envelope and counts only if the parser reaches the envelope's last field.
+    parser ignores whatever follows the first object and salvages what it can of a broken one. So the
+    body is put in an array before a seal, and counts only if the seal is the very next element.
     """
     succeeded = F.col("http_status").eqNullSafe(HTTP_OK)
+    sealed = F.concat(F.lit(f'{{"{SEAL}":['), "body", F.lit(f',{{"{SEAL}":true}}]}}'))
     envelope = F.from_json(
-        F.when(succeeded, F.concat(F.lit('{"body":'), "body", F.lit(',"intact":true}'))),
-        f"body {BODY_SCHEMA}, intact boolean, corrupt string",
+        F.when(succeeded, sealed),
+        f"{SEAL} array<struct<{BODY_FIELDS}, {SEAL}: boolean>>, corrupt string",
         STRICT_JSON,
     )
-    observations = F.when(
-        F.col("_parsed.intact") & F.isnull("_parsed.corrupt"), F.col("_parsed.body.observations")
-    )
+    body, seal = (F.get(f"_parsed.{SEAL}", place) for place in (0, 1))
+    observations = F.when(seal[SEAL] & F.isnull("_parsed.corrupt"), body["observations"])
     reason = F.when(~succeeded, HTTP_ERROR).when(observations.isNull(), BAD_BODY)
     return with_columns_once(responses, {"_parsed": envelope}).select(
         *responses.columns, observations.alias("observations"), reason.alias("reason")
@@ -43,12 +53,39 @@ def sift_responses(payloads: DataFrame) -> DataFrame:
     series that was downloaded very often adds nothing to the shuffle.
     """
     response = F.struct("fetch_id", "fetched_at", "http_status", "observations")
-    unusable_fetch = F.when(F.isnotnull("reason"), F.col("fetch_id"))
+    unusable_fetch = F.when(F.isnotnull("reason"), F.col("fetch_id")).alias("unusable_fetch")
     return (
         judge_responses(payloads)
         .groupBy("series_id", "reason", unusable_fetch)
         .agg(F.max_by(response, F.struct("fetched_at", "fetch_id")).alias("newest"))
-        .select("series_id", "newest.*", "reason")
+        .select("series_id", "newest.*", "reason", "unusable_fetch")
+    )
+
+
+def summarize_responses(sifted: DataFrame) -> DataFrame:
+    """`quarterly_means_and_rejects` of each sifted response; an unusable one gives just one row.
+
+    The groups lie within those of the sifting, so histories are not shuffled again.
+    """
+    keys = sifted.drop("observations").columns
+    readings = sifted.select(*keys, F.posexplode_outer("observations")).select(
+        *keys, F.col("pos").alias("ordinal"), *_raw_reading()
+    )
+    return quarterly_means_and_rejects(readings, keys, "ordinal")
+
+
+def downloaded_quarters(manifest: DataFrame, summary: DataFrame) -> DataFrame:
+    """The quarterly panel of the manifest's countries, from `summarize_responses`."""
+    means = summary.filter(F.col("status") == OK).select("series_id", "quarter", "mean")
+    joined = salted_join(requested_series(manifest), means, "series_id", spread_by="country")
+    return joined.select("country", "quarter", F.col("mean").alias("urate"))
+
+
+def unreadable_observations(manifest: DataFrame, summary: DataFrame) -> DataFrame:
+    """The manifest countries' observations with a bad date or value, from `summarize_responses`."""
+    rejects = summary.dropna(subset="ordinal")
+    return rejects.join(requested_series(manifest), "series_id").selectExpr(
+        "country", "ordinal", "series_id", "fetch_id", "obs_date", "urate", "status AS reason"
     )
 
 
@@ -59,7 +96,7 @@ def usable_responses(sifted: DataFrame) -> DataFrame:
 
 def unusable_responses(sifted: DataFrame) -> DataFrame:
     """The sifted responses that have a ``reason``; ``fetch_id`` leads back to their bodies."""
-    return sifted.filter(F.isnotnull("reason")).drop("observations")
+    return sifted.filter(F.isnotnull("reason")).select(*RESPONSE_COLUMNS)
 
 
 def requested_series(manifest: DataFrame) -> DataFrame:
@@ -72,12 +109,9 @@ def flatten_observations(manifest: DataFrame, responses: DataFrame) -> DataFrame
     return (
         salted_join(requested_series(manifest), responses, "series_id", spread_by="country")
         .select("country", "series_id", "fetch_id", F.posexplode("observations"))
-        .select(
-            "country",
-            F.col("pos").alias("ordinal"),
-            "series_id",
-            "fetch_id",
-            F.col("col.date").alias("obs_date"),
-            F.col("col.value").alias("urate"),
-        )
+        .select("country", F.col("pos").alias("ordinal"), "series_id", "fetch_id", *_raw_reading())
     )
+
+
+def _raw_reading() -> tuple[Column, Column]:
+    return F.col("col.date").alias("obs_date"), F.col("col.value").alias("urate")

@@ -24,6 +24,7 @@ OUTPUTS = (
     "recovery_drift",
     "downturn_duration",
     "recovery_duration",
+    "converged",
 )
 
 
@@ -53,7 +54,8 @@ def regime_step(change: str) -> Step:
 
     The downturn is the regime with the higher mean change. ``downturn_probability`` is given the
     whole series, and ``filtered_probability`` given the changes so far under the same parameters.
-    Drifts are the regimes' mean changes and durations their expected lengths in rows.
+    Drifts are the regimes' mean changes and durations their expected lengths in rows. ``converged``
+    is 1, or 0 if the parameters were still moving after `MAX_ITERATIONS`.
     """
     return Step(_fit, (change,), dict.fromkeys(OUTPUTS, "double"), stacked=True)
 
@@ -84,6 +86,7 @@ def _fit(lengths: np.ndarray, changes: np.ndarray) -> tuple[np.ndarray, ...]:
         centre + spread * model.falling_mean,
         1 / (1 - model.stay_rising),
         1 / (1 - model.stay_falling),
+        ~np.isin(np.arange(len(fittable)), moving),
     )
     outputs = np.full((len(results), lengths.max(), len(lengths)), np.nan)
     for output, result in zip(outputs, results, strict=True):

@@ -19,7 +19,7 @@ from cyclefloor.series import Series
 OPENS_SERIES = "_opens_series"
 BLOCK_ROWS = 100_000
 MAX_STACK_CELLS = 250_000
-NUMPY_TYPES = {"int": np.int32, "bigint": np.int64, "double": np.float64}
+NUMPY_TYPES = {"boolean": np.bool_, "int": np.int32, "bigint": np.int64, "double": np.float64}
 
 
 @dataclass(frozen=True)

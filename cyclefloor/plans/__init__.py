@@ -45,6 +45,7 @@ from cyclefloor.plans.estimation.floors import (
     shifted_floor,
 )
 from cyclefloor.plans.estimation.other_panels import (
+    measure_gap_response,
     multi_measure_floor,
     multi_measure_floor_wide,
     native_frequency_gaps,
@@ -76,13 +77,14 @@ from cyclefloor.plans.ingestion.feed import (
     rate_outliers,
     release_revision_stats,
     resample_observations,
+    splice_feed_series,
 )
 from cyclefloor.plans.ingestion.history import observation_history
 from cyclefloor.plans.ingestion.parameters import load_parameters
 from cyclefloor.plans.ingestion.reconciliation import source_reconciliation
 from cyclefloor.plans.models.classifier import downturn_classifier
 from cyclefloor.plans.models.clusters import cycle_shape_clusters
-from cyclefloor.plans.models.forecasts import gap_persistence, rate_forecast
+from cyclefloor.plans.models.forecasts import forecast_backtest, gap_persistence, rate_forecast
 from cyclefloor.plans.models.regimes import regime_switching_phases
 from cyclefloor.plans.models.trends import lower_envelope_floor, smooth_trend_gap
 from cyclefloor.plans.publishing.audit import publication_audit
@@ -97,11 +99,11 @@ from cyclefloor.plans.publishing.refresh import (
     publish_gap_table,
     refresh_all_outputs,
 )
-from cyclefloor.plans.publishing.revisions import (
-    gap_revision_report,
+from cyclefloor.plans.publishing.revisions import gap_revision_report, turning_point_changes
+from cyclefloor.plans.publishing.updates import (
     incremental_gap_refresh,
     merge_panel_revisions,
-    turning_point_changes,
+    republish_after_revisions,
 )
 from cyclefloor.plans.publishing.variants import (
     adjusted_gap_table,
@@ -138,6 +140,7 @@ __all__ = [
     "floor_curve",
     "floor_fit_report",
     "floor_timing_band",
+    "forecast_backtest",
     "gap_percentiles_approx",
     "gap_persistence",
     "gap_revision_report",
@@ -149,6 +152,7 @@ __all__ = [
     "linear_floor_curve",
     "load_parameters",
     "lower_envelope_floor",
+    "measure_gap_response",
     "merge_panel_revisions",
     "multi_measure_floor",
     "multi_measure_floor_wide",
@@ -172,6 +176,7 @@ __all__ = [
     "refresh_all_outputs",
     "regime_switching_phases",
     "release_revision_stats",
+    "republish_after_revisions",
     "resample_observations",
     "residual_seasonality",
     "seasonal_adjust_additive",
@@ -183,6 +188,7 @@ __all__ = [
     "similar_gap_paths",
     "smooth_trend_gap",
     "source_reconciliation",
+    "splice_feed_series",
     "synchronous_groups",
     "turning_point_calendar",
     "turning_point_changes",

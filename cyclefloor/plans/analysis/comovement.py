@@ -54,9 +54,11 @@ def synchronous_groups(spark: SparkSession, source: Source) -> DataFrame:
     groups = members.groupBy("component").agg(
         F.min("country").alias("group_name"), F.count("*").alias("group_size")
     )
+    # Spark can split the join of a giant group only if both of its sides are plain tables.
+    named = members.join(materialize(groups, "group-names"), "component")
     return (
         profiles.select("country")
-        .join(members.join(groups, "component"), "country", "left")
+        .join(named, "country", "left")
         .join(links.groupBy("country").agg(F.sum("n_links").alias("n_links")), "country", "left")
         .withColumn("group_name", F.coalesce("group_name", "country"))
         .fillna({"group_size": 1, "n_links": 0})
@@ -116,7 +118,8 @@ def common_gap_effects(spark: SparkSession, source: Source) -> DataFrame:
 def similar_gap_paths(spark: SparkSession, source: Source, *, peers: int = 5) -> DataFrame:
     """Each country's closest peers by the Euclidean distance of their last ten years of gaps.
 
-    Only countries with a gap in all of those quarters take part. The search is exact.
+    Only countries with a gap in all of those quarters take part. Distances are exact, but the
+    search looks only in the regions nearest to each path, and so may miss a peer.
     """
     inputs = Inputs(spark, source)
     age = latest_quarter_index(inputs.read("urate_quarterly")) - F.col("period")

@@ -4,13 +4,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cyclefloor.functions.periods import parse_quarter
+from cyclefloor.operators.parameters import countries_without_parameters
 from cyclefloor.plans.stages import chronology, dated_rates, estimable_countries, kept_rates
 from cyclefloor.sources.inputs import Inputs, Source
+from cyclefloor.sources.published import publish
+from cyclefloor.workspace import new_folder
 
 
-def prepare_series(spark: SparkSession, source: Source) -> DataFrame:
-    """The rows that the estimator sees: trimmed, numbered, differenced and given a multiplier."""
-    return kept_rates(Inputs(spark, source), "pos", "urate_diff").select(
+def prepare_series(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
+    """The rows that the estimator sees: trimmed, numbered, differenced and given a multiplier.
+
+    Countries without valid parameters are reported in ``<out_dir>/quarantine/countries``.
+    """
+    inputs = Inputs(spark, source)
+    panel, lines = inputs.read("urate_quarterly"), inputs.read("country_parameters")
+    out_dir = out_dir or new_folder(spark, "prepared")
+    publish(countries_without_parameters(panel, lines), f"{out_dir}/quarantine/countries")
+    return kept_rates(inputs, "pos", "urate_diff").select(
         "country",
         "quarter",
         parse_quarter("quarter").alias("quarter_start"),

@@ -11,16 +11,17 @@ from cyclefloor.operators.lines import (
     incoming_slope,
     interpolate_linear,
 )
+from cyclefloor.operators.sequential import Step
 from cyclefloor.plans.stages import dated_rates, floored_rates, kept_rates
 from cyclefloor.series import QUARTERLY_RATES
 from cyclefloor.sources.inputs import Inputs, Source
 
 
-def estimate_floor(spark: SparkSession, source: Source) -> DataFrame:
+def estimate_floor(spark: SparkSession, source: Source, *, hard_bound: bool = True) -> DataFrame:
     """Each country's full estimate: turning points, episodes, cycles, pace, floor and gap."""
     kept = kept_rates(Inputs(spark, source), "urate_diff")
     estimate = floor.estimate_floor(
-        kept, QUARTERLY_RATES, F.col("multiplier"), difference="urate_diff"
+        kept, QUARTERLY_RATES, F.col("multiplier"), hard_bound, difference="urate_diff"
     )
     return estimate.select(
         "country",
@@ -38,12 +39,16 @@ def estimate_floor(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def shifted_floor(
-    spark: SparkSession, source: Source, *, shift: int = floor.ONE_ROW_EARLIER
+    spark: SparkSession,
+    source: Source,
+    *,
+    shift: int = floor.ONE_ROW_EARLIER,
+    hard_bound: bool = True,
 ) -> DataFrame:
     """Every floor refitted with its peaks moved in time, to bound the error from mistimed peaks."""
     kept = kept_rates(Inputs(spark, source), "urate_diff")
     estimate = floor.shifted_floor(
-        kept, QUARTERLY_RATES, F.col("multiplier"), difference="urate_diff", shift=shift
+        kept, QUARTERLY_RATES, F.col("multiplier"), hard_bound, difference="urate_diff", shift=shift
     )
     return estimate.select(
         "country",
@@ -61,9 +66,9 @@ def shifted_floor(
 
 def floor_curve(spark: SparkSession, source: Source) -> DataFrame:
     """The smooth curve through each country's peaks, extended to both ends but not clamped."""
-    n_anchors = F.sum("is_peak").over(QUARTERLY_RATES.group).alias("n_anchors")
-    floors = floored_rates(Inputs(spark, source))
-    return floors.select("country", "quarter", "urate", n_anchors, "curve")
+    counting = Step(lambda is_peak: (is_peak.sum(),), ("is_peak",), {"n_anchors": "bigint"})
+    floors = floored_rates(Inputs(spark, source), then=[counting])
+    return floors.select("country", "quarter", "urate", "n_anchors", "curve")
 
 
 def linear_floor_curve(spark: SparkSession, source: Source) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cyclefloor.functions.exact import exact_quotient
 from cyclefloor.functions.gaps import gap_ratio
 from cyclefloor.functions.parsing import finite
 from cyclefloor.functions.periods import parse_quarter, to_quarter
+from cyclefloor.functions.statistics import fit_line
 from cyclefloor.operators import measures as several
 from cyclefloor.operators.floor import ONE_ROW_EARLIER, fit_floor
 from cyclefloor.operators.panel import series_position, trim_start
@@ -16,10 +17,13 @@ from cyclefloor.operators.parameters import attach_parameters
 from cyclefloor.plans.stages import current_readings, estimable_countries
 from cyclefloor.series import FEED_RATES, Series
 from cyclefloor.sources.inputs import Inputs, Source
+from cyclefloor.sources.published import publish
+from cyclefloor.workspace import materialize, new_folder
 
 MEASURES = ("urate", "youth_urate", "ln_lforce", "ln_nks")
 # The logarithms of the labour force and the capital stock are clamped even without the hard bound.
 ALWAYS_CLAMPED = ("ln_lforce", "ln_nks")
+MIN_RESPONSE_PAIRS = 8
 
 ORDER_VALUES = Series(keys=("nation",), time="quarter", value="order_value")
 PRICE_DECIMALS = 2
@@ -56,17 +60,64 @@ def multi_measure_floor(
 
 
 def multi_measure_floor_wide(
-    spark: SparkSession, source: Source, *, measures: Sequence[str] = MEASURES, **options
+    spark: SparkSession,
+    source: Source,
+    *,
+    measures: Sequence[str] = MEASURES,
+    reference_measure: str = "urate",
+    shift: int = ONE_ROW_EARLIER,
+    hard_bound: bool = False,
 ) -> DataFrame:
     """`multi_measure_floor` with one row per country and quarter, and columns per measure."""
+    options = {"reference_measure": reference_measure, "shift": shift, "hard_bound": hard_bound}
     floors = multi_measure_floor(spark, source, measures=measures, **options)
     return several.widen_measures(floors, ["country"], "quarter", measures)
 
 
+def measure_gap_response(
+    spark: SparkSession,
+    source: Source,
+    out_dir: str | None = None,
+    *,
+    measures: Sequence[str] = MEASURES,
+    reference_measure: str = "urate",
+    shift: int = ONE_ROW_EARLIER,
+    hard_bound: bool = True,
+) -> DataFrame:
+    """How far each other measure's gap moves per point of the reference measure's, by country.
+
+    One least-squares line is fitted over the ``plain`` floors and one over the ``shifted`` ones; it
+    is null with under eight common quarters. The floors are stored in ``<out_dir>/measure_floors``.
+    """
+    options = {"reference_measure": reference_measure, "shift": shift, "hard_bound": hard_bound}
+    floors = publish(
+        multi_measure_floor(spark, source, measures=measures, **options),
+        f"{out_dir or new_folder(spark, 'measures')}/measure_floors",
+    )
+    gaps = [
+        F.struct(F.lit(fit).alias("fit"), (F.col("level") - F.col(floor)).alias("gap"))
+        for fit, floor in (("plain", "level_floor"), ("shifted", "level_floor_lb"))
+    ]
+    is_reference, gap = F.col("measure") == reference_measure, F.col("gap")
+    same_quarter = Window.partitionBy("country", "quarter", "fit")
+    line = fit_line(F.col("reference_gap"), gap, MIN_RESPONSE_PAIRS)
+    return (
+        floors.repartition("country")
+        .select("country", "measure", "quarter", F.inline(F.array(*gaps)))
+        .withColumn("reference_gap", F.max(F.when(is_reference, gap)).over(same_quarter))
+        .filter(~is_reference)
+        .dropna(subset=["gap", "reference_gap"])
+        .groupBy("country", "measure", "fit")
+        .agg(*(value.alias(name) for name, value in line._asdict().items()))
+    )
+
+
 def native_frequency_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """Turning points and floors of every series at its monthly, weekly or daily frequency."""
     inputs = Inputs(spark, source)
-    readings = current_readings(inputs).join(estimable_countries(inputs), "country")
+    # As a stored table the parameters are broadcast if small, and else a large country is split.
+    parameters = materialize(estimable_countries(inputs), "parameters")
+    readings = current_readings(inputs).join(parameters, "country")
     kept = (
         trim_start(readings, FEED_RATES, parse_quarter("start_quarter"))
         .select(*FEED_RATES.row_key, F.col("urate").cast("double"), "multiplier")

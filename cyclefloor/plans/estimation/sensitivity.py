@@ -15,7 +15,7 @@ from cyclefloor.plans.stages import estimable_countries, floored_rates, kept_rat
 from cyclefloor.series import NUMBERED_RATES, QUARTERLY_RATES
 from cyclefloor.sources.inputs import Inputs, Source
 from cyclefloor.sources.parameter_file import PARAMETER_COLUMNS
-from cyclefloor.sources.stored import publish
+from cyclefloor.sources.published import publish
 from cyclefloor.workspace import new_folder
 
 TRIAL_MULTIPLIERS = [0.25, 0.5, 0.75, 1.0, 1.25, 1.5, 2.0]

@@ -1,29 +1,33 @@
 """From the series service to the stored quarterly panel."""
 
 import math
-from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cyclefloor.operators.observations import type_readings, unreadable_readings
-from cyclefloor.operators.panel import exclude_series, quarterly_panel
+from cyclefloor.operators.panel import exclude_series
 from cyclefloor.operators.payloads import (
+    downloaded_quarters,
     flatten_observations,
     judge_responses,
     requested_series,
     sift_responses,
+    summarize_responses,
+    unreadable_observations,
     unusable_responses,
     usable_responses,
 )
+from cyclefloor.sources.filesystem import matching_paths, touch
 from cyclefloor.sources.inputs import SCHEMAS, Inputs, Source
+from cyclefloor.sources.published import publish, publish_with_rejects
 from cyclefloor.sources.service import SeriesService, download_series
-from cyclefloor.sources.stored import StoredTable, publish, publish_with_rejects
-from cyclefloor.workspace import materialize, new_folder
+from cyclefloor.sources.stored import StoredTable
+from cyclefloor.workspace import materialize, new_folder, scratch_table, side_by_side
 
 LANDED = "ok"
 LANDING_SCHEMA = (
-    f"{SCHEMAS['series_payloads']}, outcome string, n_observations bigint, body_bytes bigint"
+    f"{SCHEMAS['series_payloads']}, outcome string, n_observations bigint, body_bytes bigint, "
+    "run_id string"
 )
 
 
@@ -33,45 +37,58 @@ def fetch_series_payloads(
     out_dir: str | None = None,
     *,
     service: SeriesService,
-    max_age: timedelta = timedelta(hours=12),
+    run_id: str | None = None,
     series_per_commit: int = 10_000,
 ) -> DataFrame:
     """Download every series in the manifest and report what arrived for each country.
 
     Good bodies land unchanged in ``<out_dir>/series_payloads``, which `compile_quarterly_panel`
     can read; a failure is recorded there without its body and stops nothing. Progress is committed
-    about every ``series_per_commit`` series, and a run into the same ``out_dir`` asks only for
-    series that have not landed within ``max_age``: a restart resumes, the next day starts afresh.
+    about every ``series_per_commit`` series. However late a run is restarted, it asks only for
+    series that have not landed under its ``run_id``. Without one, it is the run that stays open until
+    `close_download_run`; pass a new id, such as the date, to download everything afresh.
     """
     out_dir = out_dir or new_folder(spark, "downloads")
+    run_id = run_id or _open_run(spark, out_dir)
     manifest = Inputs(spark, source).read("series_manifest")
-    landing = StoredTable(spark, f"{out_dir}/series_payloads", LANDING_SCHEMA, max_changes=None)
+    landing = StoredTable(spark, f"{out_dir}/series_payloads", LANDING_SCHEMA)
+    in_run = F.col("run_id") == run_id
 
     wanted = requested_series(manifest).select("series_id").distinct()
-    is_recent = F.col("fetched_at") > datetime.now(UTC) - max_age
-    landed = landing.read().filter((F.col("outcome") == LANDED) & is_recent).select("series_id")
-    pending = materialize(exclude_series(wanted, landed), "pending-series")
+    landed = landing.read().filter(in_run & (F.col("outcome") == LANDED)).select("series_id")
+    pending = exclude_series(wanted, landed)
     n_waves = max(math.ceil(pending.count() / series_per_commit), 1)
+    pending = pending.withColumn("wave", F.pmod(F.xxhash64("series_id"), F.lit(n_waves)))
+    pending = materialize(pending, "pending-series", partition_by="wave")
     for wave in range(n_waves):
-        in_wave = pending.filter(F.pmod(F.xxhash64("series_id"), F.lit(n_waves)) == wave)
-        landing.append(_with_outcomes(download_series(in_wave, service)))
+        responses = download_series(pending.filter(F.col("wave") == wave), service)
+        landing.append(_with_outcomes(responses).withColumn("run_id", F.lit(run_id)))
 
-    attempt = F.struct("outcome", "n_observations", "body_bytes")
-    results = landing.read().groupBy("series_id").agg(F.max_by(attempt, "fetched_at").alias("last"))
+    last = F.max_by(F.struct("outcome", "n_observations", "body_bytes"), "fetched_at")
+    results = landing.read().filter(in_run).groupBy("series_id").agg(last.alias("last"))
+    # Spark can split a widely shared series only if the other side of the join is a plain table.
     return (
-        manifest.join(results, "series_id", "left")
+        manifest.join(materialize(results, "download-results"), "series_id", "left")
         .select("country", "series_id", "last.*")
         .fillna({"outcome": "no_series"})
     )
 
 
+def close_download_run(spark: SparkSession, out_dir: str) -> None:
+    """Mark the open run of `fetch_series_payloads` as complete, so that the next starts afresh."""
+    touch(spark, f"{out_dir}/series_payloads/_closed/{_open_run(spark, out_dir)}")
+
+
 def flatten_payloads(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Each country's newest usable response as one long table of raw dates and values.
 
     Unusable responses are listed with a reason in ``<out_dir>/quarantine/responses``.
     """
     inputs = Inputs(spark, source)
-    return _flatten_and_quarantine(inputs, out_dir or new_folder(spark, "flatten"))
+    out_dir = out_dir or new_folder(spark, "flatten")
+    sifted = materialize(sift_responses(inputs.read("series_payloads")), "responses")
+    publish(unusable_responses(sifted), f"{out_dir}/quarantine/responses")
+    return flatten_observations(inputs.read("series_manifest"), usable_responses(sifted))
 
 
 def compile_quarterly_panel(
@@ -85,27 +102,33 @@ def compile_quarterly_panel(
     """
     inputs = Inputs(spark, source)
     out_dir = out_dir or new_folder(spark, "panel")
-    readings = _flatten_and_quarantine(inputs, out_dir)
-    return publish_with_rejects(
-        quarterly_panel(type_readings(readings)).orderBy("country", "quarter"),
-        f"{out_dir}/urate_quarterly",
-        unreadable_readings(readings),
-        f"{out_dir}/quarantine/observations",
-        strict,
-    )
+    manifest = inputs.read("series_manifest")
+    with scratch_table(_summary(inputs), "response-summary") as summary:
+        panel, _ = side_by_side(
+            spark,
+            lambda: publish_with_rejects(
+                downloaded_quarters(manifest, summary).orderBy("country", "quarter"),
+                f"{out_dir}/urate_quarterly",
+                unreadable_observations(manifest, summary),
+                f"{out_dir}/quarantine/observations",
+                strict,
+            ),
+            lambda: publish(unusable_responses(summary), f"{out_dir}/quarantine/responses"),
+        )
+    return panel
 
 
 def downloaded_panel(inputs: Inputs) -> DataFrame:
     """The rows of `compile_quarterly_panel`, without writing anything."""
-    responses = usable_responses(sift_responses(inputs.read("series_payloads")))
-    readings = flatten_observations(inputs.read("series_manifest"), responses)
-    return quarterly_panel(type_readings(readings))
+    return downloaded_quarters(inputs.read("series_manifest"), _summary(inputs))
 
 
-def _flatten_and_quarantine(inputs: Inputs, out_dir: str) -> DataFrame:
-    sifted = materialize(sift_responses(inputs.read("series_payloads")), "responses")
-    publish(unusable_responses(sifted), f"{out_dir}/quarantine/responses")
-    return flatten_observations(inputs.read("series_manifest"), usable_responses(sifted))
+def _summary(inputs: Inputs) -> DataFrame:
+    return summarize_responses(sift_responses(inputs.read("series_payloads")))
+
+
+def _open_run(spark: SparkSession, out_dir: str) -> str:
+    return f"run-{len(matching_paths(spark, f'{out_dir}/series_payloads/_closed/run-*'))}"
 
 
 def _with_outcomes(responses: DataFrame) -> DataFrame:

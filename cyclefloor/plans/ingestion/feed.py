@@ -17,10 +17,11 @@ from cyclefloor.operators.observations import (
     unreadable_readings,
 )
 from cyclefloor.operators.outliers import find_outliers
+from cyclefloor.operators.panel import resample_mean
 from cyclefloor.plans.stages import current_readings
 from cyclefloor.series import FEED_RATES
 from cyclefloor.sources.inputs import Inputs, Source
-from cyclefloor.sources.stored import publish
+from cyclefloor.sources.published import publish
 from cyclefloor.workspace import new_folder
 
 GRAINS = ("month", "quarter", "year")
@@ -91,6 +92,54 @@ def resample_observations(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def splice_feed_series(spark: SparkSession, source: Source) -> DataFrame:
+    """Each country's overlapping surveys chained into one quarterly history.
+
+    A survey that enters or leaves would move a plain mean, and the jump could be dated as a turn.
+    So each step is the mean change of the surveys that have both of its quarters, or else of the
+    plain mean, and the steps are taken backwards from the latest plain mean.
+    """
+    rates = resample_mean(current_readings(Inputs(spark, source)), "quarter", FEED_RATES.keys)
+    along_series = Window.partitionBy(*FEED_RATES.keys).orderBy("period_start")
+    # Grouped by where each step comes from, a country of very many series shrinks to its calendar.
+    steps = (
+        rates.withColumns(
+            {
+                "since": F.lag("period_start").over(along_series),
+                "change": F.col("urate") - F.lag("urate").over(along_series),
+            }
+        )
+        .groupBy("country", "period_start", "since")
+        .agg(F.count("*").alias("n"), F.sum("urate").alias("rates"), F.sum("change").alias("changes"))
+    )
+
+    along_country = Window.partitionBy("country").orderBy(F.unix_date("period_start"))
+    previous = F.max("period_start").over(along_country.rangeBetween(Window.unboundedPreceding, -1))
+    linked, plain = F.col("linked"), F.col("plain_rate")
+    quarters = (
+        steps.withColumn("linked", F.col("since") == previous)
+        .groupBy("country", "period_start")
+        .agg(
+            F.sum("n").alias("n_series"),
+            F.sum(F.when(linked, F.col("n")).otherwise(0)).alias("n_linked"),
+            (F.sum("rates") / F.sum("n")).alias("plain_rate"),
+            F.sum(F.when(linked, F.col("changes"))).alias("changes"),
+        )
+    )
+    change = F.coalesce(F.try_divide("changes", "n_linked"), plain - F.lag(plain).over(along_country))
+    backwards = Window.partitionBy("country").orderBy(F.desc("period_start"))
+    later_changes = F.sum("rate_change").over(backwards.rowsBetween(Window.unboundedPreceding, -1))
+    return quarters.withColumn("rate_change", change).select(
+        "country",
+        to_quarter("period_start").alias("quarter"),
+        "n_series",
+        "n_linked",
+        "plain_rate",
+        "rate_change",
+        (F.first(plain).over(backwards) - F.coalesce(later_changes, F.lit(0.0))).alias("urate"),
+    )
+
+
 def release_revision_stats(spark: SparkSession, source: Source) -> DataFrame:
     """How much, and in which direction, each country's first-published rates were later revised."""
     releases = readable_releases(Inputs(spark, source).read("raw_observations"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cyclefloor.operators.observations import (
     OBSERVATION_KEY,
+    OBSERVATION_YEAR,
     RELEASE_SCHEMA,
     mark_versions,
     one_release_per_instant,
@@ -35,12 +36,14 @@ def merge_delivery(delivery: DataFrame, path: str) -> DataFrame:
     observations in the delivery are versioned again, from all of their releases, so the order of
     deliveries does not matter and a replayed one changes nothing.
     """
-    history = StoredTable(delivery.sparkSession, path, HISTORY_SCHEMA, key=OBSERVATION_KEY)
+    history = StoredTable(
+        delivery.sparkSession, path, HISTORY_SCHEMA, OBSERVATION_KEY, OBSERVATION_YEAR
+    )
     releases = readable_releases(delivery)
     if history.exists():
         with scratch_table(one_release_per_instant(releases), "delivery") as delivered:
             touched = delivered.select(*OBSERVATION_KEY).distinct()
-            earlier = select_series(history.read(), touched).select(*delivered.columns)
+            earlier = select_series(history.read(near=touched), touched).select(*delivered.columns)
             history.replace(touched, mark_versions(delivered.union(earlier)))
     else:
         history.overwrite(mark_versions(releases))

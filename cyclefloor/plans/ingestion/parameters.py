@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cyclefloor.functions.periods import parse_quarter
 from cyclefloor.operators.parameters import parameter_issues, resolve_parameters
 from cyclefloor.sources.inputs import Inputs, Source
-from cyclefloor.sources.stored import publish
+from cyclefloor.sources.published import publish
 from cyclefloor.workspace import new_folder
 
 

@@ -14,7 +14,7 @@ from cyclefloor.errors import InputError
 from cyclefloor.plans.estimation.announced import announced_phases
 from cyclefloor.series import QUARTERLY_RATES
 from cyclefloor.sources.inputs import Inputs, Source
-from cyclefloor.sources.stored import StoredTable, publish
+from cyclefloor.sources.published import PublishedTable, publish
 from cyclefloor.workspace import materialize, new_folder
 
 FIRST_SCORED_QUARTER = "2010Q1"
@@ -64,9 +64,10 @@ def train_downturn_model(panel: DataFrame, model_path: str) -> None:
 
 def score_downturns(panel: DataFrame, model_path: str) -> DataFrame:
     """Add the stored model's ``probability`` to each row, using no later rates."""
-    terms = dict(StoredTable(panel.sparkSession, model_path, MODEL_SCHEMA).read().collect())
-    if not terms:
+    model = PublishedTable(panel.sparkSession, model_path)
+    if not model.exists():
         raise InputError(f"no model has been stored in {model_path}")
+    terms = dict(model.read(MODEL_SCHEMA).collect())
     log_odds = terms[INTERCEPT] + sum(F.col(name) * terms.get(name, 0.0) for name in FEATURE_LAGS)
     probability = 1 / (1 + F.exp(-log_odds))
     return _with_features(panel).select(*panel.columns, probability.alias("probability"))

@@ -1,17 +1,21 @@
 """Linear models of where the gap and the rate go next, fitted from aggregated moments."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from itertools import combinations_with_replacement
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cyclefloor.functions.periods import quarter_at, quarter_index
-from cyclefloor.functions.statistics import fit_line, fit_plane
-from cyclefloor.plans.stages import floored_rates
+from cyclefloor.functions.statistics import fit_line, fit_plane, plane_slopes
+from cyclefloor.operators.backtest import backtest_floor
+from cyclefloor.plans.stages import floored_rates, kept_rates
 from cyclefloor.series import QUARTERLY_RATES
 from cyclefloor.sources.inputs import Inputs, Source
-from cyclefloor.sources.stored import publish
+from cyclefloor.sources.published import publish
 from cyclefloor.workspace import materialize, new_folder
 
 HORIZONS = (1, 2, 3, 4)
+MIN_BACKTEST_CASES = 30
 MIN_PERSISTENCE_PAIRS = 8
 # Only a persistence strictly between these has a meaningful half-life.
 MIN_PERSISTENCE, MAX_PERSISTENCE = 0.000001, 0.999999
@@ -86,6 +90,61 @@ def rate_forecast(spark: SparkSession, source: Source, out_dir: str | None = Non
     )
 
 
+def forecast_backtest(spark: SparkSession, source: Source) -> DataFrame:
+    """Whether forecasts from the gap, as it was estimated at the time, beat assuming no change.
+
+    For each origin and horizon, a model is fitted to all countries' cases whose outcome was known by
+    then, and predicts the origin's own. Gives its ``bias`` and ``rmse`` beside the ``naive_rmse``.
+    Cases are reduced to sums of products once; every fit and error follows from running totals.
+    """
+    inputs = Inputs(spark, source)
+    changes = [_quarters_later("urate", h) - F.col("urate") for h in HORIZONS]
+    kept = kept_rates(inputs, "urate_diff").withColumn("targets", F.array(*changes))
+    cases = backtest_floor(kept, QUARTERLY_RATES, F.col("multiplier")).select(
+        quarter_index("quarter").alias("period"),
+        F.lit(1.0).alias("n"),
+        F.col("realtime_gap").alias("u"),
+        F.col("urate_diff").alias("v"),
+        F.explode(F.map_from_arrays(F.lit(list(HORIZONS)), "targets")).alias("horizon", "y"),
+    )
+    pairs = ["".join(pair) for pair in combinations_with_replacement("nuvy", 2)]
+    sums = (
+        cases.dropna()
+        .groupBy("horizon", "period")
+        .agg(F.struct(*(F.sum(F.col(a) * F.col(b)).alias(a + b) for a, b in pairs)).alias("sums"))
+    )
+
+    # A quarter's cases are tested in that quarter, and train from when their outcome is known.
+    roles = sums.withColumn("is_test", F.explode(F.array(F.lit(True), F.lit(False))))
+    moment = F.col("period") + F.when(F.col("is_test"), 0).otherwise(F.col("horizon"))
+    so_far = Window.partitionBy("horizon").orderBy(moment)
+    known = [F.sum(F.when(~F.col("is_test"), F.col("sums")[p])).over(so_far).alias(p) for p in pairs]
+    train, test = F.col("train"), F.col("sums")
+    origins = roles.withColumn("train", F.struct(*known)).filter("is_test")
+
+    def covariance(a: str, b: str) -> Column:
+        return (train[a + b] - train["n" + a] * train["n" + b] / train["nn"]) / train["nn"]
+
+    u_slope, v_slope = plane_slopes(*(covariance(*pair) for pair in ("uu", "vv", "uv", "uy", "vy")))
+    intercept = (train["ny"] - F.col("u") * train["nu"] - F.col("v") * train["nv"]) / train["nn"]
+    # An error is the sum of the case's four values under these weights.
+    weighted = origins.withColumns({"u": u_slope, "v": v_slope, "y": F.lit(-1.0)})
+    squares = sum((1 + (a != b)) * F.col(a) * F.col(b) * test[a + b] for a, b in pairs)
+    return (
+        weighted.withColumn("n", intercept)
+        .filter(train["nn"] >= MIN_BACKTEST_CASES)
+        .select(
+            quarter_at(F.col("period")).alias("origin_quarter"),
+            "horizon",
+            train["nn"].cast("bigint").alias("n_train"),
+            test["nn"].cast("bigint").alias("n_test"),
+            (sum(F.col(a) * test["n" + a] for a in "nuvy") / test["nn"]).alias("bias"),
+            F.sqrt(F.abs(squares) / test["nn"]).alias("rmse"),
+            F.sqrt(test["yy"] / test["nn"]).alias("naive_rmse"),
+        )
+    )
+
+
 def _quarters_later(column: str, quarters: int) -> Column:
     """The country's value exactly so many calendar quarters later; after holes it is fewer rows."""
     index, in_order = quarter_index("quarter"), QUARTERLY_RATES.ordered

@@ -15,10 +15,12 @@ def regime_switching_phases(spark: SparkSession, source: Source) -> DataFrame:
     """Per country and quarter, the chance of a downturn under a two-regime model of rate changes.
 
     ``phase`` is the likelier regime. Each row also carries its country's fitted drifts and expected
-    durations. All are null for a country with fewer than eight changes or without variation.
+    durations, and whether the fit ``converged``. All are null for a country with fewer than eight
+    changes or without variation.
     """
     kept = kept_rates(Inputs(spark, source), "urate_diff").drop("multiplier")
     probability = F.col("downturn_probability")
     phase = F.when(probability > 0.5, DOWNTURN).when(probability <= 0.5, RECOVERY)
     fitted = run_steps(kept, QUARTERLY_RATES, regime_step("urate_diff"))
+    fitted = fitted.withColumn("converged", F.col("converged") == 1)
     return fitted.select(*kept.columns, phase.alias("phase"), *OUTPUTS)

@@ -1,84 +1,27 @@
-"""Applying a batch of panel revisions, and what it does to published history.
+"""What a delivery of panel revisions would do to published history.
 
-One revised rate moves its country's threshold, and with it possibly every date and floor. So a
-revised country is estimated again in full, and other countries not at all. The revision feed is
-cumulative: it holds every change since the panel was stored.
+One revised rate moves its country's threshold, and with it possibly every date and floor.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cyclefloor.operators.dating import turning_points
-from cyclefloor.operators.gap_table import GAP_TABLE_SCHEMA, gap_table
+from cyclefloor.operators.gap_table import gap_table
 from cyclefloor.operators.nearest import nearest_quarter
-from cyclefloor.operators.panel import select_series, stack_series
+from cyclefloor.operators.panel import stack_series
 from cyclefloor.operators.parameters import attach_parameters
-from cyclefloor.operators.revisions import (
-    PANEL_KEY,
-    apply_revisions,
-    invalid_revisions,
-    revised_countries,
-    winning_revisions,
-)
-from cyclefloor.plans.stages import estimable_countries, published_countries, published_gaps
+from cyclefloor.operators.revisions import PANEL_KEY, apply_revisions, revised_countries
+from cyclefloor.plans.stages import estimable_countries, published_countries
 from cyclefloor.series import QUARTERLY_RATES
-from cyclefloor.sources.inputs import SCHEMAS, Inputs, Source
-from cyclefloor.sources.stored import StoredTable, publish
-from cyclefloor.workspace import materialize, new_folder
-
-MERGED_PANEL_SCHEMA = f"{SCHEMAS['urate_quarterly']}, origin string, revision_id bigint"
-REFRESHED_GAPS_SCHEMA = f"{GAP_TABLE_SCHEMA}, recomputed boolean"
+from cyclefloor.sources.inputs import Inputs, Source
+from cyclefloor.workspace import materialize
 
 BEFORE, AFTER = "before", "after"
 BOTH_SIDES = QUARTERLY_RATES.split_by("side")
 MATERIAL_CHANGE = 1e-6
 
 
-def merge_panel_revisions(
-    spark: SparkSession, source: Source, out_dir: str | None = None
-) -> DataFrame:
-    """Merge corrections, new quarters and deletions into a stored copy of the panel.
-
-    The first run copies the panel to ``<out_dir>/revised_panel``. Every run then applies the
-    revision feed as one write that holds only the revised quarters, so a stop leaves the old panel
-    or the new one. Invalid revisions go to ``<out_dir>/quarantine/revisions``.
-    """
-    inputs = Inputs(spark, source)
-    out_dir = out_dir or new_folder(spark, "revised-panel")
-    panel, revisions = inputs.read("urate_quarterly"), inputs.read("panel_revisions")
-    publish(invalid_revisions(revisions), f"{out_dir}/quarantine/revisions")
-
-    merged = StoredTable(spark, f"{out_dir}/revised_panel", MERGED_PANEL_SCHEMA, key=PANEL_KEY)
-    if not merged.exists():
-        merged.overwrite(apply_revisions(panel, revisions.limit(0)))
-    revised_quarters = winning_revisions(revisions).select(*PANEL_KEY)
-    affected = panel.join(revised_quarters, PANEL_KEY, "left_semi")
-    merged.replace(revised_quarters, apply_revisions(affected, revisions))
-    return merged.read()
-
-
-def incremental_gap_refresh(
-    spark: SparkSession, source: Source, out_dir: str | None = None
-) -> DataFrame:
-    """Bring ``<out_dir>/gap_table`` up to date by re-estimating only the revised countries.
-
-    The table may come from `publish_gap_table`; if there is none, that of the unrevised panel is
-    stored first. ``recomputed`` marks the replaced rows. The result equals a full rebuild.
-    """
-    inputs = Inputs(spark, source)
-    out_dir = out_dir or new_folder(spark, "incremental")
-    gaps = StoredTable(spark, f"{out_dir}/gap_table", REFRESHED_GAPS_SCHEMA, key=["country"])
-    if not gaps.exists():
-        publish(published_gaps(inputs), gaps.path)
-
-    revisions = inputs.read("panel_revisions")
-    touched = revised_countries(revisions)
-    revised = apply_revisions(select_series(inputs.read("urate_quarterly"), touched), revisions)
-    fresh = gap_table(revised, published_countries(inputs))
-    gaps.replace(touched, fresh.withColumn("recomputed", F.lit(True)))
-    return gaps.read().fillna({"recomputed": False})
-
-
 def gap_revision_report(spark: SparkSession, source: Source) -> DataFrame:
     """How far the revisions rewrite each revised country's published rates and gaps."""
     inputs = Inputs(spark, source)

@@ -24,7 +24,7 @@ from cyclefloor.plans.ingestion.downloads import downloaded_panel
 from cyclefloor.plans.stages import current_readings, published_countries
 from cyclefloor.series import QUARTERLY_RATES
 from cyclefloor.sources.inputs import Inputs, Source
-from cyclefloor.sources.stored import publish_with_rejects
+from cyclefloor.sources.published import publish_with_rejects
 from cyclefloor.workspace import new_folder
 
 VINTAGES = (2005, 2010, 2015, 2020, 2025)

@@ -1,6 +1,6 @@
 """The stages of the quarterly estimate that most queries start from."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from cyclefloor.operators.gap_table import gap_table
 from cyclefloor.operators.observations import current_values, readable_releases
 from cyclefloor.operators.panel import exclude_series, first_difference, series_position
 from cyclefloor.operators.parameters import attach_parameters, valid_parameters
+from cyclefloor.operators.sequential import Step
 from cyclefloor.series import QUARTERLY_RATES
 from cyclefloor.sources.inputs import Inputs
 
@@ -45,11 +46,11 @@ def dated_rates(inputs: Inputs, *extra: str) -> DataFrame:
 
 
 def floored_rates(
-    inputs: Inputs, *extra: str, shifts: Mapping[str, int] | None = None
+    inputs: Inputs, *extra: str, shifts: Mapping[str, int] | None = None, then: Sequence[Step] = ()
 ) -> DataFrame:
     """`dated_rates` with the curve, the clamped floor and the gap."""
     kept = kept_rates(inputs, *extra)
-    return fit_floor(kept, QUARTERLY_RATES, F.col("multiplier"), shifts=shifts)
+    return fit_floor(kept, QUARTERLY_RATES, F.col("multiplier"), shifts=shifts, then=then)
 
 
 def chronology(panel: DataFrame, parameters: DataFrame) -> DataFrame:

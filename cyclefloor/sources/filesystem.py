@@ -31,6 +31,12 @@ def make_folder(spark: SparkSession, folder: str) -> str:
     return storage.makeQualified(path).toUri().toASCIIString()
 
 
+def touch(spark: SparkSession, location: str) -> None:
+    """Create an empty marker file, unless it exists."""
+    storage, path = hadoop_path(spark, location)
+    storage.createNewFile(path)
+
+
 def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``location``, and the path on it."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
@@ -48,10 +54,15 @@ class TaskFolder:
             scheme = ARROW_SCHEMES.get(address.scheme, address.scheme)
             uri = address._replace(scheme=scheme).geturl()
             self._storage, self._folder = arrow_fs.FileSystem.from_uri(uri)
+        self._made = {self._folder}
 
     def write(self, name: str, content: bytes | pa.Buffer) -> None:
-        """Create or replace one file, by way of a hidden draft."""
-        draft = f"{self._folder}/.draft-{uuid.uuid4().hex}"
+        """Create or replace one file, by way of a hidden draft. ``name`` may have subfolders."""
+        parent = f"{self._folder}/{name}".rpartition("/")[0]
+        if parent not in self._made:
+            self._storage.create_dir(parent)
+            self._made.add(parent)
+        draft = f"{parent}/.draft-{uuid.uuid4().hex}"
         with self._storage.open_output_stream(draft, compression=None) as stream:
             stream.write(content)
         self._storage.move(draft, f"{self._folder}/{name}")
@@ -60,6 +71,11 @@ class TaskFolder:
         """Whether there is a file of this name."""
         return self._storage.get_file_info(f"{self._folder}/{name}").is_file
 
+    def read(self, name: str) -> pa.Buffer:
+        """The content of one file."""
+        with self._storage.open_input_file(f"{self._folder}/{name}") as file:
+            return file.read_buffer()
+
     def memory_map(self, name: str) -> pa.Buffer:
         """One file, mapped in place if the folder is mounted and else from a private copy."""
         path = f"{self._folder}/{name}"

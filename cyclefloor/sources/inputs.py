@@ -82,10 +82,9 @@ class Inputs:
 
     def _open(self, name: str) -> DataFrame:
         path = self.location(name).rstrip("/")
-        commits = list_commits(self.spark, path)
         if name == "country_parameters" and path.endswith(".csv"):
-            return read_parameter_file(self.spark, commits[-1].folder if commits else path)
-        if commits:
+            return read_parameter_file(self.spark, path)
+        if list_commits(self.spark, path):
             return StoredTable(self.spark, path, SCHEMAS[name], STORED_KEYS.get(name, ())).read()
         return self.spark.read.schema(SCHEMAS[name]).parquet(path)
 

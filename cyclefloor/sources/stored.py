@@ -1,11 +1,11 @@
-"""Output tables that change all at once or not at all.
+"""The state of incremental and streaming jobs: tables that take a change at once or not at all.
 
-Overwriting a folder in place deletes it first, so a job that stops halfway leaves neither the old
-table nor the new one. Here every write goes to a new numbered folder under the table's path, and
-only folders with Spark's ``_SUCCESS`` marker count::
+Every write goes to a new numbered folder, and only folders with Spark's ``_SUCCESS`` marker count.
+Inside it the rows are partitioned by a hash bucket of their first key, and by decade if they have a
+year, so that a change reads and compacts only the partitions that it touches::
 
-    gap_table/v0000000000-whole-3f9c1a2b/      the whole table
-    gap_table/v0000000001-replace-77d0e4c1/    new rows for some keys
+    releases/v0000000001-append-3f9c1a2b/_part=5of8-199/
+    releases/v0000000002-replace-77d0e4c1/_part=5of8-202/
 
 Nothing is ever deleted; `StoredTable.superseded` tells a retention job what it may expire. A table
 takes one writer at a time and any number of readers.
@@ -13,25 +13,27 @@ takes one writer at a time and any number of readers.
 
 import re
 import uuid
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cyclefloor.errors import InputError
-from cyclefloor.sources import filesystem
-from cyclefloor.sources.formats import file_writer, read_files
-from cyclefloor.workspace import side_by_side
+from cyclefloor.sources.filesystem import matching_paths
+from cyclefloor.sources.formats import read_files
 
-# Kinds of write. A compaction shares the version of the last change in it and sorts after it.
-APPEND, REPLACE, WHOLE = "append", "replace", "whole"
+# The number of hash buckets of a new table. A table keeps the number that it began with.
+BUCKETS_SETTING, DEFAULT_BUCKETS = "spark.cyclefloor.stateBuckets", 8
+
+# Kinds of write. A tidying holds some partitions whole, and sorts after the last change in it.
+APPEND, REPLACE, TIDY, WHOLE = "append", "replace", "tidy", "whole"
 FINISHED_WRITE = re.compile(r"(?P<folder>.*/v(?P<version>\d+)-(?P<kind>[a-z]+)-\w+)/_SUCCESS")
+PART = "_part"
 
-# In a replacing write, rows with this flag name the keys whose earlier rows no longer count.
+# Rows with this flag name the keys whose earlier rows no longer count.
 CLEARS_KEY = "_clears_key"
 
 
@@ -45,7 +47,7 @@ class Commit(NamedTuple):
 
 def list_commits(spark: SparkSession, path: str) -> list[Commit]:
     """The finished writes under ``path``, oldest first."""
-    markers = filesystem.matching_paths(spark, f"{path}/v*-*-*/_SUCCESS")
+    markers = matching_paths(spark, f"{path}/v*-*-*/_SUCCESS")
     matches = filter(None, map(FINISHED_WRITE.fullmatch, markers))
     return sorted(Commit(int(m["version"]), m["kind"], m["folder"]) for m in matches)
 
@@ -54,52 +56,40 @@ def list_commits(spark: SparkSession, path: str) -> list[Commit]:
 class StoredTable:
     """A table at ``path`` whose rows can be overwritten, appended to or replaced by ``key``.
 
-    Every write takes an optional ``version``. A version that exists is not written again, which is
-    what makes a replayed streaming batch harmless. After ``max_changes`` partial writes the table
-    is stored whole again, so that reads stay short; logs switch this off with ``None``.
+    ``year`` is SQL for a row's year, from its key. Every write takes an optional ``version``; one
+    that exists is not written again, which makes a replayed streaming batch harmless. A partition
+    with over ``max_changes`` writes is stored whole again. A table without a key is not partitioned.
     """
 
     spark: SparkSession
     path: str
     schema: str
     key: Sequence[str] = ()
-    file_format: str = "parquet"
-    max_changes: int | None = 16
+    year: str = "0"
+    max_changes: int = 16
 
     def exists(self) -> bool:
         """Whether any write has finished."""
         return bool(list_commits(self.spark, self.path))
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before a version; empty if never written."""
-        commits = self._live_commits(before)
-        replacing = [commit for commit in commits if commit.kind == REPLACE]
-        if not replacing:
-            return self._scan([commit.folder for commit in commits], self.schema)
-
-        cleared = (
-            self._scan_versions(replacing)
-            .filter(CLEARS_KEY)
-            .groupBy(*self.key)
-            .agg(F.max("_version").alias("_cleared_in"))
-        )
-        return (
-            self._scan_versions(commits)
-            .filter(F.col(CLEARS_KEY).isNull())
-            .join(cleared, list(self.key), "left")
-            .filter(F.col("_cleared_in").isNull() | (F.col("_version") >= F.col("_cleared_in")))
-            .select(*self._columns)
-        )
+    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those before a version; empty if never written.
+
+        With ``near``, only the partitions are read in which its rows would lie.
+        """
+        live = self._live(before)
+        if near is not None:
+            touched = near.select(self._partition(live)).distinct().collect()
+            live = {part: live[part] for (part,) in touched if part in live}
+        return self._resolve([piece for pieces in live.values() for piece in pieces])
 
     def overwrite(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Make ``rows`` the whole table and return them as read back."""
-        return self._scan([self._write(rows.select(*self._columns), WHOLE, version)], self.schema)
+        return self._write(rows.select(*self._columns), WHOLE, version)
 
     def append(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Add ``rows`` to the table and return them as read back."""
-        folder = self._write(rows.select(*self._columns), APPEND, version)
-        self._compact_if_due()
-        return self._scan([folder], self.schema)
+        return self._write(rows.select(*self._columns), APPEND, version)
 
     def replace(self, keys: DataFrame, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Put ``rows`` in the place of all rows of the non-null ``keys``; return them as read back.
@@ -110,76 +100,93 @@ class StoredTable:
             return self.overwrite(rows, version)
         clearing = keys.select(*self.key, F.lit(True).alias(CLEARS_KEY))
         change = rows.select(*self._columns).unionByName(clearing, allowMissingColumns=True)
-        folder = self._write(change, REPLACE, version)
-        self._compact_if_due()
-        return self._scan_change(folder).filter(F.col(CLEARS_KEY).isNull()).drop(CLEARS_KEY)
+        return self._write(change, REPLACE, version)
 
     def superseded(self) -> list[str]:
-        """Finished folders that neither the current version nor the one before it needs."""
-        commits = list_commits(self.spark, self.path)
-        needed = self._live_commits(before=commits[-1].version) if commits else []
-        return [commit.folder for commit in commits if needed and commit < needed[0]]
+        """The folders that neither the current version nor the one before it needs."""
+        written = [piece for pieces in self._pieces().values() for piece in pieces]
+        latest = max((piece.version for piece in written), default=0)
+        needed = {p for before in (latest, None) for ps in self._live(before).values() for p in ps}
+        return [piece.folder for piece in written if piece.version < latest and piece not in needed]
 
     @property
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).fieldNames()
 
-    def _live_commits(self, before: int | None = None) -> list[Commit]:
-        """The last whole write and the partial ones after it."""
+    def _pieces(self, before: int | None = None, since_whole: bool = False) -> dict[str, list[Commit]]:
+        """For each partition, the folders that finished writes have for it, oldest first."""
         commits = list_commits(self.spark, self.path)
         commits = [commit for commit in commits if before is None or commit.version < before]
-        base = max((i for i, commit in enumerate(commits) if commit.kind == WHOLE), default=0)
-        return commits[base:]
-
-    def _compact_if_due(self) -> None:
-        if self.max_changes is not None and len(live := self._live_commits()) > self.max_changes:
-            self._save(self.read(), WHOLE, live[-1].version)
-
-    def _scan(self, folders: Sequence[str], schema: str) -> DataFrame:
-        return read_files(self.spark, folders, schema, self.file_format)
-
-    def _scan_change(self, folder: str) -> DataFrame:
-        return self._scan([folder], f"{self.schema}, {CLEARS_KEY} boolean")
-
-    def _scan_versions(self, commits: Sequence[Commit]) -> DataFrame:
-        scans = (
-            self._scan_change(c.folder).withColumn("_version", F.lit(c.version)) for c in commits
-        )
-        return reduce(lambda left, right: left.union(right), scans)
-
-    def _write(self, rows: DataFrame, kind: str, version: int | None) -> str:
-        """Store a version unless it exists, and return its folder."""
-        written = {c.version: c.folder for c in reversed(list_commits(self.spark, self.path))}
+        if since_whole:
+            del commits[: max((i for i, c in enumerate(commits) if c.kind == WHOLE), default=0)]
+        if not self.key:
+            return {"": commits}
+        finished, pieces = {commit.folder: commit for commit in commits}, defaultdict(list)
+        for folder in sorted(matching_paths(self.spark, f"{self.path}/v*/{PART}=*")):
+            parent, part = folder.rsplit(f"/{PART}=", 1)
+            if parent in finished:
+                pieces[part].append(finished[parent]._replace(folder=folder))
+        return dict(pieces)
+
+    def _live(self, before: int | None = None) -> dict[str, list[Commit]]:
+        """The pieces of each partition from the last one that holds it whole."""
+        return {
+            part: pieces[max((i for i, p in enumerate(pieces) if p.kind == TIDY), default=0) :]
+            for part, pieces in self._pieces(before, since_whole=True).items()
+        }
+
+    def _partition(self, live: dict[str, list[Commit]]) -> Column:
+        begun_with = (re.search(r"of(\d+)", part)[1] for part in live)
+        n_buckets = int(next(begun_with, self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS))))
+        bucket = F.pmod(F.xxhash64(self.key[0]), F.lit(n_buckets))
+        return F.concat(bucket, F.lit(f"of{n_buckets}-"), F.expr(f"({self.year}) DIV 10"))
+
+    def _resolve(self, pieces: Sequence[Commit]) -> DataFrame:
+        """The rows of these pieces that no later one of them clears."""
+        schema = f"{self.schema}, {CLEARS_KEY} boolean"
+        rows = read_files(self.spark, [piece.folder for piece in pieces], schema, "parquet")
+        replacing = [piece.folder for piece in pieces if piece.kind == REPLACE]
+        if replacing and len({piece.version for piece in pieces}) > 1:
+            version = F.regexp_extract("_metadata.file_path", r"/v(\d+)-[^/]*/[^/]*/[^/]*$", 1)
+            cleared = (
+                read_files(self.spark, replacing, schema, "parquet")
+                .filter(CLEARS_KEY)
+                .groupBy(*self.key)
+                .agg(F.max(version.cast("long")).alias("_cleared_in"))
+            )
+            rows = (
+                rows.withColumn("_version", version.cast("long"))
+                .join(cleared, list(self.key), "left")
+                .filter(F.col("_cleared_in").isNull() | (F.col("_version") >= F.col("_cleared_in")))
+            )
+        return rows.filter(F.col(CLEARS_KEY).isNull()).select(*self._columns)
+
+    def _write(self, rows: DataFrame, kind: str, version: int | None) -> DataFrame:
+        """Store a version unless it exists, tidy where that is due, and read the version back."""
+        written = {commit.version: commit for commit in list_commits(self.spark, self.path)[::-1]}
         if version is None:
             version = max(written, default=-1) + 1
-        return written.get(version) or self._save(rows, kind, version)
-
-    def _save(self, rows: DataFrame, kind: str, version: int) -> str:
+        if version not in written:
+            rows = rows.withColumn(PART, self._partition(self._live())) if self.key else rows
+            written[version] = self._save(rows, kind, version)
+            if self.key and len(written) > self.max_changes:
+                self._tidy(version)
+        return self._resolve([written[version]])
+
+    def _tidy(self, version: int) -> None:
+        due = {part: ps for part, ps in self._live().items() if len(ps) > self.max_changes}
+        if due:
+            rows = self._resolve([piece for pieces in due.values() for piece in pieces])
+            # A row that clears no key gives a folder even to a partition that has become empty.
+            blanks = self.spark.createDataFrame([(part, True) for part in due], [PART, CLEARS_KEY])
+            rows = rows.withColumn(PART, self._partition(due))
+            self._save(rows.unionByName(blanks, allowMissingColumns=True), TIDY, version)
+
+    def _save(self, rows: DataFrame, kind: str, version: int) -> Commit:
+        writer = rows.write
         if self.key:
-            # Sorted files let Parquet statistics skip most pages when few keys are looked up.
-            rows = rows.sortWithinPartitions(self.key[0])
+            laid_out = rows.hint("rebalance", PART).sortWithinPartitions(PART, self.key[0])
+            writer = laid_out.write.partitionBy(PART)
         folder = f"{self.path}/v{version:010d}-{kind}-{uuid.uuid4().hex[:8]}"
-        writer = file_writer(rows, self.file_format)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(folder)
-        return folder
-
-
-def publish(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
-    """Overwrite the table at ``path`` with ``rows`` and return it as read back."""
-    table = StoredTable(rows.sparkSession, path, rows.schema.toDDL(), file_format=file_format)
-    return table.overwrite(rows)
-
-
-def publish_with_rejects(
-    rows: DataFrame, path: str, rejects: DataFrame, rejects_path: str, strict: bool = False
-) -> DataFrame:
-    """`publish` a table and, beside it, the input that had to be set aside for it.
-
-    With ``strict``, any reject raises an `InputError` before the table is touched.
-    """
-    if not strict:
-        writes = (partial(publish, rows, path), partial(publish, rejects, rejects_path))
-        return side_by_side(rows.sparkSession, *writes)[0]
-    if (example := publish(rejects, rejects_path).first()) is not None:
-        raise InputError(f"input was rejected, such as {example.asDict()}; see {rejects_path}")
-    return publish(rows, path)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+        return Commit(version, kind, folder)

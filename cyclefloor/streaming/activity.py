@@ -1,5 +1,8 @@
 """Monitoring the release feed itself."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,22 +47,20 @@ def stream_release_activity(
 
 
 def _arrivals(feed: DataFrame) -> DataFrame:
-    """Every row without a ``status``, and every row that is no repeat once more with its status.
-
-    A row is new if the first batch that held it is also the latest. Unlike ``dropDuplicates``, this
-    aggregate collapses a flood of copies before the shuffle.
-    """
-    first_arrivals = (
-        feed.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*feed.columns)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .filter("is_new")
-    )
+    """Every row without a ``status``, and every row that is no repeat once more with its status."""
+    first_arrivals = feed.mapInArrow(_collapse_copies, feed.schema).dropDuplicates()
     received = feed.select("country", "released_at")
     distinct = type_readings(first_arrivals).select(*received.columns, "status")
     return received.unionByName(distinct, allowMissingColumns=True)
 
 
+def _collapse_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A stream's ``dropDuplicates`` would send a flood of copies to one task as they are."""
+    for batch in batches:
+        distinct = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
+        yield from distinct.to_batches()
+
+
 def _count_by_country(arrivals: DataFrame) -> DataFrame:
     """Counting before blocs are looked up keeps a very active country from skewing that join."""
     status = F.col("status")

@@ -4,14 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cyclefloor.operators.panel import select_series
-from cyclefloor.operators.revisions import (
-    PANEL_KEY,
-    apply_revisions,
-    invalid_revisions,
-    winning_revisions,
-)
+from cyclefloor.operators.revisions import PANEL_KEY, invalid_revisions
 from cyclefloor.plans.stages import chronology, estimable_countries
-from cyclefloor.sources.inputs import SCHEMAS, Inputs, Source
+from cyclefloor.sources.inputs import Inputs, Source
+from cyclefloor.sources.revised_panel import RevisedPanel
 from cyclefloor.sources.stored import StoredTable
 from cyclefloor.streaming.runner import CATCH_UP, Pace, append_to_log, consume_deliveries
 from cyclefloor.workspace import new_folder
@@ -30,19 +26,15 @@ def stream_turning_points(
     """
     inputs = Inputs(spark, source)
     out_dir = out_dir or new_folder(spark, "stream-chronology")
-    panel, parameters = inputs.read("urate_quarterly"), estimable_countries(inputs)
-    revisions = StoredTable(spark, f"{out_dir}/revisions", SCHEMAS["panel_revisions"], PANEL_KEY)
+    panel, parameters = RevisedPanel(inputs, f"{out_dir}/state"), estimable_countries(inputs)
     points = StoredTable(spark, f"{out_dir}/turning_points", POINT_SCHEMA, ["country"])
     if not points.exists():
-        points.overwrite(chronology(panel, parameters), version=0)
+        points.overwrite(chronology(inputs.read("urate_quarterly"), parameters), version=0)
 
     def redate(batch: DataFrame, version: int) -> None:
-        touched = revisions.append(winning_revisions(batch), version).select("country").distinct()
-        revised = apply_revisions(
-            select_series(panel, touched), revisions.read().join(touched, "country", "left_semi")
-        )
-        redated = points.replace(touched, chronology(revised, parameters), version)
-        earlier = points.read(before=version).join(touched, "country", "left_semi")
+        touched = panel.deliver(batch, version)
+        redated = points.replace(touched, chronology(panel.read(touched), parameters), version)
+        earlier = select_series(points.read(before=version, near=touched), touched)
         changes = _changes(earlier, redated).withColumn("version", F.lit(version).cast("bigint"))
         append_to_log(changes, f"{out_dir}/change_log", version)
 

@@ -4,17 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cyclefloor.operators.gap_table import GAP_TABLE_SCHEMA, gap_table
-from cyclefloor.operators.observations import type_readings
-from cyclefloor.operators.panel import quarterly_panel
+from cyclefloor.operators.panel import select_series
 from cyclefloor.operators.payloads import (
-    flatten_observations,
+    downloaded_quarters,
     requested_series,
     sift_responses,
+    summarize_responses,
     unusable_responses,
     usable_responses,
 )
 from cyclefloor.plans.stages import published_countries
+from cyclefloor.sources.country_files import write_country_files
 from cyclefloor.sources.inputs import Inputs, Source, use_all_cores
+from cyclefloor.sources.published import publish
 from cyclefloor.sources.stored import StoredTable
 from cyclefloor.streaming.runner import CATCH_UP, Pace, append_to_log, consume
 from cyclefloor.workspace import new_folder, scratch_table, side_by_side
@@ -25,32 +27,47 @@ HELD_SCHEMA = "series_id string, fetched_at timestamp, fetch_id bigint"
 def stream_gap_refresh(
     spark: SparkSession, source: Source, out_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Replace a country's rows in ``<out_dir>/gap_table`` whenever a newer download arrives.
+    """Republish a country's gaps in every form whenever a newer download of its series arrives.
 
-    A download holds a series' whole history, so the only state is which response each series was
-    last estimated from. Unusable responses are quarantined; older and repeated ones change nothing.
+    A download holds a series' whole history, so the only state besides the gaps is which response
+    each series was last estimated from. Unusable responses are quarantined; older and repeated ones
+    change nothing. A batch replaces its countries' files. ``<out_dir>/gap_table`` and its CSV are
+    copied from the state when the job has caught up, which a running one has after each batch.
     """
     inputs = Inputs(spark, source)
     out_dir = out_dir or new_folder(spark, "stream-gaps")
     manifest, parameters = inputs.read("series_manifest"), published_countries(inputs)
-    held = StoredTable(spark, f"{out_dir}/held_responses", HELD_SCHEMA, ["series_id"])
-    gaps = StoredTable(spark, f"{out_dir}/gap_table", GAP_TABLE_SCHEMA, ["country"])
+    held = StoredTable(spark, f"{out_dir}/state/held_responses", HELD_SCHEMA, ["series_id"])
+    gaps = StoredTable(spark, f"{out_dir}/state/gaps", GAP_TABLE_SCHEMA, ["country"])
+
+    def estimate(summary: DataFrame, newer: DataFrame, version: int) -> None:
+        renewed = select_series(requested_series(manifest), newer.select("series_id"))
+        fresh = gap_table(downloaded_quarters(renewed, summary), parameters)
+        fresh = gaps.replace(renewed, fresh, version)
+        countries = select_series(parameters, renewed.select("country"))
+        write_country_files(fresh, countries, f"{out_dir}/countries")
+
+    def publish_combined() -> DataFrame:
+        combined = publish(gaps.read(), f"{out_dir}/gap_table")
+        publish(combined, f"{out_dir}/gap_table.csv", "csv")
+        return combined
 
     def republish(payloads: DataFrame, version: int) -> None:
-        payloads = use_all_cores(payloads, "series_payloads")
-        with scratch_table(sift_responses(payloads), "responses") as sifted:
-            newer = _newer_than(usable_responses(sifted), held.read(before=version))
-            countries = requested_series(manifest).join(newer, "series_id", "left_semi")
-            panel = quarterly_panel(type_readings(flatten_observations(manifest, newer)))
+        sifted = sift_responses(use_all_cores(payloads, "series_payloads"))
+        with scratch_table(summarize_responses(sifted), "response-summary") as summary:
+            usable = usable_responses(summary).select("series_id", "fetched_at", "fetch_id")
+            newer = _newer_than(usable.distinct(), held.read(before=version, near=usable))
             side_by_side(
                 spark,
-                lambda: gaps.replace(countries, gap_table(panel, parameters), version),
+                lambda: estimate(summary, newer, version),
                 lambda: held.replace(newer, newer, version),
-                lambda: append_to_log(unusable_responses(sifted), f"{out_dir}/quarantine", version),
+                lambda: append_to_log(unusable_responses(summary), f"{out_dir}/quarantine", version),
             )
+        if pace.interval:
+            publish_combined()
 
     consume(inputs.read_stream("series_payloads", pace.files_per_batch), republish, out_dir, pace)
-    return gaps.read()
+    return publish_combined()
 
 
 def _newer_than(responses: DataFrame, held: DataFrame) -> DataFrame:

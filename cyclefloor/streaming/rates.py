@@ -1,7 +1,6 @@
 """Mean rates, and alerts on them, under a stream of releases, revisions and withdrawals."""
 
 import math
-from datetime import MAXYEAR, MINYEAR, date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,12 +9,14 @@ from cyclefloor.functions.gaps import NOISE
 from cyclefloor.functions.periods import month_index, to_quarter
 from cyclefloor.operators.observations import (
     OBSERVATION_KEY,
+    OBSERVATION_YEAR,
     RELEASE_SCHEMA,
     current_values,
     readable_releases,
     unreadable_readings,
 )
 from cyclefloor.operators.panel import resample_mean, select_series
+from cyclefloor.operators.revisions import PANEL_KEY
 from cyclefloor.sources.inputs import Inputs, Source
 from cyclefloor.sources.stored import StoredTable
 from cyclefloor.streaming.runner import CATCH_UP, Pace, consume_deliveries
@@ -26,9 +27,6 @@ ALERT_SCHEMA = (
     "country string, month_start date, recent_mean double, prior_low double, rise double, year int"
 )
 
-# Appends cost a reader nothing but a longer listing, so the release log is seldom rewritten.
-MAX_LOG_FOLDERS = 256
-
 RECENT_MONTHS, PRIOR_MONTHS, ALERT_RISE = 3, 12, 0.5
 # How many calendar years back the months behind an alert can lie.
 ALERT_MEMORY_YEARS = math.ceil((RECENT_MONTHS - 1 + PRIOR_MONTHS) / 12)
@@ -43,14 +41,16 @@ def stream_quarterly_panel(
     """
     inputs = Inputs(spark, source)
     out_dir = out_dir or new_folder(spark, "stream-panel")
-    panel = StoredTable(spark, f"{out_dir}/urate_quarterly", PANEL_SCHEMA, ["country", "quarter"])
+    panel = StoredTable(
+        spark, f"{out_dir}/urate_quarterly", PANEL_SCHEMA, PANEL_KEY, year="int(left(quarter, 4))"
+    )
     releases = _release_log(spark, out_dir)
     quarter = to_quarter("obs_day").alias("quarter")
 
     def update(raw: DataFrame, version: int) -> None:
         fresh = releases.append(current_values(readable_releases(raw)), version)
         touched = fresh.select("country", quarter).distinct()
-        relevant = select_series(_recent(releases, fresh).select("*", quarter), touched)
+        relevant = select_series(releases.read(near=fresh).select("*", quarter), touched)
         means = resample_mean(current_values(relevant), "quarter")
         panel.replace(touched, means.withColumn("quarter", to_quarter("period_start")), version)
 
@@ -77,8 +77,8 @@ def stream_rise_alerts(
         touched = fresh.select("country", year).distinct()
         affected = _widen(touched, 0, ALERT_MEMORY_YEARS)
         needed = _widen(touched, -ALERT_MEMORY_YEARS, ALERT_MEMORY_YEARS)
-        recent = _recent(releases, fresh, ALERT_MEMORY_YEARS)
-        relevant = select_series(recent.select("*", year), needed)
+        first_days = needed.withColumn("obs_day", F.make_date("year", F.lit(1), F.lit(1)))
+        relevant = select_series(releases.read(near=first_days).select("*", year), needed)
         raised = rise_alerts(resample_mean(current_values(relevant), "month"))
         raised = raised.withColumn("year", F.year("month_start"))
         alerts.replace(affected, raised.join(affected, affected.columns, "left_semi"), version)
@@ -111,18 +111,8 @@ def rise_alerts(monthly: DataFrame) -> DataFrame:
 
 def _release_log(spark: SparkSession, out_dir: str) -> StoredTable:
     """Each batch's winning releases. Withdrawals stay, so a late older number cannot return."""
-    path = f"{out_dir}/releases"
-    return StoredTable(spark, path, RELEASE_SCHEMA, OBSERVATION_KEY, max_changes=MAX_LOG_FOLDERS)
-
-
-def _recent(releases: StoredTable, fresh: DataFrame, years_before: int = 0) -> DataFrame:
-    """The logged releases from the first year that a batch touches, or so many years before it.
-
-    Most batches are about recent periods only, and the scan then skips the files of older ones.
-    """
-    (first_year,) = fresh.agg(F.min(F.year("obs_day"))).first()
-    start = date(max((first_year or MAXYEAR) - years_before, MINYEAR), 1, 1)
-    return releases.read().filter(F.col("obs_day") >= F.lit(start.isoformat()).cast("date"))
+    path = f"{out_dir}/state/releases"
+    return StoredTable(spark, path, RELEASE_SCHEMA, OBSERVATION_KEY, OBSERVATION_YEAR)
 
 
 def _widen(years: DataFrame, first: int, last: int) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cyclefloor.errors import InputError
 from cyclefloor.sources.filesystem import matching_paths
 from cyclefloor.sources.inputs import Inputs, use_all_cores
+from cyclefloor.sources.published import OWN_MARK
 from cyclefloor.sources.stored import StoredTable, list_commits
 from cyclefloor.workspace import side_by_side
 
@@ -79,7 +80,7 @@ def consume_deliveries(
 
 def append_to_log(rows: DataFrame, path: str, version: int) -> None:
     """Add a batch's rows to a table that only ever grows."""
-    log = StoredTable(rows.sparkSession, path, rows.schema.toDDL(), max_changes=None)
+    log = StoredTable(rows.sparkSession, path, rows.schema.toDDL())
     log.append(rows, version)
 
 
@@ -87,5 +88,7 @@ def _require_own_folder(spark: SparkSession, out_dir: str) -> None:
     """A new stream would take versions left by another job for its own, and skip those batches."""
     if matching_paths(spark, f"{out_dir}/checkpoint"):
         return
-    if any(commit.version > 0 for commit in list_commits(spark, f"{out_dir}/*")):
+    commits = list_commits(spark, f"{out_dir}/*") + list_commits(spark, f"{out_dir}/state/*")
+    is_published = matching_paths(spark, f"{out_dir}/*/{OWN_MARK}")
+    if is_published or any(commit.version > 0 for commit in commits):
         raise InputError(f"{out_dir} holds tables but no checkpoint; start in a new folder")

@@ -45,13 +45,13 @@ def working_folder(spark: SparkSession, label: str) -> str:
     return uri
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table.
 
     This cuts the lineage of iterative jobs, survives the loss of executors and gives later joins
     a true size. The scratch table is removed when the application ends.
     """
-    table, folder = _write_scratch(rows, label)
+    table, folder = _write_scratch(rows, label, partition_by)
     storage, own_folder = hadoop_path(rows.sparkSession, folder)
     storage.deleteOnExit(own_folder)
     return table
@@ -78,12 +78,14 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     return [action.result() for action in running]
 
 
-def _write_scratch(rows: DataFrame, label: str) -> tuple[DataFrame, str]:
+def _write_scratch(
+    rows: DataFrame, label: str, partition_by: str | None = None
+) -> tuple[DataFrame, str]:
     """The write fails if the folder exists, so only a folder made here is ever removed."""
     spark = rows.sparkSession
     folder = new_folder(spark, label)
     with _freeing_shuffles(spark):
-        rows.write.mode("errorifexists").parquet(folder, compression="zstd")
+        rows.write.parquet(folder, "errorifexists", partition_by, compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder), folder
 
 

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from cyclefloor.session import build_session
+from cyclefloor.sources.stored import BUCKETS_SETTING
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 
@@ -18,6 +19,7 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Auckland",
             "spark.sql.execution.arrow.maxRecordsPerBatch": "97",
+            BUCKETS_SETTING: "2",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -27,13 +29,13 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The smallest set of sample tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_sample_dir() -> str:
     """Sample tables with enough countries for statistical claims."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -57,3 +59,9 @@ def tables(spark, tmp_path_factory):
 @pytest.fixture
 def out_dir(tmp_path) -> str:
     return str(tmp_path / "out put")
+
+
+def _sample_tables(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], size))

@@ -1,7 +1,7 @@
 """Building small input tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
@@ -15,7 +15,8 @@ from pyspark.sql.types import StructType
 
 from cyclefloor.definitions import definition_sql
 from cyclefloor.sources.inputs import SCHEMAS
-from cyclefloor.sources.stored import WHOLE, StoredTable, list_commits
+from cyclefloor.sources.published import PublishedTable
+from cyclefloor.sources.stored import StoredTable, list_commits
 
 # Peaks at rows 1, 5 and 9 and troughs at rows 3 and 7, under a multiplier of 1.
 THREE_PEAKS = [5.0, 3.0, 6.0, 7.0, 4.0, 2.0, 6.0, 8.0, 5.0, 4.0, 7.0, 9.0]
@@ -55,10 +56,24 @@ def write_tables(folder: Path, **rows: Sequence[tuple]) -> str:
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    """A published table or a log, read without knowing its schema."""
-    commits = list_commits(spark, path)
-    current = commits[-1:] if commits[-1].kind == WHOLE else commits
-    return spark.read.parquet(*(commit.folder for commit in current))
+    """A published table, as any reader opens it, or a log."""
+    return spark.read.parquet(*[commit.folder for commit in list_commits(spark, path)] or [path])
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 class Stopped(Exception):
@@ -67,15 +82,25 @@ class Stopped(Exception):
 
 @contextmanager
 def stop_before_writing(table: str, version: int | None = None) -> Iterator[None]:
-    """Make jobs stop just before they write the stored table of this name, or one version of it."""
-    save = StoredTable._save
+    """Make jobs stop just before they write the table of this name, or one version of it."""
+    save, overwrite = StoredTable._save, PublishedTable.overwrite
 
-    def save_or_stop(self: StoredTable, rows: DataFrame, kind: str, number: int) -> str:
-        if self.path.endswith(f"/{table}") and version in (None, number):
+    def stop_if_due(path: str, number: int | None = None) -> None:
+        if path.endswith(f"/{table}") and version in (None, number):
             raise Stopped(f"stopped before {table}")
+
+    def save_or_stop(self: StoredTable, rows: DataFrame, kind: str, number: int) -> object:
+        stop_if_due(self.path, number)
         return save(self, rows, kind, number)
 
-    with mock.patch.object(StoredTable, "_save", save_or_stop):
+    def overwrite_or_stop(self: PublishedTable, rows: DataFrame) -> DataFrame:
+        stop_if_due(self.path)
+        return overwrite(self, rows)
+
+    with (
+        mock.patch.object(StoredTable, "_save", save_or_stop),
+        mock.patch.object(PublishedTable, "overwrite", overwrite_or_stop),
+    ):
         yield
 
 

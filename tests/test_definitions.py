@@ -18,6 +18,7 @@ DATA_DEPENDENT = [
     "incremental_gap_refresh",
     "publish_country_files",
     "refresh_all_outputs",
+    "republish_after_revisions",
     "similar_gap_paths",
     "synchronous_groups",
 ]

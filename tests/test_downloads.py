@@ -1,5 +1,5 @@
 import json
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, datetime
 from pathlib import Path
 from urllib.error import HTTPError, URLError
 from urllib.parse import quote
@@ -8,9 +8,11 @@ import pytest
 
 from cyclefloor import Inputs, plans
 from cyclefloor.errors import InputError
+from cyclefloor.operators.payloads import judge_responses
+from cyclefloor.plans.ingestion.downloads import LANDING_SCHEMA, close_download_run
 from cyclefloor.sources import service as client
 from cyclefloor.sources.service import Response, SeriesService
-from cyclefloor.sources.stored import list_commits
+from cyclefloor.sources.stored import StoredTable, list_commits
 from tests.awkward import awkward_tables
 from tests.support import assert_matches_definition, assert_same_rows, read_stored
 
@@ -74,20 +76,57 @@ def test_a_restart_asks_only_for_what_has_not_landed(spark, tables, tmp_path, ou
 def test_a_later_run_downloads_afresh_and_survives_an_outage(spark, tables, out_dir):
     data_dir = tables(series_manifest=[("a", "first"), ("b", "second")])
 
-    def download(**answers):
+    def download(run_id, **answers):
         service = SeriesService("{series_id}", attempts=1, transport=lambda url, _: answers[url])
-        return plans.fetch_series_payloads(
-            spark, data_dir, out_dir, service=service, max_age=timedelta(0)
-        )
+        return plans.fetch_series_payloads(spark, data_dir, out_dir, service=service, run_id=run_id)
 
-    download(first=Response(200, body("1")), second=Response(200, body("2")))
-    report = download(first=Response(200, body("3")), second=Response(503, None))
+    download("monday", first=Response(200, body("1")), second=Response(200, body("2")))
+    report = download("tuesday", first=Response(200, body("3")), second=Response(503, None))
     assert_same_rows(report.select("country", "outcome"), [("a", "ok"), ("b", "http_error")])
     landed = Inputs(spark, data_dir, series_payloads=f"{out_dir}/series_payloads")
     panel = plans.compile_quarterly_panel(spark, landed)
     assert_same_rows(panel, [("a", "2020Q1", 3.0), ("b", "2020Q1", 2.0)])
 
 
+def test_a_run_resumes_at_any_age_until_it_is_closed(spark, tables, out_dir):
+    data_dir = tables(series_manifest=[("a", "first"), ("b", "second")])
+    long_ago = [(1, "first", NOON, 200, body("1"), "ok", 1, 9, "run-0")]
+    landing = StoredTable(spark, f"{out_dir}/series_payloads", LANDING_SCHEMA)
+    landing.append(spark.createDataFrame(long_ago, LANDING_SCHEMA))
+    answer = Response(200, body("1", "2"))
+    service = SeriesService("{series_id}", transport=lambda *_: answer)
+
+    def lengths():
+        report = plans.fetch_series_payloads(spark, data_dir, out_dir, service=service)
+        return dict(report.select("country", "n_observations").collect())
+
+    assert lengths() == {"a": 1, "b": 2}
+    close_download_run(spark, out_dir)
+    assert lengths() == {"a": 2, "b": 2}
+
+
+def test_only_one_complete_json_object_is_usable(spark):
+    good = body("1.0")
+    # Bodies that are broken on purpose, some so as to pass for a part of a larger document.
+    broken = [
+        f'{good},"x":1',
+        f'{good},"intact":true}} <html>',
+        f'{good}],"x":[1',
+        f"{good},{{}}",
+        f"{good}]}}",
+        f"{good} {good}",
+        f"[{good}]",
+        f"null,{good}",
+        '{"note": NaN, "observations": []}',
+        good[:-1],
+        "",
+    ]
+    usable = [good, f" {good}\n", '{"observations": []}']
+    rows = spark.createDataFrame([(200, text) for text in broken + usable], ["http_status", "body"])
+    reasons = dict(judge_responses(rows).select("body", "reason").collect())
+    assert reasons == dict.fromkeys(broken, "bad_body") | dict.fromkeys(usable)
+
+
 def test_the_access_key_reaches_no_output(spark, tables, out_dir):
     service = SeriesService(
         "https://service.invalid/{series_id}?key={access_key}",
@@ -152,4 +191,4 @@ def test_compiling_skips_missing_values_and_quarantines_junk(spark, one_download
 def test_strict_compiling_stops_before_the_panel_is_touched(spark, one_download, out_dir):
     with pytest.raises(InputError, match="n/a"):
         plans.compile_quarterly_panel(spark, one_download, out_dir, strict=True)
-    assert list_commits(spark, f"{out_dir}/urate_quarterly") == []
+    assert not Path(out_dir, "urate_quarterly").exists()

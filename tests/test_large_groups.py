@@ -13,8 +13,7 @@ from cyclefloor.operators.bootstrap import bootstrap_slopes
 from cyclefloor.operators.concordance import compare_siblings, link_siblings, phase_profiles
 from cyclefloor.operators.graph import ancestors, connected_components, label_components
 from cyclefloor.operators.medians import exact_median
-from cyclefloor.operators.neighbours import nearest_neighbours
-from cyclefloor.operators.panel import MAX_PUSHED_KEYS, select_series
+from cyclefloor.operators.neighbours import MAX_CELLS, nearest_neighbours
 from tests.support import assert_same_rows
 
 
@@ -113,7 +112,7 @@ def test_neighbours_are_exact_even_among_many_copies(spark, n_points, tile_side)
         [(str(i), vector) for i, vector in enumerate(vectors.tolist())],
         "name string, vector array<double>",
     )
-    found = nearest_neighbours(points, 5, tile_side).collect()
+    found = nearest_neighbours(points, 5, tile_side, n_probes=MAX_CELLS).collect()
 
     distances = np.linalg.norm(vectors[:, None] - vectors, axis=2)
     nearest = np.sort(distances)[:, 1:6]
@@ -123,6 +122,18 @@ def test_neighbours_are_exact_even_among_many_copies(spark, n_points, tile_side)
     assert all(row.distance == approx(distances[int(row.name), int(row.peer)]) for row in found)
 
 
+def test_a_few_probes_find_nine_in_ten_neighbours(spark):
+    vectors = np.random.default_rng(8).normal(size=(2_000, 40)).cumsum(axis=1)
+    points = spark.createDataFrame(
+        [(str(i), vector) for i, vector in enumerate(vectors.tolist())],
+        "name string, vector array<double>",
+    )
+    fifth = [np.sort(np.linalg.norm(vectors - vector, axis=1))[5] for vector in vectors]
+    found = nearest_neighbours(points, 5).collect()
+    assert len(found) == 5 * len(vectors)
+    assert np.mean([row.distance <= fifth[int(row.name)] + 1e-9 for row in found]) >= 0.9
+
+
 def test_a_bootstrap_in_buckets_is_distributed_like_a_plain_one(spark):
     generator = np.random.default_rng(6)
     x = generator.normal(size=(120, 3))
@@ -143,8 +154,3 @@ def test_a_bootstrap_in_buckets_is_distributed_like_a_plain_one(spark):
         np.quantile(plain, shares), abs=np.std(plain) / 4
     )
     assert slopes(pairs.repartition(5)) == approx(bucketed, rel=1e-12)
-
-
-@pytest.mark.parametrize("n_wanted", [0, 3, MAX_PUSHED_KEYS + 50])
-def test_selecting_series_is_whole_on_both_sides_of_the_pushdown_limit(spark, n_wanted):
-    assert select_series(spark.range(500), spark.range(n_wanted)).count() == n_wanted

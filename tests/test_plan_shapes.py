@@ -1,13 +1,14 @@
 """Properties of the physical plans that decide whether they hold up on a large cluster."""
 
 import re
+from datetime import UTC, datetime
 
 import pytest
 
 from cyclefloor import Inputs, plans
-from cyclefloor.operators.panel import select_series
 from cyclefloor.plans.ingestion.downloads import downloaded_panel
 from cyclefloor.plans.stages import published_gaps
+from tests.support import parameters, quarterly, settings
 
 
 @pytest.fixture
@@ -28,7 +29,16 @@ def test_the_gap_table_shuffles_sorts_and_enters_python_once(spark, sample_dir,
 
 
 @pytest.mark.parametrize(
-    "query", [plans.floor_timing_band, plans.realtime_gaps, plans.smooth_trend_gap]
+    "query",
+    [
+        plans.estimate_floor,
+        plans.shifted_floor,
+        plans.floor_curve,
+        plans.multi_measure_floor,
+        plans.floor_timing_band,
+        plans.realtime_gaps,
+        plans.smooth_trend_gap,
+    ],
 )
 def test_variants_of_the_floor_share_one_pass(spark, sample_dir, plan_of, query):
     plan = plan_of(query(spark, sample_dir))
@@ -47,7 +57,9 @@ def test_feed_and_seasonal_work_stays_in_the_jvm(spark, sample_dir, plan_of, que
 def test_text_is_read_and_parsed_once(spark, sample_dir, plan_of):
     vintages = plan_of(plans.vintage_gap_tables(spark, sample_dir))
     assert len(re.findall(r"RLIKE\(trim\(obs_date", vintages)) == 1
-    assert plan_of(downloaded_panel(Inputs(spark, sample_dir))).count("from_json") == 1
+    downloads = plan_of(downloaded_panel(Inputs(spark, sample_dir)))
+    assert downloads.count("from_json") == 1 and downloads.count("posexplode") == 1
+    assert "Join" not in downloads[downloads.index("posexplode") : downloads.index("from_json")]
 
 
 def test_a_country_with_many_series_is_spread_by_series(spark, sample_dir, plan_of):
@@ -64,7 +76,44 @@ def test_only_needed_columns_are_read(spark, sample_dir, plan_of):
     assert "youth_urate" not in plan_of(plans.adjusted_gap_table(spark, sample_dir))
 
 
-def test_a_few_wanted_countries_reach_the_scan(spark, sample_dir, plan_of):
-    panel = Inputs(spark, sample_dir).read("urate_quarterly")
-    wanted = spark.createDataFrame([("a",), ("b",)], "country string")
-    assert "PushedFilters: [In(country" in plan_of(select_series(panel, wanted))
+@pytest.fixture
+def split_joins(spark, plan_of):
+    """The keys of the joins that Spark splits when it runs a query as if its tables were large."""
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "200",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "200",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+
+    def run(query, data_dir):
+        with settings(spark, as_if_large):
+            result = query(spark, data_dir)
+            assert result.collect()
+            return re.findall(r"Join\(skew=true\) \[(\w+)#", plan_of(result))
+
+    return run
+
+
+def test_a_country_with_most_of_the_feed_is_split(tables, split_joins):
+    released = datetime(2020, 1, 1, tzinfo=UTC)
+    feed = [("giant", f"s{i}", "2019-01-01", str(i), released) for i in range(500)]
+    data_dir = tables(raw_observations=feed, country_parameters=parameters("giant"))
+    assert "country" in split_joins(plans.native_frequency_gaps, data_dir)
+
+
+@pytest.mark.parametrize(
+    ("query", "key"),
+    [(plans.synchronous_groups, "component"), (plans.sibling_concordance, "parent_country")],
+)
+def test_a_giant_family_is_split(spark, tables, out_dir, split_joins, query, key):
+    names = [f"district {number}" for number in range(80)]
+    data_dir = tables(
+        urate_quarterly=[row for name in names for row in quarterly(name, [5, 2, 6, 9] * 8)],
+        country_parameters=parameters(*names),
+        country_directory=[(name, "giant", None, None) for name in names],
+    )
+    # Spark splits a partition between the tasks that wrote it, so the input needs several files.
+    Inputs(spark, data_dir).read("country_directory").repartition(4).write.parquet(out_dir)
+    assert key in split_joins(query, Inputs(spark, data_dir, country_directory=out_dir))

@@ -1,14 +1,17 @@
 import csv
+import json
+from datetime import UTC, datetime
 from pathlib import Path
 
+import pandas as pd
 import pytest
 
 from cyclefloor import Inputs, plans
 from cyclefloor.errors import InputError
 from cyclefloor.operators.gap_table import GAP_TABLE_SCHEMA
 from cyclefloor.sources.country_files import country_file_name, read_country_files
-from cyclefloor.sources.stored import StoredTable, list_commits
-from tests.awkward import ODD_NAMES
+from cyclefloor.sources.published import PublishedTable
+from tests.awkward import ODD_NAMES, awkward_tables
 from tests.support import (
     THREE_PEAKS,
     Stopped,
@@ -16,6 +19,7 @@ from tests.support import (
     assert_same_rows,
     defined_result,
     parameters,
+    quarter,
     quarterly,
     read_stored,
     stop_before_writing,
@@ -24,13 +28,14 @@ from tests.support import (
 
 def test_all_published_forms_hold_the_same_rows(spark, awkward_dir, out_dir):
     gaps = plans.publish_gap_table(spark, awkward_dir, out_dir)
-    as_csv = StoredTable(spark, f"{out_dir}/gap_table.csv", GAP_TABLE_SCHEMA, file_format="csv")
-    assert set(as_csv.read().collect()) == set(gaps.collect())
+    as_csv = PublishedTable(spark, f"{out_dir}/gap_table.csv", "csv").read(GAP_TABLE_SCHEMA)
+    assert set(as_csv.collect()) == set(gaps.collect())
 
     complete = sorted(gaps.dropna().collect())
     assert any(row.urate_gap_ratio == float("-inf") for row in complete)
     assert sorted(plans.publish_country_files(spark, awkward_dir, out_dir).collect()) == complete
-    as_parquet = read_country_files(spark, f"{out_dir}/countries", GAP_TABLE_SCHEMA, "parquet")
+    countries = gaps.select("country").distinct()
+    as_parquet = read_country_files(countries, f"{out_dir}/countries", GAP_TABLE_SCHEMA, "parquet")
     assert sorted(as_parquet.collect()) == complete
 
 
@@ -41,7 +46,7 @@ def test_countries_without_parameters_are_reported_or_stop_the_job(spark, tables
     )
     with pytest.raises(InputError, match="bad_multiplier|no_parameters"):
         plans.publish_gap_table(spark, data_dir, out_dir, strict=True)
-    assert list_commits(spark, f"{out_dir}/gap_table") == []
+    assert not Path(out_dir, "gap_table").exists()
 
     assert plans.publish_gap_table(spark, data_dir, out_dir).count() == len(THREE_PEAKS)
     assert_same_rows(
@@ -50,32 +55,69 @@ def test_countries_without_parameters_are_reported_or_stop_the_job(spark, tables
     )
 
 
+def test_preparing_series_reports_the_countries_left_out(spark, tables, out_dir):
+    data_dir = tables(
+        urate_quarterly=[row for name in "abc" for row in quarterly(name, [1, 2])],
+        country_parameters=[(1, "a", 1.0, None), (2, "b", 1.0, "soon")],
+    )
+    assert plans.prepare_series(spark, data_dir, out_dir).count() == 2
+    assert_same_rows(
+        read_stored(spark, f"{out_dir}/quarantine/countries"),
+        [("b", "bad_bound"), ("c", "no_parameters")],
+    )
+
+
+def quarters_in_files(out_dir, country):
+    as_csv, as_parquet = (
+        Path(out_dir, "countries", country_file_name(country, name)) for name in ("csv", "parquet")
+    )
+    header, *rows = csv.reader(as_csv.read_text().splitlines())
+    assert len(header) == 8 and [row[1] for row in rows] == list(pd.read_parquet(as_parquet).quarter)
+    return [row[1] for row in rows]
+
+
 def test_a_run_replaces_its_own_countries_files_and_no_others(spark, tables, out_dir):
-    def publish(**series):
+    def publish(series, lines, excluded=()):
         panel = [row for name, rates in series.items() for row in quarterly(name, rates)]
-        data_dir = tables(urate_quarterly=panel[::-1], country_parameters=parameters(*series))
+        data_dir = tables(
+            urate_quarterly=panel[::-1], country_parameters=lines, excluded_countries=excluded
+        )
         return plans.publish_country_files(spark, data_dir, out_dir).groupBy("country").count()
 
-    publish(shortened=THREE_PEAKS, emptied=THREE_PEAKS, absent=THREE_PEAKS)
-    counts = publish(shortened=THREE_PEAKS[:8], emptied=[6, 5, 4, 3, 2, 1])
-    assert_same_rows(counts, [("shortened", 8), ("absent", 12)])
+    series = dict.fromkeys(["shortened", "peakless", "trimmed", "excluded", "absent"], THREE_PEAKS)
+    lines = parameters(*series)
+    publish(series, lines)
+    del series["absent"]
+    series |= {"shortened": THREE_PEAKS[:8], "peakless": [6, 5, 4, 3, 2, 1]}
+    counts = publish(series, [*lines, (9, "trimmed", 1.0, "2090Q1")], [("excluded", None)])
+
+    assert_same_rows(counts, [("shortened", 8)])
+    kept = {"shortened": 8, "peakless": 0, "trimmed": 0, "excluded": 12, "absent": 12}
+    for country, n_rows in kept.items():
+        assert quarters_in_files(out_dir, country) == [quarter(i) for i in range(n_rows)]
 
-    def lines_of(country):
-        text = Path(out_dir, "countries", "csv", country_file_name(country, "csv")).read_text()
-        return list(csv.reader(text.splitlines()))
 
-    header, *rows = lines_of("shortened")
-    assert lines_of("emptied") == [header] and len(header) == 8
-    assert [row[1] for row in rows] == sorted(row[1] for row in rows)
-    one = read_country_files(spark, f"{out_dir}/countries", GAP_TABLE_SCHEMA, "parquet", "emptied")
-    assert one.collect() == []
+def test_a_newer_empty_download_empties_every_form(spark, tables, out_dir):
+    def refresh(*histories):
+        payloads = []
+        for number, rates in enumerate(histories):
+            elements = [{"date": f"{2000 + i}-01-01", "value": str(r)} for i, r in enumerate(rates)]
+            when = datetime(2025, 1, 1 + number, tzinfo=UTC)
+            payloads.append((number, "s", when, 200, json.dumps({"observations": elements})))
+        inputs = {"series_manifest": [("a", "s")], "country_parameters": parameters("a")}
+        plans.refresh_all_outputs(spark, tables(series_payloads=payloads, **inputs), out_dir)
+        return len(pd.read_parquet(f"{out_dir}/gap_table")), len(quarters_in_files(out_dir, "a"))
+
+    assert refresh(THREE_PEAKS) == (12, 12)
+    assert refresh(THREE_PEAKS, []) == (0, 0)
 
 
 def test_file_names_stay_apart_on_any_file_system():
-    names = [country_file_name(country, "csv") for country in [*ODD_NAMES, "long" * 81]]
+    addresses = [country_file_name(country, "csv") for country in [*ODD_NAMES, "long" * 81]]
+    names = [address.split("/", 2)[2] for address in addresses]
     assert len({name.lower() for name in names}) == len(names)
     assert all(name.isascii() and "/" not in name and len(name) < 200 for name in names)
-    assert country_file_name("north_2", "csv") == "gaps_north_2.csv"
+    assert country_file_name("north_2", "csv") == "csv/9f/gaps_north_2.csv"
 
 
 def test_a_refresh_that_keeps_stopping_ends_like_a_clean_one(spark, awkward_dir, tmp_path):
@@ -93,14 +135,19 @@ def test_a_refresh_that_keeps_stopping_ends_like_a_clean_one(spark, awkward_dir,
             *(read_stored(spark, f"{folder}/{table}") for folder in (clean, restarted))
         )
     files = [
-        {path.name: path.read_bytes() for path in Path(folder).glob("countries/*/*")}
+        {path.name: path.read_bytes() for path in Path(folder).glob("countries/*/*/*")}
         for folder in (clean, restarted)
     ]
     assert files[0] and files[0] == files[1]
+    panel = pd.read_parquet(f"{restarted}/urate_quarterly")
+    keys = list(zip(panel.country, panel.quarter, strict=True))
+    assert keys == sorted(set(keys))
 
 
-def test_a_stopped_merge_leaves_the_old_panel(spark, awkward_dir, out_dir):
-    with stop_before_writing("revised_panel", version=1), pytest.raises(Stopped):
+def test_a_stopped_merge_leaves_the_old_panel(spark, awkward_dir, empty_dir, out_dir):
+    nothing = Inputs(spark, awkward_dir, panel_revisions=f"{empty_dir}/panel_revisions.parquet")
+    plans.merge_panel_revisions(spark, nothing, out_dir)
+    with stop_before_writing("revised_panel"), pytest.raises(Stopped):
         plans.merge_panel_revisions(spark, awkward_dir, out_dir)
     assert_same_rows(
         read_stored(spark, f"{out_dir}/revised_panel").select("country", "quarter", "urate"),
@@ -114,15 +161,51 @@ def test_a_stopped_merge_leaves_the_old_panel(spark, awkward_dir, out_dir):
     assert_same_rows(reasons, [("no_country",), ("bad_quarter",), ("bad_kind",), ("bad_rate",)])
 
 
-def test_an_incremental_refresh_writes_only_revised_countries(spark, awkward_dir, out_dir):
-    plans.publish_gap_table(spark, awkward_dir, out_dir)
+def test_an_incremental_refresh_redoes_only_revised_countries(spark, tables, out_dir):
+    inputs = {
+        "urate_quarterly": [row for name in "ab" for row in quarterly(name, THREE_PEAKS)],
+        "panel_revisions": [(1, "a", quarter(11), None, "delete", datetime(2026, 1, 1, tzinfo=UTC))],
+    }
+    first = tables(**inputs, country_parameters=parameters("a", "b"))
+    plans.publish_gap_table(spark, first, out_dir)
+    plans.publish_country_files(spark, first, out_dir)
+    untouched = Path(out_dir, "countries", country_file_name("b", "csv"))
+    written_at = untouched.stat().st_mtime_ns
+
+    # Estimating b again would drop it, since it has lost its parameters.
+    later = tables(**inputs, country_parameters=parameters("a"))
     for _ in range(2):
-        refreshed = plans.incremental_gap_refresh(spark, awkward_dir, out_dir)
-        assert_matches_definition(refreshed, "incremental_gap_refresh", awkward_dir)
+        counts = plans.incremental_gap_refresh(spark, later, out_dir).groupBy("country", "recomputed")
+        assert_same_rows(counts.count(), [("a", True, 11), ("b", False, 12)])
+    assert len(quarters_in_files(out_dir, "a")) == 11 and untouched.stat().st_mtime_ns == written_at
+
+
+@pytest.fixture
+def deliveries(spark, awkward_dir, tables):
+    """The awkward revisions in two deliveries, which part the rivals for one quarter."""
+    revisions = sorted(awkward_tables()["panel_revisions"], key=lambda row: str(row[1:3]))
+    folders = [tables(panel_revisions=revisions[start::2]) for start in (0, 1)]
+    return [Inputs(spark, awkward_dir, panel_revisions=f"{f}/panel_revisions.parquet") for f in folders]
+
 
-    change = spark.read.parquet(list_commits(spark, f"{out_dir}/gap_table")[-1].folder)
-    revised = defined_result("winning_revisions", awkward_dir)["country"].to_pylist()
-    assert {row.country for row in change.collect()} == set(revised)
+@pytest.mark.parametrize("order", [(0, 1), (1, 0, 1)])
+@pytest.mark.parametrize("job", [plans.merge_panel_revisions, plans.republish_after_revisions])
+def test_deliveries_in_any_order_equal_a_rebuild(spark, awkward_dir, deliveries, out_dir, job, order):
+    for number in order:
+        result = job(spark, deliveries[number], out_dir)
+    assert assert_matches_definition(result, job.__name__, awkward_dir)
+
+
+def test_the_next_delivery_mends_what_a_stopped_one_left(spark, awkward_dir, deliveries, out_dir):
+    plans.publish_gap_table(spark, awkward_dir, out_dir)
+    with stop_before_writing("gap_table"), pytest.raises(Stopped):
+        plans.republish_after_revisions(spark, deliveries[0], out_dir)
+    forms = plans.republish_after_revisions(spark, deliveries[1], out_dir)
+    assert_matches_definition(forms, "republish_after_revisions", awkward_dir)
+    assert_same_rows(
+        read_stored(spark, f"{out_dir}/urate_quarterly"),
+        defined_result("merge_panel_revisions", awkward_dir).select([0, 1, 2]),
+    )
 
 
 def test_a_merged_panel_is_a_valid_input(spark, awkward_dir, out_dir):

@@ -5,10 +5,17 @@ from unittest import mock
 
 import pytest
 
-from cyclefloor import cli
+from cyclefloor import cli, plans
+from cyclefloor.sources.country_files import country_file_name
 from cyclefloor.sources.filesystem import matching_paths
 from cyclefloor.workspace import materialize, scratch_table, shared_folder, side_by_side
-from tests.support import THREE_PEAKS, assert_matches_definition, parameters, read_stored
+from tests.support import (
+    THREE_PEAKS,
+    assert_matches_definition,
+    assert_same_rows,
+    parameters,
+    read_stored,
+)
 
 
 def test_the_command_line_refreshes_from_service_to_files(spark, tables, tmp_path, monkeypatch):
@@ -25,7 +32,7 @@ def test_the_command_line_refreshes_from_service_to_files(spark, tables, tmp_pat
     cli.main(
         ["refresh_all_outputs", data_dir, "--out", str(tmp_path), "--service-url", service_url]
     )
-    published = (tmp_path / "countries" / "csv" / "gaps_north.csv").read_text()
+    published = (tmp_path / "countries" / country_file_name("north", "csv")).read_text()
     assert len(published.splitlines()) == 1 + len(THREE_PEAKS)
 
 
@@ -34,6 +41,16 @@ def test_the_command_line_saves_a_query(spark, sample_dir, out_dir):
     assert_matches_definition(read_stored(spark, out_dir), "panel_coverage", sample_dir)
 
 
+def test_the_command_line_sets_a_jobs_options(spark, sample_dir, out_dir):
+    options = "--measures youth_urate,ln_nks --reference-measure youth_urate --shift 2 --no-hard-bound"
+    cli.main(["measure_gap_response", sample_dir, "--out", out_dir, *options.split()])
+    chosen = {"measures": ["youth_urate", "ln_nks"], "reference_measure": "youth_urate", "shift": 2}
+    assert_same_rows(
+        read_stored(spark, f"{out_dir}/measure_floors"),
+        plans.multi_measure_floor(spark, sample_dir, hard_bound=False, **chosen),
+    )
+
+
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
     [

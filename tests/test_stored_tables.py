@@ -1,11 +1,10 @@
-from pathlib import Path
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
-from cyclefloor.sources.stored import REPLACE, WHOLE, StoredTable, list_commits, publish
-from tests.awkward import ODD_NAMES
-from tests.support import assert_same_rows
+from cyclefloor.sources.stored import BUCKETS_SETTING, REPLACE, TIDY, WHOLE, StoredTable, list_commits
+from tests.support import assert_same_rows, settings
 
 SCHEMA = "name string, value int"
 
@@ -60,25 +59,37 @@ def test_a_version_is_written_only_once(table, rows):
     assert_same_rows(table.read(), [("a", 1)])
 
 
-def test_compaction_keeps_the_rows_and_frees_older_folders(table, rows, spark):
-    table.overwrite(rows(("a", 0), ("kept", 0)))
-    for value in (1, 2, 3):
-        table.replace(rows(("a", value)), rows(("a", value)))
-    assert [c.kind for c in list_commits(spark, table.path)] == [WHOLE, *[REPLACE] * 3, WHOLE]
-    assert_same_rows(table.replace(rows(), rows(), version=3), [("a", 3)])
+def test_only_busy_partitions_are_compacted(table, rows, spark):
+    table = replace(table, key=["name", "value"], year="value")
+    table.overwrite(rows(("a", 2000), ("a", 1950), ("a", 1980)))
+    for year in (2001, 2002, 2003):
+        table.replace(rows(("a", year - 1), ("a", 1980)), rows(("a", year)))
+    commits = list_commits(spark, table.path)
+    assert [commit.kind for commit in commits] == [WHOLE, *[REPLACE] * 3, TIDY]
+    assert_same_rows(spark.read.parquet(commits[-1].folder).select("value").dropna(), [(2003,)])
+    assert_same_rows(table.read(), [("a", 2003), ("a", 1950)])
+    assert len(table.read().inputFiles()) == 3
+    assert_same_rows(table.replace(rows(), rows(), version=3), [("a", 2003)])
     assert table.superseded() == []
 
-    table.replace(rows(("a", 0)), rows())
-    assert_same_rows(table.read(), [("kept", 0)])
-    assert table.superseded() == [c.folder for c in list_commits(spark, table.path)[:4]]
+    table.replace(rows(("a", 2003)), rows())
+    assert_same_rows(table.read(), [("a", 1950)])
+    assert sorted(folder[-3:] for folder in table.superseded()) == ["198"] * 4 + ["200"] * 4
 
 
-def test_csv_keeps_names_nulls_infinities_and_every_bit(spark, out_dir):
-    doubles = [None, float("inf"), float("-inf"), 0.1 + 0.2, 5e-324, -1.7976931348623157e308]
-    original = [(name, doubles[i % 6]) for i, name in enumerate([*ODD_NAMES, None])]
-    read_back = publish(
-        spark.createDataFrame(original, "name string, ratio double"), out_dir, "csv"
-    )
-    assert sorted(map(tuple, read_back.collect()), key=repr) == sorted(original, key=repr)
-    text = "".join(path.read_text() for path in Path(out_dir).glob("*/*.csv"))
-    assert text.startswith("name,ratio\n") and ",inf\n" in text and ",-inf\n" in text
+def test_a_wide_change_with_one_old_row_reads_only_its_partitions(table, rows):
+    table = replace(table, key=["name", "value"], year="value")
+    names = [f"name {number}" for number in range(150)]
+    table.overwrite(rows(*((name, year) for name in names for year in range(1950, 2030, 10))))
+    change = rows(*((name, 2020) for name in names), (names[0], 1950))
+    read = table.read(near=change)
+    assert_same_rows(read.intersect(change), change)
+    decades = sorted(file.split("/")[-2][-3:] for file in read.inputFiles())
+    assert decades == ["195", "202", "202"] and len(table.read().inputFiles()) == 16
+
+
+def test_a_table_keeps_the_buckets_that_it_began_with(table, rows, spark):
+    table.overwrite(rows(*((str(number), 0) for number in range(20))))
+    with settings(spark, {BUCKETS_SETTING: "5"}):
+        table.replace(rows(("7", 0)), rows(("7", 1)))
+        assert_same_rows(table.read(near=rows(("7", 0))).filter("name = '7'"), [("7", 1)])

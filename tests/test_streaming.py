@@ -7,7 +7,10 @@ from pyspark.errors import StreamingQueryException
 
 from cyclefloor import Inputs, streaming
 from cyclefloor.errors import InputError
-from cyclefloor.sources.stored import list_commits, publish
+from cyclefloor.operators.gap_table import GAP_TABLE_SCHEMA
+from cyclefloor.sources.country_files import read_country_files
+from cyclefloor.sources.published import PublishedTable, publish
+from cyclefloor.sources.stored import list_commits
 from tests.awkward import awkward_tables
 from tests.support import (
     assert_matches_definition,
@@ -73,8 +76,14 @@ def test_weekly_counts_survive_a_stop(run_with_a_stop):
     run_with_a_stop(streaming.stream_release_activity, "raw_observations", "activity")
 
 
-def test_the_gap_table_survives_a_stop(run_with_a_stop):
-    run_with_a_stop(streaming.stream_gap_refresh, "series_payloads", "held_responses")
+def test_every_form_of_the_gap_table_survives_a_stop(spark, run_with_a_stop):
+    out_dir = run_with_a_stop(streaming.stream_gap_refresh, "series_payloads", "held_responses")
+    gaps = read_stored(spark, f"{out_dir}/gap_table")
+    as_csv = PublishedTable(spark, f"{out_dir}/gap_table.csv", "csv").read(GAP_TABLE_SCHEMA)
+    assert_same_rows(as_csv, gaps)
+    countries = gaps.select("country").distinct()
+    in_files = read_country_files(countries, f"{out_dir}/countries", GAP_TABLE_SCHEMA, "csv")
+    assert_same_rows(in_files, gaps.dropna())
 
 
 def test_the_change_log_replays_to_the_final_chronology(spark, awkward_dir, run_with_a_stop):
@@ -110,13 +119,13 @@ def test_older_and_repeated_downloads_republish_nothing(spark, awkward_dir, tmp_
     payloads = awkward_tables()["series_payloads"]
     feed.deliver(payloads).run()
     assert_matches_definition(feed.deliver(payloads[::2]).run(), "stream_gap_refresh", awkward_dir)
-    last_change = list_commits(spark, f"{feed.out_dir}/gap_table")[-1]
-    assert last_change.version == 2 and spark.read.parquet(last_change.folder).isEmpty()
+    last_change = list_commits(spark, f"{feed.out_dir}/state/gaps")[-1]
+    assert last_change.version == 2
+    assert spark.read.schema(GAP_TABLE_SCHEMA).parquet(last_change.folder).isEmpty()
 
 
 def test_a_stream_refuses_another_jobs_tables(spark, empty_dir, tmp_path):
     feed = Feed(spark, streaming.stream_gap_refresh, "series_payloads", empty_dir, tmp_path)
-    for _ in range(2):
-        publish(spark.range(1), f"{feed.out_dir}/gap_table")
+    publish(spark.range(1), f"{feed.out_dir}/gap_table")
     with pytest.raises(InputError, match="no checkpoint"):
         feed.deliver([]).run()
