@@ -54,8 +54,9 @@ def assign_shards(records: DataFrame, key_col: str, weights: Mapping[int, float]
     equal keys, null ones too, share a shard and get neighbouring slots. Other columns are kept, but
     for any named ``shard`` or ``slot``, which are replaced. No rows give no rows.
     """
-    sharded = records.withColumn("shard", rendezvous_shard(F.col(key_col), weights))
-    return number_within(sharded, "shard", [key_col], "slot", SLICES_PER_SHARD)
+    key = F.col(key_col).cast("string")
+    sharded = records.withColumn("shard", rendezvous_shard(key, weights))
+    return number_within(sharded, "shard", [key], "slot", SLICES_PER_SHARD)
 
 
 def moved_records(
