@@ -59,9 +59,9 @@ class TrieShards:
     words: WordCounts
     smoothing: Smoothing
 
-    def shard_of(self, last: np.ndarray, middle: np.ndarray) -> np.ndarray:
-        """The shard of the n-grams that end in these two words."""
-        return parcels.shard_of(mix64(last << 32 ^ middle), self.n_shards)
+    def address(self, records: parcels.Records) -> pa.RecordBatch:
+        """Parcels that take records to the shard of their first two columns, ``w`` and ``v``."""
+        return parcels.to_parcels(mix64(records[0] << 32 ^ records[1]), records, self.n_shards)
 
     def word_probabilities(self) -> np.ndarray:
         """``P(w)`` for each step of the word counts. Without training data, all is unknown."""
@@ -112,7 +112,7 @@ class LanguageModel:
         )
         requests = blocks.mapInArrow(partial(_send_tokens, self.tries), parcels.PARCEL_SCHEMA)
         gains = (
-            parcels.divisible_shards(requests)
+            parcels.divisible_shards(requests, self.tries.n_shards)
             .mapInArrow(partial(_look_up, self.tries), "row long, gain double")
             .groupBy("row")
             .agg(F.sum("gain").alias("gain"))
@@ -144,7 +144,7 @@ def fit_language_model(
     n_shards = max(math.ceil(words.n_tokens / tokens_per_shard), 1)
     tries = TrieShards(working_folder(docs.sparkSession, "tries"), n_shards, words, smoothing)
     counts = corpus.mapInArrow(partial(_send_counts, tries), parcels.PARCEL_SCHEMA)
-    sizes = parcels.whole_shards(counts).mapInArrow(
+    sizes = parcels.whole_shards(counts, n_shards).mapInArrow(
         partial(_write_tries, tries), "shard int, n_bigrams long, n_trigrams long, n_bytes long"
     )
     return LanguageModel(vocabulary, tries, materialize(sizes, "trie-sizes"), corpus, id_col)
@@ -168,8 +168,7 @@ def _send_counts(tries: TrieShards, batches: Batches) -> Batches:
     for docs, tokens in read_blocks(batches):
         in_training = np.repeat(docs["train"].to_numpy(zero_copy_only=False), tokens.lengths)
         trigrams = [column[in_training] for column in _trigrams(tokens)]
-        counted = _add_up([*trigrams, np.ones(len(trigrams[0]))])
-        yield parcels.to_parcels(tries.shard_of(*counted[:2]), counted)
+        yield tries.address(_add_up([*trigrams, np.ones(len(trigrams[0]))]))
 
 
 def _write_tries(tries: TrieShards, batches: Batches) -> Batches:
@@ -215,8 +214,7 @@ def _send_tokens(tries: TrieShards, batches: Batches) -> Batches:
         last, middle, first = _trigrams(tokens)
         rows = np.repeat(docs["row"].to_numpy(), tokens.lengths)
         may_be_known = (last != UNKNOWN) & (middle != UNKNOWN)
-        records = [column[may_be_known] for column in (last, middle, first, rows)]
-        yield parcels.to_parcels(tries.shard_of(*records[:2]), records)
+        yield tries.address([column[may_be_known] for column in (last, middle, first, rows)])
 
 
 def _look_up(tries: TrieShards, batches: Batches) -> Batches:

@@ -3,9 +3,14 @@
 A Spark row per token costs tens of bytes and about a microsecond. A *parcel* is one row
 ``(shard, records)`` with all records that one batch of texts has for one shard, column by column
 and compressed. Spark shuffles parcels like any other rows.
+
+Shards are of bounded size, so their number grows with the corpus, and a batch would end up with one
+record for each. A batch is therefore cut at most `FAN_OUT` ways. Its parcels go to ranges of shards,
+where they are pooled and cut again: one shuffle for 512 shards, three for a hundred million.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -18,6 +23,7 @@ from cyclefloor.llm.arrays import run_bounds
 
 PARCEL_SCHEMA = "shard int, records binary"
 RECORDS_PER_CHUNK = 1 << 19
+FAN_OUT = 512
 
 # Records as equally long columns of 64-bit integers.
 Records = Sequence[np.ndarray]
@@ -48,30 +54,20 @@ def unpack(packed: bytes) -> np.ndarray:
     return records
 
 
-def to_parcels(shards: np.ndarray, records: Records) -> pa.RecordBatch:
-    """One parcel per shard that has records. Records keep their order."""
-    order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
-    bounds = run_bounds(shards[order])
-    packed = [pack([column[order[a:b]] for column in records]) for a, b in pairwise(bounds)]
-    addresses = shards[order[bounds[:-1]]].astype(np.int32)
-    return pa.record_batch({"shard": addresses, "records": pa.array(packed, pa.binary())})
+def to_parcels(keys: np.ndarray, records: Records, n_shards: int) -> pa.RecordBatch:
+    """Address each record to the shard that the leading bits of its well-mixed 64-bit key name."""
+    shards = ((keys.view(np.uint64) >> 32) * np.uint64(n_shards) >> 32).view(np.int64)
+    return _cut(shards, records, _range_widths(n_shards)[0])
 
 
-def shard_of(hashes: np.ndarray, n_shards: int) -> np.ndarray:
-    """The shard of each well-mixed 64-bit hash, by its leading bits."""
-    return ((hashes.view(np.uint64) >> np.uint64(32)) * np.uint64(n_shards) >> np.uint64(32)).astype(
-        np.int32
-    )
+def whole_shards(parcels: DataFrame, n_shards: int) -> DataFrame:
+    """Bring all records of each shard to one task, for `read_shards`."""
+    return _relayed(parcels, n_shards).repartition("shard").sortWithinPartitions("shard")
 
 
-def whole_shards(parcels: DataFrame) -> DataFrame:
-    """Bring all parcels of each shard to one task, for `read_shards`."""
-    return parcels.repartition("shard").sortWithinPartitions("shard")
-
-
-def divisible_shards(parcels: DataFrame) -> DataFrame:
-    """As `whole_shards`, but Spark may deal the parcels of a busy shard out to several tasks."""
-    return parcels.hint("rebalance", "shard").sortWithinPartitions("shard")
+def divisible_shards(parcels: DataFrame, n_shards: int) -> DataFrame:
+    """As `whole_shards`, but Spark may deal the records of a busy shard out to several tasks."""
+    return _pooled(_relayed(parcels, n_shards))
 
 
 def read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[np.ndarray]]]:
@@ -96,6 +92,41 @@ def fold(chunks: Iterable[np.ndarray], combine: Callable[[np.ndarray], Records])
     return combine(_drain(held))
 
 
+def _range_widths(n_shards: int) -> list[int]:
+    """How many shards share an address in each shuffle; in the last, one."""
+    widths = [1]
+    while widths[0] * FAN_OUT < n_shards:
+        widths.insert(0, widths[0] * FAN_OUT)
+    return widths
+
+
+def _cut(shards: np.ndarray, records: Records, width: int) -> pa.RecordBatch:
+    """One parcel per range of ``width`` shards. Records keep their order, and in transit their shard."""
+    addresses, records = shards // width, [*records, shards] if width > 1 else records
+    narrow = addresses.astype(np.min_scalar_type(addresses.max(initial=0)))
+    order = np.argsort(narrow, kind="stable")
+    bounds = run_bounds(narrow[order])
+    packed = [pack([column[order[a:b]] for column in records]) for a, b in pairwise(bounds)]
+    return pa.record_batch(
+        [pa.array(addresses[order[bounds[:-1]]], pa.int32()), pa.array(packed, pa.binary())],
+        ["shard", "records"],
+    )
+
+
+def _relayed(parcels: DataFrame, n_shards: int) -> DataFrame:
+    def relay(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, chunks in read_shards(batches):
+            yield from (_cut(chunk[-1], chunk[:-1], width) for chunk in chunks)
+
+    for width in _range_widths(n_shards)[1:]:
+        parcels = _pooled(parcels).mapInArrow(partial(relay, width), PARCEL_SCHEMA)
+    return parcels
+
+
+def _pooled(parcels: DataFrame) -> DataFrame:
+    return parcels.hint("rebalance", "shard").sortWithinPartitions("shard")
+
+
 def _in_chunks(parts: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
     held, n_held = [], 0
     for part in parts:

@@ -76,14 +76,14 @@ def map_shingle_vectors(
     texts = texts.select("node", "text")
 
     counts = texts.mapInArrow(partial(_send_counts, weighting, n_shards), parcels.PARCEL_SCHEMA)
-    written = parcels.whole_shards(counts).mapInArrow(partial(_write_shards, folder), "shard int")
-    materialize(written, "shingle-shards")
+    counts = parcels.whole_shards(counts, n_shards)
+    materialize(counts.mapInArrow(partial(_write_shards, folder), "shard int"), "shingle-shards")
 
     asked = texts.mapInArrow(partial(_send_shingles, weighting, n_shards), parcels.PARCEL_SCHEMA)
-    shared = parcels.divisible_shards(asked).mapInArrow(
+    shared = parcels.divisible_shards(asked, n_shards).mapInArrow(
         partial(_answer, folder, n_shards), parcels.PARCEL_SCHEMA
     )
-    return parcels.whole_shards(shared).mapInArrow(
+    return parcels.whole_shards(shared, n_shards).mapInArrow(
         lambda batches: function(_vectors(weighting, n_texts, batches)), schema
     )
 
@@ -102,7 +102,7 @@ def _send_counts(weighting: ShingleWeighting, n_shards: int, batches: Batches) -
         hashes = np.sort(np.concatenate([part[0] for part in _postings(batch, weighting.size)]))
         bounds = run_bounds(hashes)
         hashes = hashes[bounds[:-1]]
-        yield parcels.to_parcels(parcels.shard_of(hashes, n_shards), (hashes, np.diff(bounds)))
+        yield parcels.to_parcels(hashes, (hashes, np.diff(bounds)), n_shards)
 
 
 def _write_shards(folder: str, batches: Batches) -> Batches:
@@ -122,18 +122,18 @@ def _write_shards(folder: str, batches: Batches) -> Batches:
 def _send_shingles(weighting: ShingleWeighting, n_shards: int, batches: Batches) -> Batches:
     for batch in text_batches(batches, TEXT_BYTES_PER_SENDING):
         records = [np.concatenate(part) for part in zip(*_postings(batch, weighting.size), strict=True)]
-        yield parcels.to_parcels(parcels.shard_of(records[0], n_shards), records)
+        yield parcels.to_parcels(records[0], records, n_shards)
 
 
 def _answer(folder: str, n_shards: int, batches: Batches) -> Batches:
     """Send the shared shingles on to their text's shard, with their frequency."""
     files = TaskFolder(folder)
     for shard, chunks in parcels.read_shards(batches):
-        hashes, frequencies = parcels.unpack(files.memory_map(f"shard-{shard}").to_pybytes())
+        hashes, frequencies = parcels.unpack(files.read(f"shard-{shard}").to_pybytes())
         for records in chunks:
             found, places = find_sorted(hashes, records[0])
             shared = (*records[:, found], frequencies[places])
-            yield parcels.to_parcels(parcels.shard_of(mix64(shared[1]), n_shards), shared)
+            yield parcels.to_parcels(mix64(shared[1]), shared, n_shards)
 
 
 def _vectors(weighting: ShingleWeighting, n_texts: int, batches: Batches) -> Vectors:

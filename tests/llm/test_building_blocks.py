@@ -51,15 +51,28 @@ def test_presence_counts_each_ngram_once():
 def test_parcels_bring_every_record_to_its_shard_in_order(rows):
     shards, *records = np.array(rows, np.int64).reshape(-1, 3).T
     assert parcels.unpack(parcels.pack(records)).tolist() == np.array(records).tolist()
+    sent = parcels.to_parcels(shards << 62, records, n_shards=4)
     received = [
         (shard, *record)
-        for shard, chunks in parcels.read_shards(iter([parcels.to_parcels(shards, records)]))
+        for shard, chunks in parcels.read_shards(iter([sent]))
         for chunk in chunks
         for record in chunk.T.tolist()
     ]
     assert received == sorted(rows, key=lambda row: row[0])
 
 
+def test_many_shards_are_reached_in_several_shuffles(spark, monkeypatch):
+    monkeypatch.setattr(parcels, "FAN_OUT", 4)
+    numbers = np.arange(640)
+    sent = parcels.to_parcels(numbers % 64 << 58, [numbers], n_shards=64)
+    delivered = parcels.whole_shards(spark.createDataFrame(pa.table(sent)), 64).toArrow()
+    received = {
+        shard: sorted(np.concatenate(list(chunks), axis=None).tolist())
+        for shard, chunks in parcels.read_shards(delivered.to_batches())
+    }
+    assert len(sent) == 4 and received == {shard: list(range(shard, 640, 64)) for shard in range(64)}
+
+
 def test_folding_a_flood_of_repeats_holds_only_a_few_chunks():
     held = []
 
