@@ -59,12 +59,14 @@ def find_leaks(
 ) -> DataFrame:
     """``docs`` with the array of items that each whole text holds, in the order of their ids.
 
-    A leak has the ``item_id``, the best ``similarity`` and the ``first_word`` of the earliest window
-    that reaches it. Null and empty texts hold nothing, and neither does any text if the benchmark
-    is empty. Repeated items count once, and an item with a null id is reported with it. Every row of
-    ``docs`` is kept, and so is every column but for one named ``output_col``, which is replaced.
+    A leak has the ``item_id``, the best ``similarity`` and the ``first_word`` of the earliest
+    window that reaches it. Null and empty texts hold nothing, and neither does any text if the
+    benchmark is empty. Repeated items count once, and an item with a null id is reported with it.
+    Every row of ``docs`` is kept, and so is every column but for one named ``output_col``, which is
+    replaced.
     """
-    with scratch_table(_weighted_items(benchmark, item_col, item_text_col, search), "items") as items:
+    weighted = _weighted_items(benchmark, item_col, item_text_col, search)
+    with scratch_table(weighted, "items") as items:
         n_words = items.agg(F.sum(F.size("words"))).first()[0] or 0
         n_passes = max(math.ceil(n_words / search.words_per_pass), 1)
         for number in range(n_passes):
@@ -93,7 +95,9 @@ def drop_contaminated(
 class ItemIndex:
     """The items of one pass inside a task: a Hamming index per window size, and their shingles."""
 
-    def __init__(self, words: Ragged, shingles: Ragged, idf: np.ndarray, search: LeakSearch) -> None:
+    def __init__(
+        self, words: Ragged, shingles: Ragged, idf: np.ndarray, search: LeakSearch
+    ) -> None:
         self._lengths, self._search = words.lengths, search
         self._shingles, self._idf = shingles, Ragged(idf, shingles.bounds)
         sizes = np.array([window_size(length) for length in self._lengths.tolist()], np.int64)

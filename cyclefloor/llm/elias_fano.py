@@ -1,7 +1,8 @@
 """Elias-Fano coding of monotone sequences, with access and successor search on whole arrays.
 
-Of ``n`` values below ``u``, the low ``log2(u / n)`` bits are stored as they are. The high bits go in
-unary: value number ``i`` sets bit ``high + i``. That is two bits per value more than the low bits.
+Of ``n`` values below ``u``, the low ``log2(u / n)`` bits are stored as they are. The high bits go
+in unary: value number ``i`` sets bit ``high + i``. That is two bits per value more than the low
+bits.
 """
 
 import numpy as np

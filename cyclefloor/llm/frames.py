@@ -49,7 +49,9 @@ def number_within(
     )
 
 
-def bounded_sample(examples: DataFrame, stratum: Column, max_rows: int, max_chars: int) -> DataFrame:
+def bounded_sample(
+    examples: DataFrame, stratum: Column, max_rows: int, max_chars: int
+) -> DataFrame:
     """Distinct rows of ``examples``: per stratum at most ``max_rows``, of about ``max_chars``.
 
     Rows are chosen by a hash of their column ``text``, so the sample does not depend on ids, order

@@ -6,7 +6,8 @@ from html import unescape
 # Elements that do not break the flow of text.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label mark "
-    "nobr picture q rp rt ruby s samp small source span strike strong sub sup time tt u var wbr".split()
+    "nobr picture q rp rt ruby s samp small source span strike strong sub sup time tt u var "
+    "wbr".split()
 )
 # Elements that never have content, and those that every page has whether it says so or not.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())

@@ -29,7 +29,7 @@ FITTING_TASKS = 8
 
 @dataclass(frozen=True)
 class SpectrumKernel:
-    """Presence of lower-case character n-grams of length 1 to ``max_n``, hashed to ``bits`` bits."""
+    """Presence of lower-case character n-grams up to length ``max_n``, hashed to ``bits`` bits."""
 
     max_n: int = 4
     bits: int = 22
@@ -39,7 +39,7 @@ class SpectrumKernel:
         return ngram_presence(code_points(texts), self.max_n, self.bits)
 
     def rows_of(self, vocabulary: np.ndarray) -> np.ndarray:
-        """For every n-gram its place in ``vocabulary``, or the place after it if it is not there."""
+        """For every n-gram its place in ``vocabulary``, or else the place after its end."""
         rows = np.full(1 << self.bits, len(vocabulary), np.int32)
         rows[vocabulary] = np.arange(len(vocabulary))
         return rows
@@ -65,10 +65,11 @@ class Landmarks:
             np.unpackbits(self._bits[self._rows[ngrams.row(i)]], axis=1).sum(0, dtype=np.int32)
             for i in range(len(ngrams.lengths))
         ]
-        return np.array(shared)[:, : len(self._norms)] / np.outer(np.sqrt(ngrams.lengths), self._norms)
+        norms = np.outer(np.sqrt(ngrams.lengths), self._norms)
+        return np.array(shared)[:, : len(self._norms)] / norms
 
     def ngram_weights(self, coefficients: np.ndarray) -> np.ndarray:
-        """Multiply the landmarks into their coefficients, so that scoring needs no kernel matrix."""
+        """Multiply the landmarks into their coefficients, so scoring needs no kernel matrix."""
         weights = np.zeros((len(self.vocabulary) + 1, coefficients.shape[1]))
         for landmark, row in enumerate(coefficients / self._norms[:, None]):
             weights[self._rows[self.ngrams.row(landmark)]] += row

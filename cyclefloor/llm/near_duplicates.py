@@ -45,8 +45,9 @@ ENTRY = np.dtype([("element", "<i8"), ("weight", "<f4")])
 class NearDuplicateSearch:
     """Texts are linked if the weighted Jaccard similarity of their shingles reaches ``threshold``.
 
-    A pair of similarity ``s`` shares no bucket with probability ``(1 - s ** band_size) ** n_bands``:
-    by default 1 in 20,000 at the threshold. ``tile_entries`` only sizes tasks.
+    A pair of similarity ``s`` shares no bucket with probability
+    ``(1 - s ** band_size) ** n_bands``: by default 1 in 20,000 at the threshold. ``tile_entries``
+    only sizes tasks.
     """
 
     threshold: float = 0.8
@@ -95,7 +96,7 @@ def _digest(text_col: str) -> Column:
 def _classify_texts(
     docs: DataFrame, id_col: str, text_col: str, search: NearDuplicateSearch
 ) -> DataFrame:
-    """Per distinct text its ``digest``, its ``class_id`` and whether it ``is_first`` in its class."""
+    """Per distinct text its ``digest``, its ``class_id`` and whether it ``is_first`` there."""
     distinct = (
         docs.groupBy(_digest(text_col).alias("digest"))
         .agg(F.min(id_col).alias("id"), F.first(text_col).alias("text"))
@@ -142,7 +143,9 @@ def _components(profiles: DataFrame, search: NearDuplicateSearch) -> DataFrame:
     return merged(led, _follower_links(followers.join(led, "node"), profiles, search))
 
 
-def _leader_links(members: DataFrame, profiles: DataFrame, search: NearDuplicateSearch) -> DataFrame:
+def _leader_links(
+    members: DataFrame, profiles: DataFrame, search: NearDuplicateSearch
+) -> DataFrame:
     def verify(batches: Batches) -> Batches:
         for batch in batches:
             pairs = zip(_decode(batch["vector_a"]), _decode(batch["vector_b"]), strict=True)
@@ -237,7 +240,7 @@ def _verify_tile(tile: pa.Table, threshold: float) -> pa.Table:
 
 
 def _profiles(search: NearDuplicateSearch, vectors: Vectors) -> Batches:
-    """Sample and band the vectors. One that shares too little with all others together has no match."""
+    """Sample and band the vectors that share enough, with all others together, to match one."""
     sampler = ConsistentSampler(search.n_bands * search.band_size)
 
     def buckets(node: int, vector: WeightedSet) -> np.ndarray:

@@ -23,7 +23,7 @@ def pack_pieces(
     key_cols: tuple[str, ...] = ("doc_id", "piece"),
     length_col: str = "length",
 ) -> DataFrame:
-    """``pieces`` with the ``sequence_id`` that each goes to and its ``offset`` there, gapless from 0.
+    """``pieces`` with their ``sequence_id`` and their ``offset`` there, gapless from 0.
 
     Lengths must lie between 1 and ``capacity``, as those of `tokenize_pieces` do; any other, or a
     null one, raises a `ValueError`. ``key_cols`` make the choice among pieces of equal length the
@@ -80,7 +80,7 @@ def _place(
     def look_up(lengths: pa.Array, ranks: pa.Array) -> pa.Array:
         places = shorter_pieces[lengths.to_numpy()] + ranks.to_numpy()
         run = np.searchsorted(first_places, places, "right") - 1
-        fields = {"sequence_id": sequences[run] + places - first_places[run], "offset": offsets[run]}
-        return pa.record_batch(fields).to_struct_array()
+        sequence = sequences[run] + places - first_places[run]
+        return pa.record_batch({"sequence_id": sequence, "offset": offsets[run]}).to_struct_array()
 
     return look_up(length, rank)

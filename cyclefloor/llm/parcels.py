@@ -5,8 +5,9 @@ A Spark row per token costs tens of bytes and about a microsecond. A *parcel* is
 and compressed. Spark shuffles parcels like any other rows.
 
 Shards are of bounded size, so their number grows with the corpus, and a batch would end up with one
-record for each. A batch is therefore cut at most `FAN_OUT` ways. Its parcels go to ranges of shards,
-where they are pooled and cut again: one shuffle for 512 shards, three for a hundred million.
+record for each. A batch is therefore cut at most `FAN_OUT` ways. Its parcels go to ranges of
+shards, where they are pooled and cut again: one shuffle for 512 shards, three for a hundred
+million.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -30,7 +31,7 @@ Records = Sequence[np.ndarray]
 
 
 def pack(records: Records) -> bytes:
-    """Compress records. Bytes of the same significance are stored together, unused ones not at all."""
+    """Compress records. Bytes of equal significance are stored together, unused ones never."""
     columns = [np.ascontiguousarray(column, "<i8").view("<u8") for column in records]
     widths = [max((int(column.max(initial=0)).bit_length() + 7) // 8, 1) for column in columns]
     stream = zstandard.ZstdCompressor(level=1).compressobj(size=sum(widths) * len(columns[0]))
@@ -101,7 +102,7 @@ def _range_widths(n_shards: int) -> list[int]:
 
 
 def _cut(shards: np.ndarray, records: Records, width: int) -> pa.RecordBatch:
-    """One parcel per range of ``width`` shards. Records keep their order, and in transit their shard."""
+    """One parcel per range of ``width`` shards. Records keep their order, and carry their shard."""
     addresses, records = shards // width, [*records, shards] if width > 1 else records
     narrow = addresses.astype(np.min_scalar_type(addresses.max(initial=0)))
     order = np.argsort(narrow, kind="stable")

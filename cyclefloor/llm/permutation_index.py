@@ -64,10 +64,11 @@ class PermutationIndex:
         probing: Probing = Probing(),
         skip_own_id: bool = True,
     ) -> DataFrame:
-        """The ``k`` nearest found, as ``query_id``, ``rank`` from 1, ``vec_id`` and exact ``score``.
+        """The ``k`` nearest found, as ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
-        Ties go to the smaller id. Queries are cleaned as in `build_permutation_index`, and one
-        with fewer than ``k`` candidates gets them all. No queries or no index give no rows.
+        The score is the exact cosine. Ties go to the smaller id. Queries are cleaned as in
+        `build_permutation_index`, and one with fewer than ``k`` candidates gets them all. No
+        queries or no index give no rows.
         """
         asking = _one_per_id(_usable(queries, id_col, vector_col), self.pivots.shape[1])
         n_blocks = max(math.ceil(asking.count() / probing.queries_per_block), 1)

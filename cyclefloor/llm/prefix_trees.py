@@ -55,8 +55,8 @@ def build_prefix_trees(
 ) -> DataFrame:
     """One row per tree, from rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
-    A tree has ``token_ids`` with their ``position_ids`` and ``loss_mask``. Each of its ``nodes`` has
-    its ``start`` and ``stop``, the ``[start, stop)`` intervals of its ``ancestors``, and the
+    A tree has ``token_ids`` with their ``position_ids`` and ``loss_mask``. Each of its ``nodes``
+    has its ``start`` and ``stop``, the ``[start, stop)`` intervals of its ``ancestors``, and the
     ``n_conversations`` that pass through it, by which to weigh its loss. ``members`` names the last
     node of each conversation. The tokenizer must be lossless, as byte-level ones are; the two turn
     marks are added to it if it lacks them.

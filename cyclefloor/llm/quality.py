@@ -4,8 +4,8 @@ Each n-gram indicator is scaled by the log ratio of its counts in the two classe
 hinge-loss model is fitted to the scaled vectors by dual coordinate descent (Hsieh et al., 2008).
 A logistic curve through held-out margins turns margins into probabilities.
 
-The n-grams are over tokens, which are words and runs of symbols, and over the tokens' shapes. Shapes
-let the model learn shouting, stuttering or tables in words that it has never seen.
+The n-grams are over tokens, which are words and runs of symbols, and over the tokens' shapes.
+Shapes let the model learn shouting, stuttering or tables in words that it has never seen.
 """
 
 from collections.abc import Iterator
@@ -156,7 +156,7 @@ def fit_quality_classifier(
 
 
 def log_count_ratios(features: Ragged, good: np.ndarray, smoothing: float = 1.0) -> np.ndarray:
-    """Per feature, the log ratio of its smoothed shares in the two classes; 0 if it was not seen."""
+    """Per feature, the log ratio of its smoothed shares in the two classes; 0 if unseen."""
     in_good = np.repeat(good, features.lengths)
     counts = [
         np.bincount(features.values[side], minlength=2 << FEATURE_BITS)

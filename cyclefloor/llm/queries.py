@@ -106,7 +106,7 @@ def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of ``docs`` lies in sequences of 4,096 tokens, with a checksum of its ids."""
+    """Where each piece of ``docs`` lies in sequences of 4,096 tokens, and its ids' checksum."""
     pieces = tokenize_pieces(
         spread(docs),
         tokenizer_path(PACKING_TOKENIZER, tokenizer_dir),

@@ -2,7 +2,8 @@
 
 Every shard draws a score for every key from a hash of the two, and the highest score takes the
 record. A score does not depend on the other shards. So a new shard takes records only into itself,
-a retired one gives up only its own, and a change of weight moves records only to or from that shard.
+a retired one gives up only its own, and a change of weight moves records only to or from that
+shard.
 """
 
 import math
@@ -29,7 +30,7 @@ def rendezvous_shard(key: Column, weights: Mapping[int, float]) -> Column:
     keeps its shard when its column is widened. Null is a key like any other.
     """
     if not weights or not all(0 < weight < math.inf for weight in weights.values()):
-        raise ValueError("there must be at least one shard, and weights must be positive and finite")
+        raise ValueError("there must be shards, and their weights must be positive and finite")
     shards = F.array(
         *(
             F.struct(F.lit(shard).alias("id"), F.lit(float(weight)).alias("weight"))
@@ -62,7 +63,7 @@ def assign_shards(records: DataFrame, key_col: str, weights: Mapping[int, float]
 def moved_records(
     records: DataFrame, key_col: str, before: Mapping[int, float], after: Mapping[int, float]
 ) -> DataFrame:
-    """The records that a change of shards or weights moves, with ``from_shard`` and ``to_shard``."""
+    """The records that other shards or weights would move, with ``from_shard`` and ``to_shard``."""
     key = F.col(key_col)
     moves = {"from_shard": rendezvous_shard(key, before), "to_shard": rendezvous_shard(key, after)}
     return records.withColumns(moves).filter(F.col("from_shard") != F.col("to_shard"))

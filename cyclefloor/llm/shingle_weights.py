@@ -121,7 +121,7 @@ def _write_shards(folder: str, batches: Batches) -> Batches:
 
 def _send_shingles(weighting: ShingleWeighting, n_shards: int, batches: Batches) -> Batches:
     for batch in text_batches(batches, TEXT_BYTES_PER_SENDING):
-        records = [np.concatenate(part) for part in zip(*_postings(batch, weighting.size), strict=True)]
+        records = list(map(np.concatenate, zip(*_postings(batch, weighting.size), strict=True)))
         yield parcels.to_parcels(records[0], records, n_shards)
 
 

@@ -73,7 +73,7 @@ def character_kinds(codes: np.ndarray) -> np.ndarray:
 
 
 def hash_spans(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each ``values[start:stop]``, at a cost that does not depend on its length."""
+    """A 64-bit hash of each ``values[start:stop]``, at the same cost for any length."""
     powers = np.cumprod(np.full(len(values) + 1, HASH_BASE, np.uint64))
     running = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(powers[:-1] * values, out=running[1:])

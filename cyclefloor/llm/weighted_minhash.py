@@ -53,7 +53,7 @@ class ConsistentSampler:
         return mix64(mix64(winners) + levels.view(np.uint64))
 
     def _draw(self, hashes: np.ndarray, log_weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """``ln a`` and the level ``t`` of the paper, with ``r`` and ``c`` drawn from Gamma(2, 1)."""
+        """``ln a`` and the level ``t`` of the paper, with ``r`` and ``c`` from Gamma(2, 1)."""
         bits = hashes * self._multipliers
         bits >>= 8
         bits |= 1

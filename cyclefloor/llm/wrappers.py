@@ -47,7 +47,7 @@ class Slot:
 
 
 def page_wrapper(page: Node) -> Slot:
-    """The wrapper of one page. Copies of an article are the same witness, whatever surrounds them."""
+    """The wrapper of one page. Copies of an article are one witness, whatever surrounds them."""
     witness = _hash(" ".join(leaf.text for leaf in _undeclared_leaves(page)))
     return _fold([page], witness)
 
@@ -99,7 +99,7 @@ def match_trees(one: Slot, other: Slot) -> tuple[int, list[tuple[int, int]]]:
 
 
 def keep_template(wrapper: Slot) -> None:
-    """Forget all but the texts of the template. The wrapper can then extract, but no longer merge."""
+    """Forget all but the template's texts. The wrapper can then extract, but no longer merge."""
     wrapper.texts = {t: tally for t, tally in wrapper.texts.items() if len(tally) > MIN_WITNESSES}
     if sum(tally[0] for tally in wrapper.texts.values()) < ROTATING_SHARE * wrapper.n_texts:
         enough = CONSTANT_SHARE * wrapper.n_pages

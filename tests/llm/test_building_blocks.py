@@ -70,7 +70,8 @@ def test_many_shards_are_reached_in_several_shuffles(spark, monkeypatch):
         shard: sorted(np.concatenate(list(chunks), axis=None).tolist())
         for shard, chunks in parcels.read_shards(delivered.to_batches())
     }
-    assert len(sent) == 4 and received == {shard: list(range(shard, 640, 64)) for shard in range(64)}
+    assert len(sent) == 4
+    assert received == {shard: list(range(shard, 640, 64)) for shard in range(64)}
 
 
 def test_folding_a_flood_of_repeats_holds_only_a_few_chunks():

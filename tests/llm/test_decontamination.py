@@ -97,7 +97,8 @@ def test_similarities_are_those_of_trying_every_window(spark):
 
 def test_odd_rows_and_items(spark):
     item, nameless = prose(1, 20), prose(2, 20)
-    items = [(1, item), (1, item), (2, item), (None, nameless), (3, None), (4, ""), (5, "too short")]
+    items = [(1, item), (1, item), (2, item), (None, nameless)]
+    items += [(3, None), (4, ""), (5, "too short")]
     texts = [None, "", "too short", item, item, nameless]
     found = [(row.doc_id, row.item_id) for row in leaks_in(spark, texts, items)]
     assert found == [(3, 1), (3, 2), (4, 1), (4, 2), (5, None)]
@@ -110,4 +111,5 @@ def test_odd_rows_and_items(spark):
 
 def test_empty_tables(spark):
     assert leaks_in(spark, [], [(1, prose(1, 20))]) == []
-    assert drop_contaminated(frame(spark, [(1, prose(1, 20))]), frame(spark, [], ITEMS)).count() == 1
+    docs = frame(spark, [(1, prose(1, 20))])
+    assert drop_contaminated(docs, frame(spark, [], ITEMS)).count() == 1

@@ -7,13 +7,19 @@ from hypothesis import strategies as st
 from cyclefloor.llm.html_extraction import extract_main_text, induce_wrappers
 from cyclefloor.llm.html_tree import parse_html
 from cyclefloor.llm.tables import SCHEMAS
-from cyclefloor.llm.wrappers import keep_template, main_text, match_trees, merge_wrappers, page_wrapper
+from cyclefloor.llm.wrappers import (
+    keep_template,
+    main_text,
+    match_trees,
+    merge_wrappers,
+    page_wrapper,
+)
 from tests.llm.support import frame, kept_clashing_columns, prose, with_clashing_columns
 
 FRAGMENTS = st.lists(
     st.sampled_from(
-        "< > / = \" ' & ; # x <p> </p> <div </div> <a </a> <!-- --> <script> <h1> <li> <nav>".split()
-        + [" ", " class=ad", "<span", "</span>", "<article>", "<header>"]
+        "< > / = \" ' & ; # x <p> </p> <div </div> <a </a> <!-- --> <script> <h1> <li>".split()
+        + [" ", " class=ad", "<span", "</span>", "<article>", "<header>", "<nav>"]
     )
 ).map("".join)
 
@@ -86,7 +92,8 @@ def test_tree_matching_keeps_order_and_prefers_the_larger_match():
 
 
 def test_constant_and_rotating_texts_are_template_and_the_rest_is_content(spark):
-    pages = [(f"https://{'WWW.' * (i % 2)}one.example/{i}", undeclared_page(i)) for i in range(1, 31)]
+    hosts = ["one.example", "WWW.One.example:443"]
+    pages = [(f"https://{hosts[i % 2]}/{i}", undeclared_page(i)) for i in range(1, 31)]
     assert texts_of(spark, pages) == [" ".join(article(i)) for i in range(1, 31)]
 
     wrappers = induce_wrappers(frame(spark, pages, "url string, html string"))

@@ -29,7 +29,8 @@ def identifier(spark):
 def test_the_kernel_is_the_normalised_count_of_shared_ngrams():
     texts, kernel = ["Banana band", "bandana", "", "ñandú"], SpectrumKernel()
     ngrams = kernel.ngrams(pa.array(texts))
-    assert Landmarks(kernel, ngrams).similarities(ngrams) == pytest.approx(kernel_matrix(texts, texts))
+    similarities = Landmarks(kernel, ngrams).similarities(ngrams)
+    assert similarities == pytest.approx(kernel_matrix(texts, texts))
 
 
 def test_with_every_text_a_landmark_it_is_plain_kernel_ridge_regression(spark):
@@ -45,7 +46,7 @@ def test_with_every_text_a_landmark_it_is_plain_kernel_ridge_regression(spark):
 
 
 def test_unseen_texts_are_identified_from_their_whole_length(spark, identifier):
-    unseen = [(prose(99 + i, 8, parts), name) for name, parts in SYLLABLES.items() for i in range(9)]
+    unseen = [(prose(99 + i, 8, own), name) for name, own in SYLLABLES.items() for i in range(9)]
     unseen.append(("kaka " * 150_000 + prose(5, 300, SYLLABLES["bb"]), "bb"))
     rows = identifier.identify(frame(spark, unseen, SCHEMA)).collect()
     assert identifier.languages == list(SYLLABLES)

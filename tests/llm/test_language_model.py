@@ -58,7 +58,9 @@ class PlainModel:
 def model(spark, request):
     docs = with_clashing_columns(frame(spark, enumerate(TRAINING + HELD_OUT)))
     train = F.when(F.col("doc_id") < len(TRAINING), True)
-    return fit_language_model(docs, train=train, smoothing=SMOOTHING, tokens_per_shard=request.param)
+    return fit_language_model(
+        docs, train=train, smoothing=SMOOTHING, tokens_per_shard=request.param
+    )
 
 
 @settings(deadline=None)

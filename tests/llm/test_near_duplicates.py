@@ -43,7 +43,8 @@ def test_samples_agree_as_often_as_the_sets_are_similar(spread):
     elements, weights = np.arange(400), chance.exponential(3, 400)
     others = weights[40:] * np.exp(chance.normal(0, spread, 360))
     similarity = weighted_jaccard(
-        WeightedSet(elements, weights, weights.sum()), WeightedSet(elements[40:], others, others.sum())
+        WeightedSet(elements, weights, weights.sum()),
+        WeightedSet(elements[40:], others, others.sum()),
     )
     padded = np.append(np.zeros(40), others)
     assert similarity == pytest.approx(

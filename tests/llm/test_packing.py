@@ -63,7 +63,8 @@ def test_lengths_like_those_of_documents_leave_almost_no_space(n_pieces):
 )
 def test_sequences_give_back_every_documents_ids(spark, file_name, by_word):
     path, docs = tokenizer_path(file_name), with_clashing_columns(frame(spark, enumerate(TEXTS)))
-    packed = pack_pieces(tokenize_pieces(docs, path, end_id=1, max_length=500, by_word=by_word), 500)
+    pieces = tokenize_pieces(docs, path, end_id=1, max_length=500, by_word=by_word)
+    packed = pack_pieces(pieces, 500)
     sequences = {row.sequence_id: row for row in assemble_sequences(packed).collect()}
 
     restored = [[] for _ in TEXTS]
@@ -73,11 +74,12 @@ def test_sequences_give_back_every_documents_ids(spark, file_name, by_word):
         assert row.start == len(restored[row.doc_id]) == 500 * row.piece
         restored[row.doc_id] += ids[row.offset : row.offset + row.length].tolist()
     tokenizer = Tokenizer.from_file(path)
-    assert restored == [[*tokenizer.encode(t or "", add_special_tokens=False).ids, 1] for t in TEXTS]
+    for ids, text in zip(restored, TEXTS, strict=True):
+        assert ids == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
 
 
 def test_pieces_with_null_or_repeated_keys_get_places_of_their_own(spark):
-    rows = frame(spark, [(None, 0, 5), (None, 0, 5), *[(1, 0, 5)] * 98], "doc_id long, piece int, n int")
+    rows = frame(spark, [(None, 0, 5)] * 2 + [(1, 0, 5)] * 98, "doc_id long, piece int, n int")
     packed = pack_pieces(with_clashing_columns(rows), 10, length_col="n").collect()
     places = sorted((row.sequence_id, row.offset) for row in packed)
     assert places == [(sequence, offset) for sequence in range(50) for offset in (0, 5)]

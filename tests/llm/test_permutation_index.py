@@ -1,7 +1,12 @@
 import numpy as np
 import pytest
 
-from cyclefloor.llm.permutation_index import Probing, Segment, build_permutation_index, nearest_pivots
+from cyclefloor.llm.permutation_index import (
+    Probing,
+    Segment,
+    build_permutation_index,
+    nearest_pivots,
+)
 from tests.llm.support import frame, with_clashing_columns
 from tests.support import assert_same_rows
 

@@ -43,10 +43,11 @@ def assert_reads_back(trees, conversations):
 
 
 def visible_to_members(tree):
+    tokens = list(zip(tree.token_ids, tree.position_ids, tree.loss_mask, strict=True))
     for conv_id, last_node in tree.members:
         last = tree.nodes[last_node]
         places = [i for span in [*last.ancestors, last[:2]] for i in range(*span)]
-        yield conv_id, [(tree.token_ids[i], tree.position_ids[i], tree.loss_mask[i]) for i in places]
+        yield conv_id, [tokens[i] for i in places]
 
 
 @given(st.lists(st.tuples(TRICKY, TRICKY)))

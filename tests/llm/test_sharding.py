@@ -51,8 +51,8 @@ def test_null_and_repeated_keys_all_get_gapless_slots(spark):
 
 def test_places_depend_neither_on_layout_nor_on_the_width_of_the_key(spark):
     wide, narrow = spark.range(300), spark.range(300).selectExpr("int(id) AS id").repartition(7)
-    first, second = (assign_shards(rows, "id", equal_shards(5)).collect() for rows in (wide, narrow))
-    assert sorted(first) == sorted(second)
+    first, second = (assign_shards(rows, "id", equal_shards(5)) for rows in (wide, narrow))
+    assert sorted(first.collect()) == sorted(second.collect())
 
 
 def test_no_python_runs_and_no_rows_give_no_rows(spark, capsys):
