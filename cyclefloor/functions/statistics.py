@@ -53,7 +53,9 @@ def fit_plane(first: Column, second: Column, y: Column) -> PlaneFit:
     return PlaneFit(F.count(y), intercept, u_slope, v_slope)
 
 
-def plane_slopes(uu: Column, vv: Column, uv: Column, uy: Column, vy: Column) -> tuple[Column, Column]:
+def plane_slopes(
+    uu: Column, vv: Column, uv: Column, uy: Column, vy: Column
+) -> tuple[Column, Column]:
     """The slopes of y on u and on v, from their covariances; null unless the fit is unique."""
     determinant = uu * vv - uv * uv
     unique = (F.least(uu, vv) >= MIN_VARIANCE) & (determinant > COLLINEARITY * uu * vv)

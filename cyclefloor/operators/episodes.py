@@ -51,7 +51,7 @@ def episode_pace(differences: np.ndarray, episodes: np.ndarray) -> np.ndarray:
 
 
 def shift_peaks(is_peak: np.ndarray, rows: int) -> np.ndarray:
-    """One series' flags moved by ``rows``, negative being earlier; those pushed off an end are lost."""
+    """Flags moved by ``rows``, negative being earlier; those pushed off the series are lost."""
     places, moved = np.flatnonzero(is_peak == 1) + rows, np.zeros(len(is_peak), np.int32)
     moved[places[(places >= 0) & (places < len(moved))]] = 1
     return moved

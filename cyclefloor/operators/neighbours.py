@@ -2,9 +2,9 @@
 
 Space is cut into cells around centres learned from a bounded sample. Each point first finds, among
 a few points of its own cell, a radius that certainly holds its neighbours. Of the cells that this
-radius reaches, it then visits a fixed number, nearest first. A crowded cell is searched as a grid of
-tiles of bounded size: its *visitors* are split into *lanes*, its *residents* into *shards*, and each
-lane meets each shard.
+radius reaches, it then visits a fixed number, nearest first. A crowded cell is searched as a grid
+of tiles of bounded size: its *visitors* are split into *lanes*, its *residents* into *shards*, and
+each lane meets each shard.
 """
 
 import math

@@ -28,8 +28,8 @@ def judge_responses(responses: DataFrame) -> DataFrame:
     """Add why a response is unusable (``reason``) or, if it is usable, its ``observations``.
 
     A usable response has status 200 and a complete JSON object with an observations array. Spark's
-    parser ignores whatever follows the first object and salvages what it can of a broken one. So the
-    body is put in an array before a seal, and counts only if the seal is the very next element.
+    parser ignores whatever follows the first object and salvages what it can of a broken one. So
+    the body is put in an array before a seal, and counts only if the seal is the very next element.
     """
     succeeded = F.col("http_status").eqNullSafe(HTTP_OK)
     sealed = F.concat(F.lit(f'{{"{SEAL}":['), "body", F.lit(f',{{"{SEAL}":true}}]}}'))

@@ -42,11 +42,11 @@ def fetch_series_payloads(
 ) -> DataFrame:
     """Download every series in the manifest and report what arrived for each country.
 
-    Good bodies land unchanged in ``<out_dir>/series_payloads``, which `compile_quarterly_panel`
-    can read; a failure is recorded there without its body and stops nothing. Progress is committed
+    Good bodies land unchanged in ``<out_dir>/series_payloads``, which `compile_quarterly_panel` can
+    read; a failure is recorded there without its body and stops nothing. Progress is committed
     about every ``series_per_commit`` series. However late a run is restarted, it asks only for
-    series that have not landed under its ``run_id``. Without one, it is the run that stays open until
-    `close_download_run`; pass a new id, such as the date, to download everything afresh.
+    series that have not landed under its ``run_id``. Without one, it is the run that stays open
+    until `close_download_run`; pass a new id, such as the date, to download everything afresh.
     """
     out_dir = out_dir or new_folder(spark, "downloads")
     run_id = run_id or _open_run(spark, out_dir)

@@ -110,7 +110,9 @@ def splice_feed_series(spark: SparkSession, source: Source) -> DataFrame:
             }
         )
         .groupBy("country", "period_start", "since")
-        .agg(F.count("*").alias("n"), F.sum("urate").alias("rates"), F.sum("change").alias("changes"))
+        .agg(
+            F.count("*").alias("n"), F.sum("urate").alias("rates"), F.sum("change").alias("changes")
+        )
     )
 
     along_country = Window.partitionBy("country").orderBy(F.unix_date("period_start"))
@@ -126,7 +128,8 @@ def splice_feed_series(spark: SparkSession, source: Source) -> DataFrame:
             F.sum(F.when(linked, F.col("changes"))).alias("changes"),
         )
     )
-    change = F.coalesce(F.try_divide("changes", "n_linked"), plain - F.lag(plain).over(along_country))
+    plain_change = plain - F.lag(plain).over(along_country)
+    change = F.coalesce(F.try_divide("changes", "n_linked"), plain_change)
     backwards = Window.partitionBy("country").orderBy(F.desc("period_start"))
     later_changes = F.sum("rate_change").over(backwards.rowsBetween(Window.unboundedPreceding, -1))
     return quarters.withColumn("rate_change", change).select(

@@ -93,9 +93,10 @@ def rate_forecast(spark: SparkSession, source: Source, out_dir: str | None = Non
 def forecast_backtest(spark: SparkSession, source: Source) -> DataFrame:
     """Whether forecasts from the gap, as it was estimated at the time, beat assuming no change.
 
-    For each origin and horizon, a model is fitted to all countries' cases whose outcome was known by
-    then, and predicts the origin's own. Gives its ``bias`` and ``rmse`` beside the ``naive_rmse``.
-    Cases are reduced to sums of products once; every fit and error follows from running totals.
+    For each origin and horizon, a model is fitted to all countries' cases whose outcome was known
+    by then, and predicts the origin's own. Gives its ``bias`` and ``rmse`` beside the
+    ``naive_rmse``. Cases are reduced to sums of products once; every fit and error follows from
+    running totals.
     """
     inputs = Inputs(spark, source)
     changes = [_quarters_later("urate", h) - F.col("urate") for h in HORIZONS]
@@ -118,7 +119,8 @@ def forecast_backtest(spark: SparkSession, source: Source) -> DataFrame:
     roles = sums.withColumn("is_test", F.explode(F.array(F.lit(True), F.lit(False))))
     moment = F.col("period") + F.when(F.col("is_test"), 0).otherwise(F.col("horizon"))
     so_far = Window.partitionBy("horizon").orderBy(moment)
-    known = [F.sum(F.when(~F.col("is_test"), F.col("sums")[p])).over(so_far).alias(p) for p in pairs]
+    learned = F.when(~F.col("is_test"), F.col("sums"))
+    known = [F.sum(learned[pair]).over(so_far).alias(pair) for pair in pairs]
     train, test = F.col("train"), F.col("sums")
     origins = roles.withColumn("train", F.struct(*known)).filter("is_test")
 

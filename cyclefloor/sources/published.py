@@ -47,7 +47,7 @@ class PublishedTable:
         return read_files(self.spark, [self.path], schema, self.file_format)
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows``, which may derive from the table itself, the table; return them read back."""
+        """Replace the table by ``rows``, which may derive from it, and read them back."""
         is_foreign = not self.exists() and self._storage.exists(self._current)
         if is_foreign and len(self._storage.listStatus(self._current)):
             raise InputError(f"{self.path} holds files that no job of this package published")

@@ -26,7 +26,7 @@ from cyclefloor.sources.filesystem import matching_paths
 from cyclefloor.sources.formats import read_files
 
 # The number of hash buckets of a new table. A table keeps the number that it began with.
-BUCKETS_SETTING, DEFAULT_BUCKETS = "spark.cyclefloor.stateBuckets", 8
+BUCKETS_SETTING, DEFAULT_BUCKETS = "spark.cyclefloor.stateBuckets", "8"
 
 # Kinds of write. A tidying holds some partitions whole, and sorts after the last change in it.
 APPEND, REPLACE, TIDY, WHOLE = "append", "replace", "tidy", "whole"
@@ -58,7 +58,8 @@ class StoredTable:
 
     ``year`` is SQL for a row's year, from its key. Every write takes an optional ``version``; one
     that exists is not written again, which makes a replayed streaming batch harmless. A partition
-    with over ``max_changes`` writes is stored whole again. A table without a key is not partitioned.
+    with over ``max_changes`` writes is stored whole again. A table without a key is not
+    partitioned.
     """
 
     spark: SparkSession
@@ -113,7 +114,9 @@ class StoredTable:
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).fieldNames()
 
-    def _pieces(self, before: int | None = None, since_whole: bool = False) -> dict[str, list[Commit]]:
+    def _pieces(
+        self, before: int | None = None, since_whole: bool = False
+    ) -> dict[str, list[Commit]]:
         """For each partition, the folders that finished writes have for it, oldest first."""
         commits = list_commits(self.spark, self.path)
         commits = [commit for commit in commits if before is None or commit.version < before]
@@ -137,7 +140,7 @@ class StoredTable:
 
     def _partition(self, live: dict[str, list[Commit]]) -> Column:
         begun_with = (re.search(r"of(\d+)", part)[1] for part in live)
-        n_buckets = int(next(begun_with, self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS))))
+        n_buckets = int(next(begun_with, self.spark.conf.get(BUCKETS_SETTING, DEFAULT_BUCKETS)))
         bucket = F.pmod(F.xxhash64(self.key[0]), F.lit(n_buckets))
         return F.concat(bucket, F.lit(f"of{n_buckets}-"), F.expr(f"({self.year}) DIV 10"))
 

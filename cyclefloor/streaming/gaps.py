@@ -57,11 +57,12 @@ def stream_gap_refresh(
         with scratch_table(summarize_responses(sifted), "response-summary") as summary:
             usable = usable_responses(summary).select("series_id", "fetched_at", "fetch_id")
             newer = _newer_than(usable.distinct(), held.read(before=version, near=usable))
+            unusable = unusable_responses(summary)
             side_by_side(
                 spark,
                 lambda: estimate(summary, newer, version),
                 lambda: held.replace(newer, newer, version),
-                lambda: append_to_log(unusable_responses(summary), f"{out_dir}/quarantine", version),
+                lambda: append_to_log(unusable, f"{out_dir}/quarantine", version),
             )
         if pace.interval:
             publish_combined()

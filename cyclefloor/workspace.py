@@ -91,7 +91,7 @@ def _write_scratch(
 
 @contextmanager
 def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop the shuffle files of a finished write, instead of at some later collection."""
+    """Have Spark drop the shuffle files of a finished write, not at some later collection."""
     before = spark.conf.get(FREE_SHUFFLES_SETTING)
     spark.conf.set(FREE_SHUFFLES_SETTING, "true")
     try:

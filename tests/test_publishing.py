@@ -72,8 +72,9 @@ def quarters_in_files(out_dir, country):
         Path(out_dir, "countries", country_file_name(country, name)) for name in ("csv", "parquet")
     )
     header, *rows = csv.reader(as_csv.read_text().splitlines())
-    assert len(header) == 8 and [row[1] for row in rows] == list(pd.read_parquet(as_parquet).quarter)
-    return [row[1] for row in rows]
+    quarters = [row[1] for row in rows]
+    assert len(header) == 8 and quarters == list(pd.read_parquet(as_parquet).quarter)
+    return quarters
 
 
 def test_a_run_replaces_its_own_countries_files_and_no_others(spark, tables, out_dir):
@@ -164,7 +165,7 @@ def test_a_stopped_merge_leaves_the_old_panel(spark, awkward_dir, empty_dir, out
 def test_an_incremental_refresh_redoes_only_revised_countries(spark, tables, out_dir):
     inputs = {
         "urate_quarterly": [row for name in "ab" for row in quarterly(name, THREE_PEAKS)],
-        "panel_revisions": [(1, "a", quarter(11), None, "delete", datetime(2026, 1, 1, tzinfo=UTC))],
+        "panel_revisions": [(1, "a", "2002Q4", None, "delete", datetime(2026, 1, 1, tzinfo=UTC))],
     }
     first = tables(**inputs, country_parameters=parameters("a", "b"))
     plans.publish_gap_table(spark, first, out_dir)
@@ -175,8 +176,9 @@ def test_an_incremental_refresh_redoes_only_revised_countries(spark, tables, out
     # Estimating b again would drop it, since it has lost its parameters.
     later = tables(**inputs, country_parameters=parameters("a"))
     for _ in range(2):
-        counts = plans.incremental_gap_refresh(spark, later, out_dir).groupBy("country", "recomputed")
-        assert_same_rows(counts.count(), [("a", True, 11), ("b", False, 12)])
+        refreshed = plans.incremental_gap_refresh(spark, later, out_dir)
+        counts = refreshed.groupBy("country", "recomputed").count()
+        assert_same_rows(counts, [("a", True, 11), ("b", False, 12)])
     assert len(quarters_in_files(out_dir, "a")) == 11 and untouched.stat().st_mtime_ns == written_at
 
 
@@ -185,12 +187,15 @@ def deliveries(spark, awkward_dir, tables):
     """The awkward revisions in two deliveries, which part the rivals for one quarter."""
     revisions = sorted(awkward_tables()["panel_revisions"], key=lambda row: str(row[1:3]))
     folders = [tables(panel_revisions=revisions[start::2]) for start in (0, 1)]
-    return [Inputs(spark, awkward_dir, panel_revisions=f"{f}/panel_revisions.parquet") for f in folders]
+    files = [f"{folder}/panel_revisions.parquet" for folder in folders]
+    return [Inputs(spark, awkward_dir, panel_revisions=file) for file in files]
 
 
 @pytest.mark.parametrize("order", [(0, 1), (1, 0, 1)])
 @pytest.mark.parametrize("job", [plans.merge_panel_revisions, plans.republish_after_revisions])
-def test_deliveries_in_any_order_equal_a_rebuild(spark, awkward_dir, deliveries, out_dir, job, order):
+def test_deliveries_in_any_order_equal_a_rebuild(
+    spark, awkward_dir, deliveries, out_dir, job, order
+):
     for number in order:
         result = job(spark, deliveries[number], out_dir)
     assert assert_matches_definition(result, job.__name__, awkward_dir)

@@ -42,7 +42,8 @@ def test_the_command_line_saves_a_query(spark, sample_dir, out_dir):
 
 
 def test_the_command_line_sets_a_jobs_options(spark, sample_dir, out_dir):
-    options = "--measures youth_urate,ln_nks --reference-measure youth_urate --shift 2 --no-hard-bound"
+    options = "--measures youth_urate,ln_nks --reference-measure youth_urate --shift 2"
+    options += " --no-hard-bound"
     cli.main(["measure_gap_response", sample_dir, "--out", out_dir, *options.split()])
     chosen = {"measures": ["youth_urate", "ln_nks"], "reference_measure": "youth_urate", "shift": 2}
     assert_same_rows(

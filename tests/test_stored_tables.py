@@ -3,7 +3,14 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from cyclefloor.sources.stored import BUCKETS_SETTING, REPLACE, TIDY, WHOLE, StoredTable, list_commits
+from cyclefloor.sources.stored import (
+    BUCKETS_SETTING,
+    REPLACE,
+    TIDY,
+    WHOLE,
+    StoredTable,
+    list_commits,
+)
 from tests.support import assert_same_rows, settings
 
 SCHEMA = "name string, value int"
