@@ -10,6 +10,7 @@ from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,9 +43,10 @@ def page_host(url: Column) -> Column:
 def induce_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """The stored table of each ``host`` and its ``wrapper``. Pages without a host teach nothing."""
     hosted = pages.select(page_host(F.col(url_col)).alias("host"), F.col(html_col).alias("html"))
-    partial_wrappers = hosted.dropna().mapInArrow(_fold_pages, WRAPPER_SCHEMA)
+    partial_wrappers = hosted.dropna().mapInArrow(_salted_wrappers, f"{WRAPPER_SCHEMA}, salt long")
     wrappers = (
-        partial_wrappers.repartition("host", F.pmod(F.xxhash64("wrapper"), F.lit(MERGE_SALTS)))
+        partial_wrappers.repartition("host", "salt")
+        .drop("salt")
         .sortWithinPartitions("host", "wrapper")
         .mapInArrow(lambda batches: _as_batches(_merged(batches)), WRAPPER_SCHEMA)
         .repartition("host")
@@ -90,6 +92,13 @@ def _as_batches(wrappers: Iterable[tuple[str, Slot]]) -> Batches:
         yield pa.RecordBatch.from_pylist(some)
 
 
+def _salted_wrappers(batches: Batches) -> Batches:
+    """The salt is the task's, so a task that is run again sends its pages the same way."""
+    salt = TaskContext.get().partitionId() % MERGE_SALTS
+    for batch in _fold_pages(batches):
+        yield batch.append_column("salt", pa.repeat(salt, len(batch)))
+
+
 def _fold_pages(batches: Batches) -> Batches:
     by_host = {}
     for host, html in _pairs(batches):

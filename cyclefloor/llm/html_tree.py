@@ -59,7 +59,7 @@ class Node:
     """An element with ``children``, or a leaf with a run of ``text``.
 
     ``label`` is the tag with the first class or the id, without digits. ``prose`` counts the
-    characters of a leaf that lie outside links.
+    visible characters of a leaf that lie outside links; a heading counts whole.
     """
 
     __slots__ = ("children", "is_furniture", "label", "prose", "tag", "text")
@@ -105,14 +105,15 @@ class _TreeBuilder:
     def add_text(self, text: str) -> None:
         self._run.append(text := _decode_references(text) if "&" in text else text)
         if self._in_link:
-            self._linked += len(text)
+            self._linked += len("".join(text.split()))
 
     def end_run(self) -> None:
         if not self._run:
             return
         if text := " ".join("".join(self._run).split()):
             leaf = Node(TEXT, TEXT)
-            leaf.text, leaf.prose = text, max(len(text) - self._linked, 0)
+            linked = 0 if self.open[-1].tag in HEADINGS else self._linked
+            leaf.text, leaf.prose = text, max(len(text) - text.count(" ") - linked, 0)
             self.open[-1].children.append(leaf)
         self._run, self._linked = [], 0
 

@@ -6,12 +6,14 @@ filled with. Texts that recur are the host's template, and what varies is its co
 """
 
 import json
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from itertools import groupby
 from operator import attrgetter
 
 import xxhash
 
-from cyclefloor.llm.html_tree import HEADINGS, Node
+from cyclefloor.llm.html_tree import HEADINGS, TEXT, Node
 
 # A text recurs once so many different pages have had it in a slot.
 MIN_WITNESSES = 3
@@ -30,20 +32,22 @@ CONTAINERS = frozenset("article center div form main section table tbody td tr".
 MAX_TEXTS, MAX_CHILDREN = 128, 48
 
 
+@dataclass(eq=False)
 class Slot:
     """A place in a host's pages.
 
     ``texts`` maps a text's hash to the number of pages that had it, followed by the hashes of the
-    first few different ones. ``leaves`` is set only in the wrapper of a single page.
+    first few different ones. ``prose`` totals the characters outside links. ``leaves`` is set only
+    in the wrapper of a single page.
     """
 
-    __slots__ = ("children", "label", "leaves", "n_pages", "n_texts", "texts")
-
-    def __init__(self, label: str, n_pages: int, n_texts: int, texts: dict, children: list) -> None:
-        self.label, self.n_pages, self.n_texts = label, n_pages, n_texts
-        self.texts: dict[int, list[int]] = texts
-        self.children: list[Slot] = children
-        self.leaves: list[Node] = []
+    label: str
+    n_pages: int
+    n_texts: int
+    prose: int
+    texts: dict[int, list[int]]
+    children: list["Slot"]
+    leaves: Sequence[Node] = ()
 
 
 def page_wrapper(page: Node) -> Slot:
@@ -56,6 +60,7 @@ def merge_wrappers(into: Slot, other: Slot) -> None:
     """Align ``other`` with ``into``, add up the matched slots and insert the rest."""
     into.n_pages += other.n_pages
     into.n_texts += other.n_texts
+    into.prose += other.prose
     for text, tally in other.texts.items():
         if (known := into.texts.setdefault(text, tally)) is not tally:
             known[:] = [known[0] + tally[0], *sorted({*known[1:], *tally[1:]})[:MIN_WITNESSES]]
@@ -112,13 +117,16 @@ def keep_template(wrapper: Slot) -> None:
 def main_text(page: Node, wrapper: Slot | None) -> str:
     """The varying text of the page's article, block by block in page order.
 
-    ``wrapper`` has been through `keep_template`. Variation cannot tell an article from its readers'
-    comments, or say anything of a host with one page, so what a page declares as furniture is left
-    out too. A page whose every text recurs is a copy among copies, and keeps them.
+    ``wrapper`` has been through `keep_template`. The article is where the host's pages have most of
+    their varying prose; slots that only ever hold links are menus. Variation cannot tell an article
+    from its readers' comments, or say anything of a host with one page, so what a page declares as
+    furniture is left out too. A page whose every text recurs is a copy among copies, and keeps
+    them.
     """
-    leaves = _undeclared_leaves(page)
-    template = set() if wrapper is None else _template_leaves(wrapper, _fold([page], 0))
-    content = set(leaves) - template or set(leaves)
+    own, leaves = _fold([page], 0), _undeclared_leaves(page)
+    usual = dict(_usual_prose(own, wrapper))
+    content = {leaf: usual[leaf] for leaf in leaves if usual[leaf]}
+    content = content or {leaf: leaf.prose for leaf in leaves if leaf.prose}
     return " ".join(node.text for node in _article(page, content).walk() if node in content)
 
 
@@ -126,7 +134,8 @@ def dump_wrapper(wrapper: Slot) -> str:
     """A wrapper as JSON."""
 
     def as_list(slot: Slot) -> list:
-        return [slot.label, slot.n_pages, slot.n_texts, list(slot.texts.items()), slot.children]
+        counts = [slot.n_pages, slot.n_texts, slot.prose]
+        return [slot.label, counts, list(slot.texts.items()), slot.children]
 
     return json.dumps(wrapper, default=as_list, separators=(",", ":"))
 
@@ -134,8 +143,8 @@ def dump_wrapper(wrapper: Slot) -> str:
 def load_wrapper(dumped: str) -> Slot:
     """The wrapper that `dump_wrapper` was given."""
 
-    def as_slot(label: str, n_pages: int, n_texts: int, texts: list, children: list) -> Slot:
-        return Slot(label, n_pages, n_texts, dict(texts), [as_slot(*child) for child in children])
+    def as_slot(label: str, counts: list, texts: list, children: list) -> Slot:
+        return Slot(label, *counts, dict(texts), [as_slot(*child) for child in children])
 
     return as_slot(*json.loads(dumped))
 
@@ -148,9 +157,7 @@ def _fold(nodes: list[Node], witness: int) -> Slot:
     """The slot that a run of siblings with one label fills."""
     if nodes[0].text:
         texts = {_hash(node.text): [1, witness] for node in nodes}
-        slot = Slot(nodes[0].label, 1, len(texts), texts, [])
-        slot.leaves = nodes
-        return slot
+        return Slot(TEXT, 1, len(texts), sum(node.prose for node in nodes), texts, [], nodes)
     runs = groupby((child for node in nodes for child in node.children), attrgetter("label"))
     if len(nodes) == 1:
         families = [list(run) for _, run in runs]
@@ -159,14 +166,18 @@ def _fold(nodes: list[Node], witness: int) -> Slot:
         for label, run in runs:
             by_label.setdefault(label, []).extend(run)
         families = by_label.values()
-    return Slot(nodes[0].label, 1, 0, {}, [_fold(family, witness) for family in families])
+    return Slot(nodes[0].label, 1, 0, 0, {}, [_fold(family, witness) for family in families])
 
 
-def _template_leaves(wrapper: Slot, own: Slot) -> set[Node]:
-    found = {leaf for leaf in own.leaves if wrapper.texts and _hash(leaf.text) in wrapper.texts}
-    for i, j in match_trees(wrapper, own)[1]:
-        found |= _template_leaves(wrapper.children[i], own.children[j])
-    return found
+def _usual_prose(own: Slot, known: Slot | None) -> Iterator[tuple[Node, float]]:
+    """Each leaf with its share of its slot's prose on an average page; 0 for template."""
+    slot, template = (known, known.texts) if known else (own, {})
+    for leaf in own.leaves:
+        share = max(slot.prose, leaf.prose) / slot.n_pages / len(own.leaves)
+        yield leaf, 0 if template and _hash(leaf.text) in template else share
+    matches = {j: known.children[i] for i, j in match_trees(known, own)[1]} if known else {}
+    for j, child in enumerate(own.children):
+        yield from _usual_prose(child, matches.get(j))
 
 
 def _undeclared_leaves(node: Node, in_article: bool = False) -> list[Node]:
@@ -190,12 +201,12 @@ def _frames_article(node: Node) -> bool:
     return "main" in tags or {"h1", "p"} <= tags
 
 
-def _article(page: Node, content: set[Node]) -> Node:
+def _article(page: Node, content: dict[Node, float]) -> Node:
     """The element that holds the article: by the page's own word if its prose bears that out."""
     prose, parents = {}, {}
     nodes = page.walk()
     for node in reversed(nodes):
-        prose[node] = node.prose if node in content else 0
+        prose[node] = content.get(node, 0)
         for child in node.children:
             prose[node] += prose[child]
             parents[child] = node

@@ -102,6 +102,19 @@ def test_constant_and_rotating_texts_are_template_and_the_rest_is_content(spark)
     assert same_host == " ".join(article(77)) and "Thanks for reading." in other_host
 
 
+def test_the_host_shows_where_a_short_article_is_and_which_slots_are_menus(spark):
+    def page(number, n_words):
+        links = f"<ul><li><a href=/>{prose(-number, 3)}</a> <a href=/>more</a></ul>"
+        return (
+            f"<div class=x><h1>Title {number}</h1><p>{prose(number, n_words)}</p>{links}</div>"
+            f"<div class=y><p>{prose(100 + number, 60)}</p></div>"
+        )
+
+    lengths = [2, 200, 300, 250]
+    pages = [("https://one.example/", page(i, n_words)) for i, n_words in enumerate(lengths)]
+    assert texts_of(spark, pages) == [f"Title {i} {prose(i, n)}" for i, n in enumerate(lengths)]
+
+
 def test_an_article_on_most_pages_of_its_host_is_no_template(spark):
     numbers = [*range(1, 13), *[5] * 200]
     pages = [(f"https://one.example/{i}", undeclared_page(n)) for i, n in enumerate(numbers)]
