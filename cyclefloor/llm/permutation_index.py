@@ -111,12 +111,10 @@ def build_permutation_index(
     usable = _usable(vectors, id_col, vector_col)
     lengths = usable.groupBy(F.size("vector").alias("length")).count()
     dimension, n_rows = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-    usable = _one_per_id(usable, dimension)
-
-    sample = usable.select("vector").distinct().orderBy(F.xxhash64("vector")).limit(n_pivots)
-    pivots = _unit_rows(flat_lists(sample.toArrow()["vector"])[0], dimension).astype(np.float32)
+    pivots = _choose_pivots(usable, dimension, n_rows, n_pivots)
     n_segments = max(math.ceil(n_rows / segment_size), 1)
-    dealt = usable.withColumn("segment", F.pmod(F.xxhash64("id"), F.lit(n_segments)))
+    segment = F.pmod(F.xxhash64("id"), F.lit(n_segments))
+    dealt = _one_per_id(usable, dimension).withColumn("segment", segment)
     segments = costly_groups(dealt, "segment").applyInArrow(
         lambda rows: _index_segment(rows, pivots, prefix_length), SEGMENT_SCHEMA
     )
@@ -183,6 +181,16 @@ def _one_per_id(usable: DataFrame, dimension: int) -> DataFrame:
     return fitting.groupBy("id").agg(F.min("vector").alias("vector"))
 
 
+def _choose_pivots(usable: DataFrame, dimension: int, n_rows: int, n_pivots: int) -> np.ndarray:
+    """Distinct unit vectors, out of twice as many that a hash of the id picks in one scan."""
+    draw = F.pmod(F.xxhash64("id", F.lit("pivot")), F.lit(max(n_rows, 1)))
+    fitting = usable.filter(F.size("vector") == dimension)
+    picked = fitting.filter(draw < 2 * n_pivots)
+    sample = picked.orderBy(draw, "vector").limit(2 * n_pivots).toArrow()
+    units = _unit_rows(flat_lists(sample["vector"])[0], dimension).astype(np.float32)
+    return units[np.sort(np.unique(units, axis=0, return_index=True)[1])[:n_pivots]]
+
+
 def _each_below(count: int) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long")))
 

@@ -74,6 +74,12 @@ def test_unusable_rows_take_no_part_and_few_candidates_are_all_returned(spark):
     )
 
 
+def test_a_table_of_few_rows_repeated_many_times(spark):
+    rows = frame(spark, [(1, [1.0, 0.0]), (2, [0.0, 2.0])] * 500, SCHEMA)
+    found = build_permutation_index(rows, n_pivots=1).search(rows, 5)
+    assert_same_rows(found, [(1, 1, 2, 0.0), (2, 1, 1, 0.0)])
+
+
 def test_empty_tables(spark, vectors, index):
     nothing = frame(spark, [], SCHEMA)
     assert index.search(nothing, 5).collect() == []
