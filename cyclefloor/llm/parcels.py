@@ -82,6 +82,11 @@ def read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterat
         yield shard, _in_chunks(unpack(records.as_py()) for _, records in own)
 
 
+def shard_file(shard: int) -> str:
+    """A name for a shard's file that keeps every folder small."""
+    return f"{shard // FAN_OUT}/shard-{shard}"
+
+
 def fold(chunks: Iterable[np.ndarray], combine: Callable[[np.ndarray], Records]) -> Records:
     """Aggregate a shard's chunks in memory that follows the result, however many repeat."""
     held, n_combined = [], RECORDS_PER_CHUNK

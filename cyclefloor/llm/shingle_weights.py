@@ -115,7 +115,8 @@ def _write_shards(folder: str, batches: Batches) -> Batches:
     for shard, chunks in parcels.read_shards(batches):
         hashes, frequencies = parcels.fold(chunks, add_up)
         is_shared = frequencies > 1
-        files.write(f"shard-{shard}", parcels.pack((hashes[is_shared], frequencies[is_shared])))
+        packed = parcels.pack((hashes[is_shared], frequencies[is_shared]))
+        files.write(parcels.shard_file(shard), packed)
         yield pa.record_batch({"shard": pa.array([shard], pa.int32())})
 
 
@@ -129,7 +130,7 @@ def _answer(folder: str, n_shards: int, batches: Batches) -> Batches:
     """Send the shared shingles on to their text's shard, with their frequency."""
     files = TaskFolder(folder)
     for shard, chunks in parcels.read_shards(batches):
-        hashes, frequencies = parcels.unpack(files.read(f"shard-{shard}").to_pybytes())
+        hashes, frequencies = parcels.unpack(files.read(parcels.shard_file(shard)).to_pybytes())
         for records in chunks:
             found, places = find_sorted(hashes, records[0])
             shared = (*records[:, found], frequencies[places])
