@@ -38,6 +38,9 @@ from cyclefloor.llm.vocabulary import (
 from cyclefloor.sources.filesystem import TaskFolder
 from cyclefloor.workspace import materialize, scratch_table, working_folder
 
+# Parts of scores travel as multiples of this, so that their sum is the same in any order.
+GAIN_UNIT = 2.0**-20
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -110,13 +113,12 @@ class LanguageModel:
             partial(_score_words, self.tries),
             f"row long, id {id_type}, n_tokens long, n_known long, base_score double, score double",
         )
-        requests = blocks.mapInArrow(partial(_send_tokens, self.tries), parcels.PARCEL_SCHEMA)
-        gains = (
-            parcels.divisible_shards(requests, self.tries.n_shards)
-            .mapInArrow(partial(_look_up, self.tries), "row long, gain double")
-            .groupBy("row")
-            .agg(F.sum("gain").alias("gain"))
-        )
+        tries, schema = self.tries, parcels.PARCEL_SCHEMA
+        asked = blocks.mapInArrow(partial(_send_tokens, tries), schema)
+        asked = parcels.divisible_shards(asked, tries.n_shards)
+        answers = asked.mapInArrow(partial(_look_up, tries), schema)
+        answers = parcels.whole_shards(answers, tries.n_shards)
+        gains = answers.mapInArrow(_total_gains, "row long, gain double")
         score = F.col("score") + F.coalesce("gain", F.lit(0.0))
         return by_words.join(gains, "row", "left").withColumn("score", score).drop("row", "gain")
 
@@ -227,5 +229,19 @@ def _look_up(tries: TrieShards, batches: Batches) -> Batches:
         for *trigrams, rows in chunks:
             length, value = trie.longest_match(trigrams)
             gains = np.where(length > 1, value - of_word[tries.words.step_of(trigrams[0])], 0.0)
-            texts = run_bounds(rows)
-            yield pa.record_batch({"row": rows[texts[:-1]], "gain": segment_sums(gains, texts)})
+            texts, sums = _sum_runs(rows, np.rint(gains / GAIN_UNIT).astype(np.int64))
+            yield parcels.to_parcels(mix64(texts), (texts, sums), tries.n_shards)
+
+
+def _total_gains(batches: Batches) -> Batches:
+    def add_up(records: np.ndarray) -> parcels.Records:
+        return _sum_runs(*records[:, np.argsort(records[0])])
+
+    for _, chunks in parcels.read_shards(batches):
+        rows, gains = parcels.fold(chunks, add_up)
+        yield pa.record_batch({"row": rows, "gain": gains * GAIN_UNIT})
+
+
+def _sum_runs(rows: np.ndarray, gains: np.ndarray) -> parcels.Records:
+    texts = run_bounds(rows)
+    return rows[texts[:-1]], segment_sums(gains, texts)

@@ -24,7 +24,7 @@ from cyclefloor.workspace import materialize, scratch_table
 BOUNDARY, UNKNOWN, FIRST_WORD = 0, 1, 2
 
 TEXT_BYTES_PER_BLOCK = 12 << 20
-TOKENS_PER_RUN = 1 << 20
+TOKENS_PER_RUN = 1 << 19
 SLICES_PER_COUNT = 1024
 
 
