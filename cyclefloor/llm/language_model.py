@@ -8,8 +8,9 @@ Each order is smoothed towards the one below by a Dirichlet prior (MacKay and Pe
 and words give up a fixed discount to the unknown word. An n-gram lies in the shard of its last two
 words (Brants et al., 2007), on the path ``w, v, u``, so the longest match takes one walk in one
 shard. The back-off weight of a context is charged to the token that completes it instead of to the
-next one (Heafield et al., 2012). That leaves every text's probability as it is, and makes it a plain
-sum over shards: tokens travel to the tries, and no task needs more of the model than one shard.
+next one (Heafield et al., 2012). That leaves every text's probability as it is, and makes it a
+plain sum over shards: tokens travel to the tries, and no task needs more of the model than one
+shard.
 """
 
 import math
@@ -147,7 +148,7 @@ def fit_language_model(
     tries = TrieShards(working_folder(docs.sparkSession, "tries"), n_shards, words, smoothing)
     counts = corpus.mapInArrow(partial(_send_counts, tries), parcels.PARCEL_SCHEMA)
     sizes = parcels.whole_shards(counts, n_shards).mapInArrow(
-        partial(_write_tries, tries), "shard int, n_bigrams long, n_trigrams long, n_bytes long"
+        partial(_write_tries, tries), "shard long, n_bigrams long, n_trigrams long, n_bytes long"
     )
     return LanguageModel(vocabulary, tries, materialize(sizes, "trie-sizes"), corpus, id_col)
 
@@ -159,7 +160,7 @@ def _trigrams(tokens: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _add_up(records: np.ndarray) -> parcels.Records:
-    """The distinct trigrams of records ``(last, middle, first, count)``, sorted, with their totals."""
+    """The distinct trigrams of records ``(w, v, u, count)``, sorted, with their totals."""
     words, pairs, triples = trie_levels(records[:3])
     counts = np.bincount(triples.node_of_ngram, records[3]).astype(np.int64)
     last = words.words[pairs.parents]
@@ -190,9 +191,9 @@ def _write_tries(tries: TrieShards, batches: Batches) -> Batches:
 
         stored = [of_word, of_pair * charge, of_triple * charge[triples.parents]]
         file = serialize_trie(levels, [np.log10(probabilities) for probabilities in stored])
-        files.write(f"trie-{shard}", file)
-        sizes = {"n_bigrams": [len(of_pair)], "n_trigrams": [len(of_triple)], "n_bytes": [file.size]}
-        yield pa.record_batch({"shard": pa.array([shard], pa.int32()), **sizes})
+        files.write(parcels.shard_file(shard), file)
+        sizes = {"n_bigrams": len(of_pair), "n_trigrams": len(of_triple), "n_bytes": file.size}
+        yield pa.RecordBatch.from_pylist([{"shard": shard, **sizes}])
 
 
 def _score_words(tries: TrieShards, batches: Batches) -> Batches:
@@ -205,7 +206,7 @@ def _score_words(tries: TrieShards, batches: Batches) -> Batches:
     per_token = {"n_known": np.sign(counts), "base_score": add_one, "score": charged}
     for docs, tokens in read_blocks(batches):
         steps = tries.words.step_of(tokens.values)
-        sums = {name: segment_sums(table[steps], tokens.bounds) for name, table in per_token.items()}
+        sums = {name: segment_sums(each[steps], tokens.bounds) for name, each in per_token.items()}
         yield pa.record_batch(
             {"row": docs["row"], "id": docs["id"], "n_tokens": tokens.lengths, **sums}
         )
@@ -223,9 +224,9 @@ def _look_up(tries: TrieShards, batches: Batches) -> Batches:
     """Per text, what its known pairs and triples gain over the probability of their last word."""
     files, of_word = TaskFolder(tries.folder), np.log10(tries.word_probabilities())
     for shard, chunks in parcels.read_shards(batches):
-        if not files.exists(f"trie-{shard}"):
+        if not files.exists(parcels.shard_file(shard)):
             continue
-        trie = NgramTrie(files.memory_map(f"trie-{shard}"))
+        trie = NgramTrie(files.memory_map(parcels.shard_file(shard)))
         for *trigrams, rows in chunks:
             length, value = trie.longest_match(trigrams)
             gains = np.where(length > 1, value - of_word[tries.words.step_of(trigrams[0])], 0.0)
