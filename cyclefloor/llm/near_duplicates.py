@@ -81,12 +81,16 @@ def drop_near_duplicates(
     search: NearDuplicateSearch = NearDuplicateSearch(),
 ) -> DataFrame:
     """One whole row of each of the `near_duplicate_classes`: one with the smallest id."""
-    digest, class_id = spare_name("digest"), spare_name("class")
-    classes = _classify_texts(docs, id_col, text_col, search)
-    kept = classes.filter("is_first").select("digest", "class_id").toDF(digest, class_id)
-    is_kept = (_digest(text_col) == F.col(digest)) & F.col(id_col).eqNullSafe(F.col(class_id))
-    survivors = docs.join(kept.hint("shuffle_hash"), is_kept)
-    return survivors.dropDuplicates([digest, class_id]).drop(digest, class_id)
+
+    def row_key(digest: Column, row_id: str) -> Column:
+        return F.concat_ws(" ", F.hex(digest), F.col(row_id).cast("string"))
+
+    key = spare_name("key")
+    firsts = _classify_texts(docs, id_col, text_col, search).filter("is_first")
+    kept = firsts.select(row_key(F.col("digest"), "class_id").alias(key))
+    # Repeated rows collapse before the one shuffle that serves both steps.
+    distinct = docs.withColumn(key, row_key(_digest(text_col), id_col)).dropDuplicates([key])
+    return distinct.join(kept, key).drop(key)
 
 
 def _digest(text_col: str) -> Column:
