@@ -3,6 +3,10 @@
 Each stage takes a session, all documents that the stage before it kept, and the folder of the other
 tables. The four filters return the columns that they were given. The last stage returns where each
 piece of each remaining document lies in the sequences.
+
+In every stage, texts are taken whole and a null text counts as empty. A row with a null id is a
+document like any other, other columns are handed on whatever their names, and no rows give no rows.
+Repeated rows are judged alike, and all but one of them go with the other copies.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,9 +33,14 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that have no letter or resemble none of the languages that ``lang`` teaches."""
+    """Drop texts that have no letter or resemble none of the languages that ``lang`` teaches.
+
+    A row with a null ``lang`` teaches nothing but is judged. If no row teaches anything, all stay.
+    """
     language, score = spare_name("language"), spare_name("score")
     identifier = fit_language_identifier(docs)
+    if not identifier.languages:
+        return docs
     identified = identifier.identify(spread(docs), language_col=language, score_col=score)
     return identified.filter(F.col(score) >= MIN_LANGUAGE_SCORE).drop(language, score)
 
@@ -47,7 +56,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and give each piece its place in a sequence."""
+    """Give each piece of each document its place in a sequence. An empty text is one end token."""
     return packing_manifest(docs)
 
 
