@@ -13,14 +13,15 @@ plain sum over shards: tokens travel to the tries, and no task needs more of the
 shard.
 """
 
+import json
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cyclefloor.llm import parcels
@@ -36,11 +37,12 @@ from cyclefloor.llm.vocabulary import (
     read_blocks,
     split_into_blocks,
 )
-from cyclefloor.sources.filesystem import TaskFolder
+from cyclefloor.sources.filesystem import TaskFolder, make_folder
 from cyclefloor.workspace import materialize, scratch_table, working_folder
 
 # Parts of scores travel as multiples of this, so that their sum is the same in any order.
 GAIN_UNIT = 2.0**-20
+SUMMARY_FILE = "summary.json"
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -84,17 +86,10 @@ class TrieShards:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A fitted model. Its tables and tries lie in the shared folder until the application ends."""
+    """The table of words and their ids, and the tries over those ids."""
 
     vocabulary: DataFrame
     tries: TrieShards
-    shard_sizes: DataFrame
-    corpus: DataFrame
-    id_col: str
-
-    def score_corpus(self) -> DataFrame:
-        """`score` for all documents that were given to the fit, without reading them again."""
-        return self._score_blocks(self.corpus).withColumnRenamed("id", self.id_col)
 
     def score(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """Per row its id, ``n_tokens``, ``n_known`` of them, ``base_score`` and ``score``.
@@ -124,6 +119,19 @@ class LanguageModel:
         return by_words.join(gains, "row", "left").withColumn("score", score).drop("row", "gain")
 
 
+@dataclass(frozen=True)
+class CorpusModel(LanguageModel):
+    """A model fresh from its fit, with the size of each trie and its ``corpus`` as word ids."""
+
+    shard_sizes: DataFrame
+    corpus: DataFrame
+    id_col: str
+
+    def score_corpus(self) -> DataFrame:
+        """`score` for all documents that were given to the fit, without reading them again."""
+        return self._score_blocks(self.corpus).withColumnRenamed("id", self.id_col)
+
+
 def fit_language_model(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -132,25 +140,47 @@ def fit_language_model(
     train: Column | None = None,
     smoothing: Smoothing = Smoothing(),
     tokens_per_shard: int = 1 << 20,
-) -> LanguageModel:
+    model_dir: str | None = None,
+) -> CorpusModel:
     """Count all n-grams of the rows for which ``train`` is true, by default of all rows.
 
     Words are parted by ASCII white space, and A to Z are put in lower case. A null text is an empty
     one, and repeated rows count each time. Without training rows every token is unknown and every
-    score is 0.
+    score is 0. The model lasts until the application ends, unless it is given a new ``model_dir``,
+    from which `load_language_model` reads it.
     """
+    spark = docs.sparkSession
     split = split_into_blocks(docs, id_col, text_col, F.lit(True) if train is None else train)
     with scratch_table(split, "word-blocks") as blocks:
         vocabulary, words = build_vocabulary(blocks)
         corpus = materialize(encode_blocks(blocks, vocabulary), "id-blocks")
 
+    if model_dir:
+        vocabulary.write.parquet(f"{model_dir}/vocabulary")
+        folder = make_folder(spark, f"{model_dir}/tries")
+    else:
+        folder = working_folder(spark, "tries")
     n_shards = max(math.ceil(words.n_tokens / tokens_per_shard), 1)
-    tries = TrieShards(working_folder(docs.sparkSession, "tries"), n_shards, words, smoothing)
+    tries = TrieShards(folder, n_shards, words, smoothing)
     counts = corpus.mapInArrow(partial(_send_counts, tries), parcels.PARCEL_SCHEMA)
     sizes = parcels.whole_shards(counts, n_shards).mapInArrow(
         partial(_write_tries, tries), "shard long, n_bigrams long, n_trigrams long, n_bytes long"
     )
-    return LanguageModel(vocabulary, tries, materialize(sizes, "trie-sizes"), corpus, id_col)
+    sizes = materialize(sizes, "trie-sizes")
+    if model_dir:
+        summary = json.dumps(asdict(tries), default=np.ndarray.tolist)
+        TaskFolder(folder).write(SUMMARY_FILE, summary.encode())
+    return CorpusModel(vocabulary, tries, sizes, corpus, id_col)
+
+
+def load_language_model(spark: SparkSession, model_dir: str) -> LanguageModel:
+    """The model that `fit_language_model` finished in ``model_dir``, or that was copied there."""
+    folder = make_folder(spark, f"{model_dir}/tries")
+    summary = json.loads(TaskFolder(folder).read(SUMMARY_FILE).to_pybytes())
+    steps = {name: np.array(summary["words"][name]) for name in ("first_ids", "counts")}
+    words, smoothing = WordCounts(**summary["words"] | steps), Smoothing(**summary["smoothing"])
+    tries = TrieShards(folder, summary["n_shards"], words, smoothing)
+    return LanguageModel(spark.read.parquet(f"{model_dir}/vocabulary"), tries)
 
 
 def _trigrams(tokens: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -7,7 +7,7 @@ shard.
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,16 +48,20 @@ def rendezvous_shard(key: Column, weights: Mapping[int, float]) -> Column:
     return F.transform(F.array(F.xxhash64(key.cast("string"))), winner)[0]
 
 
-def assign_shards(records: DataFrame, key_col: str, weights: Mapping[int, float]) -> DataFrame:
+def assign_shards(
+    records: DataFrame, key_col: str, weights: Mapping[int, float], tie_cols: Sequence[str] = ()
+) -> DataFrame:
     """``records`` with their ``shard``, and their ``slot`` there, gapless from 0.
 
     Slots follow a hash of the key, so a shard is shuffled the same way in every run. Records with
-    equal keys, null ones too, share a shard and get neighbouring slots. Other columns are kept, but
-    for any named ``shard`` or ``slot``, which are replaced. No rows give no rows.
+    equal keys, null ones too, share a shard and get neighbouring slots. If a key can be very
+    common, name ``tie_cols`` that tell its records apart: they are then scattered over the shard,
+    and numbered in parallel. Other columns are kept, but for any named ``shard`` or ``slot``, which
+    are replaced. No rows give no rows.
     """
     key = F.col(key_col).cast("string")
     sharded = records.withColumn("shard", rendezvous_shard(key, weights))
-    return number_within(sharded, "shard", [key], "slot", SLICES_PER_SHARD)
+    return number_within(sharded, "shard", [key, *tie_cols], "slot", SLICES_PER_SHARD)
 
 
 def moved_records(

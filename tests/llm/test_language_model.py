@@ -1,5 +1,6 @@
 import math
 import re
+import shutil
 from collections import Counter
 
 import numpy as np
@@ -9,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cyclefloor.llm import elias_fano
-from cyclefloor.llm.language_model import Smoothing, fit_language_model
+from cyclefloor.llm.language_model import Smoothing, fit_language_model, load_language_model
 from cyclefloor.llm.ngram_trie import NgramTrie, serialize_trie, trie_levels
 from tests.llm.support import frame, prose, with_clashing_columns
 
@@ -114,6 +115,13 @@ def test_new_rows_are_scored_one_by_one(spark, model):
         PlainModel(TRAINING).assert_scores(row, text)
 
 
+def test_a_stored_model_scores_alike_from_a_copy_of_its_folder(spark, tmp_path):
+    docs = frame(spark, enumerate(TRAINING))
+    fitted = fit_language_model(docs, tokens_per_shard=200, model_dir=str(tmp_path / "model"))
+    loaded = load_language_model(spark, str(shutil.copytree(tmp_path / "model", tmp_path / "copy")))
+    assert sorted(loaded.score(docs).collect()) == sorted(fitted.score_corpus().collect())
+
+
 def test_an_empty_corpus_knows_nothing(spark):
     model = fit_language_model(frame(spark, []))
     assert model.score_corpus().collect() == []

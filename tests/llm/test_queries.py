@@ -105,6 +105,7 @@ def test_each_stage_removes_what_was_planted_for_it(spark, sample_dir):
     ]
     rows = [(10_000 + i, text, None, None, None) for i, text in enumerate(planted)]
     rows += [(None, None, None, None, None), (20_000, "", "en", None, 0), tuple(docs.first())]
+    rows.append((20_001, "\n".join([first, second] * 150), "en", None, None))
     docs = with_clashing_columns(docs.union(frame(spark, rows, SCHEMAS["documents"])))
 
     for number, (name, stage) in enumerate(corpus_pipeline.STAGES[:-1]):
@@ -117,6 +118,11 @@ def test_each_stage_removes_what_was_planted_for_it(spark, sample_dir):
     assert_same_rows(packed.filter("piece = 0").select("doc_id"), docs.select("doc_id"))
 
 
+def test_without_any_known_language_no_document_is_dropped_for_it(spark, sample_dir):
+    docs = frame(spark, [(1, "some words", None, None, None)], SCHEMAS["documents"])
+    assert corpus_pipeline.keep_known_languages(spark, docs, sample_dir).collect() == docs.collect()
+
+
 def test_the_pipeline_packs_nothing_from_empty_tables(spark, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         frame(spark, [], SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")

@@ -49,6 +49,16 @@ def test_null_and_repeated_keys_all_get_gapless_slots(spark):
         assert sorted(row.slot for row in rows if row.shard == shard) == list(range(size))
 
 
+def test_ties_on_a_common_key_are_broken_the_same_way_in_any_layout(spark):
+    records = spark.range(200).withColumn("site", F.lit("everywhere"))
+    first, second = (
+        sorted(assign_shards(rows, "site", equal_shards(5), tie_cols=["id"]).collect())
+        for rows in (records, records.repartition(7))
+    )
+    assert first == second and len({row.shard for row in first}) == 1
+    assert sorted(row.slot for row in first) == list(range(200))
+
+
 def test_places_depend_neither_on_layout_nor_on_the_width_of_the_key(spark):
     wide, narrow = spark.range(300), spark.range(300).selectExpr("int(id) AS id").repartition(7)
     first, second = (assign_shards(rows, "id", equal_shards(5)) for rows in (wide, narrow))
