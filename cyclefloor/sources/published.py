@@ -15,6 +15,7 @@ import uuid
 from datetime import UTC, datetime
 from functools import partial
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -23,7 +24,7 @@ from cyclefloor.sources.filesystem import hadoop_path
 from cyclefloor.sources.formats import file_writer, read_files
 from cyclefloor.workspace import side_by_side
 
-# Marks a folder as written here. No other folder is ever moved.
+# Marks a folder as written here. No other folder that holds anything is ever moved.
 OWN_MARK = "_PUBLISHED"
 
 
@@ -36,11 +37,12 @@ class PublishedTable:
         self._current = self._storage.makeQualified(current)
         self._versions = self._current.getParent().suffix(f"/.versions/{self._current.getName()}")
         self._next = self._versions.suffix("/next")
+        self._mark = self._current.suffix(f"/{OWN_MARK}")
 
     def exists(self) -> bool:
         """Whether there is a table, once any interrupted promotion has been finished."""
         self._promote()
-        return self._storage.exists(self._current.suffix(f"/{OWN_MARK}"))
+        return self._storage.exists(self._mark)
 
     def read(self, schema: StructType | str) -> DataFrame:
         """The current rows. They can be read until the table is overwritten."""
@@ -48,9 +50,8 @@ class PublishedTable:
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Replace the table by ``rows``, which may derive from it, and read them back."""
-        is_foreign = not self.exists() and self._storage.exists(self._current)
-        if is_foreign and len(self._storage.listStatus(self._current)):
-            raise InputError(f"{self.path} holds files that no job of this package published")
+        self._require_own_folder()
+        self._promote()
         draft = self._versions.suffix(f"/draft-{uuid.uuid4().hex}")
         try:
             file_writer(rows, self.file_format).save(draft.toString())
@@ -64,12 +65,18 @@ class PublishedTable:
     def _promote(self) -> None:
         if not self._storage.exists(self._next):
             return
+        self._require_own_folder()
         if self._storage.exists(self._current):
             name = f"retired-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
             self._rename(self._current, self._versions.suffix(f"/{name}"))
         self._rename(self._next, self._current)
 
-    def _rename(self, source: object, target: object) -> None:
+    def _require_own_folder(self) -> None:
+        is_unmarked = self._storage.exists(self._current) and not self._storage.exists(self._mark)
+        if is_unmarked and len(self._storage.listStatus(self._current)):
+            raise InputError(f"{self.path} holds files that no job of this package published")
+
+    def _rename(self, source: JavaObject, target: JavaObject) -> None:
         if not self._storage.rename(source, target):
             raise OSError(f"could not rename {source} to {target}")
 
