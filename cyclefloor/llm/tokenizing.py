@@ -1,6 +1,8 @@
 """Token ids of whole documents, by a tokenizer file of the ``tokenizers`` library."""
 
 import os
+import string
+from array import array
 from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
@@ -22,6 +24,10 @@ TOKEN_TYPE = np.dtype("<u4")
 TEXT_BYTES_PER_VOCABULARY = 32 << 20
 WORDS_PER_CALL = 512
 
+# A plain word is a stem of Latin-1 letters, with nothing but ASCII punctuation after it.
+STEM_LETTERS = "".join(filter(str.isalpha, string.ascii_letters + bytes(range(192, 256)).decode("latin-1")))
+PLAIN_WORD = f"^(?P<stem>[{STEM_LETTERS}]+)(?P<rest>[[:punct:]]*)$"
+
 
 def tokenizer_path(file_name: str, folder: str | None = None) -> str:
     """A tokenizer file in ``folder``, by default the one that ``$TOKENIZER_DIR`` names."""
@@ -95,10 +101,20 @@ class TextEncoder:
 
 
 class WordEncoder:
-    """Hands the tokenizer each distinct word once, and puts the texts together from their ids."""
+    """Encodes each distinct word once, and puts the texts together from the words' ids.
+
+    Most of a tokenizer's time goes into normalising and splitting. If a probe shows that it spells
+    stems letter by letter and parts them from punctuation, they go straight to its model.
+    """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = load_tokenizer(definition)
+        self._spelling = {ord(letter): "".join(self._split(letter)) for letter in STEM_LETTERS}
+        spelled = STEM_LETTERS.translate(self._spelling)
+        self._parts_stems = all(
+            self._split(STEM_LETTERS + mark) == [spelled, *self._split(mark)]
+            for mark in string.punctuation
+        )
 
     def encode(self, batches: list[pa.Array]) -> Iterator[Ragged]:
         """The ids of each batch of texts."""
@@ -112,6 +128,25 @@ class WordEncoder:
             yield Ragged(ids, id_bounds[bounds])
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        if not self._parts_stems:
+            return self._encode_in_full(words)
+        stems, rests = pc.extract_regex(words, PLAIN_WORD).flatten()
+        spelled = " ".join(stems.fill_null("").to_pylist()).translate(self._spelling)
+        stems = pc.split_pattern([spelled], " ").values.dictionary_encode()
+        rests = pc.coalesce(rests, words).dictionary_encode()
+        parts = [self._encode_stems(stems.dictionary), self._encode_in_full(rests.dictionary)]
+        in_turn = np.column_stack([stems.indices, rests.indices.to_numpy() + len(parts[0])])
+        ids, bounds = flat_lists(pa.concat_arrays(parts).take(in_turn.ravel()))
+        return list_array(ids, bounds[::2])
+
+    def _encode_stems(self, stems: pa.Array) -> pa.ListArray:
+        tokenize, ids, bounds = self._tokenizer.model.tokenize, array("I"), array("q", [0])
+        for stem in stems.to_pylist():
+            ids.extend([token.id for token in tokenize(stem)])
+            bounds.append(len(ids))
+        return list_array(np.asarray(ids, TOKEN_TYPE), np.asarray(bounds))
+
+    def _encode_in_full(self, words: pa.Array) -> pa.ListArray:
         ids, counts = [], []
         for start in range(0, len(words), WORDS_PER_CALL):
             some = words[start : start + WORDS_PER_CALL].to_pylist()
@@ -120,6 +155,12 @@ class WordEncoder:
             counts.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
         return list_array(np.concatenate(ids), bounds_of(np.concatenate(counts)))
 
+    def _split(self, text: str) -> list[str]:
+        """The strings that the tokenizer would hand to its model."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return [text] if splitter is None else [part for part, _ in splitter.pre_tokenize_str(text)]
+
 
 def _cut(doc_ids: pa.Array, ids: Ragged, end_id: int, max_length: int) -> pa.RecordBatch:
     ended, totals = np.insert(ids.values, ids.bounds[1:], end_id), ids.lengths + 1
