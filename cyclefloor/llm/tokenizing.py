@@ -25,7 +25,7 @@ TEXT_BYTES_PER_VOCABULARY = 32 << 20
 WORDS_PER_CALL = 512
 
 # A plain word is a stem of Latin-1 letters, with nothing but ASCII punctuation after it.
-STEM_LETTERS = "".join(filter(str.isalpha, string.ascii_letters + bytes(range(192, 256)).decode("latin-1")))
+STEM_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 PLAIN_WORD = f"^(?P<stem>[{STEM_LETTERS}]+)(?P<rest>[[:punct:]]*)$"
 
 
@@ -68,8 +68,8 @@ def tokenize_pieces(
     """Each document's ids followed by ``end_id``, cut into pieces if it has over ``max_length``.
 
     A row has the document's id, the ``piece`` from 0, the ``start`` and ``length`` of its part of
-    the ids, and these ``ids`` as little-endian unsigned 32-bit numbers. A null or empty text is just
-    ``end_id``. Every row of ``docs`` is a document, whether its id is null or repeated.
+    the ids, and these ``ids`` as little-endian unsigned 32-bit numbers. A null or empty text is
+    just ``end_id``. Every row of ``docs`` is a document, whether its id is null or repeated.
 
     Pass ``by_word`` for a tokenizer that drops white space, so that a text's ids are those of its
     words in a row. Each distinct word of a batch is then encoded once, several times faster.
