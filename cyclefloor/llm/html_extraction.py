@@ -66,10 +66,10 @@ def extract_main_text(
     """``pages`` with the article of each whole page, by ``wrappers`` or else by their own.
 
     Character references are decoded, white space within a block becomes one space, and blocks are
-    joined in page order by one space. A page that is null, empty or all furniture has the empty
-    text. One whose address is null or whose host has no wrapper is judged by its markup alone.
-    Copies of a page do not make its article a template. Every row is kept, and so is every column
-    but for one named ``output_col``, which is replaced.
+    joined in page order by one space. A page that is null, empty or all template and furniture has
+    the empty text. One whose address is null or whose host has no wrapper is judged by its markup
+    alone. Copies of a page do not make its article a template. Every row is kept, and so is every
+    column but for one named ``output_col``, which is replaced.
     """
     if wrappers is None:
         wrappers = induce_wrappers(pages, url_col, html_col)

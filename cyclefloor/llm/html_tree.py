@@ -58,8 +58,8 @@ TEXT = "#text"
 class Node:
     """An element with ``children``, or a leaf with a run of ``text``.
 
-    ``label`` is the tag with the first class or the id, without digits. ``prose`` counts the
-    visible characters of a leaf that lie outside links; a heading counts whole.
+    ``label`` is the tag with the first class or the id, without serial numbers. ``prose`` counts
+    the visible characters of a leaf that lie outside links; a heading counts whole.
     """
 
     __slots__ = ("children", "is_furniture", "label", "prose", "tag", "text")
@@ -159,7 +159,8 @@ def _describe(attributes: str) -> tuple[str, bool]:
     if not names.strip():
         return "", is_hidden
     words = re.findall("[a-z]+", STATE_CLASS.sub("", names))
-    return re.sub(r"\d+", "", names.split()[0]), is_hidden or not FURNITURE_WORDS.isdisjoint(words)
+    name = re.sub(r"\d{3,}", "", names.split()[0])
+    return name, is_hidden or not FURNITURE_WORDS.isdisjoint(words)
 
 
 def _decode_references(text: str) -> str:

@@ -120,13 +120,15 @@ def main_text(page: Node, wrapper: Slot | None) -> str:
     ``wrapper`` has been through `keep_template`. The article is where the host's pages have most of
     their varying prose; slots that only ever hold links are menus. Variation cannot tell an article
     from its readers' comments, or say anything of a host with one page, so what a page declares as
-    furniture is left out too. A page whose every text recurs is a copy among copies, and keeps
-    them.
+    furniture is left out too. An ``article`` element whose every text recurs is a copy among
+    copies, and keeps them.
     """
     own, leaves = _fold([page], 0), _undeclared_leaves(page)
     usual = dict(_usual_prose(own, wrapper))
     content = {leaf: usual[leaf] for leaf in leaves if usual[leaf]}
-    content = content or {leaf: leaf.prose for leaf in leaves if leaf.prose}
+    if not content:
+        declared = {inner for node in page.walk() if node.tag == "article" for inner in node.walk()}
+        content = {leaf: leaf.prose for leaf in leaves if leaf in declared}
     return " ".join(node.text for node in _article(page, content).walk() if node in content)
 
 
@@ -173,8 +175,9 @@ def _usual_prose(own: Slot, known: Slot | None) -> Iterator[tuple[Node, float]]:
     """Each leaf with its share of its slot's prose on an average page; 0 for template."""
     slot, template = (known, known.texts) if known else (own, {})
     for leaf in own.leaves:
-        share = max(slot.prose, leaf.prose) / slot.n_pages / len(own.leaves)
-        yield leaf, 0 if template and _hash(leaf.text) in template else share
+        share = (leaf.prose + 1) / (own.prose + len(own.leaves))
+        is_template = template and _hash(leaf.text) in template
+        yield leaf, 0 if is_template else share * max(slot.prose, own.prose) / slot.n_pages
     matches = {j: known.children[i] for i, j in match_trees(known, own)[1]} if known else {}
     for j, child in enumerate(own.children):
         yield from _usual_prose(child, matches.get(j))

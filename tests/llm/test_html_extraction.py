@@ -98,7 +98,9 @@ def test_constant_and_rotating_texts_are_template_and_the_rest_is_content(spark)
 
     wrappers = induce_wrappers(frame(spark, pages, "url string, html string"))
     unseen = [(f"http://{host}.example/new", undeclared_page(77)) for host in ("one", "two")]
-    same_host, other_host = texts_of(spark, unseen, wrappers)
+    unseen.append(("http://one.example/blank", f"<div class=d>{prose(0, 150)}</div>"))
+    same_host, other_host, only_template = texts_of(spark, unseen, wrappers)
+    assert only_template == ""
     assert same_host == " ".join(article(77)) and "Thanks for reading." in other_host
 
 
@@ -121,6 +123,11 @@ def test_an_article_on_most_pages_of_its_host_is_no_template(spark):
     assert texts_of(spark, pages) == [" ".join(article(number)) for number in numbers]
 
 
+def test_a_declared_article_survives_being_all_that_its_host_has(spark):
+    copies = [f"<div><a href=/>link {i}</a></div><article><p>The story</article>" for i in range(9)]
+    assert texts_of(spark, [("https://one.example/", html) for html in copies]) == ["The story"] * 9
+
+
 def test_odd_rows_are_all_kept(spark):
     long = [prose(i, 30) for i in range(5_000)]
     rows = [
