@@ -32,9 +32,9 @@ def ancestors(links: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """A ``component`` for each ``node`` of the undirected edges ``(a, b)``, named after a member.
 
-    Each pass merges the nodes that pick the same neighbour, the one that a fresh hash ranks first,
-    until no edge is left. In every other pass a node may pick itself, which ends pairs and cliques
-    at once; the passes between fold all leaves of a star. Chains shrink by a constant factor.
+    Each pass merges every node into the best connected among itself and its neighbours, with ties
+    broken by a fresh hash, until no edge is left. Stars and cliques end in one pass, and chains
+    shrink by half in each.
     """
     merges = []
     while not merges or not edges.isEmpty():
@@ -63,16 +63,16 @@ def label_components(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.nd
 
 
 def _pick_representatives(edges: DataFrame, pass_number: int) -> DataFrame:
-    a, b = (
-        F.struct(F.xxhash64(F.lit(pass_number), end).alias("rank"), F.col(end).alias("name"))
-        for end in ("a", "b")
-    )
-    picks = {"a": b, "b": a} if pass_number % 2 else dict.fromkeys("ab", F.least(a, b))
-    offers = [F.struct(F.col(end).alias("node"), pick.alias("pick")) for end, pick in picks.items()]
+    ends = F.explode(F.array("a", "b")).alias("node")
+    degrees = materialize(edges.select(ends).groupBy("node").count(), "node-degrees")
+    rank = F.struct(-F.col("count"), F.xxhash64(F.lit(pass_number), "node"), "node")
+    ranks = degrees.select("node", rank)
     return (
-        edges.select(F.inline(F.array(*offers)))
+        edges.join(ranks.toDF("a", "rank_a"), "a")
+        .join(ranks.toDF("b", "rank_b"), "b")
+        .select(ends, F.least("rank_a", "rank_b").alias("best"))
         .groupBy("node")
-        .agg(F.min("pick")["name"].alias("component"))
+        .agg(F.min("best")["node"].alias("component"))
     )
 
 
