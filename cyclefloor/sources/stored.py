@@ -11,6 +11,7 @@ Nothing is ever deleted; `StoredTable.superseded` tells a retention job what it
 takes one writer at a time and any number of readers.
 """
 
+import math
 import re
 import uuid
 from collections import defaultdict
@@ -25,13 +26,14 @@ from pyspark.sql.types import StructType
 from cyclefloor.sources.filesystem import matching_paths
 from cyclefloor.sources.formats import read_files
 
-# The number of hash buckets of a new table. A table keeps the number that it began with.
-BUCKETS_SETTING, DEFAULT_BUCKETS = "spark.cyclefloor.stateBuckets", "8"
+# The number of hash buckets of a new table, by default one per so many of the cluster's cores. A
+# table keeps the number that it began with.
+BUCKETS_SETTING, CORES_PER_BUCKET = "spark.cyclefloor.stateBuckets", 4
 
 # Kinds of write. A tidying holds some partitions whole, and sorts after the last change in it.
 APPEND, REPLACE, TIDY, WHOLE = "append", "replace", "tidy", "whole"
 FINISHED_WRITE = re.compile(r"(?P<folder>.*/v(?P<version>\d+)-(?P<kind>[a-z]+)-\w+)/_SUCCESS")
-PART = "_part"
+PART, VERSION_DIGITS = "_part", 10
 
 # Rows with this flag name the keys whose earlier rows no longer count.
 CLEARS_KEY = "_clears_key"
@@ -140,7 +142,8 @@ class StoredTable:
 
     def _partition(self, live: dict[str, list[Commit]]) -> Column:
         begun_with = (re.search(r"of(\d+)", part)[1] for part in live)
-        n_buckets = int(next(begun_with, self.spark.conf.get(BUCKETS_SETTING, DEFAULT_BUCKETS)))
+        by_cores = str(math.ceil(self.spark.sparkContext.defaultParallelism / CORES_PER_BUCKET))
+        n_buckets = int(next(begun_with, self.spark.conf.get(BUCKETS_SETTING, by_cores)))
         bucket = F.pmod(F.xxhash64(self.key[0]), F.lit(n_buckets))
         return F.concat(bucket, F.lit(f"of{n_buckets}-"), F.expr(f"({self.year}) DIV 10"))
 
@@ -150,15 +153,16 @@ class StoredTable:
         rows = read_files(self.spark, [piece.folder for piece in pieces], schema, "parquet")
         replacing = [piece.folder for piece in pieces if piece.kind == REPLACE]
         if replacing and len({piece.version for piece in pieces}) > 1:
-            version = F.regexp_extract("_metadata.file_path", r"/v(\d+)-[^/]*/[^/]*/[^/]*$", 1)
+            commit = F.substring_index("_metadata.file_path", "/", -3)
+            version = F.substring(commit, 2, VERSION_DIGITS).cast("long")
             cleared = (
                 read_files(self.spark, replacing, schema, "parquet")
                 .filter(CLEARS_KEY)
                 .groupBy(*self.key)
-                .agg(F.max(version.cast("long")).alias("_cleared_in"))
+                .agg(F.max(version).alias("_cleared_in"))
             )
             rows = (
-                rows.withColumn("_version", version.cast("long"))
+                rows.withColumn("_version", version)
                 .join(cleared, list(self.key), "left")
                 .filter(F.col("_cleared_in").isNull() | (F.col("_version") >= F.col("_cleared_in")))
             )
@@ -190,6 +194,6 @@ class StoredTable:
         if self.key:
             laid_out = rows.hint("rebalance", PART).sortWithinPartitions(PART, self.key[0])
             writer = laid_out.write.partitionBy(PART)
-        folder = f"{self.path}/v{version:010d}-{kind}-{uuid.uuid4().hex[:8]}"
+        folder = f"{self.path}/v{version:0{VERSION_DIGITS}d}-{kind}-{uuid.uuid4().hex[:8]}"
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
         return Commit(version, kind, folder)
