@@ -52,15 +52,19 @@ class EliasFano:
     def successor(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The place of the first value not below each target, and whether it is the target."""
         high, low = targets >> self._width, targets & ((1 << self._width) - 1)
-        start, stop = self._count_below(high), self._count_below(high + 1)
-        bucket_end, searching = stop.copy(), np.flatnonzero(start < stop)
+        places, bucket_end = self._count_below(high), self._count_below(high + 1)
+        searching = np.flatnonzero(bucket_end - places > 1)
+        start, size, wanted = places[searching], (bucket_end - places)[searching], low[searching]
+        # Buckets are halved down to one value, and the finished ones dropped every other time.
         while len(searching):
-            middle = (start[searching] + stop[searching]) >> 1
-            is_below = self._low_bits(middle) < low[searching]
-            start[searching[is_below]] = middle[is_below] + 1
-            stop[searching[~is_below]] = middle[~is_below]
-            searching = searching[start[searching] < stop[searching]]
-        return start, (start < bucket_end) & (self._low_bits(start) == low)
+            for _ in range(2):
+                half = size >> 1
+                start += half * (self._low_bits(start + half) < wanted)
+                size -= half
+            places[searching], left = start, np.flatnonzero(size > 1)
+            searching, start, size, wanted = searching[left], start[left], size[left], wanted[left]
+        places += (places < bucket_end) & (self._low_bits(places) < low)
+        return places, (places < bucket_end) & (self._low_bits(places) == low)
 
     def _count_below(self, high: np.ndarray) -> np.ndarray:
         """How many values have smaller high bits: the ones before the zero that closes them."""

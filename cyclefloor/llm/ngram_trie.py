@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 from cyclefloor.llm import elias_fano
-from cyclefloor.llm.arrays import bounds_of, list_array, run_bounds
+from cyclefloor.llm.arrays import bounds_of, list_array, owners, run_bounds
 
 N_CODES = 256
 
@@ -31,7 +31,7 @@ def trie_levels(ngrams: Sequence[np.ndarray]) -> list[Level]:
     levels, nodes = [], np.zeros(len(ngrams[0]), np.int64)
     for words in ngrams:
         bits = int(words.max(initial=0)).bit_length()
-        distinct, nodes = np.unique(nodes << bits | words, return_inverse=True)
+        distinct, nodes = _factorize(nodes << bits | words)
         levels.append(Level(distinct >> bits, distinct & ((1 << bits) - 1), nodes))
     return levels
 
@@ -102,3 +102,19 @@ class NgramTrie:
     def _sequence(self, depth: int, name: str) -> elias_fano.EliasFano:
         parts = (self._sections[f"{depth}/{name}_{part}"] for part in ("high", "low"))
         return elias_fano.EliasFano(*parts)
+
+
+def _factorize(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct keys and each key's place among them.
+
+    A plain sort is several times faster than an indirect one, so the positions ride in the keys'
+    spare bits if there are enough.
+    """
+    bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + bits > 63:
+        return np.unique(keys, return_inverse=True)
+    tagged = keys << bits | np.arange(len(keys))
+    tagged.sort()
+    bounds, places = run_bounds(tagged >> bits), np.empty(len(keys), np.int64)
+    places[tagged & ((1 << bits) - 1)] = owners(bounds)
+    return tagged[bounds[:-1]] >> bits, places

@@ -25,6 +25,7 @@ BOUNDARY, UNKNOWN, FIRST_WORD = 0, 1, 2
 
 TEXT_BYTES_PER_BLOCK = 12 << 20
 TOKENS_PER_RUN = 1 << 19
+N_COMMON_WORDS = 1 << 16
 SLICES_PER_COUNT = 1024
 
 
@@ -42,8 +43,11 @@ class WordCounts:
     n_types: int
 
     def step_of(self, ids: np.ndarray) -> np.ndarray:
-        """The place of each id's count in ``counts``."""
-        return np.searchsorted(self.first_ids, ids, "right") - 1
+        """The place of each id's count in ``counts``. Only rare words need a search each."""
+        common = np.searchsorted(self.first_ids, np.arange(N_COMMON_WORDS), "right")
+        steps, rare = common.take(ids, mode="clip"), np.flatnonzero(ids >= N_COMMON_WORDS)
+        steps[rare] = np.searchsorted(self.first_ids, ids[rare], "right")
+        return steps - 1
 
 
 def split_into_blocks(docs: DataFrame, id_col: str, text_col: str, train: Column) -> DataFrame:
