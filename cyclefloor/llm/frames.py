@@ -52,27 +52,27 @@ def number_within(
 def bounded_sample(
     examples: DataFrame, stratum: Column, max_rows: int, max_chars: int
 ) -> DataFrame:
-    """Distinct rows of ``examples``: per stratum at most ``max_rows``, of about ``max_chars``.
+    """At most ``max_rows`` distinct rows of about ``max_chars``, shared equally among the strata.
 
     Rows are chosen by a hash of their column ``text``, so the sample does not depend on ids, order
-    or partitioning. Texts are taken whole; the last one may pass ``max_chars``. A first pass finds
-    the share of each stratum that is needed, so that only that share is shuffled. Strata must be
-    few, as the classes of a classifier are.
+    or partitioning. Texts are taken whole, so a stratum's last one may pass its share. The strata
+    are counted first, without reading any text, and only the rows that are needed are shuffled.
     """
-    marked = examples.withColumns(
-        {"_stratum": stratum, "_draw": F.shiftrightunsigned(F.xxhash64("text"), 11) / 2.0**53}
-    )
-    needed = F.least(max_rows / F.count("*"), max_chars / F.sum(F.length("text") + 1))
-    shares = marked.groupBy("_stratum").agg(needed).collect()
-    if not shares:
+    sizes = examples.groupBy(stratum).count().limit(max_rows + 1).collect()
+    if len(sizes) > max_rows:
+        raise ValueError(f"a sample of {max_rows} rows cannot represent more classes than that")
+    if not sizes:
         return examples
-    share = F.create_map(*(F.lit(value) for row in shares for value in row))[F.col("_stratum")]
+    n_rows, n_chars = max_rows // len(sizes), max_chars // len(sizes)
+    shares = F.create_map(*(F.lit(each) for name, size in sizes for each in (name, n_rows / size)))
+    draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / 2.0**53
     in_order = Window.partitionBy("_stratum").orderBy("_draw", *examples.columns)
     chars_before = F.sum(F.length("text")).over(in_order) - F.length("text")
     return (
-        marked.filter(F.col("_draw") < share)
+        examples.filter(draw < shares[stratum])
         .distinct()
+        .withColumns({"_stratum": stratum, "_draw": draw})
         .withColumns({"_place": F.row_number().over(in_order), "_chars": chars_before})
-        .filter((F.col("_place") <= max_rows) & (F.col("_chars") < max_chars))
+        .filter((F.col("_place") <= n_rows) & (F.col("_chars") < n_chars))
         .select(*examples.columns)
     )

@@ -99,19 +99,19 @@ class LanguageIdentifier:
         language was learned. Ties go to the language that sorts first. Every row is kept, repeated
         ones too, and so is every column but for those that the results replace.
         """
-        verdict = spare_name("verdict")
+        answer = spare_name("answer")
 
         @F.arrow_udf("language string, score double")
-        def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             rows = self.kernel.rows_of(self.vocabulary)
             for texts in batches:
-                yield pa.concat_arrays([self._judge(texts[s], rows) for s in text_slices(texts)])
+                yield pa.concat_arrays([self._predict(texts[s], rows) for s in text_slices(texts)])
 
-        judged = docs.withColumn(verdict, judge.asNondeterministic()(F.col(text_col)))
-        results = {language_col: F.col(verdict)["language"], score_col: F.col(verdict)["score"]}
-        return judged.withColumns(results).drop(verdict)
+        answered = docs.withColumn(answer, predict.asNondeterministic()(F.col(text_col)))
+        results = {language_col: F.col(answer)["language"], score_col: F.col(answer)["score"]}
+        return answered.withColumns(results).drop(answer)
 
-    def _judge(self, texts: pa.Array, rows: np.ndarray) -> pa.StructArray:
+    def _predict(self, texts: pa.Array, rows: np.ndarray) -> pa.StructArray:
         ngrams = self.kernel.ngrams(texts)
         # The product of the batch's sparse presence matrix with the weight matrix.
         outputs = segment_sums(self.weights.take(rows.take(ngrams.values), axis=0), ngrams.bounds)
@@ -141,20 +141,21 @@ def fit_language_identifier(
     characters, shared equally among the languages, as the ``n_landmarks`` are. Raise all three for
     more than a few dozen languages. Without usable rows, the model knows no language.
     """
-    usable = labelled.select(
+    named = labelled.select(
         F.col(text_col).alias("text"), F.col(language_col).cast("string").alias("language")
-    ).filter(F.col("language").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    named = usable.select("language").distinct().limit(n_landmarks + 1)
-    languages = sorted(row.language for row in named.collect())
-    if len(languages) > n_landmarks:
-        raise ValueError(f"there are more languages than the {n_landmarks} landmarks")
-    if not languages:
-        return LanguageIdentifier(kernel, [], np.zeros(0, np.int32), np.zeros((1, 0), np.float32))
-
-    quota = (max_examples // len(languages), max_chars // len(languages))
-    sample = bounded_sample(usable, F.col("language"), *quota).repartition(FITTING_TASKS)
-    spectra = sample.mapInArrow(partial(_spectra, kernel), "language string, ngrams array<int>")
+    ).dropna(subset="language")
+    spectra = (
+        bounded_sample(named, F.col("language"), max_examples, max_chars)
+        .filter(F.col("text").rlike(r"\p{L}"))
+        .repartition(FITTING_TASKS)
+        .mapInArrow(partial(_spectra, kernel), "language string, ngrams array<int>")
+    )
     with scratch_table(spectra, "language-examples") as examples:
+        languages = sorted(name for (name,) in examples.select("language").distinct().collect())
+        if len(languages) > n_landmarks:
+            raise ValueError(f"there are more languages than the {n_landmarks} landmarks")
+        if not languages:
+            return LanguageIdentifier(kernel, [], np.zeros(0, int), np.zeros((1, 0), np.float32))
         landmarks = Landmarks(kernel, _choose_landmarks(examples, n_landmarks))
         summing = partial(_normal_equations, kernel, landmarks.ngrams, languages)
         sums = examples.coalesce(FITTING_TASKS).mapInArrow(summing, "n long, sums array<double>")

@@ -134,7 +134,7 @@ def fit_quality_classifier(
         .limit(max_examples)
     )
     labelled = texts.join(F.broadcast(chosen), "id").drop("id")
-    sample = bounded_sample(labelled, F.lit(0), max_examples, max_chars)
+    sample = bounded_sample(labelled, F.lit("all"), max_examples, max_chars)
     examples = (
         sample.select("text", (F.col("label") == 1).alias("good"), F.xxhash64("text").alias("draw"))
         .repartition(labelled.sparkSession.sparkContext.defaultParallelism)

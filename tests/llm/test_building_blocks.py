@@ -96,6 +96,6 @@ def test_numbers_are_gapless_in_large_groups_and_among_repeats(spark):
 def test_a_sample_is_bounded_per_stratum_whatever_the_copies(spark):
     rows = [(f"text {i}", "many") for i in range(300)] + [("copy", "many")] * 300 + [("x", "rare")]
     examples = frame(spark, rows, "text string, label string")
-    sample = bounded_sample(examples, F.col("label"), max_rows=60, max_chars=10**6).collect()
+    sample = bounded_sample(examples, F.col("label"), max_rows=120, max_chars=10**6).collect()
     counts = Counter(row.label for row in sample)
     assert len(set(sample)) == len(sample) and counts["rare"] == 1 and 15 <= counts["many"] <= 60
