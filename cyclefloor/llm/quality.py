@@ -10,6 +10,7 @@ Shapes let the model learn shouting, stuttering or tables in words that it has n
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,7 @@ FEATURE_BITS = 20
 TOKEN_NGRAM, SHAPE_NGRAM = 2, 4
 LONG_WORD = 5
 N_FOLDS = 4
+FITTED_SCHEMA = "ratios binary, weights binary, bias double, line array<double>"
 
 
 def text_features(texts: pa.Array) -> Ragged:
@@ -118,8 +120,8 @@ def fit_quality_classifier(
 
     Rows with a null id or another label are ignored, and a document marked both ways counts once
     for each. Training uses a sample of at most ``max_examples`` distinct whole texts of about
-    ``max_chars`` characters. Their features are made in parallel, and the sequential descent runs
-    where the job was submitted. If the sample lacks a class, every text gets the smoothed share of
+    ``max_chars`` characters. Their features are made in parallel, and the sequential descent over
+    the sample runs in one task. If the sample lacks a class, every text gets the smoothed share of
     label 1, which is one half if there are no rows at all.
     """
     texts = docs.select(
@@ -135,24 +137,20 @@ def fit_quality_classifier(
     )
     labelled = texts.join(F.broadcast(chosen), "id").drop("id")
     sample = bounded_sample(labelled, F.lit("all"), max_examples, max_chars)
-    examples = (
+    fitted = (
         sample.select("text", (F.col("label") == 1).alias("good"), F.xxhash64("text").alias("draw"))
-        .repartition(labelled.sparkSession.sparkContext.defaultParallelism)
+        .repartition(docs.sparkSession.sparkContext.defaultParallelism)
         .mapInArrow(_with_features, "good boolean, draw long, features array<int>")
-        .toArrow()
-        .sort_by([("draw", "ascending"), ("good", "ascending")])
+        .repartition(1)
+        .sortWithinPartitions("draw", "good")
+        .mapInArrow(partial(_fit, cost), FITTED_SCHEMA)
+        .collect()
     )
-    features, good = Ragged(*flat_lists(examples["features"])), examples["good"].to_numpy()
-
-    held_out_margins = np.zeros(len(good))
-    if good.any() and not good.all():
-        folds = np.argsort(np.argsort(good, kind="stable")) % N_FOLDS
-        for fold in range(N_FOLDS):
-            rest, own = np.flatnonzero(folds != fold), np.flatnonzero(folds == fold)
-            model = fit_support_vectors(_rows(features, rest), good[rest], cost)
-            held_out_margins[own] = model.margins(_rows(features, own))
-    calibration = _fit_logistic(held_out_margins, good)
-    return QualityClassifier(fit_support_vectors(features, good, cost), *calibration)
+    if not fitted:
+        nothing = np.zeros(2 << FEATURE_BITS, np.float32)
+        return QualityClassifier(SupportVectorModel(nothing, nothing, 0.0), 0.0, 0.0)
+    ratios, weights = (np.frombuffer(vector, np.float32) for vector in fitted[0][:2])
+    return QualityClassifier(SupportVectorModel(ratios, weights, fitted[0].bias), *fitted[0].line)
 
 
 def log_count_ratios(features: Ragged, good: np.ndarray, smoothing: float = 1.0) -> np.ndarray:
@@ -216,6 +214,25 @@ def _with_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield batch.drop_columns("text").append_column("features", features)
 
 
+def _fit(cost: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The model of the whole sample, and the line that calibrates the margins of held-out folds."""
+    if not (batches := list(batches)):
+        return
+    examples = pa.Table.from_batches(batches)
+    features, good = Ragged(*flat_lists(examples["features"])), examples["good"].to_numpy()
+    held_out_margins = np.zeros(len(good))
+    if good.any() and not good.all():
+        folds = np.argsort(np.argsort(good, kind="stable")) % N_FOLDS
+        for fold in range(N_FOLDS):
+            rest, own = np.flatnonzero(folds != fold), np.flatnonzero(folds == fold)
+            model = fit_support_vectors(_rows(features, rest), good[rest], cost)
+            held_out_margins[own] = model.margins(_rows(features, own))
+    model = fit_support_vectors(features, good, cost)
+    vectors = {"ratios": model.ratios.tobytes(), "weights": model.weights.tobytes()}
+    line = list(_fit_logistic(held_out_margins, good))
+    yield pa.RecordBatch.from_pylist([{**vectors, "bias": model.bias, "line": line}])
+
+
 def _rows(features: Ragged, chosen: np.ndarray) -> Ragged:
     lengths = features.lengths[chosen]
     return Ragged(features.values[ranges(features.bounds[chosen], lengths)], bounds_of(lengths))
