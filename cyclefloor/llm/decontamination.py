@@ -31,11 +31,12 @@ class LeakSearch:
     """What counts as a benchmark item in a document.
 
     Words are compared without case or punctuation. A window is a candidate if the SimHash of its
-    words is within ``radius`` bits of the item's. It is a leak if a window of exactly the item's
-    length at that place holds ``threshold`` of the item's weight in shingles of ``shingle_size``
-    words. Shingles weigh TF-IDF over the items, so that a preamble common to many counts less.
-    An item shorter than a shingle must match whole, and one of fewer than ``min_words`` words is
-    not searched for, as it would occur by chance.
+    words is within ``radius`` bits of one of the item's. It is a leak if a window of exactly the
+    item's length at that place holds ``threshold`` of the item's weight in shingles of
+    ``shingle_size`` words. Unedited copies and excerpts that hold as much are always candidates.
+    Shingles weigh TF-IDF over the items, so that a preamble common to many counts less. An item
+    shorter than a shingle must match whole, and one of fewer than ``min_words`` words is not
+    searched for, as it would occur by chance.
 
     ``words_per_pass`` bounds the part of the benchmark that a task holds. A larger benchmark takes
     several passes over the documents, with the same result.
@@ -100,7 +101,9 @@ class ItemIndex:
     ) -> None:
         self._lengths, self._search = words.lengths, search
         self._shingles, self._idf = shingles, Ragged(idf, shingles.bounds)
-        sizes = np.array([window_size(length) for length in self._lengths.tolist()], np.int64)
+        in_order = shingle_hashes(words, search.shingle_size)
+        excerpts = [self._shortest_leak(i, in_order.row(i)) for i in range(len(self._lengths))]
+        sizes = np.array([window_size(length) for length in excerpts], np.int64)
         self._max_size = int(sizes.max(initial=1))
         self._by_size = {}
         for size in np.unique(sizes).tolist():
@@ -120,6 +123,15 @@ class ItemIndex:
                 found.append((text, item, similarity, first_word))
         return found
 
+    def _shortest_leak(self, item: int, in_order: np.ndarray) -> int:
+        """The fewest consecutive words of an item that hold enough of its weight to be a leak."""
+        own = self._shingles.row(item)
+        running = bounds_of(self._idf.row(item)[np.searchsorted(own, in_order.view(np.int64))])
+        enough = max(math.floor(self._search.threshold * running[-1]), 1)
+        stops = np.searchsorted(running, running + enough)
+        spans = (stops - np.arange(len(stops)))[stops < len(stops)]
+        return int(self._lengths[item] - len(own) + spans.min(initial=len(own)))
+
     def _candidates(self, words: Ragged) -> np.ndarray:
         """The sorted triples of a text, an item, and a window of that text near to the item."""
         prints = {size: [] for size in self._by_size}
@@ -169,9 +181,10 @@ class ItemIndex:
 
 
 def window_size(n_words: int) -> int:
-    """The window by which an item is found: its length, less at most a ninth.
+    """The window by which an item is found: its shortest leak of ``n_words``, less at most a ninth.
 
-    The item is indexed under all of its own windows of that size, so a copy is at distance 0.
+    The item is indexed under all of its own windows of that size, so a copy is at distance 0, and
+    so is every excerpt that reaches the threshold.
     """
     spare_bits = max(n_words.bit_length() - SIZE_BITS, 0)
     return n_words >> spare_bits << spare_bits

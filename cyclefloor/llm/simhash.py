@@ -1,7 +1,5 @@
 """64-bit SimHash of sliding windows, and exhaustive search within a Hamming radius."""
 
-from itertools import combinations
-
 import numpy as np
 
 from cyclefloor.llm.arrays import bounds_of, ranges
@@ -31,23 +29,17 @@ class WindowHasher:
 class HammingIndex:
     """Multi-index hashing (Norouzi, Punjani and Fleet, 2012).
 
-    Fingerprints within ``radius`` bits of each other differ in at most ``radius // 4`` bits in one
-    of their four blocks. Each indexed fingerprint is posted under every value that near to each of
-    its blocks, so four lookups find all that are within the radius.
+    Fingerprints within ``radius`` bits of each other differ in at most ``(radius - b) // 4`` bits in
+    some block ``b`` of their four. Each indexed fingerprint is posted under every value that near
+    to each of its blocks, so four lookups find all that are within the radius.
     """
 
     def __init__(self, fingerprints: np.ndarray, radius: int) -> None:
         self._fingerprints, self._radius = fingerprints, radius
-        flips = np.array(
-            [
-                sum(1 << bit for bit in bits)
-                for n_bits in range(radius // N_BLOCKS + 1)
-                for bits in combinations(range(BLOCK_BITS), n_bits)
-            ],
-            np.uint16,
-        )
+        masks = np.arange(1 << BLOCK_BITS, dtype=np.uint16)
         self._tables = []
-        for block in _blocks(fingerprints):
+        for number, block in enumerate(_blocks(fingerprints)):
+            flips = masks[np.bitwise_count(masks) <= max(radius - number, 0) // N_BLOCKS]
             keys = (block[:, None] ^ flips).ravel()
             counts = np.bincount(keys, minlength=1 << BLOCK_BITS)
             posted = (np.argsort(keys, kind="stable") // len(flips)).astype(np.int32)

@@ -36,7 +36,7 @@ def test_a_fingerprint_is_the_majority_of_its_windows_bits(size):
     assert WindowHasher(features, size).fingerprints(size).tolist() == expected
 
 
-@pytest.mark.parametrize("radius", [0, 3, 7, 10])
+@pytest.mark.parametrize("radius", [0, 1, 3, 4, 7, 8, 10])
 def test_the_index_finds_exactly_what_lies_within_the_radius(radius):
     chance = np.random.default_rng(radius)
     indexed = chance.integers(2**64, size=50, dtype=np.uint64)
@@ -72,6 +72,26 @@ def test_a_lightly_edited_item_is_a_leak_and_its_words_in_another_order_are_not(
     assert_same_rows(leaks_in(spark, texts, [(9, item)]), [(0, 9, 0.95, 20)])
 
 
+def test_every_excerpt_that_reaches_the_threshold_is_found_and_no_shorter_one(spark):
+    items = {size: prose(size, size).split() for size in range(15, 130, 6)}
+    texts, expected = [], []
+    for size, words in items.items():
+        shortest = math.ceil(4 * (size - 4) / 5) + 4
+        for start in (0, (size - shortest) // 2, size - shortest):
+            excerpt = words[start : start + shortest]
+            expected += [(len(texts), size), (len(texts) + 1, size)]
+            texts += map(" ".join, [excerpt, ["x"] * 30 + excerpt + ["y"] * 30, excerpt[1:]])
+    found = leaks_in(spark, texts, [(size, " ".join(words)) for size, words in items.items()])
+    assert sorted((row.doc_id, row.item_id) for row in found) == expected
+
+
+def test_a_question_leaks_without_the_preamble_that_all_items_share(spark):
+    preamble, questions = prose(100, 30), [prose(i, 50) for i in range(40)]
+    items = enumerate(f"{preamble} {question}" for question in questions)
+    found = leaks_in(spark, [questions[7], f"{preamble} {prose(101, 50)}"], items)
+    assert [(row.doc_id, row.item_id) for row in found] == [(0, 7)]
+
+
 def test_similarities_are_those_of_trying_every_window(spark):
     def few_words(seed, length):
         return " ".join(np.random.default_rng(seed).choice(list("abc"), length))
