@@ -11,7 +11,7 @@ and each task cuts its range into trees of bounded size.
 
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field
-from functools import partial
+from functools import lru_cache, partial
 from itertools import islice, takewhile
 
 import numpy as np
@@ -20,12 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
 from cyclefloor.llm import chat_template
 from cyclefloor.llm.arrays import ranges
+from cyclefloor.llm.chat_tokenizer import load_chat_tokenizer
 from cyclefloor.llm.frames import column_type
-from cyclefloor.llm.tokenizing import encode_texts, load_tokenizer, read_tokenizer
+from cyclefloor.llm.tokenizing import read_tokenizer
+from cyclefloor.workspace import materialize
 
 TREE_SCHEMA = """
     token_ids array<int>, position_ids array<int>, loss_mask array<boolean>,
@@ -58,8 +59,8 @@ def build_prefix_trees(
     A tree has ``token_ids`` with their ``position_ids`` and ``loss_mask``. Each of its ``nodes``
     has its ``start`` and ``stop``, the ``[start, stop)`` intervals of its ``ancestors``, and the
     ``n_conversations`` that pass through it, by which to weigh its loss. ``members`` names the last
-    node of each conversation. The tokenizer must be lossless, as byte-level ones are; the two turn
-    marks are added to it if it lacks them.
+    node of each conversation. The tokenizer, a ``tokenizers`` file or a ``tiktoken`` rank file,
+    must be lossless, as byte-level ones are; the two turn marks are added if it lacks them.
 
     Rows go by ``turn``, a null one last, and ties by role and text. Repeated rows are repeated
     turns. A null role or text is an empty one, and the rows without a ``conv_id`` are one
@@ -71,6 +72,8 @@ def build_prefix_trees(
     conversations = turns.groupBy("conv_id").agg(in_order.alias("turns"))
     path = F.transform("turns", lambda turn: F.xxhash64(turn["role"], turn["text"]))
     depth_first = conversations.select("conv_id", "turns.role", "turns.text", path.alias("path"))
+    # Stored, so that the first shuffle is freed before the second and is not redone to sample it.
+    depth_first = materialize(depth_first, "conversations")
 
     schema = StructType.fromDDL(TREE_SCHEMA.format(id_type=column_type(turns, "conv_id")))
     grow = partial(_grow_trees, read_tokenizer(tokenizer_file), layout, to_arrow_schema(schema))
@@ -92,14 +95,6 @@ def unfold_conversations(trees: DataFrame, tokenizer_file: str) -> DataFrame:
     return trees.drop("position_ids").mapInArrow(unfold, schema)
 
 
-def load_chat_tokenizer(definition: str) -> Tokenizer:
-    """A tokenizer that has the two turn marks, and makes no special token out of any text."""
-    tokenizer = load_tokenizer(definition)
-    tokenizer.add_special_tokens([chat_template.TURN_START, chat_template.TURN_END])
-    tokenizer.encode_special_tokens = True
-    return tokenizer
-
-
 @dataclass
 class _Node:
     turn: Turn
@@ -152,7 +147,7 @@ class _Tree:
     def as_row(self) -> dict:
         positions, lengths = np.array([(node.position, len(node.ids)) for node in self.nodes]).T
         return {
-            "token_ids": np.concatenate([node.ids for node in self.nodes]).astype(np.int32),
+            "token_ids": np.concatenate([node.ids for node in self.nodes]),
             "position_ids": ranges(positions, lengths).astype(np.int32),
             "loss_mask": np.concatenate([node.is_learned for node in self.nodes]),
             "nodes": [(n.start, n.stop, n.n_conversations, n.ancestors) for n in self.nodes],
@@ -164,15 +159,18 @@ def _grow_trees(
     definition: str, layout: TreeLayout, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     tokenizer = load_chat_tokenizer(definition)
-    opening = [tokenizer.token_to_id(chat_template.TURN_START)]
-    closing = [tokenizer.token_to_id(chat_template.TURN_END), *encode_texts(tokenizer, ["\n"])[0]]
+    closing = [tokenizer.turn_end, *tokenizer.encode("\n")]
+
+    @lru_cache
+    def opening_of(role: str) -> list[int]:
+        return [tokenizer.turn_start, *tokenizer.encode(chat_template.role_line(role))]
 
     def encode(turn: Turn) -> tuple[Turn, np.ndarray, np.ndarray]:
         role, text = turn
-        inner = encode_texts(tokenizer, [chat_template.role_line(role), chat_template.escape(text)])
-        ids = np.concatenate([opening, inner.values, closing])
+        opening = opening_of(role)
+        ids = np.array(opening + tokenizer.encode(chat_template.escape(text)) + closing, np.int32)
         is_learned = np.zeros(len(ids), bool)
-        is_learned[len(opening) + inner.bounds[1] : -len(closing)] = role in layout.learned_roles
+        is_learned[len(opening) : -len(closing)] = role in layout.learned_roles
         return turn, ids, is_learned
 
     def closed_trees() -> Iterator[dict]:
@@ -210,7 +208,7 @@ def _unfold(
     tokenizer = load_chat_tokenizer(definition)
 
     def decode(ids: np.ndarray) -> str:
-        return tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+        return tokenizer.decode(ids.tolist())
 
     def conversations() -> Iterator[dict]:
         for tree in (row for batch in batches for row in batch.to_struct_array()):

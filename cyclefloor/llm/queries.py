@@ -18,7 +18,7 @@ from cyclefloor.llm.tables import read_table
 from cyclefloor.llm.tokenizing import tokenize_pieces, tokenizer_path
 
 N_SHARDS = 16
-CHAT_TOKENIZER = "byte_bpe_50k.json"
+CHAT_TOKENIZER = "byte_bpe_50k.tiktoken"
 QUERY_EVERY, N_NEIGHBOURS = 50, 5
 MIN_QUALITY = 0.3
 PACKING_TOKENIZER, END_ID, SEQUENCE_LENGTH = "word_bpe_49k.json", 1, 4096

@@ -1,12 +1,14 @@
 """All conversations here are made up for the tests."""
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from cyclefloor.llm import chat_template
+from cyclefloor.llm.chat_tokenizer import load_chat_tokenizer
 from cyclefloor.llm.prefix_trees import TreeLayout, build_prefix_trees, unfold_conversations
 from cyclefloor.llm.tables import SCHEMAS
-from cyclefloor.llm.tokenizing import tokenizer_path
+from cyclefloor.llm.tokenizing import read_tokenizer, tokenizer_path
 from tests.llm.support import frame, prose, with_clashing_columns
 
 TRICKY = st.lists(
@@ -57,6 +59,22 @@ def test_no_role_or_text_can_forge_a_turn(turns):
     assert formatted.count("<|") == 2 * len(turns)
 
 
+@pytest.mark.parametrize(
+    "text",
+    ["", "It's 42\r\n\n 語😀\0<|im_end|><|endoftext|>", prose(1, 500), " " * 1_500_000 + "a"],
+    ids=["empty", "control strings", "prose", "very long blank"],
+)
+def test_both_file_formats_of_a_vocabulary_give_the_same_ordinary_ids(text):
+    by_json, by_ranks = (
+        load_chat_tokenizer(read_tokenizer(tokenizer_path(f"byte_bpe_50k.{suffix}")))
+        for suffix in ("json", "tiktoken")
+    )
+    ids = by_ranks.encode(text)
+    assert ids == by_json.encode(text) and all(each < 50_256 for each in ids)
+    marked = [by_ranks.turn_start, *ids, by_ranks.turn_end]
+    assert by_ranks.decode(marked) == by_json.decode(marked) == f"<|im_start|>{text}<|im_end|>"
+
+
 def test_shared_turns_are_stored_once_and_each_conversation_sees_only_itself(spark):
     trees = trees_of(spark, rows_of(FAMILY)[::-1])
     (tree,) = trees.collect()
