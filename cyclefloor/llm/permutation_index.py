@@ -6,8 +6,10 @@ nearest pivots, ranks the vectors by Spearman's footrule between the two orders,
 true cosine of those that rank best.
 
 The index is cut into segments by a hash of the id, each with inverted files of its own, so neither
-a popular pivot nor a vector with many copies makes one larger than the others. Blocks of queries
-meet the segments in tasks of bounded size.
+a popular pivot nor a vector with many copies makes one larger than the others. A search does not
+shuffle the index: the task that scans a segment reads the queries, block by block, from the shared
+folder. Segments are searched in passes of growing size, and a pass reports only what beats the
+earlier ones, so the rows that a query adds to a shuffle grow with the logarithm of the index.
 """
 
 import math
@@ -17,17 +19,20 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cyclefloor.llm.arrays import bounds_of, flat_lists, list_array, ranges
+from cyclefloor.llm.parcels import shard_file
 from cyclefloor.operators.spreading import costly_groups
-from cyclefloor.workspace import materialize
+from cyclefloor.sources.filesystem import TaskFolder
+from cyclefloor.workspace import materialize, working_folder
 
 SEGMENT_SCHEMA = (
     "segment long, ids array<long>, vectors array<double>, "
     "file_bounds array<long>, members array<int>, positions array<short>"
 )
+FOUND_SCHEMA = "query_id long, vec_id long, score double"
 VECTORS_PER_PRODUCT = 1024
 MIN_WAVE_PER_NEIGHBOUR = 16
 
@@ -40,11 +45,19 @@ class Probing:
     footrule order: first ``first_wave`` of a segment, then as many again as so far, until a wave
     brings no better neighbour. So there is no fixed number of candidates, and a query for which the
     pivots tell little goes on to the end. A ``first_wave`` of 1 is an exact search.
+
+    ``queries_per_block`` bounds what a task holds, and each pass multiplies the number of segments
+    searched by ``pass_growth``, which is at least 2. Neither changes the result.
     """
 
     n_pivots: int = 128
     first_wave: float = 1 / 32
     queries_per_block: int = 4096
+    pass_growth: int = 16
+
+    def __post_init__(self) -> None:
+        if self.pass_growth < 2:
+            raise ValueError("pass_growth must be at least 2")
 
 
 @dataclass(frozen=True)
@@ -70,27 +83,35 @@ class PermutationIndex:
         `build_permutation_index`, and one with fewer than ``k`` candidates gets them all. No
         queries or no index give no rows.
         """
+        spark = queries.sparkSession
         asking = _one_per_id(_usable(queries, id_col, vector_col), self.pivots.shape[1])
+        asking = materialize(asking.withColumnRenamed("id", "query_id"), "queries")
         n_blocks = max(math.ceil(asking.count() / probing.queries_per_block), 1)
-        blocks = (
-            asking.groupBy(F.pmod(F.xxhash64("id"), F.lit(n_blocks)).alias("block"))
-            .agg(F.collect_list(F.struct("id", "vector")).alias("queries"))
-            .withColumn("segment", _each_below(self.n_segments))
-        )
-        segments = self.segments.withColumn("block", _each_below(n_blocks))
-        n_tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        tile = ["segment", "block"]
-        found = (
-            segments.repartition(n_tasks, *tile)
-            .join(blocks.repartition(n_tasks, *tile).hint("merge"), tile)
-            .mapInArrow(
-                partial(_search_tiles, self.pivots, k, probing, skip_own_id),
-                "query_id long, vec_id long, score double",
-            )
-        )
-        nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        ranked = found.withColumn("rank", F.row_number().over(nearest_first))
-        return ranked.filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+        asking = asking.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(n_blocks)))
+
+        best = _ranked(spark.createDataFrame([], FOUND_SCHEMA).limit(0), k)
+        start, stop = 0, probing.pass_growth
+        while start < self.n_segments:
+            with_last = asking.join(best.filter(F.col("rank") == k), "query_id", "left")
+            blocks = _share_blocks(with_last, self.pivots, probing.n_pivots)
+            segments = self.segments.filter(F.col("segment").between(start, stop - 1))
+            searching = partial(_search_segments, blocks, k, probing, skip_own_id)
+            found = segments.mapInArrow(searching, FOUND_SCHEMA).union(best.drop("rank"))
+            best = materialize(_ranked(found, k), "neighbours")
+            start, stop = stop, stop * probing.pass_growth
+        return best
+
+
+@dataclass(frozen=True)
+class QueryBlocks:
+    """Numbered Arrow files in the shared ``folder``, which a task reads one at a time."""
+
+    folder: str
+    numbers: list[int]
+
+    def __iter__(self) -> Iterator[pa.Table]:
+        files = TaskFolder(self.folder)
+        return (pa.ipc.open_stream(files.read(shard_file(n))).read_all() for n in self.numbers)
 
 
 def build_permutation_index(
@@ -191,8 +212,10 @@ def _choose_pivots(usable: DataFrame, dimension: int, n_rows: int, n_pivots: int
     return units[np.sort(np.unique(units, axis=0, return_index=True)[1])[:n_pivots]]
 
 
-def _each_below(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long")))
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    ranked = found.withColumn("rank", F.row_number().over(nearest_first))
+    return ranked.filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 def _unit_rows(values: np.ndarray, dimension: int) -> np.ndarray:
@@ -217,21 +240,47 @@ def _index_segment(rows: pa.Table, pivots: np.ndarray, prefix_length: int) -> pa
     return pa.table({"segment": rows["segment"][:1]} | {k: list_array(v) for k, v in lists.items()})
 
 
-def _search_tiles(
-    pivots: np.ndarray, k: int, probing: Probing, skip_own_id: bool, tiles: Iterator[pa.RecordBatch]
+def _share_blocks(queries: DataFrame, pivots: np.ndarray, prefix_length: int) -> QueryBlocks:
+    """Store each query's unit vector, its nearest pivots and the last of its neighbours so far."""
+    folder = working_folder(queries.sparkSession, "query-blocks")
+
+    def write_block(rows: pa.Table) -> pa.Table:
+        units = _unit_rows(flat_lists(rows["vector"])[0], pivots.shape[1])
+        block = pa.table(
+            {
+                "query_id": rows["query_id"],
+                "unit": list(units),
+                "prefix": list(nearest_pivots(units, pivots, prefix_length).astype(np.int32)),
+                "last_score": rows["score"].fill_null(-math.inf),
+                "last_id": rows["vec_id"].fill_null(0),
+            }
+        )
+        content = pa.BufferOutputStream()
+        with pa.ipc.new_stream(content, block.schema) as stream:
+            stream.write_table(block)
+        TaskFolder(folder).write(shard_file(rows["block"][0].as_py()), content.getvalue())
+        return rows.select(["block"])[:1]
+
+    written = costly_groups(queries, "block").applyInArrow(write_block, "block long").collect()
+    return QueryBlocks(folder, sorted(row.block for row in written))
+
+
+def _search_segments(
+    blocks: QueryBlocks, k: int, probing: Probing, skip_own_id: bool, rows: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for tile in (batch[row : row + 1] for batch in tiles for row in range(len(batch))):
-        segment, (query_ids, vectors) = Segment(tile), tile["queries"].flatten().flatten()
-        units = _unit_rows(flat_lists(vectors)[0], pivots.shape[1])
-        prefixes = nearest_pivots(units, pivots, probing.n_pivots)
+    def search_block(segment: Segment, block: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
         size = len(segment.ids)
         first_wave = max(math.ceil(probing.first_wave * size), MIN_WAVE_PER_NEIGHBOUR * k)
-        results = []
-        for query_id, query, prefix in zip(query_ids.to_numpy(), units, prefixes, strict=True):
+        queries = zip(*(column.to_numpy() for column in block.columns), strict=True)
+        for query_id, unit, prefix, last_score, last_id in queries:
             order = np.argsort(segment.footrule(prefix) * size + np.arange(size))
             if skip_own_id:
                 order = order[segment.ids[order] != query_id]
-            ids, scores = segment.rerank(query, order, k, first_wave)
-            results.append((np.full(len(ids), query_id), ids, scores))
-        columns = [np.concatenate(column) for column in zip(*results, strict=True)]
-        yield pa.record_batch(columns, ["query_id", "vec_id", "score"])
+            ids, scores = segment.rerank(unit, order, k, first_wave)
+            is_better = (scores > last_score) | ((scores == last_score) & (ids < last_id))
+            yield np.full(is_better.sum(), query_id), ids[is_better], scores[is_better]
+
+    for segment in (Segment(batch[row : row + 1]) for batch in rows for row in range(len(batch))):
+        for block in blocks:
+            columns = map(np.concatenate, zip(*search_block(segment, block), strict=True))
+            yield pa.record_batch(list(columns), ["query_id", "vec_id", "score"])

@@ -48,6 +48,13 @@ def test_measuring_everything_is_brute_force_with_ties_to_the_smaller_id(vectors
     assert_same_rows(found, brute_force(5))
 
 
+def test_passes_and_blocks_do_not_change_the_result(vectors):
+    index = build_permutation_index(vectors, n_pivots=64, prefix_length=16, segment_size=500)
+    queries = vectors.filter("vec_id % 50 = 0")
+    in_steps = index.search(queries, 5, probing=Probing(queries_per_block=2, pass_growth=2))
+    assert sorted(in_steps.collect()) == sorted(index.search(queries, 5).collect())
+
+
 def test_inverted_files_give_the_footrule_distance(index):
     segment = Segment(index.segments.limit(1).toArrow().to_batches()[0])
     query = nearest_pivots(UNITS[:1], index.pivots, 40)[0]
