@@ -38,6 +38,7 @@ FURNITURE_WORDS = frozenset(
 # A class such as "has-sidebar" describes the surroundings of an element, not the element.
 STATE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)[-_]\S*")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+HOME_LINK = re.compile(r"""\bhref\s*=\s*["']?/(?:["'\s]|$)""", re.IGNORECASE)
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 MARKUP = re.compile(
     r"""<(?:
@@ -59,7 +60,8 @@ class Node:
     """An element with ``children``, or a leaf with a run of ``text``.
 
     ``label`` is the tag with the first class or the id, without serial numbers. ``prose`` counts
-    the visible characters of a leaf that lie outside links; a heading counts whole.
+    the visible characters of a leaf that lie outside links. A heading counts whole, unless it
+    links to the home page, as a site's name does.
     """
 
     __slots__ = ("children", "is_furniture", "label", "prose", "tag", "text")
@@ -98,7 +100,7 @@ class _TreeBuilder:
     def __init__(self) -> None:
         self.open = [Node("", "")]
         self._run: list[str] = []
-        self._linked, self._in_link = 0, False
+        self._linked, self._in_link, self._links_home = 0, False, False
         # Inline elements that are open inside an inline element that became a node.
         self._nested: list[str] = []
 
@@ -112,7 +114,7 @@ class _TreeBuilder:
             return
         if text := " ".join("".join(self._run).split()):
             leaf = Node(TEXT, TEXT)
-            linked = 0 if self.open[-1].tag in HEADINGS else self._linked
+            linked = 0 if self.open[-1].tag in HEADINGS and not self._links_home else self._linked
             leaf.text, leaf.prose = text, max(len(text) - text.count(" ") - linked, 0)
             self.open[-1].children.append(leaf)
         self._run, self._linked = [], 0
@@ -124,7 +126,8 @@ class _TreeBuilder:
             return
         name, is_furniture = _describe(attributes) if attributes else ("", False)
         if tag in INLINE and not is_furniture:
-            self._in_link |= tag == "a"
+            if tag == "a":
+                self._in_link, self._links_home = True, bool(HOME_LINK.search(attributes))
             if tag == self.open[-1].tag:
                 self._nested.append(tag)
             return

@@ -26,6 +26,9 @@ ROTATING_SHARE = 0.95
 DECLARED_SHARE, DOMINANT_SHARE = 0.25, 0.8
 # Elements that lay a page out, unlike those that are parts of an article.
 CONTAINERS = frozenset("article center div form main section table tbody td tr".split())
+# Elements that are records of a list, as comments and teasers are, if they have blocks inside and
+# repeat on their page or on this share of the pages that have their slot.
+RECORD_TAGS, REPEATING_SHARE = frozenset({"article", "div", "li", "section"}), 0.25
 
 # The counts are a summary of bounded size: the rarest texts and slots are forgotten beyond these.
 # That can only make a part of a page count as content.
@@ -37,17 +40,19 @@ class Slot:
     """A place in a host's pages.
 
     ``texts`` maps a text's hash to the number of pages that had it, followed by the hashes of the
-    first few different ones. ``prose`` totals the characters outside links. ``leaves`` is set only
-    in the wrapper of a single page.
+    first few different ones. ``prose`` totals the characters outside links, and ``n_repeating``
+    counts the pages that filled the slot more than once. ``nodes`` is set only in the wrapper of a
+    single page.
     """
 
     label: str
     n_pages: int
+    n_repeating: int
     n_texts: int
     prose: int
     texts: dict[int, list[int]]
     children: list["Slot"]
-    leaves: Sequence[Node] = ()
+    nodes: Sequence[Node] = ()
 
 
 def page_wrapper(page: Node) -> Slot:
@@ -59,6 +64,7 @@ def page_wrapper(page: Node) -> Slot:
 def merge_wrappers(into: Slot, other: Slot) -> None:
     """Align ``other`` with ``into``, add up the matched slots and insert the rest."""
     into.n_pages += other.n_pages
+    into.n_repeating += other.n_repeating
     into.n_texts += other.n_texts
     into.prose += other.prose
     for text, tally in other.texts.items():
@@ -123,20 +129,22 @@ def main_text(page: Node, wrapper: Slot | None) -> str:
     furniture is left out too. An ``article`` element whose every text recurs is a copy among
     copies, and keeps them.
     """
-    own, leaves = _fold([page], 0), _undeclared_leaves(page)
-    usual = dict(_usual_prose(own, wrapper))
+    slots, leaves = list(_aligned(_fold([page], 0), wrapper)), _undeclared_leaves(page)
+    usual = {leaf: prose for pair in slots for leaf, prose in _usual_prose(*pair)}
+    records = {node for pair in slots for node in _records(*pair)}
     content = {leaf: usual[leaf] for leaf in leaves if usual[leaf]}
     if not content:
         declared = {inner for node in page.walk() if node.tag == "article" for inner in node.walk()}
         content = {leaf: leaf.prose for leaf in leaves if leaf in declared}
-    return " ".join(node.text for node in _article(page, content).walk() if node in content)
+    article = _article(page, content, records)
+    return " ".join(node.text for node in article.walk() if node in content)
 
 
 def dump_wrapper(wrapper: Slot) -> str:
     """A wrapper as JSON."""
 
     def as_list(slot: Slot) -> list:
-        counts = [slot.n_pages, slot.n_texts, slot.prose]
+        counts = [slot.n_pages, slot.n_repeating, slot.n_texts, slot.prose]
         return [slot.label, counts, list(slot.texts.items()), slot.children]
 
     return json.dumps(wrapper, default=as_list, separators=(",", ":"))
@@ -159,7 +167,7 @@ def _fold(nodes: list[Node], witness: int) -> Slot:
     """The slot that a run of siblings with one label fills."""
     if nodes[0].text:
         texts = {_hash(node.text): [1, witness] for node in nodes}
-        return Slot(TEXT, 1, len(texts), sum(node.prose for node in nodes), texts, [], nodes)
+        return Slot(TEXT, 1, 0, len(texts), sum(node.prose for node in nodes), texts, [], nodes)
     runs = groupby((child for node in nodes for child in node.children), attrgetter("label"))
     if len(nodes) == 1:
         families = [list(run) for _, run in runs]
@@ -168,19 +176,32 @@ def _fold(nodes: list[Node], witness: int) -> Slot:
         for label, run in runs:
             by_label.setdefault(label, []).extend(run)
         families = by_label.values()
-    return Slot(nodes[0].label, 1, 0, 0, {}, [_fold(family, witness) for family in families])
+    children = [_fold(family, witness) for family in families]
+    return Slot(nodes[0].label, 1, int(len(nodes) > 1), 0, 0, {}, children, nodes)
+
+
+def _aligned(own: Slot, known: Slot | None) -> Iterator[tuple[Slot, Slot | None]]:
+    """Each slot of a page with the slot of its host that it matches, if any does."""
+    yield own, known
+    matches = {j: known.children[i] for i, j in match_trees(known, own)[1]} if known else {}
+    for j, child in enumerate(own.children):
+        yield from _aligned(child, matches.get(j))
+
+
+def _records(own: Slot, known: Slot | None) -> Sequence[Node]:
+    """The elements of a slot, if they are records of a list."""
+    repeats = own.n_repeating or (known and known.n_repeating >= REPEATING_SHARE * known.n_pages)
+    is_list = repeats and own.nodes[0].tag in RECORD_TAGS
+    return own.nodes if is_list and any(child.label != TEXT for child in own.children) else ()
 
 
 def _usual_prose(own: Slot, known: Slot | None) -> Iterator[tuple[Node, float]]:
     """Each leaf with its share of its slot's prose on an average page; 0 for template."""
     slot, template = (known, known.texts) if known else (own, {})
-    for leaf in own.leaves:
-        share = (leaf.prose + 1) / (own.prose + len(own.leaves))
+    for leaf in own.nodes if own.label == TEXT else ():
+        share = (leaf.prose + 1) / (own.prose + len(own.nodes))
         is_template = template and _hash(leaf.text) in template
         yield leaf, 0 if is_template else share * max(slot.prose, own.prose) / slot.n_pages
-    matches = {j: known.children[i] for i, j in match_trees(known, own)[1]} if known else {}
-    for j, child in enumerate(own.children):
-        yield from _usual_prose(child, matches.get(j))
 
 
 def _undeclared_leaves(node: Node, in_article: bool = False) -> list[Node]:
@@ -204,7 +225,7 @@ def _frames_article(node: Node) -> bool:
     return "main" in tags or {"h1", "p"} <= tags
 
 
-def _article(page: Node, content: dict[Node, float]) -> Node:
+def _article(page: Node, content: dict[Node, float], records: set[Node]) -> Node:
     """The element that holds the article: by the page's own word if its prose bears that out."""
     prose, parents = {}, {}
     nodes = page.walk()
@@ -222,14 +243,40 @@ def _article(page: Node, content: dict[Node, float]) -> Node:
     declared = [node for node in around if node.tag == "article" and prose[node] > prose[headline]]
     declared += [node for node in around if prose[node] - prose[headline] >= enough]
     declared += [node for node in nodes if node.tag == "article" and prose[node] >= enough]
-    if declared:
-        return declared[0]
+    return declared[0] if declared else _dominant(page, prose, records)
+
+
+def _dominant(page: Node, prose: dict[Node, float], records: set[Node]) -> Node:
+    """The innermost container that outweighs its siblings and leaves no headline behind.
+
+    Lists of records inside a sibling do not count against it, however long they are.
+    """
+    unlisted, titled = {}, set()
+    for node in reversed(page.walk()):
+        parts = [child for child in node.children if child not in records]
+        unlisted[node] = prose[node] if node.text else sum(unlisted[part] for part in parts)
+        if (node.tag in ("h1", "h2") and prose[node]) or not titled.isdisjoint(parts):
+            titled.add(node)
 
     region = page
-    while inner := [
-        child
-        for child in region.children
-        if prose[child] >= max(DOMINANT_SHARE * prose[region], 1) and child.tag in CONTAINERS
-    ]:
-        region = inner[0]
+    while containers := [child for child in region.children if child.tag in CONTAINERS]:
+        rivals = {c: prose[c] if c in records else unlisted[c] for c in region.children}
+        total, enough = sum(rivals.values()), max(DECLARED_SHARE * prose[region], 1)
+        outweighing = (
+            child
+            for child in containers
+            if prose[child] >= max(DOMINANT_SHARE * (prose[child] + total - rivals[child]), enough)
+        )
+        inner = max(outweighing, key=prose.get, default=None)
+        if not inner or not titled.isdisjoint(region.children[: region.children.index(inner)]):
+            break
+        if any(prose[child] and _continues(inner, child) for child in region.children):
+            break
+        region = inner
     return region
+
+
+def _continues(node: Node, sibling: Node) -> bool:
+    """Whether ``node`` is a mere paragraph, and ``sibling`` another block of the same text."""
+    is_block = sibling.label == node.label or sibling.tag not in CONTAINERS - {"table"}
+    return sibling is not node and is_block and all(child.text for child in node.children)

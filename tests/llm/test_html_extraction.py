@@ -14,6 +14,7 @@ from cyclefloor.llm.wrappers import (
     merge_wrappers,
     page_wrapper,
 )
+from tests.llm.sites import Site
 from tests.llm.support import frame, kept_clashing_columns, prose, with_clashing_columns
 
 FRAGMENTS = st.lists(
@@ -66,6 +67,21 @@ def texts_of(spark, pages, wrappers=None):
             "<div><h1>Title</h1><p>The text itself</p></div><div><p>An undeclared remark</p></div>",
             "Title The text itself",
         ),
+        ("<div><h2>Hi</h2><div><p>A far longer body</p></div></div>", "Hi A far longer body"),
+        (
+            "<div><h1><a href='/'>Site</a></h1>motto</div><main><h1>Title</h1><p>The text</main>",
+            "Title The text",
+        ),
+        (
+            "<div class=a><p>The text itself</div><div class=b>"
+            "<div><p>One remark</div><div><p>Another remark</div></div>",
+            "The text itself",
+        ),
+        (
+            "<section><div><p>First part</div></section><section><div><p>Next part</div></section>",
+            "First part Next part",
+        ),
+        ("<div>A rather long paragraph</div><div>End</div>", "A rather long paragraph End"),
         pytest.param("<div>" * 5_000 + "deep", "deep", id="deep"),
         pytest.param("&#" + "9" * 5_000 + ";", "\N{REPLACEMENT CHARACTER}", id="huge reference"),
         ("<footer>only furniture</footer>", ""),
@@ -85,6 +101,20 @@ def test_any_two_pages_align_and_give_tidy_text(one, other):
     assert text == " ".join(text.split())
 
 
+@pytest.mark.parametrize(("n_sites", "n_pages", "least_exact"), [(100, 20, 0.97), (500, 1, 0.9)])
+def test_articles_are_found_in_many_layouts(n_sites, n_pages, least_exact):
+    results = []
+    for number in range(5_000, 5_000 + n_sites):
+        pages = [Site.draw(number).page(1_000 * number + i + 1) for i in range(n_pages)]
+        wrapper, *others = (page_wrapper(parse_html(html)) for html, _ in pages)
+        for other in others:
+            merge_wrappers(wrapper, other)
+        keep_template(wrapper)
+        results += [(text, main_text(parse_html(html), wrapper)) for html, text in pages]
+    assert sum(text == found for text, found in results) >= least_exact * len(results)
+    assert sum(text in found for text, found in results) >= 0.99 * len(results)
+
+
 def test_tree_matching_keeps_order_and_prefers_the_larger_match():
     one = page_wrapper(parse_html("<h1>a</h1><div><p>b</p><ul><li>c</ul></div>"))
     other = page_wrapper(parse_html("<div><ul><li>x</ul></div><h1>y</h1>"))
