@@ -2,9 +2,10 @@
 
 import numpy as np
 
-from cyclefloor.llm.arrays import bounds_of, ranges
+from cyclefloor.llm.arrays import bounds_of, ranges, slices_by_size
 
 BITS, N_BLOCKS, BLOCK_BITS = 64, 4, 16
+PAIRS_PER_STEP = 1 << 18
 
 
 class WindowHasher:
@@ -29,9 +30,9 @@ class WindowHasher:
 class HammingIndex:
     """Multi-index hashing (Norouzi, Punjani and Fleet, 2012).
 
-    Fingerprints within ``radius`` bits of each other differ in at most ``(radius - b) // 4`` bits in
-    some block ``b`` of their four. Each indexed fingerprint is posted under every value that near
-    to each of its blocks, so four lookups find all that are within the radius.
+    Fingerprints within ``radius`` bits of each other differ in at most ``(radius - b) // 4`` bits
+    in some block ``b`` of their four. Each indexed fingerprint is posted under every value that
+    near to each of its blocks, so four lookups find all that are within the radius.
     """
 
     def __init__(self, fingerprints: np.ndarray, radius: int) -> None:
@@ -47,16 +48,19 @@ class HammingIndex:
 
     def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The places of all pairs of a query and a fingerprint within the radius, some repeated."""
-        askers, found = [], []
+        pairs = [np.zeros((2, 0), np.int64)]
         for block, (is_used, bounds, posted) in zip(_blocks(queries), self._tables, strict=True):
             asking = np.flatnonzero(is_used.take(block))
-            starts = bounds.take(block[asking])
-            lengths = bounds[1:].take(block[asking]) - starts
-            askers.append(np.repeat(asking, lengths))
-            found.append(posted.take(ranges(starts, lengths)))
-        askers, found = np.concatenate(askers), np.concatenate(found)
-        is_near = np.bitwise_count(queries[askers] ^ self._fingerprints[found]) <= self._radius
-        return askers[is_near], found[is_near]
+            keys = block[asking].astype(np.int64)
+            starts = bounds.take(keys)
+            lengths = bounds[1:].take(keys) - starts
+            for step in slices_by_size(lengths, PAIRS_PER_STEP):
+                askers = np.repeat(asking[step], lengths[step])
+                found = posted.take(ranges(starts[step], lengths[step]))
+                distances = np.bitwise_count(queries.take(askers) ^ self._fingerprints.take(found))
+                near = np.flatnonzero(distances <= self._radius)
+                pairs.append(np.stack([askers[near], found[near]]))
+        return tuple(np.concatenate(pairs, axis=1))
 
 
 def _blocks(fingerprints: np.ndarray) -> np.ndarray:

@@ -47,6 +47,13 @@ def test_the_index_finds_exactly_what_lies_within_the_radius(radius):
     assert np.unique(found, axis=0).tolist() == expected.tolist()
 
 
+def test_a_block_that_all_fingerprints_share_loses_no_pair():
+    fingerprints = np.random.default_rng(0).integers(2**48, size=1_000, dtype=np.uint64)
+    expected = np.argwhere(np.bitwise_count(fingerprints[:, None] ^ fingerprints) <= 11)
+    found = np.column_stack(HammingIndex(fingerprints, 11).search(fingerprints))
+    assert np.unique(found, axis=0).tolist() == expected.tolist()
+
+
 @pytest.mark.parametrize("words_per_pass", [10**6, 300])
 def test_copies_of_any_size_are_found_anywhere(spark, words_per_pass):
     items = [prose(size, size) for size in (5, 14, 37, 61, 333)]
