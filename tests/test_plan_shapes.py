@@ -2,12 +2,14 @@
 
 import re
 from datetime import UTC, datetime
+from functools import partial
 
 import pytest
 
 from cyclefloor import Inputs, plans
 from cyclefloor.plans.ingestion.downloads import downloaded_panel
 from cyclefloor.plans.stages import published_gaps
+from cyclefloor.sources.service import Response, SeriesService
 from tests.support import parameters, quarterly, settings
 
 
@@ -103,6 +105,15 @@ def test_a_country_with_most_of_the_feed_is_split(tables, split_joins):
     assert "country" in split_joins(plans.native_frequency_gaps, data_dir)
 
 
+def test_a_series_that_most_countries_share_is_split(spark, tables, out_dir, split_joins):
+    data_dir = tables(series_manifest=[(f"district {i}", "shared") for i in range(200)])
+    Inputs(spark, data_dir).read("series_manifest").repartition(4).write.parquet(out_dir)
+    answer = Response(200, '{"observations": []}')
+    service = SeriesService("{series_id}", transport=lambda *_: answer)
+    fetch = partial(plans.fetch_series_payloads, service=service)
+    assert "series_id" in split_joins(fetch, Inputs(spark, data_dir, series_manifest=out_dir))
+
+
 @pytest.mark.parametrize(
     ("query", "key"),
     [(plans.synchronous_groups, "component"), (plans.sibling_concordance, "parent_country")],
