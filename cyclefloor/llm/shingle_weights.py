@@ -32,8 +32,8 @@ from cyclefloor.workspace import materialize, working_folder
 TEXT_BYTES_PER_SHARD = 8 << 20
 TEXT_BYTES_PER_SENDING = 8 << 20
 
-# Weights are multiples of this, so that sums of them are exact in any order.
-WEIGHT_UNIT = 2.0**-10
+# The two factors of a weight are multiples of these, so that sums are exact in any order.
+TF_UNIT, IDF_UNIT = 2.0**-2, 2.0**-10
 
 Batches = Iterator[pa.RecordBatch]
 Vectors = Iterator[tuple[int, WeightedSet]]
@@ -41,8 +41,9 @@ Vectors = Iterator[tuple[int, WeightedSet]]
 
 @dataclass(frozen=True)
 class ShingleWeighting:
-    """Shingles of ``size`` words, weighted ``tf * (1 + ln(texts / df)) ** idf_power``.
+    """Shingles of ``size`` words, weighted ``(1 + ln tf) * (1 + ln(texts / df)) ** idf_power``.
 
+    The logarithm keeps a line that is repeated many times from outweighing the rest of its text.
     A large group of copies makes its own shingles common. The default square root keeps the few
     edited shingles of one member from outweighing all that it shares with the group. A power of 1
     is the textbook weight, and 0 leaves term frequencies alone.
@@ -54,7 +55,7 @@ class ShingleWeighting:
     def idf(self, n_texts: int, frequency: np.ndarray | int) -> np.ndarray:
         """The weight of one occurrence of a shingle that ``frequency`` texts have."""
         weight = (1 + np.log(n_texts / frequency)) ** self.idf_power
-        return np.round(weight / WEIGHT_UNIT) * WEIGHT_UNIT
+        return np.round(weight / IDF_UNIT) * IDF_UNIT
 
 
 def map_shingle_vectors(
@@ -89,12 +90,14 @@ def map_shingle_vectors(
 
 
 def _postings(batch: pa.RecordBatch, size: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Per distinct shingle of a text: its hash, the node, its count, and the text's total count."""
+    """Per distinct shingle of a text: its hash, the node, its TF units, and the text's total."""
     for part in text_slices(batch["text"]):
         shingles = shingle_hashes(word_hashes(batch["text"][part]), size)
         text, hashes, counts = count_within_texts(shingles)
         nodes = batch["node"][part].to_numpy()
-        yield hashes.view(np.int64), nodes[text], counts, shingles.lengths[text]
+        units = np.rint((1 + np.log(counts)) / TF_UNIT).astype(np.int64)
+        totals = np.bincount(text, units).astype(np.int64)
+        yield hashes.view(np.int64), nodes[text], units, totals[text]
 
 
 def _send_counts(weighting: ShingleWeighting, n_shards: int, batches: Batches) -> Batches:
@@ -139,12 +142,12 @@ def _answer(folder: str, n_shards: int, batches: Batches) -> Batches:
 
 def _vectors(weighting: ShingleWeighting, n_texts: int, batches: Batches) -> Vectors:
     for _, chunks in parcels.read_shards(batches):
-        hashes, nodes, counts, totals, frequencies = np.concatenate(list(chunks), axis=1)
-        weights = counts * weighting.idf(n_texts, frequencies)
-        private_weight = float(weighting.idf(n_texts, 1))
+        hashes, nodes, units, totals, frequencies = np.concatenate(list(chunks), axis=1)
+        weights = units * TF_UNIT * weighting.idf(n_texts, frequencies)
+        private_weight = TF_UNIT * float(weighting.idf(n_texts, 1))
         by_node = np.argsort(nodes)
         for start, stop in pairwise(run_bounds(nodes[by_node])):
             own = by_node[start:stop]
             own = own[np.argsort(hashes[own])]
-            total = weights[own].sum() + private_weight * (totals[own[0]] - counts[own].sum())
+            total = weights[own].sum() + private_weight * (totals[own[0]] - units[own].sum())
             yield int(nodes[own[0]]), WeightedSet(hashes[own], weights[own], float(total))

@@ -28,7 +28,9 @@ def brute_force_classes(texts):
     counts = {text: Counter(shingles_of(words_of(text))) for text in texts}
     frequency = Counter(shingle for own in counts.values() for shingle in own)
     idf = {s: math.sqrt(1 + math.log(len(counts) / n)) for s, n in frequency.items()}
-    vectors = [Counter({s: n * idf[s] for s, n in counts[text].items()}) for text in texts]
+    vectors = [
+        Counter({s: (1 + math.log(n)) * idf[s] for s, n in counts[text].items()}) for text in texts
+    ]
     classes = list(range(len(texts)))
     for (i, one), (j, other) in itertools.combinations(enumerate(vectors), 2):
         if texts[i] == texts[j] or one and (one & other).total() >= 0.8 * (one | other).total():
@@ -88,6 +90,13 @@ def test_followers_are_linked_where_no_leader_is_similar_to_them(spark):
     assert sorted(found.collect()) == brute_force_classes(texts)
 
 
+def test_a_much_repeated_line_neither_parts_copies_nor_joins_strangers(spark):
+    line = f"\n{prose(9, 8)}"
+    texts = [prose(0, 300) + line * 200, prose(0, 300) + line * 600, prose(1, 300) + line * 600]
+    found = near_duplicate_classes(frame(spark, enumerate(texts)))
+    assert sorted(found.collect()) == brute_force_classes(texts) == [(0, 0), (1, 0), (2, 2)]
+
+
 ODD_ROWS = [
     (1, None),
     (2, ""),
