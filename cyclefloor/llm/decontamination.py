@@ -1,39 +1,46 @@
-"""Finding benchmark items inside documents, by SimHash over item-sized windows.
+"""Finding benchmark items inside documents, by the weighted shingles of item-sized windows.
 
-Every window of every document is fingerprinted, once for each window size that the items have. A
-multi-index finds all items within a Hamming radius of it, and the weighted shingles that the two
-really share decide. Documents are only scanned: they are neither shuffled nor joined.
+Every shingle of every document is looked up in an index of the items' shingles. No window holds
+more of an item than its whole document does, so trying the windows of those documents that hold
+enough misses nothing. Documents are only scanned: they are neither shuffled nor joined.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cyclefloor.llm.arrays import bounds_of, find_sorted, flat_lists, list_array, owners, run_bounds
+from cyclefloor.llm.arrays import (
+    bounds_of,
+    find_sorted,
+    flat_lists,
+    list_array,
+    owners,
+    ranges,
+    run_bounds,
+    segment_sums,
+    slices_by_size,
+)
 from cyclefloor.llm.frames import column_type, spare_name
-from cyclefloor.llm.simhash import HammingIndex, WindowHasher
 from cyclefloor.llm.text import Ragged, shingle_hashes, text_batches, text_slices, word_hashes
 from cyclefloor.workspace import materialize, scratch_table
 
-# Items share a window size if their lengths agree in so many leading bits.
-SIZE_BITS = 4
-WINDOWS_PER_STEP = 1 << 13
+# The low bits of a shingle's hash, which rule most shingles out before the index is searched.
+SIEVE_MASK = (1 << 22) - 1
+POSTINGS_PER_STEP = 1 << 18
 
 
 @dataclass(frozen=True)
 class LeakSearch:
     """What counts as a benchmark item in a document.
 
-    Words are compared without case or punctuation. A window is a candidate if the SimHash of its
-    words is within ``radius`` bits of one of the item's. It is a leak if a window of exactly the
-    item's length at that place holds ``threshold`` of the item's weight in shingles of
-    ``shingle_size`` words. Unedited copies and excerpts that hold as much are always candidates.
+    Words are compared without case or punctuation. An item has leaked if any window of exactly its
+    length holds ``threshold`` of its weight in shingles of ``shingle_size`` words, however the rest
+    was edited. A text shorter than the item is one window.
     Shingles weigh TF-IDF over the items, so that a preamble common to many counts less. An item
     shorter than a shingle must match whole, and one of fewer than ``min_words`` words is not
     searched for, as it would occur by chance.
@@ -44,7 +51,6 @@ class LeakSearch:
 
     threshold: float = 0.8
     shingle_size: int = 5
-    radius: int = 7
     min_words: int = 5
     words_per_pass: int = 2_000_000
 
@@ -94,61 +100,59 @@ def drop_contaminated(
 
 
 class ItemIndex:
-    """The items of one pass inside a task: a Hamming index per window size, and their shingles."""
+    """The items of one pass inside a task: their shingles, and the items that have each."""
 
     def __init__(
         self, words: Ragged, shingles: Ragged, idf: np.ndarray, search: LeakSearch
     ) -> None:
         self._lengths, self._search = words.lengths, search
         self._shingles, self._idf = shingles, Ragged(idf, shingles.bounds)
-        in_order = shingle_hashes(words, search.shingle_size)
-        excerpts = [self._shortest_leak(i, in_order.row(i)) for i in range(len(self._lengths))]
-        sizes = np.array([window_size(length) for length in excerpts], np.int64)
-        self._max_size = int(sizes.max(initial=1))
-        self._by_size = {}
-        for size in np.unique(sizes).tolist():
-            items = np.flatnonzero(sizes == size)
-            prints = [WindowHasher(words.row(item), size).fingerprints(size) for item in items]
-            index = HammingIndex(np.concatenate(prints), search.radius)
-            self._by_size[size] = index, np.repeat(items, self._lengths[items] - size + 1)
+        self._widths = np.unique(np.minimum(self._lengths, search.shingle_size)).tolist()
+        self._weights, self._item_of = segment_sums(idf, shingles.bounds), owners(shingles.bounds)
+        self._keys, self._n_posted = np.unique(shingles.values, return_counts=True)
+        self._posted = Ragged(np.argsort(shingles.values), bounds_of(self._n_posted))
+        self._sieve = np.zeros(SIEVE_MASK + 1, bool)
+        self._sieve[self._keys & SIEVE_MASK] = True
 
     def leaks(self, words: Ragged) -> list[tuple[int, int, float, int]]:
         """The text, item, similarity and first word of each leak, in the order of the texts."""
-        texts, items, places = self._candidates(words)
+        hits, places = self._hits(words)
         found = []
-        for start, stop in pairwise(run_bounds(texts, items)):
-            text, item = int(texts[start]), int(items[start])
-            similarity, first_word = self._best_window(item, words.row(text), places[start:stop])
+        for text, item in self._candidates(hits):
+            keys = np.unique(np.searchsorted(self._keys, self._shingles.row(item)))
+            own = text * len(self._keys) + keys
+            starts, stops = np.searchsorted(hits, [own, own + 1])
+            near = np.sort(places[ranges(starts, stops - starts)])
+            similarity, first_word = self._best_window(item, words.row(text), near)
             if similarity >= self._search.threshold:
                 found.append((text, item, similarity, first_word))
         return found
 
-    def _shortest_leak(self, item: int, in_order: np.ndarray) -> int:
-        """The fewest consecutive words of an item that hold enough of its weight to be a leak."""
-        own = self._shingles.row(item)
-        running = bounds_of(self._idf.row(item)[np.searchsorted(own, in_order.view(np.int64))])
-        enough = max(math.floor(self._search.threshold * running[-1]), 1)
-        stops = np.searchsorted(running, running + enough)
-        spans = (stops - np.arange(len(stops)))[stops < len(stops)]
-        return int(self._lengths[item] - len(own) + spans.min(initial=len(own)))
-
-    def _candidates(self, words: Ragged) -> np.ndarray:
-        """The sorted triples of a text, an item, and a window of that text near to the item."""
-        prints = {size: [] for size in self._by_size}
-        for start in range(0, len(words.values) + 1, WINDOWS_PER_STEP):
-            features = words.values[start : start + WINDOWS_PER_STEP + self._max_size]
-            hasher = WindowHasher(features, self._max_size)
-            for size, parts in prints.items():
-                parts.append(hasher.fingerprints(size)[:WINDOWS_PER_STEP])
-
-        text_of, triples = owners(words.bounds), [np.zeros((3, 0), np.int64)]
-        for size, (index, item_of) in self._by_size.items():
-            windows, hits = index.search(np.concatenate(prints.pop(size)))
-            texts = text_of[windows]
-            triple = np.stack([texts, item_of[hits], windows - words.bounds[texts]])
-            triples.append(triple[:, windows + size <= words.bounds[texts + 1]])
-        triples = np.concatenate(triples, axis=1)
-        return triples[:, np.lexsort(triples[::-1])]
+    def _hits(self, words: Ragged) -> np.ndarray:
+        """Where indexed shingles occur: sorted numbers for text and shingle, and first words."""
+        found = [np.zeros((2, 0), np.int64)]
+        for width in self._widths:
+            values, bounds = shingle_hashes(words, width)
+            shingles = values.view(np.int64)
+            sifted = np.flatnonzero(self._sieve.take(shingles & SIEVE_MASK))
+            known, keys = find_sorted(self._keys, shingles[sifted])
+            texts = np.searchsorted(bounds, sifted[known], "right") - 1
+            found.append(np.stack([texts * len(self._keys) + keys, sifted[known] - bounds[texts]]))
+        found = np.concatenate(found, axis=1)
+        return found[:, np.argsort(found[0])]
+
+    def _candidates(self, hits: np.ndarray) -> Iterator[tuple[int, int]]:
+        """The sorted pairs of a text and an item of whose weight the whole text holds enough."""
+        texts, keys = np.divmod(np.unique(hits), len(self._keys))
+        by_text, n_posted, n_items = run_bounds(texts), self._n_posted[keys], len(self._lengths)
+        for step in slices_by_size(segment_sums(n_posted, by_text), POSTINGS_PER_STEP):
+            part = slice(by_text[step.start], by_text[step.stop])
+            posted = self._posted.values[ranges(self._posted.bounds[keys[part]], n_posted[part])]
+            pairs = np.repeat(texts[part], n_posted[part]) * n_items + self._item_of[posted]
+            pairs, pair_of = np.unique(pairs, return_inverse=True)
+            shares = np.bincount(pair_of, self._idf.values[posted]) / self._weights[pairs % n_items]
+            for pair in pairs[shares >= self._search.threshold].tolist():
+                yield divmod(pair, n_items)
 
     def _best_window(self, item: int, words: np.ndarray, places: np.ndarray) -> tuple[float, int]:
         """The best of the windows of the item's length that start within that length of a place."""
@@ -180,16 +184,6 @@ class ItemIndex:
         return np.cumsum(changes)[: max(len(shingles) - span, 0) + 1] / idf.sum()
 
 
-def window_size(n_words: int) -> int:
-    """The window by which an item is found: its shortest leak of ``n_words``, less at most a ninth.
-
-    The item is indexed under all of its own windows of that size, so a copy is at distance 0, and
-    so is every excerpt that reaches the threshold.
-    """
-    spare_bits = max(n_words.bit_length() - SIZE_BITS, 0)
-    return n_words >> spare_bits << spare_bits
-
-
 def _weighted_items(
     benchmark: DataFrame, item_col: str, text_col: str, search: LeakSearch
 ) -> DataFrame:

@@ -118,10 +118,37 @@ def test_similarities_are_those_of_trying_every_window(spark):
             if max(shares) >= 0.75:
                 expected.append((doc_id, item_id, max(shares), shares.index(max(shares))))
     assert 5 < len(expected) < 32
-    found = leaks_in(spark, texts, enumerate(items), shingle_size=2, threshold=0.75, radius=24)
+    found = leaks_in(spark, texts, enumerate(items), shingle_size=2, threshold=0.75)
     assert_same_rows(found, expected)
 
 
+@pytest.mark.parametrize("edit", ["replaced", "deleted", "inserted"])
+def test_items_with_an_edited_phrase_are_found_as_by_trying_every_window(spark, edit):
+    # The items and their corrupted copies are made up for the test.
+    cases = [(40, 3), (50, 4), (50, 5), (60, 7), (100, 10), (100, 15), (50, 9)] * 20
+    items, texts, expected = [], [], []
+    for number, (length, n_edited) in enumerate(cases):
+        item, start = prose(number, length).split(), length // 2 - number % 5
+        phrase = [f"new{number}x{i}" for i in range(n_edited)] * (edit != "deleted")
+        copy = item[:start] + phrase + item[start + n_edited * (edit != "inserted") :]
+        words = [*prose(1_000 + number, 30).split(), *copy, *prose(2_000 + number, 30).split()]
+        own = Counter(shingles_of(item))
+        held = [(own & Counter(shingles_of(w))).total() for w in shingles_of(words, length)]
+        if max(held) / own.total() >= 0.8:
+            expected.append((number, number, max(held) / own.total(), held.index(max(held))))
+        items.append((number, " ".join(item)))
+        texts.append(" ".join(words))
+    assert 100 <= len(expected) < len(cases)
+    assert_same_rows(leaks_in(spark, texts, items), expected)
+
+
+def test_an_item_shorter_than_a_shingle_must_match_whole(spark):
+    items = [(1, "one two three"), (2, prose(1, 20))]
+    texts = ["one two three", f"and one two three {items[1][1]}", "one two and three"]
+    expected = [(0, 1, 1.0, 0), (1, 1, 1.0, 1), (1, 2, 1.0, 4)]
+    assert_same_rows(leaks_in(spark, texts, items, min_words=3), expected)
+
+
 def test_odd_rows_and_items(spark):
     item, nameless = prose(1, 20), prose(2, 20)
     items = [(1, item), (1, item), (2, item), (None, nameless)]
