@@ -1,13 +1,15 @@
 """The main text of web pages, by wrappers that are induced from all pages of each host.
 
-Wrappers merge, so induction is an aggregation: every task folds its own pages, and only partial
-wrappers are shuffled. They are merged in two steps, so that a host that is in every task does not
-end up in one.
+The shapes of wrappers merge: every task folds its own pages, and only partial shapes are shuffled.
+They are merged in two steps, so that a host that is in every task does not end up in one. Every
+page is then aligned with its host's shape, and Spark counts all slots and all texts in them.
 """
 
+import json
 from collections.abc import Iterable, Iterator
 from itertools import groupby, islice
 from operator import itemgetter
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -17,48 +19,52 @@ from pyspark.sql import functions as F
 from cyclefloor.llm.frames import spare_name
 from cyclefloor.llm.html_tree import parse_html
 from cyclefloor.llm.wrappers import (
+    CONSTANT_SHARE,
+    MIN_WITNESSES,
+    ROTATING_SHARE,
     Slot,
+    counted_main_text,
     dump_wrapper,
-    keep_template,
     load_wrapper,
-    main_text,
-    merge_wrappers,
-    page_wrapper,
+    merge_shapes,
+    page_fills,
+    page_shape,
 )
 from cyclefloor.workspace import materialize
 
-WRAPPER_SCHEMA = "host string, wrapper string"
+SHAPE_SCHEMA = "host string, shape string"
+FILL_SCHEMA = "slot: long, repeats: long, prose: long, texts: array<long>"
 HOSTS_IN_MEMORY = 256
 MERGE_SALTS = 256
+# A page is sent all counts of its host up to so many. Beyond that, a join picks those it needs.
+COUNTS_SENT_WHOLE = 256
 
 Batches = Iterator[pa.RecordBatch]
 
 
+class Wrappers(NamedTuple):
+    """Stored tables of each ``host``: its ``shape``, and its ``counts`` by ``key``."""
+
+    shapes: DataFrame
+    counts: DataFrame
+
+
 def page_host(url: Column) -> Column:
     """The lower-case host of an address, without a leading ``www.``; null if it has none."""
     pattern = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(?:www\.)?([^/?#:\s]+)"
     return F.nullif(F.regexp_extract(F.lower(url), pattern, 1), F.lit(""))
 
 
-def induce_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """The stored table of each ``host`` and its ``wrapper``. Pages without a host teach nothing."""
-    hosted = pages.select(page_host(F.col(url_col)).alias("host"), F.col(html_col).alias("html"))
-    partial_wrappers = hosted.dropna().mapInArrow(_salted_wrappers, f"{WRAPPER_SCHEMA}, salt long")
-    wrappers = (
-        partial_wrappers.repartition("host", "salt")
-        .drop("salt")
-        .sortWithinPartitions("host", "wrapper")
-        .mapInArrow(lambda batches: _as_batches(_merged(batches)), WRAPPER_SCHEMA)
-        .repartition("host")
-        .sortWithinPartitions("host", "wrapper")
-        .mapInArrow(lambda batches: _as_batches(_finished(_merged(batches))), WRAPPER_SCHEMA)
-    )
-    return materialize(wrappers, "wrappers")
+def induce_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> Wrappers:
+    """The wrappers of all hosts. Pages without a host teach nothing."""
+    hosted = _hosted(pages, url_col, html_col)
+    shapes = _shapes(hosted)
+    return Wrappers(shapes, _counts(materialize(_fills(hosted, shapes), "fills")))
 
 
 def extract_main_text(
     pages: DataFrame,
-    wrappers: DataFrame | None = None,
+    wrappers: Wrappers | None = None,
     url_col: str = "url",
     html_col: str = "html",
     output_col: str = "text",
@@ -71,14 +77,87 @@ def extract_main_text(
     alone. Copies of a page do not make its article a template. Every row is kept, and so is every
     column but for one named ``output_col``, which is replaced.
     """
+    hosted = _hosted(pages, url_col, html_col)
     if wrappers is None:
-        wrappers = induce_wrappers(pages, url_col, html_col)
-    host, wrapper = spare_name("host"), spare_name("wrapper")
-    known = wrappers.select(F.col("host").alias(host), F.col("wrapper").alias(wrapper))
+        shapes = _shapes(hosted)
+        fills = materialize(_fills(hosted, shapes), "fills")
+        counts = _counts(fills)
+    else:
+        shapes, counts = wrappers
+        fills = _fills(hosted, shapes)
+
+    host, shape, of_host, page, of_page = map(spare_name, ("host", "shape", "all", "page", "own"))
+    sizes = counts.groupBy("host").count()
+    large = materialize(sizes.filter(F.col("count") > COUNTS_SENT_WHOLE), "large-hosts")
+    dumped = F.to_json(F.collect_set(F.array_prepend("counts", F.col("key")))).alias("dumped")
+    whole = counts.join(large, "host", "anti").groupBy("host").agg(dumped)
+    known = materialize(shapes.join(whole, "host", "left").toDF(host, shape, of_host), "wrappers")
     # The wrappers are stored, so Spark knows if they can be broadcast and else splits a large host.
     wrapped = pages.join(known, page_host(F.col(url_col)) == F.col(host), "left")
-    extract = F.arrow_udf(_extract, "string")
-    return wrapped.withColumn(output_col, extract(html_col, wrapper)).drop(host, wrapper)
+    sent = F.col(of_host)
+    if not large.isEmpty():
+        keys = F.explode(F.concat("slots.slot", F.flatten("slots.texts"))).alias("key")
+        asked = fills.join(large, "host", "semi").select("host", "page", keys)
+        picked = asked.join(counts, ["host", "key"]).groupBy("page").agg(dumped)
+        # These rows compress so well that their stored size would invite too large a broadcast.
+        own = materialize(picked.toDF(page, of_page), "page-counts").hint("shuffle_hash")
+        wrapped = wrapped.join(own, _page_key(host, html_col) == F.col(page), "left")
+        sent = F.coalesce(of_host, of_page)
+    text = F.arrow_udf(_extract, "string")(html_col, shape, sent)
+    return wrapped.withColumn(output_col, text).drop(host, shape, of_host, page, of_page)
+
+
+def _hosted(pages: DataFrame, url_col: str, html_col: str) -> DataFrame:
+    return pages.select(page_host(F.col(url_col)), html_col).toDF("host", "html").dropna()
+
+
+def _page_key(host_col: str, html_col: str) -> Column:
+    return F.unhex(F.sha2(F.concat(host_col, F.lit(" "), html_col), 256))
+
+
+def _shapes(hosted: DataFrame) -> DataFrame:
+    shapes = (
+        hosted.mapInArrow(_salted_shapes, f"{SHAPE_SCHEMA}, salt long")
+        .repartition("host", "salt")
+        .drop("salt")
+        .sortWithinPartitions("host", "shape")
+        .mapInArrow(lambda batches: _as_batches(_merged(batches)), SHAPE_SCHEMA)
+        .repartition("host")
+        .sortWithinPartitions("host", "shape")
+        .mapInArrow(lambda batches: _as_batches(_merged(batches)), SHAPE_SCHEMA)
+    )
+    return materialize(shapes, "shapes")
+
+
+def _fills(hosted: DataFrame, shapes: DataFrame) -> DataFrame:
+    """Each page's ``host``, its key as ``page``, its ``witness`` and what is in its ``slots``."""
+    align = F.arrow_udf(_align, f"struct<witness: long, slots: array<struct<{FILL_SCHEMA}>>>")
+    page, fills = _page_key("host", "html").alias("page"), align("html", "shape").alias("fills")
+    return hosted.join(shapes, "host").select("host", page, fills).select("host", "page", "fills.*")
+
+
+def _counts(fills: DataFrame) -> DataFrame:
+    """A row for every slot, and for every text that `wrappers.keep_template` would keep."""
+    filled = fills.select("host", "witness", F.inline("slots"))
+    slots = filled.groupBy("host", "slot").agg(
+        F.array(F.count("*"), F.sum("repeats"), F.sum("prose")).alias("counts"),
+        F.count("*").alias("n_pages"),
+        F.sum(F.size("texts")).alias("n_texts"),
+    )
+    recurring = (
+        filled.select("host", "slot", "witness", F.explode("texts").alias("key"))
+        .groupBy("host", "slot", "key")
+        .agg(F.count("*").alias("n_with"), F.count_distinct("witness").alias("n_witnesses"))
+        .filter(F.col("n_witnesses") >= MIN_WITNESSES)
+    )
+    slots, recurring = materialize(slots, "slots"), materialize(recurring, "recurring")
+    totals = recurring.groupBy("host", "slot").agg(F.sum("n_with").alias("n_recurring"))
+    rotates = F.col("n_recurring") >= ROTATING_SHARE * F.col("n_texts")
+    enough = F.when(rotates, 0).otherwise(CONSTANT_SHARE * F.col("n_pages")).alias("enough")
+    bars = materialize(slots.join(totals, ["host", "slot"]).select("host", "slot", enough), "bars")
+    template = recurring.join(bars, ["host", "slot"]).filter(F.col("n_with") >= F.col("enough"))
+    counts = slots.select("host", F.col("slot").alias("key"), "counts")
+    return materialize(counts.union(template.select("host", "key", F.array("n_with"))), "counts")
 
 
 def _pairs(batches: Batches) -> Iterator[tuple[str, str]]:
@@ -86,13 +165,13 @@ def _pairs(batches: Batches) -> Iterator[tuple[str, str]]:
         yield from ((key.as_py(), value.as_py()) for key, value in zip(*batch.columns, strict=True))
 
 
-def _as_batches(wrappers: Iterable[tuple[str, Slot]]) -> Batches:
-    rows = ({"host": host, "wrapper": dump_wrapper(wrapper)} for host, wrapper in wrappers)
+def _as_batches(shapes: Iterable[tuple[str, Slot]]) -> Batches:
+    rows = ({"host": host, "shape": dump_wrapper(shape)} for host, shape in shapes)
     while some := list(islice(rows, HOSTS_IN_MEMORY)):
         yield pa.RecordBatch.from_pylist(some)
 
 
-def _salted_wrappers(batches: Batches) -> Batches:
+def _salted_shapes(batches: Batches) -> Batches:
     """The salt is the task's, so a task that is run again sends its pages the same way."""
     salt = TaskContext.get().partitionId() % MERGE_SALTS
     for batch in _fold_pages(batches):
@@ -102,9 +181,9 @@ def _salted_wrappers(batches: Batches) -> Batches:
 def _fold_pages(batches: Batches) -> Batches:
     by_host = {}
     for host, html in _pairs(batches):
-        own = page_wrapper(parse_html(html))
+        own = page_shape(parse_html(html))
         if (known := by_host.setdefault(host, own)) is not own:
-            merge_wrappers(known, own)
+            merge_shapes(known, own)
         if len(by_host) >= HOSTS_IN_MEMORY:
             yield from _as_batches(by_host.items())
             by_host = {}
@@ -114,25 +193,33 @@ def _fold_pages(batches: Batches) -> Batches:
 def _merged(batches: Batches) -> Iterator[tuple[str, Slot]]:
     for host, rows in groupby(_pairs(batches), itemgetter(0)):
         parts = (load_wrapper(dumped) for _, dumped in rows)
-        wrapper = next(parts)
+        shape = next(parts)
         for part in parts:
-            merge_wrappers(wrapper, part)
-        yield host, wrapper
+            merge_shapes(shape, part)
+        yield host, shape
+
 
+def _by_shape(shapes: pa.Array) -> Iterator[tuple[int, Slot | None]]:
+    """Rows are taken shape by shape, so that each is loaded once."""
+    coded = shapes.dictionary_encode(null_encoding="encode")
+    codes = coded.indices.to_pylist()
+    for code, rows in groupby(sorted(range(len(codes)), key=codes.__getitem__), codes.__getitem__):
+        dumped = coded.dictionary[code].as_py()
+        shape = load_wrapper(dumped) if dumped else None
+        yield from ((row, shape) for row in rows)
 
-def _finished(wrappers: Iterator[tuple[str, Slot]]) -> Iterator[tuple[str, Slot]]:
-    for host, wrapper in wrappers:
-        keep_template(wrapper)
-        yield host, wrapper
 
+def _align(pages: pa.Array, shapes: pa.Array) -> pa.Array:
+    fills, long = [None] * len(pages), pa.int64()
+    for row, shape in _by_shape(shapes):
+        fills[row] = page_fills(parse_html(pages[row].as_py()), shape)
+    fill = pa.struct({"slot": long, "repeats": long, "prose": long, "texts": pa.list_(long)})
+    return pa.array(fills, pa.struct({"witness": long, "slots": pa.list_(fill)}))
 
-def _extract(pages: pa.Array, wrappers: pa.Array) -> pa.Array:
-    """Pages are taken host by host, so that each wrapper is loaded once."""
-    coded = wrappers.dictionary_encode(null_encoding="encode")
-    codes, texts = coded.indices.to_pylist(), [""] * len(pages)
-    for code, rows in groupby(sorted(range(len(pages)), key=codes.__getitem__), codes.__getitem__):
-        dumped = coded.dictionary[code].as_py()
-        wrapper = load_wrapper(dumped) if dumped else None
-        for row in rows:
-            texts[row] = main_text(parse_html(pages[row].as_py() or ""), wrapper)
+
+def _extract(pages: pa.Array, shapes: pa.Array, counts: pa.Array) -> pa.Array:
+    texts = [""] * len(pages)
+    for row, shape in _by_shape(shapes):
+        by_key = {key: values for key, *values in json.loads(counts[row].as_py() or "[]")}
+        texts[row] = counted_main_text(parse_html(pages[row].as_py() or ""), shape, by_key)
     return pa.array(texts, pa.string())

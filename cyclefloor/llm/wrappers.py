@@ -3,10 +3,14 @@
 Every node of a wrapper is a *slot*. Neighbouring siblings with one label, such as the paragraphs of
 an article, fill the same slot, so pages of any length align. A slot counts the texts that it was
 filled with. Texts that recur are the host's template, and what varies is its content.
+
+For a host of any size, only the wrapper's *shape* is merged. It gives each slot and each text in it
+a key (`page_fills`), under which they can be counted elsewhere.
 """
 
 import json
-from collections.abc import Iterator, Sequence
+from collections import Counter
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 from operator import attrgetter
@@ -30,9 +34,9 @@ CONTAINERS = frozenset("article center div form main section table tbody td tr".
 # repeat on their page or on this share of the pages that have their slot.
 RECORD_TAGS, REPEATING_SHARE = frozenset({"article", "div", "li", "section"}), 0.25
 
-# The counts are a summary of bounded size: the rarest texts and slots are forgotten beyond these.
-# That can only make a part of a page count as content.
-MAX_TEXTS, MAX_CHILDREN = 128, 48
+# A slot whose label no sibling shares has the same key with or without a place in the shape. Of
+# over twice as many such siblings, a shape holds the commonest; the others are counted all the same.
+MAX_CHILDREN = 48
 
 
 @dataclass(eq=False)
@@ -57,8 +61,31 @@ class Slot:
 
 def page_wrapper(page: Node) -> Slot:
     """The wrapper of one page. Copies of an article are one witness, whatever surrounds them."""
-    witness = _hash(" ".join(leaf.text for leaf in _undeclared_leaves(page)))
-    return _fold([page], witness)
+    return _fold([page], _witness(page))
+
+
+def page_shape(page: Node) -> Slot:
+    """The wrapper of one page without its texts."""
+
+    def bare(slot: Slot) -> Slot:
+        return Slot(slot.label, 1, 0, 0, 0, {}, [bare(child) for child in slot.children])
+
+    return bare(_fold([page], 0))
+
+
+def merge_shapes(into: Slot, other: Slot) -> None:
+    """`merge_wrappers` for shapes, which labels that differ from page to page do not swell."""
+    merge_wrappers(into, other)
+    waiting = [into]
+    while waiting:
+        slot = waiting.pop()
+        if len(slot.children) > 2 * MAX_CHILDREN:
+            labels = Counter(child.label for child in slot.children)
+            lone = [child for child in slot.children if labels[child.label] == 1]
+            if len(lone) > 2 * MAX_CHILDREN:
+                rare = set(sorted(lone, key=lambda child: -child.n_pages)[MAX_CHILDREN:])
+                slot.children = [child for child in slot.children if child not in rare]
+        waiting += slot.children
 
 
 def merge_wrappers(into: Slot, other: Slot) -> None:
@@ -70,8 +97,6 @@ def merge_wrappers(into: Slot, other: Slot) -> None:
     for text, tally in other.texts.items():
         if (known := into.texts.setdefault(text, tally)) is not tally:
             known[:] = [known[0] + tally[0], *sorted({*known[1:], *tally[1:]})[:MIN_WITNESSES]]
-    if len(into.texts) > 2 * MAX_TEXTS:
-        into.texts = dict(sorted(into.texts.items(), key=lambda item: -item[1][0])[:MAX_TEXTS])
     if not other.children:
         return
 
@@ -81,9 +106,6 @@ def merge_wrappers(into: Slot, other: Slot) -> None:
         merged += [*into.children[done:i], *other.children[other_done:j], into.children[i]]
         done, other_done = i + 1, j + 1
     into.children = merged + into.children[done:] + other.children[other_done:]
-    if len(into.children) > 2 * MAX_CHILDREN:
-        common = set(sorted(into.children, key=lambda slot: -slot.n_pages)[:MAX_CHILDREN])
-        into.children = [slot for slot in into.children if slot in common]
 
 
 def match_trees(one: Slot, other: Slot) -> tuple[int, list[tuple[int, int]]]:
@@ -129,15 +151,31 @@ def main_text(page: Node, wrapper: Slot | None) -> str:
     furniture is left out too. An ``article`` element whose every text recurs is a copy among
     copies, and keeps them.
     """
-    slots, leaves = list(_aligned(_fold([page], 0), wrapper)), _undeclared_leaves(page)
-    usual = {leaf: prose for pair in slots for leaf, prose in _usual_prose(*pair)}
-    records = {node for pair in slots for node in _records(*pair)}
-    content = {leaf: usual[leaf] for leaf in leaves if usual[leaf]}
-    if not content:
-        declared = {inner for node in page.walk() if node.tag == "article" for inner in node.walk()}
-        content = {leaf: leaf.prose for leaf in leaves if leaf in declared}
-    article = _article(page, content, records)
-    return " ".join(node.text for node in article.walk() if node in content)
+    return _varying_text(page, list(_aligned(_fold([page], 0), wrapper)))
+
+
+def page_fills(page: Node, shape: Slot | None) -> tuple[int, list[tuple[int, int, int, list[int]]]]:
+    """The page's witness, and per slot its key, if it repeats, its prose and its texts' keys."""
+    return _witness(page), [
+        (key, own.n_repeating, own.prose, [key ^ text for text in own.texts])
+        for own, key in _keyed(_fold([page], 0), shape)
+    ]
+
+
+def counted_main_text(page: Node, shape: Slot | None, counts: Mapping[int, Sequence[int]]) -> str:
+    """`main_text` by a shape and by ``counts`` under the keys of `page_fills`.
+
+    A slot has its pages, repeating pages and prose there. Of the texts, only the template's are in.
+    """
+    slots = []
+    for own, key in _keyed(_fold([page], 0), shape):
+        known = None
+        if key in counts:
+            n_pages, n_repeating, prose = counts[key]
+            template = {text: [] for text in own.texts if key ^ text in counts}
+            known = Slot(own.label, n_pages, n_repeating, 0, prose, template, [])
+        slots.append((own, known))
+    return _varying_text(page, slots)
 
 
 def dump_wrapper(wrapper: Slot) -> str:
@@ -159,8 +197,13 @@ def load_wrapper(dumped: str) -> Slot:
     return as_slot(*json.loads(dumped))
 
 
-def _hash(text: str) -> int:
-    return xxhash.xxh3_64_intdigest(text.encode(errors="replace"))
+def _hash(text: str, seed: int = 0) -> int:
+    """63 bits, which fit a signed long."""
+    return xxhash.xxh3_64_intdigest(text.encode(errors="replace"), seed) >> 1
+
+
+def _witness(page: Node) -> int:
+    return _hash(" ".join(leaf.text for leaf in _undeclared_leaves(page)))
 
 
 def _fold(nodes: list[Node], witness: int) -> Slot:
@@ -188,6 +231,38 @@ def _aligned(own: Slot, known: Slot | None) -> Iterator[tuple[Slot, Slot | None]
         yield from _aligned(child, matches.get(j))
 
 
+def _keyed(own: Slot, known: Slot | None, key: int = 0) -> Iterator[tuple[Slot, int]]:
+    """Each slot of a page with its key: a hash of its parent's, its label and its rank.
+
+    The rank is among the shape's siblings of that label. Slots that match none come after them.
+    """
+    yield own, key
+    seen, ranks = {}, []
+    for child in known.children if known else ():
+        seen[child.label] = seen.get(child.label, 0) + 1
+        ranks.append(seen[child.label])
+    matches = {j: i for i, j in match_trees(known, own)[1]} if known else {}
+    for j, child in enumerate(own.children):
+        if j in matches:
+            match, rank = known.children[matches[j]], ranks[matches[j]]
+        else:
+            seen[child.label] = seen.get(child.label, 0) + 1
+            match, rank = None, seen[child.label]
+        yield from _keyed(child, match, _hash(f"{rank} {child.label}", key))
+
+
+def _varying_text(page: Node, slots: list[tuple[Slot, Slot | None]]) -> str:
+    leaves = _undeclared_leaves(page)
+    usual = {leaf: prose for pair in slots for leaf, prose in _usual_prose(*pair)}
+    records = {node for pair in slots for node in _records(*pair)}
+    content = {leaf: usual[leaf] for leaf in leaves if usual[leaf]}
+    if not content:
+        declared = {inner for node in page.walk() if node.tag == "article" for inner in node.walk()}
+        content = {leaf: leaf.prose for leaf in leaves if leaf in declared}
+    article = _article(page, content, records)
+    return " ".join(node.text for node in article.walk() if node in content)
+
+
 def _records(own: Slot, known: Slot | None) -> Sequence[Node]:
     """The elements of a slot, if they are records of a list."""
     repeats = own.n_repeating or (known and known.n_repeating >= REPEATING_SHARE * known.n_pages)

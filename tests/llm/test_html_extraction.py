@@ -134,6 +134,28 @@ def test_constant_and_rotating_texts_are_template_and_the_rest_is_content(spark)
     assert same_host == " ".join(article(77)) and "Thanks for reading." in other_host
 
 
+def test_hundreds_of_rotating_texts_are_template(spark):
+    def page(number):
+        return undeclared_page(number).replace(f"product {number % 3}", f"product {number % 300}")
+
+    pages = [("https://large.example/", page(i)) for i in range(1, 3_001)]
+    pages += [("https://small.example/", undeclared_page(i)) for i in range(1, 31)]
+    pages += [pages[0], (None, "<p>no address"), ("https://large.example/", None)]
+    articles = [" ".join(article(i)) for i in (*range(1, 3_001), *range(1, 31), 1)]
+    assert texts_of(spark, pages) == [*articles, "no address", ""]
+
+    wrappers = induce_wrappers(frame(spark, pages, "url string, html string"))
+    unseen = [("https://large.example/new", page(7_777))]
+    assert texts_of(spark, unseen, wrappers) == [" ".join(article(7_777))]
+
+
+def test_a_rare_slot_among_hundreds_keeps_its_template(spark):
+    numbers = range(1, 1_801)
+    pages = [undeclared_page(i).replace("class=c", f"class=c{i % 25}x{i % 8}") for i in numbers]
+    found = texts_of(spark, [("https://one.example/", html) for html in pages])
+    assert found == [" ".join(article(i)) for i in numbers]
+
+
 def test_the_host_shows_where_a_short_article_is_and_which_slots_are_menus(spark):
     def page(number, n_words):
         links = f"<ul><li><a href=/>{prose(-number, 3)}</a> <a href=/>more</a></ul>"
