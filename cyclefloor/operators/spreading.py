@@ -4,9 +4,41 @@ Adaptive execution splits and merges partitions by their bytes. That misjudges s
 little and then compute or emit a lot.
 """
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+# How many rows one task should sort or aggregate. Panels and feeds compress so well that their
+# bytes in a file or a shuffle say little about the memory that they take.
+TASK_ROWS_SETTING, TASK_ROWS = "spark.cyclefloor.rowsPerTask", 500_000
+# The share of those rows that a table may have and still be broadcast.
+BROADCAST_SHARE = 0.2
+
+
+def tasks_for(rows: DataFrame, copies: int = 1) -> int:
+    """How many tasks it takes to hold ``copies`` of each row. It counts them, so pass a scan."""
+    return math.ceil(copies * rows.count() / _task_rows(rows))
+
+
+def are_few(rows: DataFrame) -> bool:
+    """Whether there are few enough ``rows`` to broadcast them."""
+    return rows.count() <= BROADCAST_SHARE * _task_rows(rows)
+
+
+def spread(rows: DataFrame, keys: Sequence[str], n_tasks: int) -> DataFrame:
+    """Deal ``rows`` by the hash of ``keys`` to at least ``n_tasks`` tasks.
+
+    Spread both sides of a join alike, or Spark may take the number of tasks from the other side.
+    """
+    return rows.repartition(*_fixed_count(rows, n_tasks), *keys)
+
+
+def spread_in_order(rows: DataFrame, keys: Sequence[str], n_tasks: int) -> DataFrame:
+    """`spread` by ranges of ``keys``. Neighbours stay together, so the shuffle compresses well."""
+    return rows.repartitionByRange(*_fixed_count(rows, n_tasks), *keys)
+
 
 def salted_join(many: DataFrame, one: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Give each narrow row of ``many`` the wide row that ``one`` has for its ``key``.
@@ -24,3 +56,12 @@ def costly_groups(rows: DataFrame, *keys: str) -> GroupedData:
     """``groupBy`` for groups that are small but slow, which must not be merged into a few tasks."""
     n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return rows.repartition(n_partitions, *keys).groupBy(*keys)
+
+
+def _task_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS)))
+
+
+def _fixed_count(rows: DataFrame, n_tasks: int) -> list[int]:
+    """No count for what fits one task, which leaves the choice to adaptive execution."""
+    return [max(n_tasks, rows.sparkSession.sparkContext.defaultParallelism)] if n_tasks > 1 else []

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cyclefloor.operators.spreading import spread_in_order
 from cyclefloor.sources.filesystem import matching_paths
 from cyclefloor.sources.formats import read_files
 
@@ -86,13 +87,21 @@ class StoredTable:
             live = {part: live[part] for (part,) in touched if part in live}
         return self._resolve([piece for pieces in live.values() for piece in pieces])
 
+    def lay_out(self, rows: DataFrame, n_tasks: int) -> DataFrame:
+        """Deal ``rows`` to tasks in the order of storage, with their partition in `PART`.
+
+        Grouping them by `PART` and the key, and storing the result, takes no further shuffle.
+        """
+        placed = rows.withColumn(PART, self._partition(self._live()))
+        return spread_in_order(placed, [PART, *self.key], n_tasks)
+
     def overwrite(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Make ``rows`` the whole table and return them as read back."""
-        return self._write(rows.select(*self._columns), WHOLE, version)
+        return self._write(self._to_store(rows), WHOLE, version)
 
     def append(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Add ``rows`` to the table and return them as read back."""
-        return self._write(rows.select(*self._columns), APPEND, version)
+        return self._write(self._to_store(rows), APPEND, version)
 
     def replace(self, keys: DataFrame, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Put ``rows`` in the place of all rows of the non-null ``keys``; return them as read back.
@@ -116,6 +125,9 @@ class StoredTable:
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).fieldNames()
 
+    def _to_store(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self._columns, *([PART] if self.key and PART in rows.columns else []))
+
     def _pieces(
         self, before: int | None = None, since_whole: bool = False
     ) -> dict[str, list[Commit]]:
@@ -174,7 +186,8 @@ class StoredTable:
         if version is None:
             version = max(written, default=-1) + 1
         if version not in written:
-            rows = rows.withColumn(PART, self._partition(self._live())) if self.key else rows
+            if self.key and PART not in rows.columns:
+                rows = rows.withColumn(PART, self._partition(self._live())).hint("rebalance", PART)
             written[version] = self._save(rows, kind, version)
             if self.key and len(written) > self.max_changes:
                 self._tidy(version)
@@ -187,13 +200,13 @@ class StoredTable:
             # A row that clears no key gives a folder even to a partition that has become empty.
             blanks = self.spark.createDataFrame([(part, True) for part in due], [PART, CLEARS_KEY])
             rows = rows.withColumn(PART, self._partition(due))
-            self._save(rows.unionByName(blanks, allowMissingColumns=True), TIDY, version)
+            rows = rows.unionByName(blanks, allowMissingColumns=True)
+            self._save(rows.hint("rebalance", PART), TIDY, version)
 
     def _save(self, rows: DataFrame, kind: str, version: int) -> Commit:
         writer = rows.write
         if self.key:
-            laid_out = rows.hint("rebalance", PART).sortWithinPartitions(PART, self.key[0])
-            writer = laid_out.write.partitionBy(PART)
+            writer = rows.sortWithinPartitions(PART, *self.key).write.partitionBy(PART)
         folder = f"{self.path}/v{version:0{VERSION_DIGITS}d}-{kind}-{uuid.uuid4().hex[:8]}"
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
         return Commit(version, kind, folder)

@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 from cyclefloor.functions.periods import week_start
 from cyclefloor.operators.blocs import attach_bloc
 from cyclefloor.operators.observations import BAD_DATE, BAD_VALUE, MISSING, OK, type_readings
-from cyclefloor.sources.inputs import Inputs, Source
-from cyclefloor.sources.stored import StoredTable
+from cyclefloor.operators.spreading import are_few, tasks_for
+from cyclefloor.sources.inputs import SCHEMAS, Inputs, Source
+from cyclefloor.sources.stored import PART, StoredTable
 from cyclefloor.streaming.runner import CATCH_UP, Pace, consume
-from cyclefloor.workspace import new_folder, scratch_table
+from cyclefloor.workspace import new_folder
 
 WEEK_KEY = ["bloc", "week_start"]
 COUNTS = ("n_received", "n_distinct", "n_ok", "n_missing", "n_bad")
 ACTIVITY_SCHEMA = "bloc string, week_start date, " + ", ".join(f"{name} bigint" for name in COUNTS)
+# Counted in mean years, so that a row's partition does not depend on the session's time zone.
+RELEASE_YEAR = "1970 + coalesce(unix_seconds(released_at), 0) DIV 31556952"
 
 
 def stream_release_activity(
@@ -24,38 +27,57 @@ def stream_release_activity(
 ) -> DataFrame:
     """Keep each bloc's weekly volume, repeats, missing values and junk in ``<out_dir>/activity``.
 
-    Spark's state store tells first arrivals from repeats, so a batch costs only its own size. A
-    repeat can come at any time, which means that this state grows with the feed: keep it on disk
-    with the RocksDB provider, as `build_session` does.
+    A repeat can come at any time, so every distinct row has to be remembered. They are kept as a
+    table in ``<out_dir>/state/seen``, since Spark's default state store would hold them all in the
+    executors' memory.
     """
     inputs = Inputs(spark, source)
     out_dir = out_dir or new_folder(spark, "stream-activity")
     directory = inputs.read("country_directory")
     activity = StoredTable(spark, f"{out_dir}/activity", ACTIVITY_SCHEMA)
+    feed = inputs.read_stream("raw_observations", pace.files_per_batch)
+    seen = StoredTable(
+        spark, f"{out_dir}/state/seen", SCHEMAS["raw_observations"], feed.columns, RELEASE_YEAR
+    )
 
-    def add_counts(arrivals: DataFrame, version: int) -> None:
-        # Only running the batch commits its state, so it runs even if its write will be skipped.
-        with scratch_table(_count_by_country(arrivals), "weekly-counts") as counts:
-            additions = attach_bloc(counts, directory).drop("country")
-            totals = activity.read(before=version).unionByName(additions).groupBy(*WEEK_KEY)
-            # With one row per bloc and week, the table is small enough to be rewritten whole.
-            activity.overwrite(totals.agg(*(F.sum(name).alias(name) for name in COUNTS)), version)
+    def add_counts(batch: DataFrame, version: int) -> None:
+        first_arrivals = seen.append(_unseen(batch, seen, version), version)
+        counts = _count_by_country(_arrivals(batch, first_arrivals))
+        additions = attach_bloc(counts, directory).drop("country")
+        totals = activity.read(before=version).unionByName(additions).groupBy(*WEEK_KEY)
+        # With one row per bloc and week, the table is small enough to be rewritten whole.
+        activity.overwrite(totals.agg(*(F.sum(name).alias(name) for name in COUNTS)), version)
 
-    feed = inputs.read_stream("raw_observations", pace.files_per_batch)
-    consume(_arrivals(feed), add_counts, out_dir, pace, output_mode="update")
+    consume(feed, add_counts, out_dir, pace)
     return activity.read()
 
 
-def _arrivals(feed: DataFrame) -> DataFrame:
+def _unseen(batch: DataFrame, seen: StoredTable, version: int) -> DataFrame:
+    """The distinct rows of ``batch`` that no earlier one had, with null equal to null."""
+    earlier = seen.read(before=version, near=batch)
+    if are_few(batch):
+        # Hashes only pick the candidates; whole rows are compared below.
+        row_hash = F.xxhash64(*batch.columns)
+        hashes = F.broadcast(batch.select(row_hash.alias("_hash")))
+        earlier = earlier.join(hashes, row_hash == F.col("_hash"), "left_semi")
+    both = (
+        batch.mapInArrow(_collapse_copies, batch.schema)
+        .withColumn("is_new", F.lit(True))
+        .unionByName(earlier.withColumn("is_new", F.lit(False)))
+    )
+    copies = seen.lay_out(both, tasks_for(batch.union(earlier))).groupBy(PART, *batch.columns)
+    return copies.agg(F.every("is_new").alias("is_new")).filter("is_new")
+
+
+def _arrivals(batch: DataFrame, first_arrivals: DataFrame) -> DataFrame:
     """Every row without a ``status``, and every row that is no repeat once more with its status."""
-    first_arrivals = feed.mapInArrow(_collapse_copies, feed.schema).dropDuplicates()
-    received = feed.select("country", "released_at")
+    received = batch.select("country", "released_at")
     distinct = type_readings(first_arrivals).select(*received.columns, "status")
     return received.unionByName(distinct, allowMissingColumns=True)
 
 
 def _collapse_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A stream's ``dropDuplicates`` would send a flood of copies to one task as they are."""
+    """The shuffle would otherwise send a flood of copies to one task as they are."""
     for batch in batches:
         distinct = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
         yield from distinct.to_batches()
