@@ -3,6 +3,9 @@
 Joining quarterly rows would shuffle every pair once per quarter and put a large family in one task.
 Instead each economy is one row, a family is cut into blocks of bounded size, and each task compares
 two blocks by matrix products. Only results leave the task.
+
+Stored profiles are about a hundred times smaller than they are in memory, so Spark would broadcast
+far more of them than a driver can hold. Every join with them has to name its strategy.
 """
 
 import numpy as np
@@ -82,9 +85,9 @@ def _tiles(profiles: DataFrame, families: DataFrame, block_size: int) -> Grouped
         F.ceil(F.count("*") / block_size).alias("n_blocks")
     )
     # Spark can split the join of a huge family only if both of its sides are plain tables.
-    sized = children.join(materialize(n_blocks, "family-sizes"), "parent_country")
+    sized = children.join(materialize(n_blocks, "family-sizes").hint("merge"), "parent_country")
     copies = (
-        profiles.join(sized, "country")
+        profiles.join(sized.hint("shuffle_hash"), "country")
         .withColumn("block", F.pmod(F.xxhash64("country"), "n_blocks"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})

@@ -55,11 +55,12 @@ def synchronous_groups(spark: SparkSession, source: Source) -> DataFrame:
         F.min("country").alias("group_name"), F.count("*").alias("group_size")
     )
     # Spark can split the join of a giant group only if both of its sides are plain tables.
-    named = members.join(materialize(groups, "group-names"), "component")
+    named = members.join(materialize(groups, "group-names").hint("merge"), "component")
+    n_links = links.groupBy("country").agg(F.sum("n_links").alias("n_links"))
     return (
         profiles.select("country")
-        .join(named, "country", "left")
-        .join(links.groupBy("country").agg(F.sum("n_links").alias("n_links")), "country", "left")
+        .join(named.hint("merge"), "country", "left")
+        .join(n_links.hint("merge"), "country", "left")
         .withColumn("group_name", F.coalesce("group_name", "country"))
         .fillna({"group_size": 1, "n_links": 0})
         .select("country", "group_name", "group_size", "n_links")
@@ -152,13 +153,14 @@ def _link_generations(profiles: DataFrame, families: DataFrame) -> DataFrame:
     own_parents = families.filter(child == parent).select("parent_country")
     couples = (
         families.dropna()
-        .join(own_parents, "parent_country", "left_anti")
+        .join(own_parents.hint("merge"), "parent_country", "left_anti")
         .select(F.least(child, parent).alias("a"), F.greatest(child, parent).alias("b"))
         .distinct()
     )
     return (
-        couples.join(profiles.toDF("a", "profile_a"), "a")
-        .join(profiles.toDF("b", "profile_b"), "b")
+        couples.hint("shuffle_hash")
+        .join(profiles.toDF("a", "profile_a"), "a")
+        .join(profiles.toDF("b", "profile_b").hint("merge"), "b")
         .filter(profiles_linked(F.col("profile_a"), F.col("profile_b")))
         .select(
             F.explode(F.array("a", "b")).alias("country"),

@@ -3,12 +3,16 @@
 Tasks are sized so low here that small tables take the paths of large ones.
 """
 
+import io
+from contextlib import redirect_stdout
 from datetime import date
 from pathlib import Path
+from threading import Lock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from cyclefloor import streaming
+from cyclefloor import plans, streaming
 from tests.awkward import awkward_tables
 from tests.support import assert_matches_definition, assert_same_rows, settings
 from tests.test_streaming import Feed, release
@@ -22,6 +26,26 @@ def small_tasks(spark):
         yield
 
 
+def plan_of(rows):
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans of all stored and scratch tables that are written during a test."""
+    found, write, one_at_a_time = [], DataFrameWriter.parquet, Lock()
+
+    def note_and_write(writer, *arguments, **options):
+        with one_at_a_time:
+            found.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return found
+
+
 @pytest.fixture
 def stream_feed(spark, tables, tmp_path):
     """Streams the awkward feed in two overlapping deliveries and checks the result."""
@@ -51,3 +75,10 @@ def test_a_small_batch_tells_repeats_from_rows_with_the_same_hash(spark, empty_d
     swapped = (*missing[:2], None, missing[2], missing[4])
     counts = feed.deliver([missing]).deliver([missing, swapped, swapped]).run()
     assert_same_rows(counts, [("(unknown)", date(2018, 1, 1), 4, 2, 0, 1, 1)])
+
+
+def test_phase_profiles_are_never_broadcast(spark, awkward_dir, written_plans):
+    groups = plans.synchronous_groups(spark, awkward_dir)
+    assert assert_matches_definition(groups, "synchronous_groups", awkward_dir)
+    linking = [plan for plan in written_plans if "profile#" in plan]
+    assert linking and "Broadcast" not in "".join([*linking, plan_of(groups)])
