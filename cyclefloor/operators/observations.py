@@ -75,9 +75,13 @@ def first_rate() -> Column:
     return F.max_by("urate", F.when(F.isnotnull("urate"), earliness))
 
 
-def current_values(releases: DataFrame) -> DataFrame:
-    """The winning release of each observation. Applying this to its own output changes nothing."""
-    return releases.groupBy(*OBSERVATION_KEY).agg(
+def current_values(releases: DataFrame, *layout: str) -> DataFrame:
+    """The winning release of each observation. Applying this to its own output changes nothing.
+
+    ``layout`` names columns that follow from an observation's key and by which the rows are already
+    spread. They are kept, which saves a shuffle.
+    """
+    return releases.groupBy(*OBSERVATION_KEY, *layout).agg(
         F.max("released_at").alias("released_at"), current_rate().alias("urate")
     )
 

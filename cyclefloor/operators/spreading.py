@@ -7,7 +7,7 @@ little and then compute or emit a lot.
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 # How many rows one task should sort or aggregate. Panels and feeds compress so well that their
@@ -40,6 +40,26 @@ def spread_in_order(rows: DataFrame, keys: Sequence[str], n_tasks: int) -> DataF
     return rows.repartitionByRange(*_fixed_count(rows, n_tasks), *keys)
 
 
+def spread_matches(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, int]:
+    """The ``rows`` that match a row of ``wanted``, spread by its columns, and the number of tasks.
+
+    Both tables are read more than once, so pass scans. The rows are shuffled once, and grouping
+    them by at least those columns takes no further shuffle.
+    """
+    keys = wanted.columns
+    if are_few(wanted):
+        matches = rows.join(F.broadcast(wanted), keys, "left_semi")
+        n_tasks = tasks_for(matches)
+        return spread_in_order(matches, keys, n_tasks), n_tasks
+    # A join would scatter the rows by hash, so the wanted keys travel among them instead.
+    marks = wanted.dropna().withColumn("_mark", F.lit(True))
+    both = rows.unionByName(marks, allowMissingColumns=True)
+    n_tasks = tasks_for(both)
+    is_wanted = F.max("_mark").over(Window.partitionBy(*keys))
+    judged = spread_in_order(both, keys, n_tasks).withColumn("_is_wanted", is_wanted)
+    return judged.filter("_is_wanted AND _mark IS NULL").select(*rows.columns), n_tasks
+
+
 def salted_join(many: DataFrame, one: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Give each narrow row of ``many`` the wide row that ``one`` has for its ``key``.
 

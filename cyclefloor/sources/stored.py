@@ -17,13 +17,15 @@ import uuid
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cyclefloor.operators.spreading import spread_in_order
+from cyclefloor.operators.spreading import are_few, spread_in_order, tasks_for
 from cyclefloor.sources.filesystem import matching_paths
 from cyclefloor.sources.formats import read_files
 
@@ -167,17 +169,17 @@ class StoredTable:
         if replacing and len({piece.version for piece in pieces}) > 1:
             commit = F.substring_index("_metadata.file_path", "/", -3)
             version = F.substring(commit, 2, VERSION_DIGITS).cast("long")
-            cleared = (
-                read_files(self.spark, replacing, schema, "parquet")
-                .filter(CLEARS_KEY)
-                .groupBy(*self.key)
-                .agg(F.max(version).alias("_cleared_in"))
-            )
-            rows = (
-                rows.withColumn("_version", version)
-                .join(cleared, list(self.key), "left")
-                .filter(F.col("_cleared_in").isNull() | (F.col("_version") >= F.col("_cleared_in")))
-            )
+            rows = rows.withColumn("_version", version)
+            clearing = read_files(self.spark, replacing, schema, "parquet").filter(CLEARS_KEY)
+            if are_few(clearing):
+                cleared = clearing.groupBy(*self.key).agg(F.max(version).alias("_cleared_in"))
+                rows = rows.join(F.broadcast(cleared), list(self.key), "left")
+            else:
+                clears = reduce(and_, map(F.isnotnull, self.key), F.col(CLEARS_KEY))
+                last = F.max(F.when(clears, F.col("_version"))).over(Window.partitionBy(*self.key))
+                rows = spread_in_order(rows, self.key, tasks_for(rows))
+                rows = rows.withColumn("_cleared_in", last)
+            rows = rows.filter("_cleared_in IS NULL OR _version >= _cleared_in")
         return rows.filter(F.col(CLEARS_KEY).isNull()).select(*self._columns)
 
     def _write(self, rows: DataFrame, kind: str, version: int | None) -> DataFrame:

@@ -17,10 +17,11 @@ from cyclefloor.operators.observations import (
 )
 from cyclefloor.operators.panel import resample_mean, select_series
 from cyclefloor.operators.revisions import PANEL_KEY
+from cyclefloor.operators.spreading import spread, spread_matches, tasks_for
 from cyclefloor.sources.inputs import Inputs, Source
-from cyclefloor.sources.stored import StoredTable
+from cyclefloor.sources.stored import PART, StoredTable
 from cyclefloor.streaming.runner import CATCH_UP, Pace, consume_deliveries
-from cyclefloor.workspace import new_folder
+from cyclefloor.workspace import new_folder, scratch_table
 
 PANEL_SCHEMA = "country string, quarter string, n_obs bigint, urate double"
 ALERT_SCHEMA = (
@@ -72,16 +73,18 @@ def stream_rise_alerts(
     releases = _release_log(spark, out_dir)
     year = F.year("obs_day").alias("year")
 
-    def update(raw: DataFrame, version: int) -> None:
-        fresh = releases.append(current_values(readable_releases(raw)), version)
-        touched = fresh.select("country", year).distinct()
-        affected = _widen(touched, 0, ALERT_MEMORY_YEARS)
-        needed = _widen(touched, -ALERT_MEMORY_YEARS, ALERT_MEMORY_YEARS)
+    def redo(affected: DataFrame, needed: DataFrame, version: int) -> None:
         first_days = needed.withColumn("obs_day", F.make_date("year", F.lit(1), F.lit(1)))
-        relevant = select_series(releases.read(near=first_days).select("*", year), needed)
-        raised = rise_alerts(resample_mean(current_values(relevant), "month"))
+        relevant, n_tasks = spread_matches(releases.read(near=first_days).select("*", year), needed)
+        monthly = resample_mean(current_values(relevant, "year"), "month", needed.columns)
+        raised = rise_alerts(spread(monthly, ["country"], n_tasks))
         raised = raised.withColumn("year", F.year("month_start"))
-        alerts.replace(affected, raised.join(affected, affected.columns, "left_semi"), version)
+        alerts.replace(affected, select_series(raised, affected.hint("merge")), version)
+
+    def update(raw: DataFrame, version: int) -> None:
+        touched = _log_winners(releases, raw, version).select("country", year)
+        with scratch_table(_years_around(touched), "alert-years") as years:
+            redo(years.filter("affected").drop("affected"), years.drop("affected"), version)
 
     consume_deliveries(inputs, "raw_observations", update, unreadable_readings, out_dir, pace)
     return alerts.read().drop("year")
@@ -115,7 +118,20 @@ def _release_log(spark: SparkSession, out_dir: str) -> StoredTable:
     return StoredTable(spark, path, RELEASE_SCHEMA, OBSERVATION_KEY, OBSERVATION_YEAR)
 
 
-def _widen(years: DataFrame, first: int, last: int) -> DataFrame:
-    """Each country's years from ``first`` to ``last`` years after any of the given ones."""
-    around = F.sequence(F.col("year") + first, F.col("year") + last)
-    return years.select("country", F.explode(around).alias("year")).distinct()
+def _log_winners(releases: StoredTable, raw: DataFrame, version: int) -> DataFrame:
+    """Find and store a batch's winning releases in one shuffle, and return them as read back."""
+    laid_out = releases.lay_out(readable_releases(raw), tasks_for(raw))
+    return releases.append(current_values(laid_out, PART), version)
+
+
+def _years_around(touched: DataFrame) -> DataFrame:
+    """The years whose alerts are ``affected`` by the given ones, and those that they rest on."""
+    # The calendar bounds a country's years, so one task can widen them all.
+    years = touched.groupBy("country").agg(F.collect_set("year").alias("years"))
+    distances = F.sequence(F.lit(-ALERT_MEMORY_YEARS), F.lit(ALERT_MEMORY_YEARS))
+    return (
+        years.select("country", F.explode("years").alias("touched"))
+        .withColumn("distance", F.explode(distances))
+        .groupBy("country", (F.col("touched") + F.col("distance")).alias("year"))
+        .agg((F.max("distance") >= 0).alias("affected"))
+    )

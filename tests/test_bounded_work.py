@@ -4,6 +4,7 @@ Tasks are sized so low here that small tables take the paths of large ones.
 """
 
 import io
+import re
 from contextlib import redirect_stdout
 from datetime import date
 from pathlib import Path
@@ -13,11 +14,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from cyclefloor import plans, streaming
+from cyclefloor.sources.stored import StoredTable
 from tests.awkward import awkward_tables
 from tests.support import assert_matches_definition, assert_same_rows, settings
 from tests.test_streaming import Feed, release
 
 TASK_ROWS = 200
+SHUFFLE_BY_OBSERVATION = re.compile(r"hashpartitioning\(country#\d+, series_id#\d+, obs_day#")
 
 
 @pytest.fixture(autouse=True)
@@ -82,3 +85,19 @@ def test_phase_profiles_are_never_broadcast(spark, awkward_dir, written_plans):
     assert assert_matches_definition(groups, "synchronous_groups", awkward_dir)
     linking = [plan for plan in written_plans if "profile#" in plan]
     assert linking and "Broadcast" not in "".join([*linking, plan_of(groups)])
+
+
+def test_alerts_need_no_shuffle_just_to_pick_winners(stream_feed, written_plans):
+    stream_feed(streaming.stream_rise_alerts)
+    assert written_plans and not SHUFFLE_BY_OBSERVATION.search("".join(written_plans))
+
+
+def test_many_replaced_keys_are_not_broadcast(spark, out_dir):
+    schema = "name string, value int"
+    table = StoredTable(spark, out_dir, schema, key=["name"])
+    old = [(str(number), 0) for number in range(100)] + [(None, 0)]
+    new = [(str(number), 1) for number in range(50)] + [(None, 1)]
+    table.overwrite(spark.createDataFrame(old, schema))
+    table.replace(spark.createDataFrame(old[:80] + new, schema), spark.createDataFrame(new, schema))
+    assert_same_rows(table.read(), new + old[80:])
+    assert "Broadcast" not in plan_of(table.read())
