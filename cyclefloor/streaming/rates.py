@@ -49,11 +49,14 @@ def stream_quarterly_panel(
     quarter = to_quarter("obs_day").alias("quarter")
 
     def update(raw: DataFrame, version: int) -> None:
-        fresh = releases.append(current_values(readable_releases(raw)), version)
-        touched = fresh.select("country", quarter).distinct()
-        relevant = select_series(releases.read(near=fresh).select("*", quarter), touched)
-        means = resample_mean(current_values(relevant), "quarter")
-        panel.replace(touched, means.withColumn("quarter", to_quarter("period_start")), version)
+        fresh = _log_winners(releases, raw, version)
+        # The calendar bounds a country's quarters, so they can travel as one row.
+        by_country = fresh.groupBy("country").agg(F.collect_set(quarter).alias("quarters"))
+        quarters = by_country.select("country", F.explode(F.sort_array("quarters")))
+        with scratch_table(quarters.toDF(*PANEL_KEY), "touched-quarters") as touched:
+            relevant, _ = spread_matches(releases.read(near=fresh).select("*", quarter), touched)
+            means = resample_mean(current_values(relevant, "quarter"), "quarter", PANEL_KEY)
+            panel.replace(touched, means, version)
 
     consume_deliveries(inputs, "raw_observations", update, unreadable_readings, out_dir, pace)
     return panel.read()

@@ -101,3 +101,8 @@ def test_many_replaced_keys_are_not_broadcast(spark, out_dir):
     table.replace(spark.createDataFrame(old[:80] + new, schema), spark.createDataFrame(new, schema))
     assert_same_rows(table.read(), new + old[80:])
     assert "Broadcast" not in plan_of(table.read())
+
+
+def test_the_streamed_panel_needs_no_shuffle_just_to_pick_winners(stream_feed, written_plans):
+    stream_feed(streaming.stream_quarterly_panel)
+    assert written_plans and not SHUFFLE_BY_OBSERVATION.search("".join(written_plans))
