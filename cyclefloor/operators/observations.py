@@ -86,22 +86,24 @@ def current_values(releases: DataFrame, *layout: str) -> DataFrame:
     )
 
 
-def one_release_per_instant(releases: DataFrame) -> DataFrame:
+def one_release_per_instant(releases: DataFrame, *layout: str) -> DataFrame:
     """Collapse repeats and rival values that were released at the same instant."""
-    return releases.groupBy(*OBSERVATION_KEY, "released_at").agg(F.max("urate").alias("urate"))
+    instants = releases.groupBy(*OBSERVATION_KEY, "released_at", *layout)
+    return instants.agg(F.max("urate").alias("urate"))
 
 
-def mark_versions(releases: DataFrame) -> DataFrame:
+def mark_versions(releases: DataFrame, *layout: str) -> DataFrame:
     """Give each release that changes its observation's value a ``version`` and a ``valid_to``.
 
     Releases that only repeat the value stay, with a null version: one of them becomes a version of
     its own if a different value later turns out to have been released just before it.
+    ``layout`` is as for `current_values`.
     """
-    in_order = Window.partitionBy(*OBSERVATION_KEY).orderBy("released_at")
+    in_order = Window.partitionBy(*layout, *OBSERVATION_KEY).orderBy("released_at")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     is_first = F.lag("released_at").over(in_order).isNull()
     differs = ~F.col("urate").eqNullSafe(F.lag("urate").over(in_order))
-    marked = one_release_per_instant(releases).withColumn("_changes", is_first | differs)
+    marked = one_release_per_instant(releases, *layout).withColumn("_changes", is_first | differs)
 
     changed_at = F.when(F.col("_changes"), F.col("released_at"))
     next_change = F.expr("lead(_changed_at) IGNORE NULLS").over(in_order)
@@ -111,6 +113,7 @@ def mark_versions(releases: DataFrame) -> DataFrame:
         "urate",
         F.when(F.col("_changes"), F.count("_changed_at").over(so_far).cast("int")).alias("version"),
         F.when(F.col("_changes"), next_change).alias("valid_to"),
+        *layout,
     )
 
 

@@ -11,9 +11,9 @@ from cyclefloor.operators.observations import (
     one_release_per_instant,
     readable_releases,
 )
-from cyclefloor.operators.panel import select_series
+from cyclefloor.operators.spreading import spread_in_order, spread_matches, tasks_for
 from cyclefloor.sources.inputs import Inputs, Source
-from cyclefloor.sources.stored import StoredTable
+from cyclefloor.sources.stored import PART, StoredTable
 from cyclefloor.workspace import new_folder, scratch_table
 
 HISTORY_SCHEMA = f"{RELEASE_SCHEMA}, version int, valid_to timestamp"
@@ -39,14 +39,19 @@ def merge_delivery(delivery: DataFrame, path: str) -> DataFrame:
     history = StoredTable(
         delivery.sparkSession, path, HISTORY_SCHEMA, OBSERVATION_KEY, OBSERVATION_YEAR
     )
-    releases = readable_releases(delivery)
+    releases = history.lay_out(readable_releases(delivery), tasks_for(delivery))
     if history.exists():
-        with scratch_table(one_release_per_instant(releases), "delivery") as delivered:
-            touched = delivered.select(*OBSERVATION_KEY).distinct()
-            earlier = select_series(history.read(near=touched), touched).select(*delivered.columns)
-            history.replace(touched, mark_versions(delivered.union(earlier)))
+        collapsed = one_release_per_instant(releases, PART).drop(PART)
+        with scratch_table(collapsed, "delivery") as delivered:
+            touched = delivered.select(*OBSERVATION_KEY)
+            stored = history.read(near=touched).select(*delivered.columns)
+            matches, _ = spread_matches(stored, touched)
+            with scratch_table(matches, "earlier-releases") as earlier:
+                both = delivered.unionByName(earlier)
+                versions = mark_versions(spread_in_order(both, OBSERVATION_KEY, tasks_for(both)))
+                history.replace(touched.distinct(), versions)
     else:
-        history.overwrite(mark_versions(releases))
+        history.overwrite(mark_versions(releases, PART))
 
     return (
         history.read()

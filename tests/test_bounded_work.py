@@ -14,6 +14,8 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from cyclefloor import plans, streaming
+from cyclefloor.plans.ingestion.history import merge_delivery
+from cyclefloor.sources.inputs import SCHEMAS
 from cyclefloor.sources.stored import StoredTable
 from tests.awkward import awkward_tables
 from tests.support import assert_matches_definition, assert_same_rows, settings
@@ -106,3 +108,12 @@ def test_many_replaced_keys_are_not_broadcast(spark, out_dir):
 def test_the_streamed_panel_needs_no_shuffle_just_to_pick_winners(stream_feed, written_plans):
     stream_feed(streaming.stream_quarterly_panel)
     assert written_plans and not SHUFFLE_BY_OBSERVATION.search("".join(written_plans))
+
+
+def test_a_delivery_is_versioned_where_it_is_stored(spark, awkward_dir, out_dir, written_plans):
+    feed, schema = awkward_tables()["raw_observations"], SCHEMAS["raw_observations"]
+    merge_delivery(spark.createDataFrame(feed[0::2], schema), out_dir)
+    assert [plan.count("Exchange") for plan in written_plans] == [1]
+    history = merge_delivery(spark.createDataFrame(feed[1::2], schema), out_dir)
+    assert assert_matches_definition(history, "observation_history", awkward_dir)
+    assert "Broadcast" not in "".join(written_plans)
