@@ -13,6 +13,7 @@ from cyclefloor.operators.floor import ONE_ROW_EARLIER, clamp_curves
 from cyclefloor.operators.panel import first_difference, keep_finite
 from cyclefloor.operators.sequential import Step, run_steps
 from cyclefloor.operators.spline import curve_through
+from cyclefloor.operators.spreading import spread
 from cyclefloor.series import Series
 
 FITTED = {
@@ -41,16 +42,19 @@ WIDE_SUFFIXES = {
 
 
 def stack_measures(
-    panel: DataFrame, keys: Sequence[str], time: str, measures: Sequence[str]
+    panel: DataFrame, keys: Sequence[str], time: str, measures: Sequence[str], n_tasks: int = 1
 ) -> DataFrame:
-    """One series per key and ``measure``: its finite ``level`` and its ``level_diff``."""
+    """One series per key and ``measure``: its finite ``level`` and its ``level_diff``.
+
+    The keys are spread over at least ``n_tasks`` tasks.
+    """
     series = _measure_series(keys, time)
     levels = [
         F.struct(F.lit(name).alias("measure"), F.col(name).cast("double").alias("level"))
         for name in measures
     ]
     # Unlike ``unpivot``, this keeps the layout by key, which then serves every later step.
-    stacked = panel.repartition(*keys).select(*keys, time, F.inline(F.array(*levels)))
+    stacked = spread(panel, keys, n_tasks).select(*keys, time, F.inline(F.array(*levels)))
     return keep_finite(stacked, series).withColumn("level_diff", first_difference(series))
 
 

@@ -14,6 +14,7 @@ from cyclefloor.operators import measures as several
 from cyclefloor.operators.floor import ONE_ROW_EARLIER, fit_floor
 from cyclefloor.operators.panel import series_position, trim_start
 from cyclefloor.operators.parameters import attach_parameters
+from cyclefloor.operators.spreading import spread, tasks_for
 from cyclefloor.plans.stages import current_readings, estimable_countries
 from cyclefloor.series import FEED_RATES, Series
 from cyclefloor.sources.inputs import Inputs, Source
@@ -45,11 +46,11 @@ def multi_measure_floor(
     if reference_measure not in measures:
         raise ValueError(f"the reference measure {reference_measure!r} must be one of the measures")
     inputs = Inputs(spark, source)
-    stacked = several.stack_measures(
-        inputs.read("quarterly_measures"), ["country"], "quarter", measures
-    )
+    panel = inputs.read("quarterly_measures")
+    n_tasks = tasks_for(panel, copies=len(measures))
+    stacked = several.stack_measures(panel, ["country"], "quarter", measures, n_tasks)
     return several.multi_measure_floor(
-        attach_parameters(stacked, estimable_countries(inputs)),
+        attach_parameters(stacked, spread(estimable_countries(inputs), ["country"], n_tasks)),
         ["country"],
         "quarter",
         reference_measure,
@@ -70,8 +71,11 @@ def multi_measure_floor_wide(
 ) -> DataFrame:
     """`multi_measure_floor` with one row per country and quarter, and columns per measure."""
     options = {"reference_measure": reference_measure, "shift": shift, "hard_bound": hard_bound}
-    floors = multi_measure_floor(spark, source, measures=measures, **options)
-    return several.widen_measures(floors, ["country"], "quarter", measures)
+    inputs = Inputs(spark, source)
+    n_tasks = tasks_for(inputs.read("quarterly_measures"), copies=len(measures))
+    floors = multi_measure_floor(spark, inputs, measures=measures, **options)
+    by_country = spread(floors, ["country"], n_tasks)
+    return several.widen_measures(by_country, ["country"], "quarter", measures)
 
 
 def measure_gap_response(

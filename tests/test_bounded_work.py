@@ -12,13 +12,21 @@ from threading import Lock
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from cyclefloor import plans, streaming
 from cyclefloor.plans.ingestion.history import merge_delivery
 from cyclefloor.sources.inputs import SCHEMAS
 from cyclefloor.sources.stored import StoredTable
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_definition, assert_same_rows, settings
+from tests.support import (
+    THREE_PEAKS,
+    assert_matches_definition,
+    assert_same_rows,
+    parameters,
+    quarterly,
+    settings,
+)
 from tests.test_streaming import Feed, release
 
 TASK_ROWS = 200
@@ -117,3 +125,29 @@ def test_a_delivery_is_versioned_where_it_is_stored(spark, awkward_dir, out_dir,
     history = merge_delivery(spark.createDataFrame(feed[1::2], schema), out_dir)
     assert assert_matches_definition(history, "observation_history", awkward_dir)
     assert "Broadcast" not in "".join(written_plans)
+
+
+@pytest.fixture
+def many_countries(tables):
+    """Two hundred districts of twelve quarters, all below the first."""
+    names = [f"district {number}" for number in range(200)]
+    panel = [row for name in names for row in quarterly(name, THREE_PEAKS)]
+    return tables(
+        urate_quarterly=panel,
+        quarterly_measures=[(*row, 2 * row[2], 1 + row[2], 9.0) for row in panel[:1200]],
+        country_parameters=parameters(*names),
+        country_directory=[(name, names[0], None, 5) for name in names],
+    )
+
+
+def assert_split_evenly(spark, query, data_dir):
+    """No task holds over a quarter of the result, which equals that of unsplit work."""
+    result = query(spark, data_dir)
+    tasks = result.withColumn("task", F.spark_partition_id()).toArrow()
+    assert tasks["task"].to_pandas().value_counts().max() <= tasks.num_rows / 4
+    with settings(spark, {"spark.cyclefloor.rowsPerTask": "1000000"}):
+        assert_same_rows(tasks.drop_columns("task"), query(spark, data_dir))
+
+
+def test_measures_are_widened_in_small_tasks(spark, many_countries):
+    assert_split_evenly(spark, plans.multi_measure_floor_wide, many_countries)
