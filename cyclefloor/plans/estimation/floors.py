@@ -12,6 +12,7 @@ from cyclefloor.operators.lines import (
     interpolate_linear,
 )
 from cyclefloor.operators.sequential import Step
+from cyclefloor.operators.spreading import spread, tasks_for
 from cyclefloor.plans.stages import dated_rates, floored_rates, kept_rates
 from cyclefloor.series import QUARTERLY_RATES
 from cyclefloor.sources.inputs import Inputs, Source
@@ -73,7 +74,11 @@ def floor_curve(spark: SparkSession, source: Source) -> DataFrame:
 
 def linear_floor_curve(spark: SparkSession, source: Source) -> DataFrame:
     """The straight-line variants of the floor curve, which cannot overshoot between peaks."""
-    lines = interpolate_linear(dated_rates(Inputs(spark, source), "pos"), QUARTERLY_RATES)
+    inputs = Inputs(spark, source)
+    n_tasks = tasks_for(inputs.read("urate_quarterly"))
+    # Spark forgets the layout of rows that have been through Python, so they are spread again.
+    dated = spread(dated_rates(inputs, "pos"), ["country"], n_tasks)
+    lines = interpolate_linear(dated, QUARTERLY_RATES)
     return lines.select(
         "country",
         "quarter",

@@ -12,6 +12,7 @@ from cyclefloor.operators.observations import current_values, readable_releases
 from cyclefloor.operators.panel import exclude_series, first_difference, series_position
 from cyclefloor.operators.parameters import attach_parameters, valid_parameters
 from cyclefloor.operators.sequential import Step
+from cyclefloor.operators.spreading import spread, tasks_for
 from cyclefloor.series import QUARTERLY_RATES
 from cyclefloor.sources.inputs import Inputs
 
@@ -34,9 +35,11 @@ def kept_rates(inputs: Inputs, *extra: str) -> DataFrame:
     starts with a difference, and for ``pos``, which is counted after it.
     """
     panel = inputs.read("urate_quarterly")
+    n_tasks = tasks_for(panel)
+    panel = spread(panel, ["country"], n_tasks)
     if "urate_diff" in extra:
         panel = panel.withColumn("urate_diff", first_difference(QUARTERLY_RATES))
-    kept = attach_parameters(panel, estimable_countries(inputs))
+    kept = attach_parameters(panel, spread(estimable_countries(inputs), ["country"], n_tasks))
     return kept.withColumn("pos", series_position(QUARTERLY_RATES)) if "pos" in extra else kept
 
 

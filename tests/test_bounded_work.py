@@ -151,3 +151,7 @@ def assert_split_evenly(spark, query, data_dir):
 
 def test_measures_are_widened_in_small_tasks(spark, many_countries):
     assert_split_evenly(spark, plans.multi_measure_floor_wide, many_countries)
+
+
+def test_straight_floors_are_drawn_in_small_tasks(spark, many_countries):
+    assert_split_evenly(spark, plans.linear_floor_curve, many_countries)
