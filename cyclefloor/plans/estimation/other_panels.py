@@ -106,7 +106,7 @@ def measure_gap_response(
     same_quarter = Window.partitionBy("country", "quarter", "fit")
     line = fit_line(F.col("reference_gap"), gap, MIN_RESPONSE_PAIRS)
     return (
-        floors.repartition("country")
+        spread(floors, ["country"], tasks_for(floors, copies=len(gaps)))
         .select("country", "measure", "quarter", F.inline(F.array(*gaps)))
         .withColumn("reference_gap", F.max(F.when(is_reference, gap)).over(same_quarter))
         .filter(~is_reference)

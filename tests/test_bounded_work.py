@@ -155,3 +155,7 @@ def test_measures_are_widened_in_small_tasks(spark, many_countries):
 
 def test_straight_floors_are_drawn_in_small_tasks(spark, many_countries):
     assert_split_evenly(spark, plans.linear_floor_curve, many_countries)
+
+
+def test_gap_responses_are_fitted_in_small_tasks(spark, many_countries):
+    assert_split_evenly(spark, plans.measure_gap_response, many_countries)
