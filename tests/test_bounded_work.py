@@ -159,3 +159,10 @@ def test_straight_floors_are_drawn_in_small_tasks(spark, many_countries):
 
 def test_gap_responses_are_fitted_in_small_tasks(spark, many_countries):
     assert_split_evenly(spark, plans.measure_gap_response, many_countries)
+
+
+def test_measures_are_floored_in_small_tasks_after_one_shuffle(spark, many_countries):
+    assert_split_evenly(spark, plans.multi_measure_floor, many_countries)
+    with settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        plan = plan_of(plans.multi_measure_floor(spark, many_countries))
+    assert plan[: plan.index("FileScan")].count("Exchange") == 1
