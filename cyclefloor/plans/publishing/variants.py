@@ -11,17 +11,13 @@ from cyclefloor.functions.parsing import RATE_DECIMALS
 from cyclefloor.functions.periods import to_quarter
 from cyclefloor.operators.floor import ONE_ROW_EARLIER, fit_floor
 from cyclefloor.operators.gap_table import gap_table
-from cyclefloor.operators.observations import (
-    OBSERVATION_KEY,
-    current_rate,
-    readable_releases,
-    unreadable_readings,
-)
+from cyclefloor.operators.observations import OBSERVATION_KEY, current_rate, unreadable_readings
 from cyclefloor.operators.panel import combine_estimates, quarterly_panel
 from cyclefloor.operators.parameters import attach_parameters
 from cyclefloor.operators.seasonal import seasonal_adjust
+from cyclefloor.operators.spreading import spread, tasks_for
 from cyclefloor.plans.ingestion.downloads import downloaded_panel
-from cyclefloor.plans.stages import current_readings, published_countries
+from cyclefloor.plans.stages import current_readings, published_countries, releases_by_series
 from cyclefloor.series import QUARTERLY_RATES
 from cyclefloor.sources.inputs import Inputs, Source
 from cyclefloor.sources.published import publish_with_rejects
@@ -67,7 +63,7 @@ def vintage_gap_tables(
         )
 
     panels = (
-        readable_releases(inputs.read("raw_observations"))
+        releases_by_series(inputs)
         .groupBy(*OBSERVATION_KEY)
         .agg(*map(rate_known_in, vintages))
         .groupBy("country", to_quarter("obs_day").alias("quarter"))
@@ -76,7 +72,12 @@ def vintage_gap_tables(
         .filter(F.col("n") > 0)
         .withColumn("urate", exact_quotient("total", "n"))
     )
-    gaps = gap_table(panels, published_countries(inputs), QUARTERLY_RATES.split_by("vintage"))
+    n_tasks = tasks_for(inputs.read("raw_observations"))
+    gaps = gap_table(
+        spread(panels, ["country"], n_tasks),
+        spread(published_countries(inputs), ["country"], n_tasks),
+        QUARTERLY_RATES.split_by("vintage"),
+    )
     return gaps.select("vintage", *gaps.drop("vintage").columns)
 
 

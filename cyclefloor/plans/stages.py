@@ -13,7 +13,7 @@ from cyclefloor.operators.panel import exclude_series, first_difference, series_
 from cyclefloor.operators.parameters import attach_parameters, valid_parameters
 from cyclefloor.operators.sequential import Step
 from cyclefloor.operators.spreading import spread, tasks_for
-from cyclefloor.series import QUARTERLY_RATES
+from cyclefloor.series import FEED_RATES, QUARTERLY_RATES
 from cyclefloor.sources.inputs import Inputs
 
 
@@ -70,6 +70,16 @@ def published_gaps(inputs: Inputs, only: DataFrame | None = None) -> DataFrame:
     return gap_table(inputs.read("urate_quarterly"), countries)
 
 
+def releases_by_series(inputs: Inputs) -> DataFrame:
+    """The readable releases of the feed, with each series in one task.
+
+    Most observations are released once, so picking winners before the shuffle would only widen the
+    rows. This layout serves that step and any later one along a series.
+    """
+    raw = inputs.read("raw_observations")
+    return spread(readable_releases(raw), FEED_RATES.keys, tasks_for(raw))
+
+
 def current_readings(inputs: Inputs) -> DataFrame:
     """The observations of the release feed that currently have a number, as exact decimals."""
     return current_values(readable_releases(inputs.read("raw_observations"))).dropna(subset="urate")

@@ -166,3 +166,9 @@ def test_measures_are_floored_in_small_tasks_after_one_shuffle(spark, many_count
     with settings(spark, {"spark.sql.shuffle.partitions": "200"}):
         plan = plan_of(plans.multi_measure_floor(spark, many_countries))
     assert plan[: plan.index("FileScan")].count("Exchange") == 1
+
+
+def test_vintages_are_picked_after_the_feed_is_shuffled(spark, awkward_dir):
+    vintages = plans.vintage_gap_tables(spark, awkward_dir)
+    assert not SHUFFLE_BY_OBSERVATION.search(plan_of(vintages))
+    assert assert_matches_definition(vintages, "vintage_gap_tables", awkward_dir)
