@@ -82,4 +82,4 @@ def releases_by_series(inputs: Inputs) -> DataFrame:
 
 def current_readings(inputs: Inputs) -> DataFrame:
     """The observations of the release feed that currently have a number, as exact decimals."""
-    return current_values(readable_releases(inputs.read("raw_observations"))).dropna(subset="urate")
+    return current_values(releases_by_series(inputs)).dropna(subset="urate")

@@ -172,3 +172,9 @@ def test_vintages_are_picked_after_the_feed_is_shuffled(spark, awkward_dir):
     vintages = plans.vintage_gap_tables(spark, awkward_dir)
     assert not SHUFFLE_BY_OBSERVATION.search(plan_of(vintages))
     assert assert_matches_definition(vintages, "vintage_gap_tables", awkward_dir)
+
+
+def test_resampling_shuffles_the_readings_once(spark, awkward_dir):
+    means = plans.resample_observations(spark, awkward_dir)
+    assert len(re.findall(r"hashpartitioning\(country#\d+, series_id#", plan_of(means))) == 1
+    assert assert_matches_definition(means, "resample_observations", awkward_dir)
