@@ -9,6 +9,7 @@ from cyclefloor.operators.dating import date_cycles
 from cyclefloor.operators.episodes import is_downturn
 from cyclefloor.operators.graph import ancestors
 from cyclefloor.operators.parameters import attach_parameters
+from cyclefloor.operators.spreading import spread, tasks_for
 from cyclefloor.plans.stages import estimable_countries, floored_rates, published_gaps
 from cyclefloor.series import QUARTERLY_RATES
 from cyclefloor.sources.inputs import Inputs, Source
@@ -68,8 +69,13 @@ def hierarchy_gap_rollup(spark: SparkSession, source: Source) -> DataFrame:
     )
 
     weights = directory.filter(F.col("labour_force") > 0).select("node", "labour_force")
+    n_tasks = tasks_for(gaps)
+    gaps = spread(gaps, ["node"], n_tasks)
+    weighted = spread(lineage.join(weights, "node"), ["node"], n_tasks)
+    heads = spread(lineage.select(F.col("ancestor").alias("node")).distinct(), ["node"], n_tasks)
+    own = gaps.join(heads.hint("shuffle_hash"), "node", "left_semi")
     below = (
-        gaps.join(lineage.join(weights, "node"), "node")
+        gaps.join(weighted.hint("shuffle_hash"), "node")
         .groupBy("ancestor", "quarter")
         .agg(
             F.count("*").alias("n_descendants"),
@@ -77,4 +83,4 @@ def hierarchy_gap_rollup(spark: SparkSession, source: Source) -> DataFrame:
             weighted_mean("gap", "labour_force").alias("descendant_gap"),
         )
     )
-    return below.join(gaps.toDF("ancestor", "quarter", "own_gap"), ["ancestor", "quarter"], "left")
+    return below.join(own.toDF("ancestor", "quarter", "own_gap"), ["ancestor", "quarter"], "left")

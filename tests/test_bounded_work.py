@@ -178,3 +178,10 @@ def test_resampling_shuffles_the_readings_once(spark, awkward_dir):
     means = plans.resample_observations(spark, awkward_dir)
     assert len(re.findall(r"hashpartitioning\(country#\d+, series_id#", plan_of(means))) == 1
     assert assert_matches_definition(means, "resample_observations", awkward_dir)
+
+
+def test_gaps_meet_their_ancestors_in_small_tasks(spark, many_countries):
+    rollup = plans.hierarchy_gap_rollup(spark, many_countries)
+    n_tasks = re.findall(r"hashpartitioning\(node#\d+, (\d+)\), REPARTITION", plan_of(rollup))
+    assert n_tasks and min(map(int, n_tasks)) >= 200 * len(THREE_PEAKS) / TASK_ROWS
+    assert assert_matches_definition(rollup, "hierarchy_gap_rollup", many_countries)
