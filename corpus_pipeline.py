@@ -7,6 +7,8 @@ piece of each remaining document lies in the sequences.
 In every stage, texts are taken whole and a null text counts as empty. A row with a null id is a
 document like any other, other columns are handed on whatever their names, and no rows give no rows.
 Repeated rows are judged alike, and all but one of them go with the other copies.
+
+The stages share one session, so each first releases the memory that earlier ones have freed.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,13 +21,14 @@ from cyclefloor.llm.near_duplicates import drop_near_duplicates
 from cyclefloor.llm.quality import fit_quality_classifier
 from cyclefloor.llm.queries import MIN_QUALITY, packing_manifest
 from cyclefloor.llm.tables import read_table
-from cyclefloor.workspace import materialize
+from cyclefloor.workspace import materialize, release_freed_memory
 
 MIN_LANGUAGE_SCORE = 0.4
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier fitted to the quality labels rejects; without labels, nothing."""
+    release_freed_memory(spark)
     score = spare_name("score")
     classifier = fit_quality_classifier(docs, read_table(spark, sf_dir, "labels"))
     scored = classifier.score(spread(docs), score_col=score)
@@ -37,6 +40,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A row with a null ``lang`` teaches nothing but is judged. If no row teaches anything, all stay.
     """
+    release_freed_memory(spark)
     language, score = spare_name("language"), spare_name("score")
     identifier = fit_language_identifier(docs)
     if not identifier.languages:
@@ -47,16 +51,19 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of exact and near copies, keep the document with the smallest id."""
+    release_freed_memory(spark)
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item."""
+    release_freed_memory(spark)
     return drop_contaminated(spread(docs), read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each piece of each document its place in a sequence. An empty text is one end token."""
+    release_freed_memory(spark)
     return packing_manifest(docs)
 
 

@@ -23,8 +23,9 @@ from cyclefloor.workspace import scratch_table
 
 UNDETERMINED = "und"
 
-# Tasks that sum the normal equations. Each sends back one square matrix over the landmarks.
+# Tasks that sum the normal equations. Each sends on one square matrix over the landmarks.
 FITTING_TASKS = 8
+SOLVED_SCHEMA = "vocabulary binary, weights binary"
 
 
 @dataclass(frozen=True)
@@ -156,19 +157,20 @@ def fit_language_identifier(
             raise ValueError(f"there are more languages than the {n_landmarks} landmarks")
         if not languages:
             return LanguageIdentifier(kernel, [], np.zeros(0, int), np.zeros((1, 0), np.float32))
-        landmarks = Landmarks(kernel, _choose_landmarks(examples, n_landmarks))
-        summing = partial(_normal_equations, kernel, landmarks.ngrams, languages)
-        sums = examples.coalesce(FITTING_TASKS).mapInArrow(summing, "n long, sums array<double>")
-        sums = sums.toArrow()
+        landmarks = _choose_landmarks(examples, n_landmarks)
+        summing = partial(_normal_equations, kernel, landmarks, languages)
+        (solved,) = (
+            examples.coalesce(FITTING_TASKS)
+            .mapInArrow(summing, "n long, sums array<double>")
+            .withColumn("task", F.spark_partition_id())
+            .repartition(1)
+            .sortWithinPartitions("task")
+            .mapInArrow(partial(_solve, kernel, landmarks, ridge), SOLVED_SCHEMA)
+            .collect()
+        )
 
-    among_landmarks = landmarks.similarities(landmarks.ngrams)
-    size = len(among_landmarks)
-    total = flat_lists(sums["sums"])[0].reshape(len(sums), size, -1).sum(axis=0)
-    penalty = ridge * pc.sum(sums["n"]).as_py() * among_landmarks
-    coefficients = np.linalg.lstsq(total[:, :size] + penalty, total[:, size:], rcond=1e-12)[0]
-    return LanguageIdentifier(
-        kernel, languages, landmarks.vocabulary, landmarks.ngram_weights(coefficients)
-    )
+    weights = np.frombuffer(solved.weights, "<f4").reshape(-1, len(languages))
+    return LanguageIdentifier(kernel, languages, np.frombuffer(solved.vocabulary, "<i4"), weights)
 
 
 def _spectra(kernel: SpectrumKernel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,3 +199,20 @@ def _normal_equations(
         sums += features.T @ np.hstack([features, np.eye(len(languages))[own]])
         n_examples += len(batch)
     yield pa.record_batch({"n": [n_examples], "sums": list_array(sums.ravel())})
+
+
+def _solve(
+    kernel: SpectrumKernel, ngrams: Ragged, ridge: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The landmarks' n-grams and their weights, from all shares of the normal equations."""
+    sums = pa.Table.from_batches(batches)
+    landmarks, size = Landmarks(kernel, ngrams), len(ngrams.lengths)
+    total = flat_lists(sums["sums"])[0].reshape(len(sums), size, -1).sum(axis=0)
+    penalty = ridge * pc.sum(sums["n"]).as_py() * landmarks.similarities(ngrams)
+    coefficients = np.linalg.lstsq(total[:, :size] + penalty, total[:, size:], rcond=1e-12)[0]
+    yield pa.record_batch(
+        {
+            "vocabulary": [landmarks.vocabulary.astype("<i4").tobytes()],
+            "weights": [landmarks.ngram_weights(coefficients).astype("<f4").tobytes()],
+        }
+    )

@@ -8,8 +8,9 @@ The n-grams are over tokens, which are words and runs of symbols, and over the t
 Shapes let the model learn shouting, stuttering or tables in words that it has never seen.
 """
 
+import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 import numpy as np
@@ -35,7 +36,7 @@ FEATURE_BITS = 20
 TOKEN_NGRAM, SHAPE_NGRAM = 2, 4
 LONG_WORD = 5
 N_FOLDS = 4
-FITTED_SCHEMA = "ratios binary, weights binary, bias double, line array<double>"
+FITTED_SCHEMA = "packed_model binary, slope double, intercept double"
 
 
 def text_features(texts: pa.Array) -> Ragged:
@@ -81,15 +82,35 @@ class SupportVectorModel:
         terms = scaled_vectors(features, self.ratios) * self.weights.take(features.values)
         return segment_sums(terms.astype(np.float64), features.bounds) + self.bias
 
+    def pack(self) -> bytes:
+        """The exact model in few bytes: most weights are 0, and the ratios take few values."""
+        vectors = np.array([self.ratios, self.weights], "<f4")
+        return zlib.compress(np.array(self.bias, "<f8").tobytes() + vectors.tobytes(), 1)
+
+    @classmethod
+    def unpack(cls, packed: bytes) -> "SupportVectorModel":
+        """The model that `pack` made these bytes of."""
+        content = zlib.decompress(packed)
+        ratios, weights = np.frombuffer(content, "<f4", offset=8).reshape(2, -1)
+        return cls(ratios, weights, np.frombuffer(content, "<f8", count=1).item())
+
 
 @dataclass(frozen=True)
 class QualityClassifier:
-    """A fitted model, with the ``slope`` and ``intercept`` that make log odds of its margins."""
+    """A fitted model, with the ``slope`` and ``intercept`` that make log odds of its margins.
 
-    model: SupportVectorModel
+    The model stays packed on its way from the task that fits it to the tasks that apply it.
+    """
+
+    packed_model: bytes = field(repr=False)
     slope: float
     intercept: float
 
+    @property
+    def model(self) -> SupportVectorModel:
+        """The hyperplane, unpacked anew on every use."""
+        return SupportVectorModel.unpack(self.packed_model)
+
     def score(self, docs: DataFrame, text_col: str = "text", score_col: str = "score") -> DataFrame:
         """``docs`` with the probability that each whole text has label 1, without a shuffle.
 
@@ -98,9 +119,11 @@ class QualityClassifier:
         """
 
         @F.arrow_udf("double")
-        def probability(texts: pa.Array) -> pa.Array:
-            margins = [self.model.margins(text_features(texts[s])) for s in text_slices(texts)]
-            return pa.array(_logistic(self.slope * np.concatenate(margins) + self.intercept))
+        def probability(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            model = self.model
+            for texts in batches:
+                margins = [model.margins(text_features(texts[s])) for s in text_slices(texts)]
+                yield pa.array(_logistic(self.slope * np.concatenate(margins) + self.intercept))
 
         return docs.withColumn(score_col, probability.asNondeterministic()(F.col(text_col)))
 
@@ -148,9 +171,8 @@ def fit_quality_classifier(
     )
     if not fitted:
         nothing = np.zeros(2 << FEATURE_BITS, np.float32)
-        return QualityClassifier(SupportVectorModel(nothing, nothing, 0.0), 0.0, 0.0)
-    ratios, weights = (np.frombuffer(vector, np.float32) for vector in fitted[0][:2])
-    return QualityClassifier(SupportVectorModel(ratios, weights, fitted[0].bias), *fitted[0].line)
+        return QualityClassifier(SupportVectorModel(nothing, nothing, 0.0).pack(), 0.0, 0.0)
+    return QualityClassifier(*fitted[0])
 
 
 def log_count_ratios(features: Ragged, good: np.ndarray, smoothing: float = 1.0) -> np.ndarray:
@@ -227,10 +249,9 @@ def _fit(cost: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             rest, own = np.flatnonzero(folds != fold), np.flatnonzero(folds == fold)
             model = fit_support_vectors(_rows(features, rest), good[rest], cost)
             held_out_margins[own] = model.margins(_rows(features, own))
-    model = fit_support_vectors(features, good, cost)
-    vectors = {"ratios": model.ratios.tobytes(), "weights": model.weights.tobytes()}
-    line = list(_fit_logistic(held_out_margins, good))
-    yield pa.RecordBatch.from_pylist([{**vectors, "bias": model.bias, "line": line}])
+    packed = fit_support_vectors(features, good, cost).pack()
+    slope, intercept = _fit_logistic(held_out_margins, good)
+    yield pa.record_batch({"packed_model": [packed], "slope": [slope], "intercept": [intercept]})
 
 
 def _rows(features: Ragged, chosen: np.ndarray) -> Ragged:

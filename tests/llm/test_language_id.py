@@ -1,3 +1,5 @@
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -45,6 +47,18 @@ def test_with_every_text_a_landmark_it_is_plain_kernel_ridge_regression(spark):
     assert [row.score for row in rows] == pytest.approx(expected.max(axis=1), abs=1e-3)
 
 
+def test_fitting_builds_no_table_of_all_ngrams_in_the_calling_process(spark, identifier):
+    labelled = frame(spark, TRAINING, SCHEMA)
+    tracemalloc.start()
+    try:
+        model = fit_language_identifier(labelled, n_landmarks=12)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert model.languages == identifier.languages
+    assert peak < model.kernel.rows_of(model.vocabulary).nbytes / 2
+
+
 def test_unseen_texts_are_identified_from_their_whole_length(spark, identifier):
     unseen = [(prose(99 + i, 8, own), name) for name, own in SYLLABLES.items() for i in range(9)]
     unseen.append(("kaka " * 150_000 + prose(5, 300, SYLLABLES["bb"]), "bb"))

@@ -1,8 +1,11 @@
+import pickle
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from cyclefloor.llm.quality import (
+    SupportVectorModel,
     fit_quality_classifier,
     fit_support_vectors,
     log_count_ratios,
@@ -62,6 +65,16 @@ def test_junk_in_unseen_words_is_told_from_prose(spark, classifier):
     assert all((row.score >= 0.5) == (row.doc_id % 4 > 0) for row in rows)
 
 
+def test_a_fitted_classifier_is_small_to_send(classifier):
+    assert len(pickle.dumps(classifier)) < 1 << 20
+
+
+def test_packing_keeps_every_bit_of_a_model():
+    ratios, weights = np.random.default_rng(0).normal(size=(2, 50)).astype(np.float32)
+    model = SupportVectorModel.unpack(SupportVectorModel(ratios, weights, 0.1).pack())
+    assert (model.ratios == ratios).all() and (model.weights == weights).all() and model.bias == 0.1
+
+
 def test_every_odd_row_gets_a_probability(spark, classifier):
     texts = [None, "", "same", "same", prose(3, 120_000)]
     docs = with_clashing_columns(frame(spark, [(None, text) for text in texts]))
